@@ -10,8 +10,12 @@ def total(value: Column | str) -> Column:
 
 
 def wide_total(value: Column) -> Column:
-    """Aggregate: the sum of 64-bit values in 38 digits, 0 without values."""
-    return total(value.cast("decimal(28,0)"))
+    """Aggregate: the sum of 64-bit values as a decimal that may exceed 64 bits, 0 without values.
+
+    The values' upper and lower halves are summed apart, which spares a decimal addition per row.
+    """
+    half = F.lit(2**32)
+    return total(F.call_function("div", value, half)).cast("decimal(20,0)") * half + total(value % half)
 
 
 def truncated_quotient(dividend: Column, divisor: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.plans.floods import profile_addresses
 from footfall.sources.tables import read_weblog
 from footfall.workspace import snapshot
@@ -60,6 +61,7 @@ def score_anomalies(profiles: DataFrame) -> DataFrame:
     )
 
 
+@job
 def ip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each address and day by how unusual it is, to surface new kinds of attack."""
     return score_anomalies(profile_addresses(read_weblog(spark, data_dir)))

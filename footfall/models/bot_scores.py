@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.events import is_click, is_leave, is_purchase, is_view
 from footfall.models.training import DEFAULT_CUTOFF, before, score_logistic
 from footfall.operators.skew import lookup
@@ -55,6 +56,7 @@ def score_bot_sessions(events: DataFrame, labels: DataFrame, cutoff: date = DEFA
     return score_logistic(training, sessions, features, "is_bot", "bot_score").select("session_id", "events", "bot_score")
 
 
+@job
 def bot_session_classifier(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the hand-labelled sessions to score every session as a bot."""
     return score_bot_sessions(read_weblog(spark, data_dir), read_table(spark, data_dir, "session_labels"), cutoff)

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.operators.frames import generated
 from footfall.plans.daily import hourly_traffic
 from footfall.workspace import snapshot
@@ -59,6 +60,7 @@ def forecast_hours(hourly_counts: DataFrame, first_day: date, days: int = 3) ->
     )
 
 
+@job
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_DAY) -> DataFrame:
     """Forecast three days of hourly bot-free traffic from the weeks before."""
     return forecast_hours(hourly_traffic(spark, data_dir), first_day)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.numbers import total
 from footfall.functions.pages import section_of
 from footfall.models.training import DEFAULT_CUTOFF, before
@@ -64,6 +65,7 @@ def measure_hit_rate(predictions: DataFrame, moves: DataFrame) -> float | None:
     return lookup(moves, expected, ["from_uri"]).agg(F.try_divide(hits, F.sum("moves"))).first()[0]
 
 
+@job
 def next_page_prediction(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn the three likeliest next pages from moves before ``cutoff``, and log the hit rate on later ones."""
     moves = snapshot(

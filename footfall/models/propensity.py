@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.events import EVENT_ORDER, is_cart_add, is_purchase
 from footfall.functions.pages import section_of
 from footfall.models.training import DEFAULT_CUTOFF, before, score_logistic
@@ -55,6 +56,7 @@ def predict_purchases(clean: DataFrame, cutoff: date = DEFAULT_CUTOFF, opening_e
     return score_logistic(past, current, features, "bought", "score").select("session_id", "bought", "score")
 
 
+@job
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Predict from a session's first three events whether it will go on to buy."""
     return predict_purchases(clean_events(spark, data_dir), cutoff)

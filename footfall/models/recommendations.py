@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.models.training import DEFAULT_CUTOFF, before
 from footfall.operators.frames import stack
 from footfall.operators.ordered import ordered_groups
@@ -74,6 +75,7 @@ def recommend_products(views: DataFrame, count: int = 5) -> DataFrame:
     return top_per_group(unseen, ["user_id"], ["rank"], count).select("user_id", "position", "product")
 
 
+@job
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Recommend five unseen products to each visitor from everyone's product views before ``cutoff``."""
     views = product_views(clean_events(spark, data_dir))

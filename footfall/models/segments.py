@@ -3,9 +3,11 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.events import is_click, is_purchase, is_view
 from footfall.plans.cleaning import clean_events, in_sessions
 from footfall.plans.sessions import session_seconds
@@ -43,13 +45,15 @@ def segment_sessions(clean: DataFrame, segments: int = 6, starts: int = 4) -> Da
         (F.log1p(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
         for name, (mean, spread) in sessions.metrics.items()
     ]
-    points = snapshot(sessions.frame.groupBy(*_MEASURES).count().select(F.array(*point).alias("features"), "count")).frame
+    features = array_to_vector(F.array(*point)).alias("features")
+    points = snapshot(sessions.frame.groupBy(*_MEASURES).count()).frame.select(features, "count")
     attempts = (KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.01) for seed in range(starts))
     models = run_together(spark, (partial(attempt.fit, points) for attempt in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sessions.frame.withColumn("segment", _nearest(point, [centre.tolist() for centre in best.clusterCenters()]))
 
 
+@job
 def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover six kinds of session from behaviour alone."""
     return segment_sessions(clean_events(spark, data_dir))

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import wall_time
-from footfall.workspace import snapshot
+from footfall.workspace import new_folder, snapshot
 
 # The first day that the models don't learn from, unless told otherwise.
 DEFAULT_CUTOFF = date(2025, 6, 23)
@@ -34,6 +34,8 @@ def score_logistic(training: DataFrame, rows: DataFrame, features: Sequence[str]
     positives = examples.metrics["positives"] or 0
     if positives in (0, examples.rows):
         return rows.withColumn(name, F.lit((positives + 1) / (examples.rows + 2)))
-    model = LogisticRegression(regParam=0.01, maxIter=50).fit(hasher.transform(examples.frame))
-    scored = model.transform(hasher.transform(rows))
+    # A fresh model's training summary holds the session, which can't be sent to tasks. A saved one has none.
+    path = new_folder(rows.sparkSession, f"{name}-model")
+    LogisticRegression(regParam=0.01, maxIter=50).fit(hasher.transform(examples.frame)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

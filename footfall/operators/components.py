@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import Lookup
-from footfall.workspace import Snapshot, snapshot
+from footfall.workspace import Snapshot, snapshot, table_snapshot
 
 
 def label_components(edges: DataFrame) -> Snapshot:
@@ -21,7 +21,7 @@ def label_components(edges: DataFrame) -> Snapshot:
     merges = []
     while remaining.rows:
         merges.append(snapshot(_choose_leaders(remaining.frame, seed=len(merges))))
-        remaining = snapshot(_simplified(_renamed(_renamed(remaining.frame, "a", merges[-1]), "b", merges[-1])))
+        remaining = table_snapshot(_simplified(_renamed(_renamed(remaining.frame, "a", merges[-1]), "b", merges[-1])))
     labels = merges.pop() if merges else snapshot(remaining.frame.toDF("node", "component"))
     for earlier in reversed(merges):
         labels = snapshot(_renamed(earlier.frame, "component", labels))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.frames import stack
 from footfall.operators.skew import Lookup, lookup
-from footfall.workspace import Snapshot, snapshot
+from footfall.workspace import Snapshot, snapshot, table_snapshot
 
 _STEPS_PER_CYCLE = 8
 _MAX_CYCLES = 200
@@ -39,7 +39,7 @@ def solve_chain(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-12
         before = vector.metrics["norm"]
         vector = _cycle(vector, links)
         if vector.metrics["norm"] > _SLOW_PROGRESS * before:
-            vector, links = _without_loops(*_skip_corridors(vector.frame, links))
+            vector, links = _without_loops(*_skip_corridors(vector.frame, links.frame.where("state <> source")))
     raise ArithmeticError(f"The chain did not settle; its worst residual is {vector.metrics['worst']}")
 
 
@@ -50,7 +50,10 @@ def _measured(vector: DataFrame) -> Snapshot:
 
 
 def _without_loops(vector: DataFrame, terms: DataFrame) -> tuple[Snapshot, Snapshot]:
-    """Divide each equation by the chance of leaving its state, and drop the term that stays."""
+    """Divide each equation by the chance of leaving its state, and leave the term that stays weightless.
+
+    Every state gets such a link to itself, which brings the state's own columns through a join.
+    """
     loops = snapshot(terms.where("state = source").selectExpr("state", "1 - weight AS leaving"))
     scaled_vector = lookup(vector, loops, ["state"], "left").selectExpr(
         "state", "value", "residual / coalesce(leaving, 1) AS residual"
@@ -58,18 +61,17 @@ def _without_loops(vector: DataFrame, terms: DataFrame) -> tuple[Snapshot, Snaps
     scaled_terms = lookup(terms.where("state <> source"), loops, ["state"], "left").selectExpr(
         "state", "source", "weight / coalesce(leaving, 1) AS weight"
     )
-    return _measured(scaled_vector), snapshot(scaled_terms)
+    own_links = vector.selectExpr("state", "state AS source", "0D AS weight")
+    return _measured(scaled_vector), snapshot(stack(scaled_terms, own_links))
 
 
 def _cycle(vector: Snapshot, links: Snapshot) -> Snapshot:
     """Push the residual through the chain several times, then take the best mix of those steps."""
-    # A weightless link from each state to itself brings the state's own columns through the join.
-    own_links = vector.frame.selectExpr("state", "state AS source", "0D AS weight", "true AS own")
     widest = vector.bytes + 8 * _STEPS_PER_CYCLE * vector.rows
-    sources = Lookup(stack(links.frame, own_links), ["source"], widest)
+    sources = Lookup(links, ["source"], widest)
     walked = vector.frame.withColumnRenamed("residual", "r0")
     for step in range(_STEPS_PER_CYCLE):
-        kept = [F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in walked.columns[1:]]
+        kept = [F.expr(f"max(if(state = source, {name}, NULL)) AS {name}") for name in walked.columns[1:]]
         reached = sources.join(walked.withColumnRenamed("state", "source"))
         walked = reached.groupBy("state").agg(*kept, F.expr(f"sum(weight * r{step}) AS r{step + 1}"))
 
@@ -95,9 +97,9 @@ def _best_mix(gram: np.ndarray) -> list[float]:
     return mix.tolist() if left_over <= _SLOW_PROGRESS * gram[0, 0] else [1.0] * len(mix)
 
 
-def _skip_corridors(vector: DataFrame, links: Snapshot) -> tuple[DataFrame, DataFrame]:
+def _skip_corridors(vector: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Substitute the equation of every state with few terms into the equations that use that state."""
-    widths = links.frame.groupBy("state").count()
+    widths = links.groupBy("state").count()
     corridors = snapshot(vector.join(widths.where(F.col("count") <= _CORRIDOR_WIDTH), "state", "left_semi"))
     onward = (
         lookup(links, corridors, ["state"])
@@ -112,4 +114,4 @@ def _skip_corridors(vector: DataFrame, links: Snapshot) -> tuple[DataFrame, Data
         .groupBy("state", F.coalesce("next.source", "source").alias("source"))
         .agg(F.expr("sum(weight * coalesce(next.weight, 1)) AS weight"))
     )
-    return new_vector.toDF(*vector.columns), snapshot(new_terms).frame
+    return table_snapshot(new_vector.toDF(*vector.columns)).frame, table_snapshot(new_terms).frame

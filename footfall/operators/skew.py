@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.session import broadcast_bytes, hot_group_rows, shuffle_partitions
-from footfall.workspace import Snapshot, frame_of, snapshot
+from footfall.workspace import Snapshot, frame_of, snapshot_of
 
 _BUCKETS_PER_PARTITION = 16
 _MAX_BUCKETS = 1 << 18
@@ -102,5 +102,5 @@ def lookup(
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Measure ``table`` and join it to ``rows`` as :class:`Lookup` describes."""
-    measured = table if isinstance(table, Snapshot) else snapshot(table)
+    measured = snapshot_of(table)
     return Lookup(rows, keys, measured.bytes, spread_by).join(measured.frame, how)

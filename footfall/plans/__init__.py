@@ -3,7 +3,7 @@
 Each module holds three kinds of thing:
 
 * transformations from DataFrames to a DataFrame, named with a verb;
-* queries taking ``(spark, data_dir)``, named for their result, which read the input tables and
-  apply a transformation;
+* jobs, marked ``@job`` and named for their result, which take ``(spark, data_dir)``, read the
+  input tables and apply a transformation;
 * ``*_SQL`` constants that state the same results naively in DuckDB's SQL, for the tests.
 """

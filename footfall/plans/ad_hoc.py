@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.catalog import job
 from footfall.plans.cleaning import label_direct_visits
 from footfall.schema import DIRECT_CHANNEL
 from footfall.sources.tables import read_weblog
@@ -20,6 +21,7 @@ def publish_view(events: DataFrame, name: str = VIEW_NAME) -> None:
     label_direct_visits(events).createOrReplaceTempView(name)
 
 
+@job
 def weblog_sql_view(
     spark: SparkSession, data_dir: str, question: str = EVENTS_BY_CHANNEL_AND_TYPE, name: str = VIEW_NAME
 ) -> DataFrame:

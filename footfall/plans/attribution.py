@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import WEEK, seconds
 from footfall.functions.events import EVENT_ORDER, is_purchase, purchase_amount
 from footfall.functions.numbers import total
@@ -179,11 +180,13 @@ def _solve_sparse(channels: Snapshot, moves: DataFrame) -> DataFrame:
     return joined.withColumn("base_probability", F.lit(outcomes.metrics["base"]))
 
 
+@job
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit revenue to the channels that brought each buyer during the week before."""
     return attribute_revenue(clean_events(spark, data_dir))
 
 
+@job
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each channel by how far the chance of a first purchase would fall without it."""
     return estimate_removal_effects(clean_events(spark, data_dir))

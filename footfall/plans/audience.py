@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import WEEK, seconds, tick, week_start
 from footfall.functions.events import EVENT_ORDER, at_first_event, is_purchase, is_type, revenue
 from footfall.operators.skew import lookup
@@ -88,16 +89,19 @@ def count_active_users(clean: DataFrame, window_days: int = 7) -> DataFrame:
     )
 
 
+@job
 def signup_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and week of sign-up, how many new members log in again or buy within seven days."""
     return follow_members(clean_events(spark, data_dir))
 
 
+@job
 def channel_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels bring people who come back: weekly retention by first week and first channel."""
     return measure_retention(clean_events(spark, data_dir))
 
 
+@job
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, new and seven-day active users, without bots."""
     return count_active_users(clean_events(spark, data_dir))

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.addresses import network_of
 from footfall.functions.events import is_purchase, purchase_amount, revenue
 from footfall.functions.numbers import total
@@ -18,12 +19,12 @@ from footfall.plans.cleaning import (
     count_address_days,
     dated,
     detect_bots,
-    dropped_addresses,
     label_direct_visits,
     limit_counts,
+    mark_dropped,
 )
 from footfall.schema import BIGINT, DATE, DIRECT_CHANNEL, TEXT, columns
-from footfall.sources.day_table import DayTable
+from footfall.sources.day_store import DayStore
 from footfall.sources.tables import read_table, read_weblog
 from footfall.workspace import new_folder
 
@@ -107,18 +108,11 @@ def sweep_limits(
     )
 
 
-def _mark_dropped(events: DataFrame, limits: BotLimits) -> DataFrame:
-    """All events with ``agg_date``, and with ``dropped`` telling whether the bot rule removes them."""
-    dropped = dropped_addresses(detect_bots(events, limits)).withColumn("dropped", F.lit(True))
-    with_day = events.withColumn("agg_date", F.to_date("occurred_at"))
-    return lookup(with_day, dropped, ["agg_date", "ip"], "left", spread_by=["log_id"]).fillna({"dropped": False})
-
-
 def measure_bot_impact(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Events, revenue and conversion per day and channel, both with and without the dropped events."""
     dropped, has_ip = F.col("dropped"), F.col("ip").isNotNull()
     return (
-        label_direct_visits(_mark_dropped(dated(events), limits))
+        label_direct_visits(mark_dropped(dated(events), detect_bots(events, limits)))
         .groupBy("agg_date", "utm_medium")
         .agg(
             F.count("*").alias("raw_events"),
@@ -156,9 +150,9 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
 
 def evaluate_rules(events: DataFrame, labels: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Confusion counts, precision and recall of the address rule and the session rule."""
-    verdicts = latest_verdicts(labels)
+    marked = mark_dropped(events.withColumn("agg_date", F.to_date("occurred_at")), detect_bots(events, limits))
     judged = (
-        lookup(_mark_dropped(events, limits), verdicts, ["session_id"], spread_by=["log_id"])
+        lookup(marked, latest_verdicts(labels), ["session_id"], spread_by=["log_id"])
         .groupBy("session_id", "is_bot")
         .agg(F.bool_or(F.col("dropped") & F.col("ip").isNotNull()).alias("from_bot_address"), *limit_counts())
     )
@@ -182,35 +176,41 @@ def evaluate_rules(events: DataFrame, labels: DataFrame, limits: BotLimits = DEF
     )
 
 
+@job
 def bot_ips_by_week(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Judge addresses over seven days at once, to catch slow bots that stay under the daily limits."""
     return detect_slow_bots(read_weblog(spark, data_dir), limits)
 
 
+@job
 def ip_block_list(
     spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
 ) -> DataFrame:
     """Write a table that blocks each bot for the following week, and read it back."""
-    table = DayTable(spark, folder or new_folder(spark, "block-list"), BLOCK_LIST, "block_date")
-    table.replace_days(plan_blocks(read_weblog(spark, data_dir), limits))
-    return table.read()
+    store = DayStore(spark, folder or new_folder(spark, "block-list"), {"blocks": BLOCK_LIST}, "block_date")
+    store.replace_days({"blocks": plan_blocks(read_weblog(spark, data_dir), limits)}, days=None)
+    return store.read("blocks")
 
 
+@job
 def bot_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much traffic and revenue other bot limits would remove, to help choose them."""
     return sweep_limits(read_weblog(spark, data_dir))
 
 
+@job
 def bot_impact_by_channel(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Compare each channel's daily figures before and after bot removal."""
     return measure_bot_impact(read_weblog(spark, data_dir), limits)
 
 
+@job
 def subnet_bot_swarms(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Apply the bot limits to whole networks, to catch attacks spread over neighbouring addresses."""
     return detect_swarms(read_weblog(spark, data_dir), limits)
 
 
+@job
 def bot_rule_evaluation(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Score the address rule and the session rule against the hand-labelled sessions."""
     return evaluate_rules(read_weblog(spark, data_dir), read_table(spark, data_dir, "session_labels"), limits)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import week_start
 from footfall.functions.events import at_first_event, is_purchase, is_view, revenue
 from footfall.functions.numbers import total
@@ -91,16 +92,19 @@ def track_channels(clean: DataFrame) -> DataFrame:
     )
 
 
+@job
 def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare acquisition channels by the sessions they bring."""
     return measure_engagement(clean_events(spark, data_dir))
 
 
+@job
 def channel_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly channel figures with subtotals, using properly weighted conversion rates."""
     return roll_up_weeks(clean_events(spark, data_dir))
 
 
+@job
 def channel_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each channel from day to day."""
     return track_channels(clean_events(spark, data_dir))

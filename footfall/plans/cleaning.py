@@ -10,10 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.events import channel, is_purchase, is_view, revenue
-from footfall.operators.skew import lookup
+from footfall.operators.skew import Lookup
 from footfall.schema import DIRECT_CHANNEL, EVENT
 from footfall.sources.tables import read_weblog
+from footfall.workspace import Snapshot, snapshot_of
+
+ADDRESS_DAY = ("agg_date", "ip")
 
 
 @dataclass(frozen=True)
@@ -51,25 +55,37 @@ def count_address_days(events: DataFrame) -> DataFrame:
     return (
         dated(events)
         .where(F.col("ip").isNotNull())
-        .groupBy("agg_date", "ip")
+        .groupBy(*ADDRESS_DAY)
         .agg(F.count("*").alias("events"), *limit_counts(), revenue().alias("total_amount"))
     )
 
 
 def detect_bots(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """One row per day and bot address, with the two counts."""
-    bots = count_address_days(events).where(limits.reached())
-    return bots.select("agg_date", "ip", "page_view_count", "purchase_count")
+    """One row per day and bot address, with the two counts. Works on streams too."""
+    judged = dated(events).where(F.col("ip").isNotNull() & (is_view() | is_purchase()))
+    return judged.groupBy(*ADDRESS_DAY).agg(*limit_counts()).where(limits.reached())
 
 
 def dropped_addresses(bots: DataFrame) -> DataFrame:
     """The days and addresses whose events are dropped: each bot, and the null address on its day."""
-    return bots.select("agg_date", F.explode(F.array("ip", F.lit(None))).alias("ip")).distinct()
+    return bots.selectExpr("agg_date", "explode(array(ip, NULL)) AS ip").distinct()
+
+
+def _join_dropped(dated_events: DataFrame, bots: DataFrame | Snapshot, how: str) -> DataFrame:
+    """The events are not shuffled while the bots, and one null address for each, fit a broadcast."""
+    measured = snapshot_of(bots)
+    dropped = dropped_addresses(measured.frame).withColumn("dropped", F.lit(True))
+    return Lookup(dated_events, ADDRESS_DAY, 2 * measured.bytes, spread_by=["log_id"]).join(dropped, how)
+
+
+def remove_bots(dated_events: DataFrame, bots: DataFrame | Snapshot) -> DataFrame:
+    """Drop the events of ``bots``, and those without an address on a day with a bot."""
+    return _join_dropped(dated_events, bots, "left_anti")
 
 
-def remove_bots(dated_events: DataFrame, bots: DataFrame) -> DataFrame:
-    """Drop the events of ``bots``. The events are not shuffled while the bots fit a broadcast."""
-    return lookup(dated_events, dropped_addresses(bots), ["agg_date", "ip"], "left_anti", spread_by=["log_id"])
+def mark_dropped(dated_events: DataFrame, bots: DataFrame | Snapshot) -> DataFrame:
+    """Add ``dropped``: whether :func:`remove_bots` would remove the event."""
+    return _join_dropped(dated_events, bots, "left").fillna({"dropped": False})
 
 
 def clean(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -82,11 +98,13 @@ def in_sessions(events: DataFrame) -> DataFrame:
     return events.where(F.col("session_id").isNotNull() & F.col("occurred_at").isNotNull())
 
 
+@job
 def bot_ips_by_day(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Find each day's bot addresses: many page views and many purchases from one address."""
     return detect_bots(read_weblog(spark, data_dir), limits)
 
 
+@job
 def clean_events(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """The event log with direct visits labelled and each day's bot traffic removed."""
     return clean(read_weblog(spark, data_dir), limits).select("log_id", "agg_date", *EVENT.names)

@@ -6,19 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.events import is_bounce, is_click, is_leave, is_purchase, purchase_amount, revenue
+from footfall.catalog import job
+from footfall.functions.events import channel, is_bounce, is_click, is_leave, is_purchase, purchase_amount, revenue
 from footfall.functions.numbers import rounded_quotient, truncated_quotient, wide_total
 from footfall.operators.ranking import rank_by_count
-from footfall.plans.cleaning import (
-    DEFAULT_LIMITS,
-    BotLimits,
-    clean_events,
-    clean_sql,
-    dated,
-    label_direct_visits,
-    limit_counts,
-    remove_bots,
-)
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, dated, detect_bots, mark_dropped
 from footfall.schema import BOUNCE_SECONDS
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, ResultTable
 from footfall.workspace import snapshot
@@ -89,9 +81,10 @@ def count_clicks(dated_events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyResults:
-    """The results of some days. ``sources`` has ``source_events`` and ``bot_ips`` for each of ``days``."""
+    """The results of the ``days`` that had events, with their ``bots`` and each day's ``source_events``."""
 
     days: list[date]
+    bots: DataFrame
     sources: DataFrame
     figures: dict[ResultTable, DataFrame]
 
@@ -101,49 +94,52 @@ def compute_daily_results(
 ) -> DailyResults:
     """All three results for every day in ``events``, from two scans that shuffle only partial counts.
 
-    The first scan finds the bots and counts each day's input. The second tallies the clean events by
-    channel and hour and by channel and element at once; the results are roll-ups of that.
+    The first scan finds the bots. The second tallies the events by channel and hour and by channel
+    and element at once, the dropped ones under a null channel. The results are roll-ups of that.
     """
-    address_days = dated(events).groupBy("agg_date", "ip").agg(F.count("*").alias("events"), *limit_counts())
-    bot_or_null = F.when(limits.reached(), F.col("ip")).alias("ip")
-    senders = snapshot(
-        address_days.groupBy("agg_date", bot_or_null).agg(F.sum("events").alias("events")),
-        days=F.collect_set("agg_date"),
-    )
-    clean = label_direct_visits(remove_bots(dated(events), senders.frame.where(F.col("ip").isNotNull())))
-
+    bots = snapshot(detect_bots(events, limits))
+    kept = ~F.col("dropped")
+    keys = {
+        "utm_medium": F.when(kept, channel()),
+        "agg_hour": F.hour("occurred_at"),
+        "target_id": F.when(kept & is_click(), F.col("target_id")),
+    }
     tallies = _tallies(bounce_seconds)
-    by_hour, by_element = ["agg_date", "utm_medium", "agg_hour"], ["agg_date", "utm_medium", "target_id"]
     tallied = snapshot(
-        clean.withColumns({"agg_hour": F.hour("occurred_at"), "target_id": F.when(is_click(), F.col("target_id"))})
-        .groupingSets([by_hour, by_element], *by_hour, "target_id")
-        .agg(*(tally.alias(name) for name, tally in tallies.items()), F.count_if(is_click()).alias("click_count"))
-    ).frame
-    hourly = tallied.where(F.col("agg_hour").isNotNull())
-    channel_tallies = hourly.groupBy(*CHANNELS.key).agg(*(F.sum(name).alias(name) for name in tallies))
+        mark_dropped(dated(events), bots)
+        .withColumns(keys)
+        .groupingSets([[*CHANNELS.key, "agg_hour"], list(CLICKS.key)], "agg_date", *keys)
+        .agg(*(tally.alias(name) for name, tally in tallies.items()), F.count_if(is_click()).alias("click_count")),
+        days=F.collect_set("agg_date"),
+    )
+    by_hour, by_element = tallied.frame.where("agg_hour IS NOT NULL"), tallied.frame.where("agg_hour IS NULL")
+    clean_hours = by_hour.where("utm_medium IS NOT NULL")
+    channel_tallies = clean_hours.groupBy(*CHANNELS.key).agg(*(F.sum(name).alias(name) for name in tallies))
     return DailyResults(
-        days=sorted(senders.metrics["days"]),
-        sources=senders.frame.groupBy("agg_date").agg(
-            F.sum("events").alias("source_events"), F.count("ip").alias("bot_ips")
-        ),
+        days=sorted(tallied.metrics["days"]),
+        bots=bots.frame,
+        sources=by_hour.groupBy("agg_date").agg(F.sum("total_count").alias("source_events")),
         figures={
             CHANNELS: _channel_figures(channel_tallies),
-            HOURS: hourly.groupBy(*HOURS.key).agg(F.sum("total_count").alias("total_count")),
-            CLICKS: tallied.where("agg_hour IS NULL AND click_count > 0").select(*by_element, "click_count"),
+            HOURS: clean_hours.groupBy(*HOURS.key).agg(F.sum("total_count").alias("total_count")),
+            CLICKS: by_element.where("utm_medium IS NOT NULL AND click_count > 0").select(*CLICKS.key, "click_count"),
         },
     )
 
 
+@job
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, purchases, conversion, revenue, dwell and bounces per day and channel, without bots."""
     return summarise_channels(clean_events(spark, data_dir))
 
 
+@job
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per day and hour, without bots."""
     return count_hours(clean_events(spark, data_dir))
 
 
+@job
 def click_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per day, channel and element without bots, ranked within the day; ties share a rank."""
     return rank_by_count(count_clicks(clean_events(spark, data_dir)), ["agg_date"], "click_count", "click_rank")

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import parse_date
 from footfall.functions.numbers import rounded_quotient, total
 from footfall.operators.frames import stack
@@ -139,11 +140,13 @@ def chart_top_clicks(clicks: DataFrame, count: int = 10) -> DataFrame:
     return top.select("agg_date", "position", label.alias("label"), "click_count")
 
 
+@job
 def dashboard_dates(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:
     """List the newest dates for which channel results are stored."""
     return list_dates(read_table(spark, data_dir, "channel_history"), count)
 
 
+@job
 def dashboard_bundle(
     spark: SparkSession, data_dir: str, date_text: str = "2025-06-27", folder: str | None = None
 ) -> DataFrame:
@@ -155,21 +158,25 @@ def dashboard_bundle(
     return bundle
 
 
+@job
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline figures of every stored date, with their display text."""
     return format_kpis(compute_kpis(read_table(spark, data_dir, "channel_history")))
 
 
+@job
 def dashboard_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete 24-point traffic series for every stored date."""
     return fill_hours(read_table(spark, data_dir, "hour_history"))
 
 
+@job
 def dashboard_channel_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, conversion rate, revenue and dwell per channel for every stored date."""
     return chart_channels(read_table(spark, data_dir, "channel_history"))
 
 
+@job
 def dashboard_top_clicks(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most clicked pairs of channel and element of every stored date."""
     return chart_top_clicks(read_table(spark, data_dir, "click_history"), count)

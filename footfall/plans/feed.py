@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import HOUR, cut_to, tick
 from footfall.functions.numbers import total
 from footfall.operators.ranking import mark_quantile
@@ -71,16 +72,19 @@ def measure_delivery(messages: DataFrame, late_seconds: int = LATE_SECONDS) -> D
     )
 
 
+@job
 def feed_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the feed's documents with a declared schema, tolerating unknown, missing and bad fields."""
     return decode_payloads(read_table(spark, data_dir, "event_feed")).select("message_id", "readable", *EVENT.names)
 
 
+@job
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields senders use each day, so that new and renamed fields are noticed."""
     return track_fields(read_table(spark, data_dir, "event_feed"))
 
 
+@job
 def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per hour how late, and how often twice, the feed delivers events."""
     return measure_delivery(read_table(spark, data_dir, "event_feed"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import MINUTE, tick, tick_start
 from footfall.functions.events import EVENT_ORDER, is_click, is_purchase, is_view
 from footfall.functions.numbers import total
@@ -108,21 +109,25 @@ def profile_addresses(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) ->
     )
 
 
+@job
 def ip_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses that request very many pages within two minutes."""
     return find_bursts(read_weblog(spark, data_dir))
 
 
+@job
 def rapid_purchase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find abnormal buying: three or more purchases in one session, each within seconds of the last."""
     return find_purchase_runs(read_weblog(spark, data_dir))
 
 
+@job
 def traffic_spike_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the minutes in which traffic jumps far above the hour before, and name the busiest address."""
     return mark_spikes(read_weblog(spark, data_dir))
 
 
+@job
 def ip_behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of every address, for telling bots from shared offices and households."""
     return profile_addresses(read_weblog(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import WEEK, newest_first, seconds, tick
 from footfall.functions.events import (
     EVENT_ORDER,
@@ -108,16 +109,19 @@ def find_abandoned_carts(clean: DataFrame, recovery_seconds: int = WEEK) -> Data
     )
 
 
+@job
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how many sessions view, click, add to the cart and buy."""
     return count_funnel(clean_events(spark, data_dir))
 
 
+@job
 def ordered_funnel_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow sessions from product page over cart and checkout to purchase, timing each step."""
     return time_funnel(clean_events(spark, data_dir))
 
 
+@job
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sessions that left a cart unpaid, and whether the user bought within the next week."""
     return find_abandoned_carts(clean_events(spark, data_dir))

@@ -1,11 +1,14 @@
 """Updating stored channel figures in place: merging by key, and catching up with late events."""
 
-from datetime import datetime, time
+from collections.abc import Callable
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import days_before, falls_on, wall_time
+from footfall.catalog import job
+from footfall.functions.clock import days_before, wall_time
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
 from footfall.plans.cleaning import clean, clean_sql
@@ -13,9 +16,9 @@ from footfall.plans.daily import DAILY_RESULTS_SQL, total_channels
 from footfall.plans.ingest import GROWN_LOG_SQL
 from footfall.plans.refresh import DEFAULT_RUN_DATE
 from footfall.schema import BIGINT, DATE, TEXT, TIME, columns
-from footfall.sources.day_table import DayTable
+from footfall.sources.day_store import DayStore
 from footfall.sources.event_store import rejection_reason
-from footfall.sources.result_store import CHANNELS, MAX_CHANNEL_LENGTH, require_unique
+from footfall.sources.result_store import CHANNELS, MAX_CHANNEL_LENGTH, unique_snapshot
 from footfall.sources.tables import read_table, read_weblog
 from footfall.workspace import new_folder, snapshot
 
@@ -50,27 +53,30 @@ def merge_channel_totals(stored: DataFrame, fresh: DataFrame, run_time: datetime
     )
 
 
+@job
 def channel_results_upsert(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, folder: str | None = None
 ) -> DataFrame:
     """Merge a week's fresh channel figures into the stored table by key; only that week is rewritten."""
-    table = DayTable(spark, folder or new_folder(spark, "merged-channels"), MERGED_CHANNELS)
-    if not table.exists():
-        table.replace_days(read_table(spark, data_dir, "channel_history").withColumn("action", F.lit("kept")))
+    store = DayStore(spark, folder or new_folder(spark, "merged-channels"), {"merged_channels": MERGED_CHANNELS})
+    if "merged_channels" not in store.edition().runs:
+        history = unique_snapshot(read_table(spark, data_dir, "channel_history"), CHANNELS.key).frame
+        store.replace_days({"merged_channels": history.withColumn("action", F.lit("kept"))}, days=None)
     week = days_before(run_time.date())
-    fresh = total_channels(clean(read_weblog(spark, data_dir).where(falls_on("occurred_at", week))))
-    storable = fresh.where(F.length("utm_medium") <= MAX_CHANNEL_LENGTH)
-    table.replace_days(merge_channel_totals(table.read(week), storable, run_time))
-    merged = table.read()
-    require_unique(merged, CHANNELS.key)
+    fresh = total_channels(clean(read_weblog(spark, data_dir, week))).where(F.length("utm_medium") <= MAX_CHANNEL_LENGTH)
+    merged = unique_snapshot(merge_channel_totals(store.read("merged_channels", week), fresh, run_time), CHANNELS.key)
+    store.replace_days({"merged_channels": merged.frame}, week)
     # Other days still show the action of the run that last wrote them.
-    return merged.withColumn("action", F.when(F.col("agg_date").isin(week), F.col("action")).otherwise("kept"))
+    action = F.when(F.col("agg_date").isin(week), F.col("action")).otherwise("kept")
+    return store.read("merged_channels").withColumn("action", action)
 
 
-def refresh_touched_days(counts: DayTable, stored_events: DataFrame, late_events: DataFrame) -> DataFrame:
-    """Recompute in ``counts`` only the days that late events fall on, and show their figures' change.
+def refresh_touched_days(
+    store: DayStore, read_days: Callable[[list[date]], DataFrame], late_events: DataFrame
+) -> DataFrame:
+    """Recompute in ``channel_counts`` only the days that late events fall on, and show their figures' change.
 
-    The whole of such a day is judged again, since one late view can turn an address into a bot.
+    The whole of such a day is read and judged again, since one late view can turn an address into a bot.
     """
     late = snapshot(
         late_events.withColumn("log_id", F.monotonically_increasing_id()),
@@ -80,22 +86,25 @@ def refresh_touched_days(counts: DayTable, stored_events: DataFrame, late_events
 
     def figures(state: str) -> DataFrame:
         names = {"total_count": f"events_{state}", "purchase_count": f"purchases_{state}"}
-        return counts.read(days).withColumnsRenamed(names)
+        return store.read("channel_counts", days).withColumnsRenamed(names)
 
-    before = snapshot(figures("before")).frame
-    events = stack(stored_events, late.frame).where(falls_on("occurred_at", days))
-    counts.replace_days(total_channels(clean(events)), days)
+    before = figures("before")
+    store.replace_days({"channel_counts": total_channels(clean(stack(read_days(days), late.frame)))}, days)
     measures = ("events_before", "events_after", "purchases_before", "purchases_after")
     return stack(before, figures("after")).groupBy(*CHANNELS.key).agg(*(total(n).alias(n) for n in measures))
 
 
-def late_event_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily channel counts, then let the waiting events arrive and redo only the days they touch."""
-    events = read_weblog(spark, data_dir)
-    counts = DayTable(spark, new_folder(spark, "channel-counts"), CHANNEL_COUNTS)
-    counts.replace_days(total_channels(clean(events)))
+@job
+def late_event_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Let the waiting events arrive and redo only the days they touch, showing how the counts moved.
+
+    The first run in a folder starts by storing the channel counts of the whole log.
+    """
+    store = DayStore(spark, folder or new_folder(spark, "channel-counts"), {"channel_counts": CHANNEL_COUNTS})
+    if "channel_counts" not in store.edition().runs:
+        store.replace_days({"channel_counts": total_channels(clean(read_weblog(spark, data_dir)))}, days=None)
     accepted = read_table(spark, data_dir, "event_batches").where(rejection_reason().isNull())
-    return refresh_touched_days(counts, events, accepted)
+    return refresh_touched_days(store, partial(read_weblog, spark, data_dir), accepted)
 
 
 CHANNEL_RESULTS_UPSERT_SQL = f"""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import days_before
 from footfall.plans.cleaning import clean_sql
 from footfall.plans.daily import DAILY_RESULTS_SQL
@@ -30,6 +31,7 @@ def merge_replays(events: DataFrame) -> DataFrame:
     return merged.select(*DISTINCT_EVENTS.names)
 
 
+@job
 def bulk_event_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the waiting batches, append them to the event store and read the new events back."""
     store = open_event_store(spark, data_dir, folder)
@@ -37,6 +39,7 @@ def bulk_event_append(spark: SparkSession, data_dir: str, folder: str | None = N
     return store.read().where(F.col("log_id").between(report.first_id, report.last_id))
 
 
+@job
 def day_event_scan(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, folder: str | None = None
 ) -> DataFrame:
@@ -44,21 +47,25 @@ def day_event_scan(
     return open_event_store(spark, data_dir, folder).read([day])
 
 
-def log_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def log_replay_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write a new event store without the copies that re-sent events left under fresh ids."""
-    store = EventStore(spark, new_folder(spark, "distinct-events"), DISTINCT_EVENTS)
+    store = EventStore(spark, folder or new_folder(spark, "distinct-events"), DISTINCT_EVENTS)
+    if store.events.partitions():
+        raise FileExistsError(f"{folder} already holds an event store")
     return store.start_from(merge_replays(read_weblog(spark, data_dir))).read()
 
 
+@job
 def ingest_to_dashboard(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
     """The whole flow: append the waiting events, refresh the week and read back its headline figures."""
     folder, week = folder or new_folder(spark, "shop"), days_before(run_date)
-    events, results = open_event_store(spark, data_dir, f"{folder}/log"), ResultStore(spark, f"{folder}/results")
+    events, results = open_event_store(spark, data_dir, folder), ResultStore(spark, f"{folder}/results")
     events.append(read_table(spark, data_dir, "event_batches"))
-    refresh_days(events.read(week), results, week)
-    return compute_kpis(results.stored(CHANNELS).read())
+    refresh_days(events.read(week), results)
+    return compute_kpis(results.read(CHANNELS))
 
 
 def valid_address_sql(ip: str) -> str:

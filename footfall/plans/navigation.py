@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.events import EVENT_ORDER, is_purchase, viewed_page
 from footfall.functions.numbers import total
 from footfall.functions.pages import section_of
@@ -144,21 +145,25 @@ def estimate_purchase_chances(clean: DataFrame) -> DataFrame:
     return pages.frame.drop("buys").join(probabilities, "uri")
 
 
+@job
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves from page to page within sessions, with each move's share of its page."""
     return count_transitions(clean_events(spark, data_dir))
 
 
+@job
 def top_session_paths(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The commonest routes through the site's sections, and how often each includes a purchase."""
     return rank_paths(clean_events(spark, data_dir), count)
 
 
+@job
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank pages by the share of steps that a visitor following the observed moves spends on them."""
     return rank_pages(clean_events(spark, data_dir))
 
 
+@job
 def page_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page, the chance that a visitor there goes on to buy, following the observed moves."""
     return estimate_purchase_chances(clean_events(spark, data_dir))

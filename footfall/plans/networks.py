@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.numbers import total
 from footfall.operators.components import label_components
 from footfall.operators.frames import stack
@@ -39,6 +40,7 @@ def group_linked_addresses(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS
     return grouped.select(F.col("node").alias("ip"), "group_ip", "group_ips", "group_users", "group_bots")
 
 
+@job
 def linked_ip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the addresses that chains of shared user accounts connect."""
     return group_linked_addresses(read_weblog(spark, data_dir))

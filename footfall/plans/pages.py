@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import tick
 from footfall.functions.events import (
     EVENT_ORDER,
@@ -116,21 +117,25 @@ def rate_elements(clean: DataFrame) -> DataFrame:
     )
 
 
+@job
 def page_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long people stay on each page, from the durations that page-leave events report."""
     return measure_dwell(clean_events(spark, data_dir))
 
 
+@job
 def time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time on every viewed page, taken from the next event, since few pages report a leave."""
     return measure_view_times(clean_events(spark, data_dir))
 
 
+@job
 def landing_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and page, how often sessions start there, end there, see nothing else, or buy."""
     return count_entries_and_exits(clean_events(spark, data_dir))
 
 
+@job
 def element_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, which elements people click and how often per view of that page."""
     return rate_elements(clean_events(spark, data_dir))

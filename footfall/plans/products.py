@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.events import is_cart_add, is_purchase, is_view, revenue
 from footfall.functions.pages import product_of_order, product_of_page
 from footfall.operators.pairs import count_frequent_pairs
@@ -55,11 +56,13 @@ def pair_products(clean: DataFrame, min_sessions: int = 3) -> DataFrame:
     )
 
 
+@job
 def product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products draw interest, from first view to revenue."""
     return measure_interest(clean_events(spark, data_dir))
 
 
+@job
 def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are viewed in the same session, and how much more often than by chance."""
     return pair_products(clean_events(spark, data_dir))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.events import has_known_type, is_click, is_leave, is_purchase
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
@@ -12,7 +13,7 @@ from footfall.plans.cleaning import clean_sql
 from footfall.plans.daily import DAILY_RESULTS_SQL, DailyResults, compute_daily_results
 from footfall.schema import EVENT_TYPES
 from footfall.sources.event_store import with_event_date
-from footfall.sources.result_store import CLICKS, HOURS, RESULT_TABLES, require_unique
+from footfall.sources.result_store import CLICKS, HOURS, RESULT_TABLES, unique_snapshot
 from footfall.sources.tables import read_table, read_weblog
 from footfall.workspace import run_together
 
@@ -39,11 +40,10 @@ def count_field_faults(events: DataFrame) -> DataFrame:
 
 def list_refusals(results: DailyResults) -> DataFrame:
     """One row per computed row and store rule that it breaks. Raises if a key comes twice."""
-    key_checks = (partial(require_unique, figures, table.key) for table, figures in results.figures.items())
-    run_together(results.sources.sparkSession, key_checks)
+    key_checks = (partial(unique_snapshot, figures, table.key) for table, figures in results.figures.items())
     refused = (
-        figures.withColumns({"result_table": F.lit(table.name), "rule": F.explode(table.broken_rules())})
-        for table, figures in results.figures.items()
+        checked.frame.withColumns({"result_table": F.lit(table.name), "rule": F.explode(table.broken_rules())})
+        for table, checked in zip(results.figures, run_together(results.sources.sparkSession, key_checks))
     )
     events = F.coalesce("total_count", "click_count").alias("events")
     return stack(*refused).select("result_table", "agg_date", "utm_medium", "target_id", "rule", events)
@@ -70,16 +70,19 @@ def reconcile_results(channels: DataFrame, hours: DataFrame, clicks: DataFrame)
     return per_table.groupBy("agg_date").agg(*measures).withColumn("status", status)
 
 
+@job
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day, the stored events that break the field rules of their type."""
     return count_field_faults(read_weblog(spark, data_dir))
 
 
+@job
 def result_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the freshly computed results that the result store would refuse."""
     return list_refusals(compute_daily_results(read_weblog(spark, data_dir)))
 
 
+@job
 def stored_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dates that a stopped or overlapping run left inconsistent across the result tables."""
     return reconcile_results(*(read_table(spark, data_dir, f"{table.name}_history") for table in RESULT_TABLES))

@@ -1,8 +1,8 @@
 """The daily and weekly jobs: recompute days from the event log and replace them in the result store.
 
 A day that has events is replaced in every table, even by no rows. A day without events keeps its old
-rows, because silence more likely means a gap in the log than a day without visitors. Replacing is
-idempotent, so a run that stopped anywhere is repaired by running it again.
+rows, because silence more likely means a gap in the log than a day without visitors. All tables change
+in one step at the end of a run, so a run that stops earlier changes nothing and can simply start again.
 """
 
 import logging
@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import days_before, falls_on
+from footfall.catalog import job
+from footfall.functions.clock import days_before
 from footfall.functions.numbers import total
 from footfall.operators.frames import generated, stack
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_sql
@@ -30,16 +31,10 @@ DEFAULT_RUN_DATE = date(2025, 6, 30)
 _REPORTED_COUNTS = ("source_events", "bot_ips", "clean_events", "channel_rows", "hour_rows", "click_rows")
 
 
-def refresh_days(
-    events: DataFrame,
-    store: ResultStore,
-    days: Sequence[date],
-    limits: BotLimits = DEFAULT_LIMITS,
-    tables: Sequence[ResultTable] = RESULT_TABLES,
-) -> DailyResults:
-    """Recompute ``days`` from ``events`` in one plan, and replace those with events in ``tables``."""
-    results = compute_daily_results(events.where(falls_on("occurred_at", days)), limits)
-    run_together(store.spark, (partial(store.replace, t, results.figures[t], results.days) for t in tables))
+def refresh_days(events: DataFrame, store: ResultStore, limits: BotLimits = DEFAULT_LIMITS) -> DailyResults:
+    """Recompute all days in ``events`` in one plan and replace them in the store. Pass whole days."""
+    results = compute_daily_results(events, limits)
+    store.replace_days(results.figures, results.days)
     return results
 
 
@@ -49,6 +44,7 @@ def report_days(results: DailyResults, days: Sequence[date]) -> DataFrame:
     counts = stack(
         generated(results.sources.sparkSession, F.explode(F.lit(list(days))).alias("agg_date")),
         results.sources,
+        results.bots.select("agg_date", one.alias("bot_ips")),
         results.figures[CHANNELS].select("agg_date", one.alias("channel_rows")),
         results.figures[HOURS].select("agg_date", one.alias("hour_rows"), F.col("total_count").alias("clean_events")),
         results.figures[CLICKS].select("agg_date", one.alias("click_rows")),
@@ -64,14 +60,22 @@ def report_days(results: DailyResults, days: Sequence[date]) -> DataFrame:
     return report
 
 
-def open_result_store(
-    spark: SparkSession, data_dir: str, folder: str | None, tables: Sequence[ResultTable] = RESULT_TABLES
-) -> ResultStore:
-    """The result store in ``folder``, or in a new one; a table not yet there starts as its history."""
+def _prepare_week(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date,
+    limits: BotLimits,
+    folder: str | None,
+    tables: Sequence[ResultTable] = RESULT_TABLES,
+) -> tuple[ResultStore, DailyResults]:
+    """Compute the week's results while the store is opened; a table not yet there starts as its history."""
+    store = ResultStore(spark, folder or new_folder(spark, "results"))
     history = {table: read_table(spark, data_dir, f"{table.name}_history") for table in tables}
-    return ResultStore(spark, folder or new_folder(spark, "results")).start_from(history)
+    events = read_weblog(spark, data_dir, days_before(run_date))
+    return run_together(spark, [partial(store.start_from, history), partial(compute_daily_results, events, limits)])
 
 
+@job
 def daily_aggregation(
     spark: SparkSession,
     data_dir: str,
@@ -81,9 +85,9 @@ def daily_aggregation(
 ) -> DataFrame:
     """Run the daily job, and read back the day's channel, hour and click rows, set-aside ones too."""
     store = ResultStore(spark, folder or new_folder(spark, "results"))
-    report_days(refresh_days(read_weblog(spark, data_dir), store, [day], limits), [day])
+    report_days(refresh_days(read_weblog(spark, data_dir, [day]), store, limits), [day])
     written = (
-        stack(store.stored(table).read([day]), store.set_aside(table).read([day]))
+        stack(store.read(table, [day]), store.read_set_aside(table, [day]))
         .withColumnRenamed("click_count", "total_count")
         .withColumn("kind", F.lit(table.name))
         for table in RESULT_TABLES
@@ -92,6 +96,7 @@ def daily_aggregation(
     return stack(*written).select("kind", "agg_date", "utm_medium", "agg_hour", "target_id", *measures)
 
 
+@job
 def week_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -100,18 +105,20 @@ def week_refresh(
     folder: str | None = None,
 ) -> DataFrame:
     """Recompute the seven days before the run date, replace them in all tables and report each day."""
-    store, week = open_result_store(spark, data_dir, folder), days_before(run_date)
-    return report_days(refresh_days(read_weblog(spark, data_dir), store, week, limits), week)
+    store, results = _prepare_week(spark, data_dir, run_date, limits, folder)
+    store.replace_days(results.figures, results.days)
+    return report_days(results, days_before(run_date))
 
 
 def _refreshed_table(
     spark: SparkSession, data_dir: str, table: ResultTable, run_date: date, folder: str | None
 ) -> DataFrame:
-    store = open_result_store(spark, data_dir, folder, [table])
-    refresh_days(read_weblog(spark, data_dir), store, days_before(run_date), tables=[table])
-    return store.stored(table).read().select(*table.figures.names)
+    store, results = _prepare_week(spark, data_dir, run_date, DEFAULT_LIMITS, folder, [table])
+    store.replace_days({table: results.figures[table]}, results.days)
+    return store.read(table).select(*table.figures.names)
 
 
+@job
 def week_refresh_channels(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
@@ -119,6 +126,7 @@ def week_refresh_channels(
     return _refreshed_table(spark, data_dir, CHANNELS, run_date, folder)
 
 
+@job
 def week_refresh_hours(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
@@ -126,6 +134,7 @@ def week_refresh_hours(
     return _refreshed_table(spark, data_dir, HOURS, run_date, folder)
 
 
+@job
 def week_refresh_clicks(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
@@ -136,8 +145,7 @@ def week_refresh_clicks(
 def count_stored_rows(store: ResultStore) -> DataFrame:
     """Per table and stored day: its rows, and the events or clicks that they add up to."""
     counted = (
-        store.stored(table)
-        .read()
+        store.read(table)
         .withColumnRenamed("click_count", "total_count")
         .select(F.lit(table.name).alias("result_table"), "agg_date", "total_count")
         for table in RESULT_TABLES
@@ -146,15 +154,18 @@ def count_stored_rows(store: ResultStore) -> DataFrame:
     return by_day.agg(F.count("*").alias("stored_rows"), F.sum("total_count").alias("counted"))
 
 
+@job
 def week_refresh_restart(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
     """A recovery drill: stop the weekly refresh after its first table, run it again, count what is stored."""
-    store, week = open_result_store(spark, data_dir, folder), days_before(run_date)
-    refresh_days(read_weblog(spark, data_dir), store, week, tables=RESULT_TABLES[:1])
-    log.info("Stopped with new channel rows beside old hour and click rows; starting again")
-    refresh_days(read_weblog(spark, data_dir), store, week)
-    return count_stored_rows(store)
+    folder = folder or new_folder(spark, "results")
+    store, results = _prepare_week(spark, data_dir, run_date, DEFAULT_LIMITS, folder)
+    store.write(CHANNELS, results.figures[CHANNELS])
+    log.info("Stopped with the channel rows written and the hour and click rows not; starting again")
+    reopened = ResultStore(spark, folder)
+    refresh_days(read_weblog(spark, data_dir, days_before(run_date)), reopened)
+    return count_stored_rows(reopened)
 
 
 DAILY_AGGREGATION_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import DAY, HOUR, tick, tick_start
 from footfall.functions.events import (
     EVENT_ORDER,
@@ -143,6 +144,7 @@ def find_concurrency_peaks(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def session_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the session table to a new folder and read it back. Bots are included."""
     sessions, folder = summarise_sessions(read_weblog(spark, data_dir)), folder or new_folder(spark, "sessions")
@@ -150,16 +152,19 @@ def session_summary(spark: SparkSession, data_dir: str, folder: str | None = Non
     return spark.read.schema(sessions.schema).parquet(folder)
 
 
+@job
 def session_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every session as bot, purchase, sign-up, login, abandoned cart, browsing or bounce."""
     return label_archetypes(read_weblog(spark, data_dir))
 
 
+@job
 def visits_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup each user's clean events into visits that end after 30 idle minutes."""
     return split_visits(clean_events(spark, data_dir))
 
 
+@job
 def concurrent_sessions_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of sessions open at once in each hour, as a measure of load."""
     return find_concurrency_peaks(read_weblog(spark, data_dir))

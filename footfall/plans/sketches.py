@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import week_start
 from footfall.functions.events import is_leave
 from footfall.operators.ranking import number_rows
@@ -98,6 +99,7 @@ def estimate_heavy_addresses(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_unique_visitors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a sketch per day and channel in a new folder, and estimate visitors from those alone."""
     sketches, folder = sketch_visitors(clean_events(spark, data_dir)), folder or new_folder(spark, "visitor-sketches")
@@ -105,16 +107,19 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str, folder: str | Non
     return estimate_visitors(spark.read.schema(sketches.schema).parquet(folder))
 
 
+@job
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many visitors every two channels share."""
     return estimate_overlaps(clean_events(spark, data_dir))
 
 
+@job
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of dwell time, which idle tabs can't distort as they do the mean."""
     return estimate_dwell_quantiles(clean_events(spark, data_dir))
 
 
+@job
 def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's heaviest addresses approximately, as a cheap first screen for floods."""
     return estimate_heavy_addresses(read_weblog(spark, data_dir))

@@ -6,12 +6,17 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.footfall.broadcastBytes"
 HOT_GROUP_ROWS = "spark.footfall.hotGroupRows"
+SINGLE_TASK_BYTES = "spark.footfall.singleTaskBytes"
 
 _COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every start of a stream would compile its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Stream state is never evicted, so on a cluster it belongs on disk and not on the heap.
@@ -22,6 +27,22 @@ _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+    # Tables of a few megabytes should still use every core.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Without Hadoop's native library each local file costs a child process, and so does its checksum file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def cluster_session() -> SparkSession:
     """A session for ``spark-submit``, which supplies the master and the resources."""
@@ -29,22 +50,15 @@ def cluster_session() -> SparkSession:
 
 
 def local_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session on this machine, tuned so that tables of a few megabytes still use every core."""
+    """A session on this machine, by default with all its cores."""
     cores = cores or os.cpu_count() or 1
-    local_settings = {
-        "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.appName("footfall").master(f"local[{cores}]")
-    return builder.config(map=_COMMON_SETTINGS | local_settings | (settings or {})).getOrCreate()
+    chosen = _COMMON_SETTINGS | _LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)} | (settings or {})
+    return SparkSession.builder.appName("footfall").master(f"local[{cores}]").config(map=chosen).getOrCreate()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size at which a table is still broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -52,6 +66,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
 
 
+def single_task_bytes(spark: SparkSession) -> int:
+    """The measured size up to which an intermediate table is not worth spreading over tasks."""
+    return int(spark.conf.get(SINGLE_TASK_BYTES, str(4 << 20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

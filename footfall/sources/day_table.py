@@ -1,98 +1,46 @@
-"""A Parquet table split by date, written with Spark's partitioned writer."""
+"""A Parquet table split by date that only grows."""
 
-import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.frames import empty_frame
-from footfall.workspace import Snapshot, snapshot
-
-_BYTES_PER_WRITER = 256 << 20
+from footfall.sources.folder import Folder
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """A folder with one ``<day_column>=<date>`` partition per day. One job writes to it at a time."""
+    """A folder with one ``<day_column>=<date>`` partition per day."""
 
     spark: SparkSession
     path: str
     schema: StructType
     day_column: str = "agg_date"
 
-    def exists(self) -> bool:
-        """Whether any day was ever written."""
-        return bool(self._partitions())
+    def partitions(self) -> list[str]:
+        """The names of the day folders that exist."""
+        return [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{self.day_column}=")]
+
+    def partitions_of(self, days: Collection[date]) -> set[str]:
+        """The names of the folders in which ``days`` would lie."""
+        return {f"{self.day_column}={day.isoformat()}" for day in days}
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or only ``days``, in which case other days' files are not even listed."""
-        stored = self._partitions()
-        if days is None:
-            paths = [self.path] if stored else []
-        else:
-            paths = [f"{self.path}/{name}" for name in sorted(stored & set(map(self._partition, days)))]
-        if not paths:
+        stored = self.partitions()
+        return self.read_folders(stored if days is None else sorted(self.partitions_of(days).intersection(stored)))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some day folders, named relative to the table."""
+        if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Rebalancing merges small days into few tasks and splits a huge day over many."""
         balanced = rows.to(self.schema).hint("rebalance", self.day_column)
         balanced.write.mode("append").partitionBy(self.day_column).parquet(self.path)
-
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
-        """Replace every day that ``rows`` holds, and empty those of ``days`` that it doesn't hold.
-
-        The rows are computed in full before the table is touched, so they may be derived from it.
-        """
-        fresh, written = self._stage(rows)
-        if fresh.rows:
-            self._overwrite_partitions(self._spread(fresh), self.day_column)
-        # A dynamic overwrite leaves a partition alone when there are no new rows for it.
-        for name in self._partitions() & set(map(self._partition, set(days) - set(written))):
-            nothing = empty_frame(self.spark, self.schema).drop(self.day_column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Add the rows of one micro-batch, and return the days that they fall on.
-
-        Each batch has its own partition within a day, so writing it again replaces the first attempt.
-        """
-        fresh, days = self._stage(rows)
-        if fresh.rows:
-            numbered = self._spread(fresh).withColumn("micro_batch", F.lit(batch_id))
-            self._overwrite_partitions(numbered, self.day_column, "micro_batch")
-        return days
-
-    def _stage(self, rows: DataFrame) -> tuple[Snapshot, list[date]]:
-        fresh = snapshot(rows.to(self.schema), days=F.collect_set(self.day_column))
-        return fresh, sorted(fresh.metrics["days"])
-
-    def _spread(self, fresh: Snapshot) -> DataFrame:
-        """One file per day while the rows are few, else even ranges that cut through large days."""
-        writers = math.ceil(fresh.bytes / _BYTES_PER_WRITER)
-        if writers > 1:
-            return fresh.frame.repartitionByRange(writers, self.day_column, F.xxhash64(*self.schema.names))
-        tasks = min(len(fresh.metrics["days"]) + 1, self.spark.sparkContext.defaultParallelism)
-        return fresh.frame.repartition(tasks, self.day_column)
-
-    def _overwrite_partitions(self, rows: DataFrame, *partition_columns: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_columns).parquet(self.path)
-
-    def _partition(self, day: date) -> str:
-        return f"{self.day_column}={day.isoformat()}"
-
-    def _partitions(self) -> set[str]:
-        """The names of the day folders, through Hadoop so that any file system works."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(folder):
-            return set()
-        names = (entry.getPath().getName() for entry in files.listStatus(folder))
-        return {name for name in names if name.startswith(f"{self.day_column}=")}

@@ -12,12 +12,15 @@ from pyspark.sql.types import StructType
 from footfall.functions.addresses import is_malformed_address
 from footfall.functions.clock import SECOND, cut_to
 from footfall.functions.events import has_known_type
-from footfall.schema import DATE, EVENT_BATCHES, TEXT, WEBLOG, columns, combined
-from footfall.sources.day_table import DayTable
+from footfall.schema import EVENT_BATCHES, TEXT, WEBLOG, columns, combined
+from footfall.sources.folder import Folder
+from footfall.sources.tables import event_table
 from footfall.workspace import snapshot
 
 log = logging.getLogger(__name__)
 
+REJECTED_EVENTS = combined(EVENT_BATCHES, columns(reason=TEXT))
+
 _GREATEST_ID = 2**63 - 1
 
 
@@ -31,11 +34,6 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.to_date("occurred_at"))
 
 
-def event_table(spark: SparkSession, path: str, schema: StructType) -> DayTable:
-    """A table of ``schema`` split by event date."""
-    return DayTable(spark, path, combined(schema, columns(event_date=DATE)), "event_date")
-
-
 @dataclass(frozen=True)
 class AppendReport:
     """What an append did. No earlier event has an id from ``first_id`` to ``last_id``."""
@@ -47,20 +45,20 @@ class AppendReport:
 
 
 class EventStore:
-    """The tables ``events`` and ``rejected`` below one folder."""
+    """The tables ``weblog`` and ``rejected_events`` in one folder, which any job can take as its data."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = WEBLOG):
-        self._columns = schema.names
-        self.events = event_table(spark, f"{folder}/events", schema)
-        self.rejected = event_table(spark, f"{folder}/rejected", combined(EVENT_BATCHES, columns(reason=TEXT)))
+        self.events = event_table(spark, folder, "weblog", schema)
+        self.rejected = event_table(spark, folder, "rejected_events", REJECTED_EVENTS)
+        self._reserved_ids = Folder(spark, f"{folder}/reserved_ids")
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All events, or those of some calendar days."""
-        return self.events.read(days).select(*self._columns)
+        return self.events.read(days).drop("event_date")
 
     def start_from(self, events: DataFrame) -> "EventStore":
         """Fill a new store with events that already have ids. A store in use is left as it is."""
-        if not self.events.exists():
+        if not self.events.partitions():
             self.events.append(with_event_date(events))
         return self
 
@@ -75,12 +73,12 @@ class EventStore:
         checked = snapshot(
             batches.withColumns({"reason": rejection_reason(), "_task": F.spark_partition_id(), "_place": place}),
             rejected=F.count("reason"),
-            tasks=F.coalesce(F.max("_task") + 1, F.lit(0)),
-            places=F.coalesce(F.max("_place") + 1, F.lit(0)),
+            tasks=F.coalesce(F.max("_task") + 1, F.lit(1)),
+            places=F.coalesce(F.max("_place") + 1, F.lit(1)),
         )
         rejected, places = checked.metrics["rejected"], checked.metrics["places"]
         id_count = checked.metrics["tasks"] * places
-        first_id = self._first_free_id(id_count)
+        first_id = self._reserve_ids(id_count)
         events = with_event_date(checked.frame)
         documents = events.where(F.col("reason").isNull()).withColumns(
             {
@@ -88,7 +86,7 @@ class EventStore:
                 "occurred_at": cut_to("occurred_at", SECOND),
             }
         )
-        # The events go last: an append that fails has stored none of them and can be run again.
+        # The events go last, so that an append which fails earlier has stored none of them.
         if rejected:
             self.rejected.append(events.where(F.col("reason").isNotNull()))
         self.events.append(documents)
@@ -96,13 +94,24 @@ class EventStore:
         log.info("Saved %d events and rejected %d", report.saved, report.rejected)
         return report
 
-    def _first_free_id(self, count: int) -> int:
-        """The start of ``count`` unused ids: above all others, or in a gap if there is no room above."""
-        ids = self.read().select("log_id")
-        greatest = ids.agg(F.max("log_id")).first()[0] or 0
-        if greatest < _GREATEST_ID - count:
-            return greatest + 1
-        bits = max(count.bit_length(), 1)
-        used = ids.select(F.shiftright("log_id", bits).alias("block")).distinct()
+    def _reserve_ids(self, count: int) -> int:
+        """The first of ``count`` unused ids.
+
+        Each append leaves a file that is named after its first id and holds its last. So only the
+        first append reads the stored ids, and of two that choose the same ids one fails.
+        """
+        if reserved := self._reserved_ids.names():
+            greatest = int(self._reserved_ids.read_text(reserved[-1]))
+        else:
+            greatest = self.read().agg(F.greatest(F.max("log_id"), F.lit(0))).first()[0]
+        if greatest > _GREATEST_ID - count:
+            return self._find_id_gap(count)
+        self._reserved_ids.create_text(f"{greatest + 1:019d}", str(greatest + count))
+        return greatest + 1
+
+    def _find_id_gap(self, count: int) -> int:
+        """The start of an unused block of ids, for a log with hashed ids that leaves no room above."""
+        bits = count.bit_length()
+        used = self.read().select(F.shiftright("log_id", bits).alias("block")).distinct()
         free = used.select((F.col("block") - 1).alias("block")).subtract(used)
         return free.agg(F.max("block")).first()[0] << bits

@@ -1,7 +1,8 @@
 """The result store: the channel, hour and click tables that the dashboard reads, and their rules."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, StructType
 
 from footfall.schema import CHANNEL_RESULT, CLICK_RESULT, HOUR_RESULT, TEXT, columns, combined
-from footfall.sources.day_table import DayTable
-from footfall.workspace import run_together, snapshot
+from footfall.sources.day_store import DayStore, Runs
+from footfall.workspace import Snapshot, run_together, snapshot
+
+log = logging.getLogger(__name__)
 
 # Column widths of the store: code points of text, and the bound of a decimal(10,2).
 MAX_CHANNEL_LENGTH = 100
@@ -25,11 +28,14 @@ class DuplicateKeyError(ValueError):
     """Two rows that are about to be stored share a key."""
 
 
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise :class:`DuplicateKeyError` if any key comes twice; null equals null."""
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()
-    if repeated is not None:
-        raise DuplicateKeyError(f"A key comes more than once: {repeated.asDict()}")
+def unique_snapshot(rows: DataFrame, key: Sequence[str], **metrics: Column) -> Snapshot:
+    """A snapshot of ``rows``, or :class:`DuplicateKeyError` if any key comes twice; null equals null."""
+    values = (F.first(name).alias(name) for name in rows.columns if name not in key)
+    by_key = rows.groupBy(*key).agg(*values, F.count("*").alias("_copies"))
+    stored = snapshot(by_key, repeated=F.min(F.when(F.col("_copies") > 1, F.to_json(F.struct(*key)))), **metrics)
+    if stored.metrics["repeated"] is not None:
+        raise DuplicateKeyError(f"A key comes more than once: {stored.metrics['repeated']}")
+    return replace(stored, frame=stored.frame.select(*rows.columns))
 
 
 @dataclass(frozen=True)
@@ -68,46 +74,60 @@ CLICKS = ResultTable("click", CLICK_RESULT, ("agg_date", "utm_medium", "target_i
 RESULT_TABLES = (CHANNELS, HOURS, CLICKS)
 
 
-@dataclass(frozen=True)
 class ResultStore:
-    """The result tables below one folder, each split by date, with their refused rows in ``set_aside``.
+    """The result tables below one folder, each split by date and each with a table of its refused rows.
 
-    Days are only ever replaced as a whole, so ``row_id`` numbers the rows within their day.
+    Days are only ever replaced as a whole, so ``row_id`` tells rows apart within their day.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        schemas = {table.name: table.schema for table in RESULT_TABLES} | {
+            _set_aside(table): combined(table.figures, columns(reasons=ArrayType(TEXT))) for table in RESULT_TABLES
+        }
+        self.tables = DayStore(spark, folder, schemas)
 
-    def stored(self, table: ResultTable) -> DayTable:
-        return DayTable(self.spark, f"{self.folder}/{table.name}", table.schema)
+    def read(self, table: ResultTable, days: Collection[date] | None = None) -> DataFrame:
+        """The stored rows of a table, or only those of ``days``."""
+        return self.tables.read(table.name, days)
 
-    def set_aside(self, table: ResultTable) -> DayTable:
-        schema = combined(table.figures, columns(reasons=ArrayType(TEXT)))
-        return DayTable(self.spark, f"{self.folder}/set_aside/{table.name}", schema)
+    def read_set_aside(self, table: ResultTable, days: Collection[date] | None = None) -> DataFrame:
+        """The computed rows that a table refused, with their ``reasons``."""
+        return self.tables.read(_set_aside(table), days)
 
-    def start_from(self, history: dict[ResultTable, DataFrame]) -> "ResultStore":
+    def start_from(self, history: Mapping[ResultTable, DataFrame]) -> "ResultStore":
         """Fill new tables with the rows of earlier runs. A table in use is left as it is."""
-        unused = [table for table in history if not self.stored(table).exists()]
-        run_together(self.spark, (partial(self.stored(table).replace_days, history[table]) for table in unused))
+        in_use = self.tables.edition().runs
+        if new := {table.name: rows for table, rows in history.items() if table.name not in in_use}:
+            self.tables.replace_days(new, days=None)
         return self
 
-    def replace(self, table: ResultTable, figures: DataFrame, days: Collection[date]) -> None:
-        """Make ``figures`` the whole content of ``days``, even for a day on which it has no rows.
+    def write(self, table: ResultTable, figures: DataFrame) -> Runs:
+        """Check, stamp and write one table's new rows, without publishing them.
 
         Rows that break a rule are set aside with their reasons. A repeated key stops the write.
         """
-        checked = snapshot(figures.withColumn("reasons", table.broken_rules())).frame
-        require_unique(checked, table.key)
-        fits, now = F.size("reasons") == 0, F.localtimestamp()
+        reasons, now = table.broken_rules(), F.localtimestamp()
+        fits = F.size(reasons) == 0
+        checked = unique_snapshot(figures, table.key, refused=F.count_if(~fits))
         stamped = (
-            checked.where(fits)
+            checked.frame.where(fits)
             .sortWithinPartitions(*table.key)
             .withColumns({"row_id": F.monotonically_increasing_id() + 1, "created_at": now, "updated_at": now})
         )
-        run_together(
-            self.spark,
-            [
-                partial(self.stored(table).replace_days, stamped, days),
-                partial(self.set_aside(table).replace_days, checked.where(~fits), days),
-            ],
-        )
+        written = self.tables.write(table.name, stamped) | {_set_aside(table): {}}
+        if checked.metrics["refused"]:
+            log.info("Setting %d %s rows aside", checked.metrics["refused"], table.name)
+            written |= self.tables.write(_set_aside(table), checked.frame.where(~fits).withColumn("reasons", reasons))
+        return written
+
+    def replace_days(self, figures: Mapping[ResultTable, DataFrame], days: Collection[date]) -> None:
+        """Make ``figures`` the whole content of ``days``, even for a day on which they have no rows.
+
+        All tables change in the same instant. If any write fails, none changes.
+        """
+        written = run_together(self.tables.spark, (partial(self.write, *entry) for entry in figures.items()))
+        self.tables.publish(written, days)
+
+
+def _set_aside(table: ResultTable) -> str:
+    return f"{table.name}_set_aside"

@@ -1,8 +1,14 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from footfall import schema
+from footfall.functions.clock import falls_on
+from footfall.sources.day_table import DayTable
 
 SCHEMAS = {
     "weblog": schema.WEBLOG,
@@ -25,6 +31,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(*SCHEMAS[name].names)
 
 
-def read_weblog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored events, bots and rows without a time included."""
-    return read_table(spark, data_dir, "weblog")
+def event_table(spark: SparkSession, data_dir: str, name: str, events: StructType) -> DayTable:
+    """A table of ``events`` split by event date."""
+    with_date = schema.combined(events, schema.columns(event_date=schema.DATE))
+    return DayTable(spark, table_path(data_dir, name), with_date, "event_date")
+
+
+def read_weblog(spark: SparkSession, data_dir: str, days: Collection[date] | None = None) -> DataFrame:
+    """The stored events, bots and rows without a time included; or only the events of ``days``.
+
+    Of a log that is split by event date only those days' folders are opened. In any other log the
+    scan skips the row groups whose times lie outside the days.
+    """
+    if days is None:
+        return read_table(spark, data_dir, "weblog")
+    by_date = event_table(spark, data_dir, "weblog", schema.WEBLOG)
+    if by_date.partitions():
+        return by_date.read(days).drop("event_date")
+    return read_table(spark, data_dir, "weblog").where(falls_on("occurred_at", days))

@@ -3,35 +3,43 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import DAY, MINUTE, tick, tick_start
 from footfall.functions.events import is_purchase, is_view
-from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, dated, limit_counts
-from footfall.streaming.job import StreamJob, newest_versions, updating_days
+from footfall.plans.cleaning import ADDRESS_DAY, DEFAULT_LIMITS, BotLimits, dated, limit_counts
+from footfall.streaming.job import StreamJob, newest_versions, upserting
 from footfall.streaming.replay import replay
 
 _MINUTES_PER_DAY = DAY // MINUTE
 _WATCHED_COLUMNS = ("ip", "event_type", "occurred_at")
 
 
-def _counts_by_minute(among: Column) -> Column:
-    """Aggregate: the rows of one day that match ``among``, as (``item``: minute, ``count``) in time order.
+def _minute_histogram() -> Column:
+    """Aggregate: a day's views and purchases per minute, as (``item``, ``count``) in time order.
 
-    A frequent-items sketch with room for every minute of the day never evicts, so it is an exact
-    histogram of bounded size. Unlike a list of times, it is merged ahead of the shuffle.
+    The item is twice the minute for views, and one more for purchases. A frequent-items sketch with
+    room for all of a day's items never evicts one, so it is an exact histogram of bounded size.
+    Unlike a list of times, it is merged ahead of the shuffle.
     """
-    slots = F.lit(_MINUTES_PER_DAY + 1)
-    histogram = F.call_function("approx_top_k", F.when(among, tick("occurred_at", MINUTE)), slots, slots)
-    return F.sort_array(F.filter(histogram, lambda entry: entry["item"].isNotNull()))
+    item, room = tick("occurred_at", MINUTE) * 2 + is_purchase().cast("int"), F.lit(2 * _MINUTES_PER_DAY)
+    return F.sort_array(F.call_function("approx_top_k", item, room, room))
 
 
-def _minute_reaching(histogram: str, limit: int) -> Column:
-    """The first minute by whose end the histogram's counts add up to ``limit``."""
+def _crossing_minute(histogram: str, limits: BotLimits) -> Column:
+    """The first minute by whose end the histogram's counts reach both limits."""
 
-    def add_minute(so_far: Column, entry: Column) -> Column:
-        later = F.struct(entry["item"].alias("item"), (so_far["count"] + entry["count"]).alias("count"))
-        return F.when(so_far["count"] >= limit, so_far).otherwise(later)
+    def add_entry(so_far: Column, entry: Column) -> Column:
+        purchases = entry["item"] % 2 * entry["count"]
+        added = F.struct(
+            F.shiftright(entry["item"], 1).alias("minute"),
+            (so_far["views"] + entry["count"] - purchases).alias("views"),
+            (so_far["purchases"] + purchases).alias("purchases"),
+        )
+        reached = (so_far["views"] >= limits.page_views) & (so_far["purchases"] >= limits.purchases)
+        return F.when(reached, so_far).otherwise(added)
 
-    return F.aggregate(histogram, F.expr("named_struct('item', BIGINT(NULL), 'count', 0L)"), add_minute)["item"]
+    start = F.expr("struct(BIGINT(NULL) AS minute, 0L AS views, 0L AS purchases)")
+    return tick_start(F.aggregate(histogram, start, add_entry)["minute"], MINUTE)
 
 
 def bot_alerts_job(events: DataFrame, folder: str, limits: BotLimits = DEFAULT_LIMITS) -> StreamJob:
@@ -39,17 +47,16 @@ def bot_alerts_job(events: DataFrame, folder: str, limits: BotLimits = DEFAULT_L
 
     Later batches update the counts, and late events can move ``crossed_minute`` earlier.
     """
-    key, counts = ["agg_date", "ip"], ["page_view_count", "purchase_count"]
-    crossed = F.greatest(_minute_reaching("views", limits.page_views), _minute_reaching("purchases", limits.purchases))
+    counts = ["page_view_count", "purchase_count"]
     alerts = (
         dated(events)
         .where(F.col("ip").isNotNull() & (is_view() | is_purchase()))
-        .groupBy(*key)
-        .agg(*limit_counts(), _counts_by_minute(is_view()).alias("views"), _counts_by_minute(is_purchase()).alias("purchases"))
+        .groupBy(*ADDRESS_DAY)
+        .agg(*limit_counts(), _minute_histogram().alias("minutes"))
         .where(limits.reached())
-        .select(*key, *counts, tick_start(crossed, MINUTE).alias("crossed_minute"))
+        .select(*ADDRESS_DAY, *counts, _crossing_minute("minutes", limits).alias("crossed_minute"))
     )
-    return updating_days(alerts, folder, publish=lambda journal: newest_versions(journal, key, counts))
+    return upserting(alerts, folder, lambda versions: newest_versions(versions, ADDRESS_DAY, counts))
 
 
 def rate_windows_job(
@@ -59,19 +66,25 @@ def rate_windows_job(
     busy = (
         events.where(is_view() & F.col("ip").isNotNull())
         .groupBy(F.window("occurred_at", length, slide), "ip")
-        .agg(F.count("*").alias("page_views"), F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("page_views"),
+            F.min("occurred_at").alias("first_at"),
+            F.max("occurred_at").alias("last_at"),
+        )
         .where(F.col("page_views") >= min_views)
         .select(F.col("window.start").alias("window_start"), "ip", "page_views", "first_at", "last_at")
         .withColumn("agg_date", F.to_date("window_start"))
     )
-    return updating_days(busy, folder, publish=lambda journal: newest_versions(journal, ["window_start", "ip"], ["page_views"]))
+    return upserting(busy, folder, lambda versions: newest_versions(versions, ["window_start", "ip"], ["page_views"]))
 
 
+@job
 def stream_bot_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the log as a stream, raising one alert per address and day that passes both bot limits."""
     return replay(spark, data_dir, "weblog", bot_alerts_job, folder, _WATCHED_COLUMNS)
 
 
+@job
 def stream_ip_rate_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the log as a stream, watching each address's page views in overlapping ten-minute windows."""
     return replay(spark, data_dir, "weblog", rate_windows_job, folder, _WATCHED_COLUMNS).drop("agg_date")
@@ -80,8 +93,9 @@ def stream_ip_rate_windows(spark: SparkSession, data_dir: str, folder: str | Non
 STREAM_BOT_ALERTS_SQL = """
 SELECT occurred_at::DATE AS agg_date, ip, count(*) FILTER (event_type = 'PAGE_VIEW') AS page_view_count,
        count(*) FILTER (event_type = 'PURCHASE') AS purchase_count,
-       date_trunc('minute', greatest(list_sort(list(occurred_at) FILTER (event_type = 'PAGE_VIEW'))[1000],
-                                     list_sort(list(occurred_at) FILTER (event_type = 'PURCHASE'))[50])) AS crossed_minute
+       date_trunc('minute', greatest(
+           list_sort(list(occurred_at) FILTER (event_type = 'PAGE_VIEW'))[1000],
+           list_sort(list(occurred_at) FILTER (event_type = 'PURCHASE'))[50])) AS crossed_minute
 FROM weblog WHERE ip IS NOT NULL AND occurred_at IS NOT NULL
 GROUP BY 1, 2 HAVING page_view_count >= 1000 AND purchase_count >= 50"""
 

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.addresses import is_malformed_address
 from footfall.functions.clock import SECOND, cut_to
 from footfall.functions.events import has_known_type
-from footfall.operators.frames import stack
 from footfall.plans.feed import DECODED_FEED_SQL
 from footfall.plans.ingest import valid_address_sql
-from footfall.schema import DATE, EVENT, EVENT_FEED, EVENT_TYPES, TEXT, columns, combined
-from footfall.sources.day_table import DayTable
+from footfall.schema import EVENT, EVENT_TYPES
 from footfall.sources.documents import decode_payloads
-from footfall.sources.event_store import EventStore, with_event_date
 from footfall.streaming.job import StreamJob, appending
 from footfall.streaming.replay import replay
-from footfall.workspace import run_together, snapshot
 
 
 def first_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -43,32 +40,23 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
 
 def feed_ingest_job(messages: DataFrame, folder: str) -> StreamJob:
-    """Append good messages to an event store in ``folder`` and the others to its ``quarantine``.
+    """Append each message once: its event to ``area=events``, or else its payload to ``area=quarantine``.
 
-    A message's position in the topic becomes its event's ``log_id``.
+    Both areas are partitions of one table, so that one commit covers them. Events are split further by
+    their date, and quarantined messages by the date of their receipt.
     """
-    spark = messages.sparkSession
-    store = EventStore(spark, folder)
-    quarantined = combined(EVENT_FEED, columns(outcome=TEXT, received_date=DATE))
-    quarantine = DayTable(spark, f"{folder}/quarantine", quarantined, "received_date")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        is_good = F.col("outcome") == "stored"
-        judged = snapshot(judge_messages(batch).withColumn("payload", F.when(~is_good, F.col("payload")))).frame
-        events = with_event_date(judged.where(is_good)).withColumns(
-            {"log_id": F.col("message_id"), "occurred_at": cut_to("occurred_at", SECOND)}
-        )
-        refused = judged.where(~is_good).withColumn("received_date", F.to_date("received_at"))
-        run_together(
-            spark, [lambda: store.events.write_batch(events, batch_id), lambda: quarantine.write_batch(refused, batch_id)]
-        )
-
-    def read_outcomes() -> DataFrame:
-        stored = store.read().withColumns({"message_id": F.col("log_id"), "outcome": F.lit("stored")})
-        shown = ("message_id", "outcome", "session_id", "event_type", "uri", "amount", "occurred_at")
-        return stack(stored, quarantine.read()).select(*shown)
-
-    return StreamJob(first_copies(messages, "message_id").writeStream.foreachBatch(write), folder, read_outcomes)
+    is_good = F.col("outcome") == "stored"
+    judged = judge_messages(first_copies(messages, "message_id"))
+    rows = judged.withColumn("occurred_at", cut_to("occurred_at", SECOND)).select(
+        "message_id",
+        "received_at",
+        "outcome",
+        *(F.when(is_good, F.col(name)).alias(name) for name in EVENT.names),
+        F.when(~is_good, F.col("payload")).alias("payload"),
+        F.when(is_good, "events").otherwise("quarantine").alias("area"),
+        F.to_date(F.when(is_good, F.col("occurred_at")).otherwise(F.col("received_at"))).alias("event_date"),
+    )
+    return appending(rows, folder, split_by=["area", "event_date"])
 
 
 def distinct_events_job(events: DataFrame, folder: str) -> StreamJob:
@@ -78,11 +66,14 @@ def distinct_events_job(events: DataFrame, folder: str) -> StreamJob:
     return appending(first_copies(digested, "_digest").select(*EVENT.names), folder)
 
 
+@job
 def stream_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the JSON feed as a stream into the event store, with a quarantine for bad messages."""
-    return replay(spark, data_dir, "event_feed", feed_ingest_job, folder)
+    written = replay(spark, data_dir, "event_feed", feed_ingest_job, folder)
+    return written.select("message_id", "outcome", "session_id", "event_type", "uri", "amount", "occurred_at")
 
 
+@job
 def stream_batch_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the waiting batches as a stream, passing each event on once."""
     return replay(spark, data_dir, "event_batches", distinct_events_job, folder, EVENT.names)

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.operators.frames import empty_frame
-from footfall.sources.day_table import DayTable
-
-Transformation = Callable[[DataFrame], DataFrame]
+from footfall.operators.frames import empty_frame, stack
+from footfall.sources.day_store import DayStore
+from footfall.workspace import snapshot
 
 _POLL_SECONDS = 0.02
 
@@ -42,32 +41,28 @@ class StreamJob:
             query.stop()
 
 
-def appending(rows: DataFrame, folder: str) -> StreamJob:
+def appending(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream to the table ``result``. Spark's file sink shows each batch exactly once."""
     path = f"{folder}/result"
-    writer = rows.writeStream.format("parquet").option("path", path)
+    writer = rows.writeStream.format("parquet").partitionBy(*split_by).option("path", path)
     return StreamJob(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-def updating_days(
-    changes: DataFrame, folder: str, publish: Transformation, record: Transformation = lambda batch: batch
-) -> StreamJob:
+def upserting(changes: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame]) -> StreamJob:
     """Keep the table ``result``, split by ``agg_date``, current after every batch.
 
-    ``record(batch)`` goes into a journal under the batch's id. Then each day that the batch touched
-    is replaced by ``publish`` of that day's journal. Neither step reads what it writes, so a batch
-    that failed at any point can simply run again.
+    Each day that a batch touches is replaced by ``merge`` of its stored and its changed rows. Merging
+    the same changes twice must do no harm, so that a batch which failed at any point can run again.
     """
     spark = changes.sparkSession
-    recorded = record(empty_frame(spark, changes.schema))
-    journal = DayTable(spark, f"{folder}/journal", recorded.schema.toNullable())
-    result = DayTable(spark, f"{folder}/result", publish(recorded).schema.toNullable())
+    store = DayStore(spark, folder, {"result": merge(empty_frame(spark, changes.schema)).schema.toNullable()})
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if days := journal.write_batch(record(batch), batch_id):
-            result.replace_days(publish(journal.read(days)), days)
+    def write(batch: DataFrame, _: int) -> None:
+        changed = snapshot(batch, days=F.collect_set("agg_date"))
+        if days := changed.metrics["days"]:
+            store.replace_days({"result": merge(stack(store.read("result", days), changed.frame))}, days)
 
-    return StreamJob(changes.writeStream.outputMode("update").foreachBatch(write), folder, result.read)
+    return StreamJob(changes.writeStream.outputMode("update").foreachBatch(write), folder, lambda: store.read("result"))
 
 
 def newest_versions(versions: DataFrame, key: Sequence[str], growing: Sequence[str]) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import job
 from footfall.functions.clock import seconds, tick
 from footfall.functions.events import is_cart_add, is_click, is_purchase, last_known, viewed_page
+from footfall.operators.frames import empty_frame
 from footfall.plans.cleaning import in_sessions
-from footfall.sources.day_table import DayTable
 from footfall.streaming.job import StreamJob, appending, newest_versions
 from footfall.streaming.replay import replay
 
@@ -15,7 +16,7 @@ def session_state_job(events: DataFrame, folder: str) -> StreamJob:
     """Keep a table of each session's span, latest page and stage on the way to a purchase.
 
     The table is too large to rewrite per batch, so a batch adds new versions of the sessions that it
-    changed, and reading takes each session's newest.
+    changed, and reading takes each session's newest. A batch that is written twice therefore does no harm.
     """
     stage = (
         F.when(F.bool_or(is_purchase()), "purchased")
@@ -33,14 +34,17 @@ def session_state_job(events: DataFrame, folder: str) -> StreamJob:
             last_known(viewed_page()).alias("last_uri"),
             stage.alias("stage"),
         )
-        .withColumn("last_seen_on", F.to_date("last_seen"))
-    )
-    versions = DayTable(events.sparkSession, f"{folder}/result", changed.schema.toNullable(), "last_seen_on")
-    return StreamJob(
-        changed.writeStream.outputMode("update").foreachBatch(versions.write_batch),
-        folder,
-        lambda: newest_versions(versions.read().drop("last_seen_on"), ["session_id"], ["events"]),
     )
+    spark, versions = events.sparkSession, f"{folder}/result"
+    empty_frame(spark, changed.schema).write.mode("ignore").parquet(versions)
+
+    def write(batch: DataFrame, _: int) -> None:
+        batch.write.mode("append").parquet(versions)
+
+    def read_sessions() -> DataFrame:
+        return newest_versions(spark.read.schema(changed.schema).parquet(versions), ["session_id"], ["events"])
+
+    return StreamJob(changed.writeStream.outputMode("update").foreachBatch(write), folder, read_sessions)
 
 
 def cart_to_purchase_job(events: DataFrame, folder: str, within_seconds: int = 1800) -> StreamJob:
@@ -72,12 +76,14 @@ def cart_to_purchase_job(events: DataFrame, folder: str, within_seconds: int = 1
     return appending(pairs, folder)
 
 
+@job
 def stream_session_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the log as a stream, keeping each session's span, latest page and stage up to date."""
     columns = ["log_id", "session_id", "event_type", "uri", "target_id", "occurred_at"]
     return replay(spark, data_dir, "weblog", session_state_job, folder, columns)
 
 
+@job
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the log as a stream, matching cart adds with their session's purchases of the next half hour."""
     columns = ["log_id", "session_id", "event_type", "uri", "target_id", "amount", "occurred_at"]

@@ -1,81 +1,137 @@
 """Live versions of the dashboard's tables: hourly traffic, channel figures and top clicks."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.events import is_bounce, is_view
+from footfall.catalog import job
+from footfall.functions.events import is_bounce
+from footfall.operators.frames import stack
 from footfall.operators.ranking import top_per_group
 from footfall.operators.skew import lookup
-from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_sql, dated, dropped_addresses, label_direct_visits
+from footfall.plans.cleaning import (
+    ADDRESS_DAY,
+    DEFAULT_LIMITS,
+    BotLimits,
+    clean_sql,
+    dated,
+    detect_bots,
+    dropped_addresses,
+    label_direct_visits,
+)
 from footfall.plans.daily import DAILY_RESULTS_SQL, channel_totals, count_clicks, count_hours
-from footfall.schema import DIRECT_CHANNEL
+from footfall.schema import BIGINT, DATE, DIRECT_CHANNEL, TEXT, columns, combined
+from footfall.sources.day_store import DayStore
+from footfall.sources.day_table import DayTable
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS
-from footfall.streaming.job import StreamJob, newest_versions, updating_days
+from footfall.streaming.job import StreamJob, newest_versions, upserting
 from footfall.streaming.replay import replay
+from footfall.workspace import Snapshot, run_together, snapshot
+
+_FIGURES = columns(total_count=BIGINT, purchase_count=BIGINT, total_amount=BIGINT, bounce_count=BIGINT)
+_TOTALS = combined(columns(agg_date=DATE, utm_medium=TEXT), _FIGURES)
+_LEDGER = combined(_TOTALS, columns(ip=TEXT, batch_id=BIGINT))
+_DROPPED = columns(agg_date=DATE, ip=TEXT)
 
 
 def hourly_traffic_job(events: DataFrame, folder: str) -> StreamJob:
     """Keep a table of events per day and hour, bots included."""
-    return updating_days(
-        count_hours(dated(events)), folder, publish=lambda journal: newest_versions(journal, HOURS.key, ["total_count"])
-    )
+    counts = count_hours(dated(events))
+    return upserting(counts, folder, lambda versions: newest_versions(versions, HOURS.key, ["total_count"]))
 
 
-def channel_totals_job(events: DataFrame, folder: str, limits: BotLimits = DEFAULT_LIMITS) -> StreamJob:
-    """Keep a table of bot-free figures per day and channel.
+class _ChannelAccounts:
+    """The channel totals, the addresses that they leave out, and a ledger of what each address added."""
 
-    The journal holds each batch's totals per address and channel, and the bots are judged from it
-    afresh. So the batch that exposes a bot also takes the bot's earlier events back out.
-    """
-    figures = ("total_count", "purchase_count", "total_amount", "bounce_count")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.store = DayStore(spark, folder, {"result": _TOTALS, "dropped": _DROPPED})
+        self._ledger = DayTable(spark, f"{folder}/ledger", _LEDGER)
 
-    def record(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*CHANNELS.key, "ip").agg(
-            *channel_totals(), F.count_if(is_bounce()).alias("bounce_count"), F.count_if(is_view()).alias("page_view_count")
+    def book(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch of events. Among them, as rows without a channel, are the bots that sent some."""
+        tallied = snapshot(
+            batch.groupBy(*CHANNELS.key, "ip").agg(*channel_totals(), F.count_if(is_bounce()).alias("bounce_count")),
+            days=F.collect_set("agg_date"),
         )
-
-    def publish(journal: DataFrame) -> DataFrame:
-        bots = (
-            journal.where(F.col("ip").isNotNull())
-            .groupBy("agg_date", "ip")
-            .agg(*(F.sum(name).alias(name) for name in ("page_view_count", "purchase_count")))
-            .where(limits.reached())
+        days = tallied.metrics["days"]
+        if not days or batch_id <= self.store.edition().batch_id:
+            return
+        dropped = self._dropped_on(days, bots=tallied.frame.where("utm_medium IS NULL"))
+        gained = lookup(tallied, dropped, ADDRESS_DAY, "left_anti")
+        totals = (
+            stack(self.store.read("result", days), gained, self._taken_back(dropped, batch_id))
+            .groupBy(*CHANNELS.key)
+            .agg(*(F.sum(name).alias(name) for name in _FIGURES.names))
+            .where(F.col("total_count") > 0)
+        )
+        writes = [
+            partial(self._ledger.append, gained.withColumn("batch_id", F.lit(batch_id))),
+            partial(self.store.write, "result", totals),
+            partial(self.store.write, "dropped", dropped.frame),
+        ]
+        _, *written = run_together(self.store.spark, writes)
+        self.store.publish(written, days, batch_id)
+
+    def _dropped_on(self, days: list[date], bots: DataFrame) -> Snapshot:
+        """All dropped addresses of ``days``; ``is_new`` marks those that this batch exposes."""
+        known = self.store.read("dropped", days).withColumn("is_new", F.lit(False))
+        addresses = stack(known, dropped_addresses(bots).withColumn("is_new", F.lit(True)))
+        return snapshot(
+            addresses.groupBy(*ADDRESS_DAY).agg(F.bool_and("is_new").alias("is_new")),
+            exposed_days=F.collect_set(F.when(F.col("is_new"), F.col("agg_date"))),
         )
-        clean = lookup(journal, dropped_addresses(bots), ["agg_date", "ip"], "left_anti")
-        return clean.groupBy(*CHANNELS.key).agg(*(F.sum(name).alias(name) for name in figures))
 
-    return updating_days(label_direct_visits(dated(events)), folder, publish, record)
+    def _taken_back(self, dropped: Snapshot, batch_id: int) -> DataFrame:
+        """What earlier batches added for the newly dropped addresses, negated."""
+        earlier = self._ledger.read(dropped.metrics["exposed_days"]).where(F.col("batch_id") < batch_id)
+        # A batch that was tried twice is in the ledger twice.
+        entries = lookup(earlier, dropped, ADDRESS_DAY).where("is_new").distinct()
+        return entries.select(*CHANNELS.key, *((-F.col(name)).alias(name) for name in _FIGURES.names))
+
+
+def channel_totals_job(events: DataFrame, folder: str, limits: BotLimits = DEFAULT_LIMITS) -> StreamJob:
+    """Keep a table of bot-free figures per day and channel.
+
+    The stream's state detects the bots, and each batch adds its clean events to the stored totals.
+    The batch that exposes a bot also takes back what the bot had added before.
+    """
+    accounts = _ChannelAccounts(events.sparkSession, folder)
+    events_and_bots = stack(label_direct_visits(dated(events)), detect_bots(events, limits))
+    writer = events_and_bots.writeStream.outputMode("update").foreachBatch(accounts.book)
+    return StreamJob(writer, folder, lambda: accounts.store.read("result"))
 
 
 def top_clicks_job(events: DataFrame, folder: str, count: int = 10) -> StreamJob:
     """Keep a table of each day's ``count`` most clicked pairs of channel and element, bots included.
 
     The stream's state counts every pair exactly. Counts only rise, so a pair that is in the top now
-    was among the top changed pairs of the batch that last changed it, and only those are journalled.
+    either was there before or has just changed.
     """
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, ["agg_date"], [F.desc("click_count"), "utm_medium", "target_id"], count)
-
-    def publish(journal: DataFrame) -> DataFrame:
-        top = leaders(newest_versions(journal, CLICKS.key, ["click_count"]))
+    def leaders(versions: DataFrame) -> DataFrame:
+        counts = newest_versions(versions.drop("position"), CLICKS.key, ["click_count"])
+        top = top_per_group(counts, ["agg_date"], [F.desc("click_count"), "utm_medium", "target_id"], count)
         return top.select("agg_date", "position", "utm_medium", "target_id", "click_count")
 
-    counts = count_clicks(label_direct_visits(dated(events)))
-    return updating_days(counts, folder, publish, record=lambda batch: leaders(batch).drop("position"))
+    return upserting(count_clicks(label_direct_visits(dated(events))), folder, leaders)
 
 
+@job
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the log as a stream, keeping the hourly event counts up to date."""
     return replay(spark, data_dir, "weblog", hourly_traffic_job, folder, ["occurred_at"])
 
 
+@job
 def stream_channel_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the log as a stream, keeping the channel figures up to date and free of bots."""
     columns = ["ip", "event_type", "amount", "utm_medium", "duration_seconds", "occurred_at"]
     return replay(spark, data_dir, "weblog", channel_totals_job, folder, columns)
 
 
+@job
 def stream_top_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the log as a stream, keeping each day's ten most clicked pairs up to date."""
     columns = ["event_type", "target_id", "utm_medium", "occurred_at"]

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from footfall.session import single_task_bytes
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -38,9 +40,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    """Write ``frame`` as Parquet to a folder that must not exist yet, and read it back."""
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """A checkpointed frame with what was measured while it was written."""
+    """A frame stored in the shared folder, with what was measured while it was written."""
 
     frame: DataFrame
     rows: int
@@ -51,6 +59,22 @@ class Snapshot:
 def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     """Checkpoint ``frame``, measuring its size and any further aggregates in the same job."""
     shared_folder(frame.sparkSession)
+    return _store_and_measure(frame, lambda observed: observed.checkpoint(), metrics)
+
+
+def table_snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
+    """A :func:`snapshot` written as Parquet, for a loop that joins its last result with itself.
+
+    A checkpoint inherits the estimated size of its plan, and a join multiplies such estimates. Their
+    number of digits would multiply in every pass until planning stalls. A table has its real size.
+    """
+    folder = new_folder(frame.sparkSession, "pass")
+    return _store_and_measure(frame, lambda observed: write_and_read(observed, folder), metrics)
+
+
+def _store_and_measure(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
+) -> Snapshot:
     observation = Observation()
     observed = frame.observe(
         observation,
@@ -58,9 +82,12 @@ def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
         F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    stored = observed.checkpoint()
-    measured = dict(observation.get)
-    return Snapshot(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)
+    stored, measured = store(observed), dict(observation.get)
+    rows, size = measured.pop("_rows"), measured.pop("_bytes")
+    # Known to be one partition, a tiny table is grouped and windowed without any shuffle.
+    if size <= single_task_bytes(frame.sparkSession):
+        stored = stored.coalesce(1)
+    return Snapshot(stored, rows, size, measured)
 
 
 def frame_of(rows: DataFrame | Snapshot) -> DataFrame:
@@ -68,6 +95,11 @@ def frame_of(rows: DataFrame | Snapshot) -> DataFrame:
     return rows.frame if isinstance(rows, Snapshot) else rows
 
 
+def snapshot_of(rows: DataFrame | Snapshot) -> Snapshot:
+    """A snapshot of the rows, unless they already are one."""
+    return rows if isinstance(rows, Snapshot) else snapshot(rows)
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for a row's size in memory: a header, a word per column, and the variable-length values."""
     sizes = [f"{16 + 8 * len(schema)}L"]
@@ -77,8 +109,8 @@ def _row_bytes(schema: StructType) -> str:
     return " + ".join(sizes)
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> tuple[Any, ...]:
     """Submit independent Spark jobs at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        return tuple(job.result() for job in running)

@@ -1,55 +1,56 @@
 """Comparing a DataFrame with what DuckDB or plain Python computes from the same files."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.sources.tables import SCHEMAS, table_path
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view of every table in ``data_dir``."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
-
-
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with connect(data_dir) as connection:
+def run_sql(data_dir: str, sql: str, **frames: DataFrame | pa.Table) -> pa.Table:
+    """The result of DuckDB's SQL over the tables in ``data_dir`` and any further named frames."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(table_path(data_dir, name))
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for name, frame in frames.items():
+            connection.register(name, as_table(frame))
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
-    """All rows as tuples, sorted by everything but their floating-point values."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+def as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
-def in_order(rows) -> list[tuple]:
-    return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row if not isinstance(v, float)])
+def in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    """The rows sorted by everything but their floating-point values, nulls first."""
+    table = as_table(rows)
+    keys = [(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)]
+    return table.sort_by(keys, null_placement="at_start") if keys else table
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Exact equality, but for floating-point values, which may differ in their last digits."""
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    """All rows as tuples, in the order of :func:`in_order`."""
+    return list(zip(*(column.to_pylist() for column in in_order(rows).columns)))
 
-    def same(left, right) -> bool:
-        if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
-        return left == right
 
-    for actual_row, expected_row in zip(actual, expected):
-        assert all(map(same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
-    assert len(actual) == len(expected)
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """The same column names, column types and rows in any order; floating-point values may differ slightly."""
+    actual, expected = in_order(actual), in_order(expected)
+    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
+    for name in expected.column_names:
+        if pa.types.is_floating(expected[name].type):
+            assert actual[name].is_null().equals(expected[name].is_null()), name
+            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-11, err_msg=name)
+        elif not actual[name].equals(expected[name]):
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            raise AssertionError(next(f"{got} != {wanted}" for got, wanted in pairs if got[name] != wanted[name]))
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """The same column names, column types and rows, in any row order."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, sql)
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(rows_of(actual), rows_of(expected))
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    assert_same_rows(actual, run_sql(data_dir, sql))
