@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.plans.floods import profile_addresses
+from footfall.functions.events import is_click, is_leave
+from footfall.plans.cleaning import ADDRESS_DAY, DEFAULT_LIMITS, dated, limit_counts
+from footfall.plans.sessions import session_seconds
 from footfall.sources.tables import read_weblog
 from footfall.workspace import snapshot
 
@@ -22,46 +24,67 @@ def _signals() -> dict[str, Column]:
 
     return {
         "volume": F.log1p("events"),
-        "events_per_active_minute": ratio("events", "active_minutes"),
+        "seconds_per_step": ratio("seconds", "steps"),
         "events_per_session": ratio("events", "sessions"),
         "sessions_per_user": ratio("sessions", "users"),
-        "clicks_per_view": ratio("click_count", "page_view_count"),
+        "clicks_per_view": ratio("clicks", "page_view_count"),
+        "leaves_per_session": ratio("leaves", "sessions"),
         "purchases_per_user": ratio("purchase_count", "users"),
-        "views_per_page": ratio("page_view_count", "pages"),
     }
 
 
-def score_anomalies(profiles: DataFrame) -> DataFrame:
-    """Score daily address profiles by the root mean square of their signals' robust z-scores.
+def measure_address_days(events: DataFrame) -> DataFrame:
+    """Per day and address, the counts behind the signals. Each session stands for one of its users."""
+    sessions = (
+        dated(events)
+        .where(F.col("ip").isNotNull())
+        .groupBy(*ADDRESS_DAY, "session_id")
+        .agg(
+            F.count("*").alias("events"),
+            *limit_counts(),
+            F.count_if(is_click()).alias("clicks"),
+            F.count_if(is_leave()).alias("leaves"),
+            session_seconds().alias("seconds"),
+            F.min(F.xxhash64("user_id")).alias("user"),
+        )
+    )
+    sums = ("events", "page_view_count", "purchase_count", "clicks", "leaves", "seconds")
+    return sessions.groupBy(*ADDRESS_DAY).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.sum(F.col("events") - 1).alias("steps"),
+        F.count("*").alias("sessions"),
+        F.count_distinct("user").alias("users"),
+    )
+
+
+def score_anomalies(address_days: DataFrame) -> DataFrame:
+    """Score each day of an address by the root mean square of its signals' robust z-scores.
 
     Centre and spread come from quantiles, so the attacks themselves don't widen what counts as normal.
     ``main_signal`` names the signal that lies furthest out and ``main_deviation`` gives its z-score.
-    A high score without ``is_bot`` is behaviour that the fixed rule misses.
+    ``is_bot`` is the fixed rule's verdict and plays no part in the score: a high score without it is
+    behaviour that the rule misses.
     """
     signals = _signals()
-    measured = snapshot(
-        profiles.select("agg_date", "ip", "events", "is_bot", *(value.alias(name) for name, value in signals.items())),
-        **{name: F.percentile_approx(name, [0.05, 0.5, 0.95]) for name in signals},
-    )
+    measured = snapshot(address_days).frame.withColumns(signals)
     deviations = {}
-    for name in signals:
-        low, middle, high = measured.metrics[name] or (0.0, 0.0, 0.0)
+    for name, quantiles in zip(signals, measured.approxQuantile(list(signals), [0.05, 0.5, 0.95], 0.001)):
+        low, middle, high = quantiles or (0.0, 0.0, 0.0)
         deviations[name] = (F.col(name) - middle) / max((high - low) / _CENTRAL_WIDTH, _MIN_SPREAD)
     furthest = F.greatest(
         *(F.struct(F.abs(z).alias("size"), F.lit(name).alias("name"), z.alias("z")) for name, z in deviations.items())
     )
-    return measured.frame.select(
-        "agg_date",
-        "ip",
+    return measured.select(
+        *ADDRESS_DAY,
         "events",
         F.sqrt(sum(z * z for z in deviations.values()) / len(deviations)).alias("anomaly_score"),
         furthest["name"].alias("main_signal"),
         furthest["z"].alias("main_deviation"),
-        "is_bot",
+        DEFAULT_LIMITS.reached().alias("is_bot"),
     )
 
 
 @job
 def ip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each address and day by how unusual it is, to surface new kinds of attack."""
-    return score_anomalies(profile_addresses(read_weblog(spark, data_dir)))
+    return score_anomalies(measure_address_days(read_weblog(spark, data_dir)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.events import is_click, is_leave, is_purchase, is_view
-from footfall.models.training import DEFAULT_CUTOFF, before, score_logistic
+from footfall.models.training import DEFAULT_CUTOFF, before, fit_logistic
 from footfall.operators.skew import lookup
 from footfall.plans.bots import latest_verdicts
 from footfall.plans.sessions import session_seconds
@@ -53,7 +53,7 @@ def score_bot_sessions(events: DataFrame, labels: DataFrame, cutoff: date = DEFA
     sessions = snapshot(describe_sessions(events)).frame
     features = [name for name in sessions.columns if name not in ("session_id", "events")]
     training = lookup(sessions, latest_verdicts(labels.where(before("labelled_at", cutoff))), ["session_id"])
-    return score_logistic(training, sessions, features, "is_bot", "bot_score").select("session_id", "events", "bot_score")
+    return sessions.select("session_id", "events", fit_logistic(training, features, "is_bot").alias("bot_score"))
 
 
 @job

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.events import EVENT_ORDER, is_cart_add, is_purchase
 from footfall.functions.pages import section_of
-from footfall.models.training import DEFAULT_CUTOFF, before, score_logistic
+from footfall.models.training import DEFAULT_CUTOFF, before, fit_logistic, weigh_categories
 from footfall.operators.ranking import top_per_group
 from footfall.plans.cleaning import clean_events, in_sessions
 from footfall.plans.sessions import session_seconds
@@ -21,7 +21,7 @@ def _kind_of_step() -> Column:
 
 
 def describe_openings(clean: DataFrame, length: int) -> DataFrame:
-    """Features of the first ``length`` events of the sessions that have as many without buying."""
+    """Categories for the first ``length`` events of the sessions that have as many without buying."""
     events = in_sessions(clean).select("session_id", *EVENT_ORDER, "event_type", "uri", "target_id", "utm_medium")
 
     def at(position: int, value: Column) -> Column:
@@ -35,7 +35,7 @@ def describe_openings(clean: DataFrame, length: int) -> DataFrame:
             at(1, F.col("utm_medium")).alias("channel"),
             *(at(position, _kind_of_step()).alias(f"step_{position}") for position in range(1, length + 1)),
             F.floor(F.log2(session_seconds() + 1)).cast("string").alias("pace"),
-            F.count_if(is_cart_add()).alias("cart_adds"),
+            F.count_if(is_cart_add()).cast("string").alias("cart_adds"),
         )
         .where("is_candidate")
         .drop("is_candidate")
@@ -51,9 +51,10 @@ def predict_purchases(clean: DataFrame, cutoff: date = DEFAULT_CUTOFF, opening_e
         (F.count_if(is_purchase()) > 0).alias("bought"),
     )
     candidates = snapshot(openings.join(outcomes, "session_id")).frame
-    past, current = candidates.where(before("ended_at", cutoff)), candidates.where(~before("started_at", cutoff))
-    features = openings.drop("session_id").columns
-    return score_logistic(past, current, features, "bought", "score").select("session_id", "bought", "score")
+    features, is_past = openings.drop("session_id").columns, before("ended_at", cutoff)
+    weighed = weigh_categories(candidates, candidates.where(is_past), features, "bought")
+    score = fit_logistic(weighed.where(is_past), features, "bought")
+    return weighed.where(~before("started_at", cutoff)).select("session_id", "bought", score.alias("score"))
 
 
 @job

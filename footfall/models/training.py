@@ -1,21 +1,24 @@
-"""What the supervised models share: the split in time and a logistic scorer."""
+"""What the supervised models share: the split in time, the encoding of categories and a logistic scorer."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import wall_time
-from footfall.workspace import new_folder, snapshot
+from footfall.functions.numbers import total
+from footfall.operators.skew import Lookup
+from footfall.workspace import snapshot
 
 # The first day that the models don't learn from, unless told otherwise.
 DEFAULT_CUTOFF = date(2025, 6, 23)
 
-_HASHED_FEATURES = 1 << 12
+# A category's rate is pulled toward the overall rate as if by this many further examples.
+_PRIOR_EXAMPLES = 20
 
 
 def before(time_column: str, cutoff: date) -> Column:
@@ -23,19 +26,45 @@ def before(time_column: str, cutoff: date) -> Column:
     return F.col(time_column) < wall_time(datetime.combine(cutoff, time.min))
 
 
-def score_logistic(training: DataFrame, rows: DataFrame, features: Sequence[str], label: str, name: str) -> DataFrame:
-    """Fit a logistic regression on ``training`` and add its probability to ``rows`` as ``name``.
+def _base_rate(positives: int, examples: int) -> float:
+    """The share of positives, kept off 0 and 1."""
+    return (positives + 1) / (examples + 2)
 
-    Numeric features are used as they are, text features as categories, and nulls are left out. Without
-    examples of both outcomes there is nothing to tell apart, and every row gets the smoothed base rate.
+
+def weigh_categories(rows: DataFrame, training: DataFrame, categories: Sequence[str], label: str) -> DataFrame:
+    """Replace text columns by their weight of evidence: the log-odds that each value adds in ``training``.
+
+    A value that training hasn't seen adds nothing.
+    """
+    counts = snapshot(
+        training.unpivot(label, list(categories), "feature", "category")
+        .groupBy("feature", "category")
+        .agg(F.count("*").alias("examples"), F.count_if(label).alias("positives")),
+        examples=total("examples"),
+        positives=total("positives"),
+    )
+    rate = _base_rate(**counts.metrics)
+    positives = F.col("positives") + _PRIOR_EXAMPLES * rate
+    evidence = F.log(positives / (F.col("examples") + _PRIOR_EXAMPLES - positives)) - math.log(rate / (1 - rate))
+    weights = counts.frame.select("feature", "category", evidence.alias("evidence"))
+    for name in categories:
+        keyed = rows.withColumns({"feature": F.lit(name), "category": F.col(name)})
+        weighed = Lookup(keyed, ["feature", "category"], counts.bytes).join(weights, "left")
+        rows = weighed.withColumn(name, F.coalesce("evidence", F.lit(0.0))).drop(*weights.columns)
+    return rows
+
+
+def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Column:
+    """Fit a logistic regression and return its probability as an expression over the numeric ``features``.
+
+    Scoring then needs no UDF. A missing feature counts as 0. Without examples of both outcomes there is
+    nothing to tell apart, and the probability is the base rate.
     """
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    examples = snapshot(training.select(*features, F.col(label).cast("double").alias("label")), positives=F.sum("label"))
-    positives = examples.metrics["positives"] or 0
-    if positives in (0, examples.rows):
-        return rows.withColumn(name, F.lit((positives + 1) / (examples.rows + 2)))
-    # A fresh model's training summary holds the session, which can't be sent to tasks. A saved one has none.
-    path = new_folder(rows.sparkSession, f"{name}-model")
-    LogisticRegression(regParam=0.01, maxIter=50).fit(hasher.transform(examples.frame)).save(path)
-    scored = LogisticRegressionModel.load(path).transform(hasher.transform(rows))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    values = [F.expr(f"coalesce(CAST(`{name}` AS DOUBLE), 0D)") for name in features]
+    examples = snapshot(training.select(*features, label), positives=F.count_if(label))
+    if examples.metrics["positives"] in (0, examples.rows):
+        return F.lit(_base_rate(examples.metrics["positives"], examples.rows))
+    vectors = examples.frame.select(array_to_vector(F.array(*values)), F.col(label).cast("double"))
+    model = LogisticRegression(regParam=0.01, maxIter=50).fit(vectors.toDF("features", "label"))
+    terms = (weight * value for weight, value in zip(model.coefficients.toArray().tolist(), values))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))

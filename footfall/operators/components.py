@@ -5,6 +5,8 @@ edges are rewritten between the merged nodes. A constant share of the nodes disa
 whatever the graph's diameter, and the edge list never grows.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,19 @@ from footfall.workspace import Snapshot, snapshot, table_snapshot
 
 
 def label_components(edges: DataFrame) -> Snapshot:
-    """``node`` and ``component`` for every node with an edge to another; ``edges`` has ``a`` and ``b``.
+    """``node`` and ``component`` for every node with an edge to another.
 
-    A component is named by an arbitrary one of its nodes.
+    ``edges`` has the 64-bit node numbers ``a`` and ``b``. A component is named by an arbitrary one of its nodes.
     """
     remaining = snapshot(_simplified(edges))
-    merges = []
+    passes = []
     while remaining.rows:
-        merges.append(snapshot(_choose_leaders(remaining.frame, seed=len(merges))))
-        remaining = table_snapshot(_simplified(_renamed(_renamed(remaining.frame, "a", merges[-1]), "b", merges[-1])))
-    labels = merges.pop() if merges else snapshot(remaining.frame.toDF("node", "component"))
-    for earlier in reversed(merges):
-        labels = snapshot(_renamed(earlier.frame, "component", labels))
+        merges = snapshot(_choose_leaders(remaining.frame, seed=len(passes)))
+        remaining = table_snapshot(_simplified(_renamed(_renamed(remaining, "a", merges), "b", merges)))
+        passes.append(merges)
+    labels = passes.pop() if passes else snapshot(remaining.frame.toDF("node", "component"))
+    for earlier in reversed(passes):
+        labels = replace(earlier, frame=_renamed(earlier, "component", labels))
     return labels
 
 
@@ -33,14 +36,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> str:
-        return f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})"
-
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS leader")
-    return offers.groupBy("node").agg(F.expr("min(leader).node AS component"))
+    leader = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", leader)
+    return offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS component"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: Snapshot) -> DataFrame:
+def _renamed(rows: DataFrame | Snapshot, column: str, merges: Snapshot) -> DataFrame:
     """Replace each node in ``column`` by the one that it was merged into, if any."""
     merged = Lookup(rows, [column], merges.bytes).join(merges.frame.toDF(column, "_leader"), "left")
     return merged.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

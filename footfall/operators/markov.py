@@ -18,20 +18,29 @@ from footfall.operators.frames import stack
 from footfall.operators.skew import Lookup, lookup
 from footfall.workspace import Snapshot, snapshot, table_snapshot
 
-_STEPS_PER_CYCLE = 8
+_STEPS_PER_CYCLE = 9
 _MAX_CYCLES = 200
 _SLOW_PROGRESS = 0.2
 _CORRIDOR_WIDTH = 2
 
 
-def solve_chain(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """``state`` and ``value`` with ``value[state] = constant + sum(weight * value[source])``.
+def solve_chain(states: DataFrame, terms: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Add ``value`` to ``states``, so that ``value[state] = constant + sum(weight * value[source])``.
 
-    ``constants`` has ``state`` and ``constant`` for every state, and ``terms`` has ``state``,
+    ``states`` has one row per ``state`` with its ``constant``, and ``terms`` has ``state``,
     ``source`` and ``weight``. The walk must end with probability 1. Every equation is met within
     ``tolerance``, and a state that depends on no non-zero constant gets exactly 0.
     """
-    start = constants.select("state", F.lit(0.0).alias("value"), F.col("constant").alias("residual"))
+    numbered = snapshot(states.withColumn("_number", F.monotonically_increasing_id()))
+    for end in ("state", "source"):
+        numbers = numbered.frame.selectExpr(f"state AS {end}", "_number")
+        terms = Lookup(terms, [end], numbered.bytes).join(numbers).drop(end).withColumnRenamed("_number", end)
+    start = numbered.frame.selectExpr("_number AS state", "0D AS value", "constant AS residual")
+    solution = _settle(start, snapshot(terms).frame, tolerance)
+    return numbered.frame.join(solution.toDF("_number", "value"), "_number").drop("_number")
+
+
+def _settle(start: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:
     vector, links = _without_loops(start, terms)
     for _ in range(_MAX_CYCLES):
         if vector.metrics["worst"] <= tolerance:

@@ -164,14 +164,16 @@ def _solve_sparse(channels: Snapshot, moves: DataFrame) -> DataFrame:
     def state(number: str) -> str:
         return f"removed * {channels.rows + 1} + {number}"
 
-    states = copies(channels.frame).withColumn("state", F.expr(state("number")))
-    terms = copies(moves).where("removed <> next_number")
-    solved = solve_chain(
-        constants=states.selectExpr("state", "buy_chance AS constant"),
-        terms=terms.selectExpr(f"{state('number')} AS state", f"{state('next_number')} AS source", "chance AS weight"),
+    states = copies(channels.frame).selectExpr(
+        f"{state('number')} AS state", "buy_chance AS constant", "removed", "start_chance"
+    )
+    terms = (
+        copies(moves)
+        .where("removed <> next_number")
+        .selectExpr(f"{state('number')} AS state", f"{state('next_number')} AS source", "chance AS weight")
     )
     outcomes = snapshot(
-        states.join(solved, "state")
+        solve_chain(states, terms)
         .groupBy(F.col("removed").alias("number"))
         .agg(F.expr("sum(start_chance * value) AS probability_without")),
         base=F.expr("max(if(number = 0, probability_without, NULL))"),

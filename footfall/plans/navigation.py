@@ -108,7 +108,7 @@ def rank_pages(clean: DataFrame, damping: float = DAMPING) -> DataFrame:
     pages = snapshot(ends.groupBy("from_uri").agg(*(total(name).alias(name) for name in ("moves_in", "moves_out"))))
     # Jumps land on every page alike, so they only scale the solution for one arrival per page.
     visits = solve_chain(
-        constants=pages.frame.selectExpr("from_uri AS state", "1D AS constant"),
+        states=pages.frame.selectExpr("from_uri AS state", "1D AS constant", "moves_in", "moves_out"),
         terms=lookup(moves, pages, ["from_uri"]).select(
             F.col("to_uri").alias("state"),
             F.col("from_uri").alias("source"),
@@ -116,17 +116,18 @@ def rank_pages(clean: DataFrame, damping: float = DAMPING) -> DataFrame:
         ),
         tolerance=1e-10,
     )
-    visited = snapshot(pages.frame.join(visits.toDF("from_uri", "visits"), "from_uri"), visits=F.sum("visits"))
-    importance = F.col("visits") / F.lit(visited.metrics["visits"])
-    return visited.frame.select(F.col("from_uri").alias("uri"), "moves_in", "moves_out", importance.alias("importance"))
+    visited = snapshot(visits, all_visits=F.sum("value"))
+    importance = F.col("value") / F.lit(visited.metrics["all_visits"])
+    return visited.frame.select(F.col("state").alias("uri"), "moves_in", "moves_out", importance.alias("importance"))
 
 
 def estimate_purchase_chances(clean: DataFrame) -> DataFrame:
     """Per page, the chance that a walk along the moves made before a first purchase ends in one."""
-    steps = in_sessions(clean).where(viewed_page().isNotNull() | is_purchase())
+    views_and_purchases = in_sessions(clean).where(viewed_page().isNotNull() | is_purchase())
+    steps = views_and_purchases.select("session_id", *EVENT_ORDER, viewed_page().alias("uri"))
     bought = F.col("uri").isNull()
     outcomes = snapshot(
-        ordered_groups(steps.select("session_id", *EVENT_ORDER, viewed_page().alias("uri")), ["session_id"], EVENT_ORDER)
+        ordered_groups(steps, ["session_id"], EVENT_ORDER)
         .following(to_uri=F.col("uri"), then_bought=bought)
         .running_sum(purchases=bought.cast("int"))
         .rows()
@@ -136,13 +137,12 @@ def estimate_purchase_chances(clean: DataFrame) -> DataFrame:
     ).frame
     pages = snapshot(outcomes.groupBy("uri").agg(F.sum("moves").alias("views"), F.sum("purchases").alias("buys")))
     chances = solve_chain(
-        constants=pages.frame.selectExpr("uri AS state", "buys / views AS constant"),
+        states=pages.frame.selectExpr("uri AS state", "buys / views AS constant", "views"),
         terms=lookup(outcomes.where(F.col("to_uri").isNotNull()), pages, ["uri"]).selectExpr(
             "uri AS state", "to_uri AS source", "moves / views AS weight"
         ),
     )
-    probabilities = chances.selectExpr("state AS uri", "least(greatest(value, 0D), 1D) AS purchase_probability")
-    return pages.frame.drop("buys").join(probabilities, "uri")
+    return chances.selectExpr("state AS uri", "views", "least(greatest(value, 0D), 1D) AS purchase_probability")
 
 
 @job

@@ -15,29 +15,28 @@ from footfall.workspace import snapshot
 
 def group_linked_addresses(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Every address with its group's smallest address and its counts of addresses, users and bots."""
-    seen = snapshot(events.where(F.col("ip").isNotNull()).select(F.col("ip").alias("node"), "user_id").distinct()).frame
-    links = seen.where(F.col("user_id").isNotNull())
+    seen = snapshot(events.where(F.col("ip").isNotNull()).select("ip", "user_id").distinct()).frame
+    addresses = snapshot(
+        stack(seen.select("ip"), detect_bots(events, limits).selectExpr("ip", "1 AS bots"))
+        .groupBy("ip")
+        .agg(F.max("bots").alias("bots"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    links = lookup(seen.where(F.col("user_id").isNotNull()), addresses, ["ip"]).select("user_id", "node")
     # Tying each of a user's addresses to one of them connects the same groups as tying all to all.
     homes = snapshot(links.groupBy("user_id").agg(F.min("node").alias("home")))
     components = label_components(lookup(links, homes, ["user_id"]).selectExpr("node AS a", "home AS b"))
 
-    facts = stack(
-        seen.select("node"),
-        homes.frame.selectExpr("home AS node", "1 AS users"),
-        detect_bots(events, limits).selectExpr("ip AS node", "1 AS bots"),
-    )
-    addresses = facts.groupBy("node").agg(F.sum("users").alias("users"), F.max("bots").alias("bots"))
-    members = snapshot(
-        lookup(addresses, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    residents = homes.frame.groupBy(F.col("home").alias("node")).agg(F.count("*").alias("users"))
+    labelled = lookup(addresses.frame.join(residents, "node", "left"), components, ["node"], "left")
+    members = snapshot(labelled.withColumn("component", F.coalesce("component", "node")))
     groups = members.frame.groupBy("component").agg(
-        F.min("node").alias("group_ip"),
+        F.min("ip").alias("group_ip"),
         F.count("*").alias("group_ips"),
         total("users").alias("group_users"),
         total("bots").alias("group_bots"),
     )
-    grouped = lookup(members, groups, ["component"])
-    return grouped.select(F.col("node").alias("ip"), "group_ip", "group_ips", "group_users", "group_bots")
+    return lookup(members, groups, ["component"]).select("ip", "group_ip", "group_ips", "group_users", "group_bots")
 
 
 @job

@@ -4,10 +4,10 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schema
-from footfall.functions.clock import falls_on
 from footfall.sources.day_table import DayTable
 
 SCHEMAS = {
@@ -40,12 +40,12 @@ def event_table(spark: SparkSession, data_dir: str, name: str, events: StructTyp
 def read_weblog(spark: SparkSession, data_dir: str, days: Collection[date] | None = None) -> DataFrame:
     """The stored events, bots and rows without a time included; or only the events of ``days``.
 
-    Of a log that is split by event date only those days' folders are opened. In any other log the
-    scan skips the row groups whose times lie outside the days.
+    Of a log that is split by event date, as an event store's is, only those days' folders are opened.
+    Any other log is scanned in full, because Spark doesn't skip Parquet row groups by zoneless times.
     """
     if days is None:
         return read_table(spark, data_dir, "weblog")
     by_date = event_table(spark, data_dir, "weblog", schema.WEBLOG)
     if by_date.partitions():
         return by_date.read(days).drop("event_date")
-    return read_table(spark, data_dir, "weblog").where(falls_on("occurred_at", days))
+    return read_table(spark, data_dir, "weblog").where(F.to_date("occurred_at").isin(*days))

@@ -1,5 +1,8 @@
 """Taking in live events exactly once, although the topic and the senders both repeat themselves."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +18,18 @@ from footfall.streaming.job import StreamJob, appending
 from footfall.streaming.replay import replay
 
 
-def first_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on one row per ``key``, however late a copy comes.
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Leave one of the equal rows in each Arrow batch of the input.
 
-    Streaming de-duplication combines nothing ahead of its shuffle, so a flood of copies would land
-    in one task. A first stage therefore leaves one copy per input partition. The second stage alone
-    decides the result, so it doesn't matter if a retry partitions the input differently.
+    Streaming de-duplication combines nothing ahead of its shuffle, so without this step a flood of
+    copies of one row would land in one task.
     """
-    thinned = stream.withColumn("_lane", F.spark_partition_id()).dropDuplicates([key, "_lane"])
-    return thinned.drop("_lane").dropDuplicates([key])
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def feed_ingest_job(messages: DataFrame, folder: str) -> StreamJob:
     their date, and quarantined messages by the date of their receipt.
     """
     is_good = F.col("outcome") == "stored"
-    judged = judge_messages(first_copies(messages, "message_id"))
+    judged = judge_messages(thin_copies(messages).dropDuplicates(["message_id"]))
     rows = judged.withColumn("occurred_at", cut_to("occurred_at", SECOND)).select(
         "message_id",
         "received_at",
@@ -62,8 +68,8 @@ def feed_ingest_job(messages: DataFrame, folder: str) -> StreamJob:
 def distinct_events_job(events: DataFrame, folder: str) -> StreamJob:
     """Append each event once. The state holds a SHA-256 digest per event, not its ten columns."""
     as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in EVENT.names)))
-    digested = events.withColumn("_digest", F.unhex(F.sha2(as_text, 256)))
-    return appending(first_copies(digested, "_digest").select(*EVENT.names), folder)
+    digested = thin_copies(events.select(*EVENT.names)).withColumn("_digest", F.unhex(F.sha2(as_text, 256)))
+    return appending(digested.dropDuplicates(["_digest"]).drop("_digest"), folder)
 
 
 @job
