@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHECKOUT_PAGE = "/checkout"
+SEARCH_PAGE = "/find"
 
 
 def _digits_after(text: Column, prefix: str) -> Column:
@@ -25,3 +26,9 @@ def product_of_order(target_id: Column) -> Column:
 def section_of(uri: Column) -> Column:
     """A page's first path segment with its slash, such as ``/shelf``; null without a leading slash."""
     return F.when(uri.startswith("/"), F.substring_index(F.substring_index(uri, "?", 1), "/", 2))
+
+
+def search_term_of(uri: Column) -> Column:
+    """What a search page was asked for, decoded, trimmed and in lower case; null for other pages."""
+    typed = F.get(F.regexp_extract_all(uri, F.lit(r"\A[^#]*?[?&]q=([^&#]*)")), 0)
+    return F.when(uri.startswith(f"{SEARCH_PAGE}?"), F.lower(F.trim(F.coalesce(F.try_url_decode(typed), typed))))

@@ -30,7 +30,9 @@ def forecast_hours(hourly_counts: DataFrame, first_day: date, days: int = 3) ->
     hours = snapshot(hourly_counts).frame
     weekday = F.weekday("agg_date").alias("weekday")
     history = snapshot(
-        hours.where(F.col("agg_date") < first_day).groupBy("agg_date").agg(weekday, F.sum("total_count").alias("day_count")),
+        hours.where(F.col("agg_date") < first_day)
+        .groupBy("agg_date")
+        .agg(weekday, F.sum("total_count").alias("day_count")),
         typical=F.median("day_count"),
     )
     # A weekday has been seen only a few times, so its factor is pulled toward 1 by one imagined day.

@@ -19,15 +19,22 @@ _MEASURES = ("page_views", "click_count", "purchases", "seconds")
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     """The index of the centre closest to the point."""
     distances = (sum((own - other) ** 2 for own, other in zip(point, centre)) for centre in centres)
-    ranked = (F.struct(distance.alias("distance"), F.lit(index).alias("index")) for index, distance in enumerate(distances))
+    ranked = (F.struct(gap.alias("distance"), F.lit(index).alias("index")) for index, gap in enumerate(distances))
     return F.array_min(F.array(*ranked))["index"]
 
 
+def _find_centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    """The best centres from several starts of k-means, since one start can end in a poor optimum."""
+    attempts = (KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.01) for seed in range(starts))
+    models = run_together(points.sparkSession, (partial(attempt.fit, points) for attempt in attempts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def segment_sessions(clean: DataFrame, segments: int = 6, starts: int = 4) -> DataFrame:
     """Cluster sessions by the standardised logarithms of their views, clicks, purchases and length.
 
-    Sessions share few distinct points, so k-means runs on those, weighted by their sessions. One start
-    can end in a poor optimum; the best of ``starts`` is kept.
+    Sessions share few distinct points, so k-means runs on those, weighted by their sessions.
     """
     spark = clean.sparkSession
     sessions = snapshot(
@@ -45,12 +52,13 @@ def segment_sessions(clean: DataFrame, segments: int = 6, starts: int = 4) -> Da
         (F.log1p(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
         for name, (mean, spread) in sessions.metrics.items()
     ]
-    features = array_to_vector(F.array(*point)).alias("features")
-    points = snapshot(sessions.frame.groupBy(*_MEASURES).count()).frame.select(features, "count")
-    attempts = (KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.01) for seed in range(starts))
-    models = run_together(spark, (partial(attempt.fit, points) for attempt in attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sessions.frame.withColumn("segment", _nearest(point, [centre.tolist() for centre in best.clusterCenters()]))
+    distinct = snapshot(sessions.frame.groupBy(*_MEASURES).count())
+    if distinct.rows <= segments:
+        centres = [list(row) for row in distinct.frame.select(*point).collect()]
+    else:
+        points = distinct.frame.select(array_to_vector(F.array(*point)).alias("features"), "count")
+        centres = _find_centres(points, segments, starts)
+    return sessions.frame.withColumn("segment", _nearest(point, sorted(centres)))
 
 
 @job

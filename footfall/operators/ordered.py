@@ -119,9 +119,8 @@ class OrderedGroups:
             *(function.summarise_slice(value, F.struct(*self.order)).alias(name) for name, value in values.items())
         )
         across = Window.partitionBy(*self.keys).orderBy("_slice")
-        carried = summaries.select(
-            *slice_key, F.struct(*(function.from_other_slices(F.col(n), across).alias(n) for n in values)).alias("_carried")
-        )
+        from_others = (function.from_other_slices(F.col(name), across).alias(name) for name in values)
+        carried = summaries.select(*slice_key, F.struct(*from_others).alias("_carried"))
         within = Window.partitionBy(*slice_key).orderBy(*self.order)
         added = {
             name: function.combine(function.within_slice(value, within), F.col(f"_carried.{name}"), within)
@@ -141,4 +140,5 @@ def ordered_groups(rows: DataFrame | Snapshot, keys: Sequence[str], order: Seque
         return OrderedGroups(keys, order, frame, None)
     hot_rows = snapshot(frame.where(hot.contains_row())).frame
     slices = hot_rows.repartitionByRange(sum(hot.pieces.values()), *keys, *order)
-    return OrderedGroups(keys, order, frame.where(~hot.contains_row()), slices.withColumn("_slice", F.spark_partition_id()))
+    ordinary = frame.where(~hot.contains_row())
+    return OrderedGroups(keys, order, ordinary, slices.withColumn("_slice", F.spark_partition_id()))

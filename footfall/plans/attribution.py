@@ -32,7 +32,10 @@ def find_touches(clean: DataFrame) -> DataFrame:
         in_sessions(clean)
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id", "session_id")
-        .agg(F.min(F.struct(*EVENT_ORDER, "utm_medium")).alias("first"), (F.count_if(is_purchase()) > 0).alias("bought"))
+        .agg(
+            F.min(F.struct(*EVENT_ORDER, "utm_medium")).alias("first"),
+            (F.count_if(is_purchase()) > 0).alias("bought"),
+        )
         .select("user_id", "first.*", "bought")
     )
 
@@ -113,7 +116,11 @@ def count_journey_steps(clean: DataFrame) -> DataFrame:
         .rows()
         .where(F.col("purchases") == bought.cast("int"))
         .groupBy("utm_medium", F.when(~bought, F.col("next_channel")).alias("next_channel"))
-        .agg(F.count("*").alias("steps"), F.count_if(F.col("number") == 1).alias("starts"), F.count_if(bought).alias("buys"))
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(F.col("number") == 1).alias("starts"),
+            F.count_if(bought).alias("buys"),
+        )
     )
 
 

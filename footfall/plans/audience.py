@@ -59,7 +59,8 @@ def measure_retention(clean: DataFrame) -> DataFrame:
         F.col("cohort.utm_medium").alias("utm_medium"),
         (F.date_diff("week", "cohort.week") / 7).cast("int").alias("weeks_later"),
     ).agg(F.count("*").alias("active_users"))
-    sized = active.withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_week", "utm_medium")))
+    cohort = Window.partitionBy("cohort_week", "utm_medium")
+    sized = active.withColumn("cohort_users", F.max("active_users").over(cohort))
     return sized.withColumn("retention", F.col("active_users") / F.col("cohort_users"))
 
 
@@ -114,7 +115,8 @@ joined AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY occurred_at, log_id) = 1),
 outcomes AS (
     SELECT m.user_id, date_trunc('week', m.agg_date)::DATE AS week_start, m.utm_medium,
-           count(*) FILTER (e.event_type = 'LOGIN') AS logins, sum(e.amount) FILTER (e.event_type = 'PURCHASE') AS spent,
+           count(*) FILTER (e.event_type = 'LOGIN') AS logins,
+           sum(e.amount) FILTER (e.event_type = 'PURCHASE') AS spent,
            min(date_diff('second', m.occurred_at, e.occurred_at)) FILTER (e.event_type = 'PURCHASE') AS wait
     FROM joined m JOIN clean e
       ON e.user_id = m.user_id AND e.occurred_at BETWEEN m.occurred_at AND m.occurred_at + INTERVAL 168 HOURS

@@ -62,6 +62,20 @@ def detect_slow_bots(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS, wind
     return windows.join(logged_days, "window_end", "left_semi")
 
 
+def detect_lifetime_bots(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Apply the limits to all days at once, with each address's active days and those flagged alone."""
+    return (
+        count_address_days(events)
+        .groupBy("ip")
+        .agg(
+            *(F.sum(name).alias(name) for name in _LIMIT_COUNTS),
+            F.count("*").alias("active_days"),
+            F.count_if(limits.reached()).alias("flagged_days"),
+        )
+        .where(limits.reached())
+    )
+
+
 def plan_blocks(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS, block_days: int = 7) -> DataFrame:
     """Block each bot for ``block_days`` after it was seen, with the traffic that each block would stop."""
     offenders = (
@@ -182,6 +196,12 @@ def bot_ips_by_week(spark: SparkSession, data_dir: str, limits: BotLimits = DEFA
     return detect_slow_bots(read_weblog(spark, data_dir), limits)
 
 
+@job
+def bot_ips_overall(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Judge addresses over the whole log, as the widest list of suspects for a person to go through."""
+    return detect_lifetime_bots(read_weblog(spark, data_dir), limits)
+
+
 @job
 def ip_block_list(
     spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
@@ -224,6 +244,14 @@ FROM (SELECT DISTINCT occurred_at::DATE AS window_end FROM weblog)
 JOIN address_days a ON agg_date BETWEEN window_end - 6 AND window_end
 GROUP BY 1, 2 HAVING sum(a.page_view_count) >= 1000 AND sum(a.purchase_count) >= 50"""
 
+BOT_IPS_OVERALL_SQL = f"""
+WITH {clean_sql()}
+SELECT ip, count(*) FILTER (event_type = 'PAGE_VIEW') AS page_view_count,
+       count(*) FILTER (event_type = 'PURCHASE') AS purchase_count, count(DISTINCT occurred_at::DATE) AS active_days,
+       (SELECT count(*) FROM bots WHERE bots.ip = weblog.ip) AS flagged_days
+FROM weblog WHERE ip IS NOT NULL AND occurred_at IS NOT NULL
+GROUP BY 1 HAVING page_view_count >= 1000 AND purchase_count >= 50"""
+
 IP_BLOCK_LIST_SQL = f"""
 WITH {clean_sql()},
 blocks AS (

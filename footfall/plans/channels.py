@@ -68,7 +68,11 @@ def roll_up_weeks(clean: DataFrame) -> DataFrame:
     level = F.get(F.lit(["week_channel", "week", "channel", "total"]), F.grouping_id().cast("int"))
     return (
         per_buyer.cube("week_start", "utm_medium")
-        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in sums), F.count_distinct("buyer").alias("buyers"))
+        .agg(
+            level.alias("level"),
+            *(F.sum(name).alias(name) for name in sums),
+            F.count_distinct("buyer").alias("buyers"),
+        )
         .select("level", "week_start", "utm_medium", *sums, "buyers")
         .withColumn("conversion_rate", 100 * F.col("purchase_count") / F.col("total_count"))
     )

@@ -1,7 +1,7 @@
 """What the dashboard reads from the result tables: dates, headline figures and chart series.
 
-The transformations take result tables as DataFrames, so they serve a ``ResultStore`` as well as the
-history tables. Wherever order is otherwise open, the row written first comes first.
+Given the ``folder`` of a result store, the jobs read what the refresh has published there; otherwise they
+read the history tables. Wherever order is otherwise open, the row written first comes first.
 """
 
 from datetime import date
@@ -17,9 +17,9 @@ from footfall.operators.frames import stack
 from footfall.operators.ordered import ordered_groups
 from footfall.operators.ranking import top_per_group
 from footfall.plans.daily import rounded_quotient_sql
+from footfall.plans.refresh import DEFAULT_DAY
 from footfall.schema import DIRECT_CHANNEL
-from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES
-from footfall.sources.tables import read_table
+from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, read_results
 from footfall.workspace import new_folder, run_together, snapshot
 
 # Chart labels: the suffix of an hour ("o'clock") and the short name of direct visits.
@@ -57,14 +57,14 @@ def list_dates(channels: DataFrame, count: int = 30) -> DataFrame:
     return listed.select((F.col("pos") + 1).alias("position"), F.col("col").cast("string").alias("date_text"))
 
 
-def bundle_day(channels: DataFrame, hours: DataFrame, clicks: DataFrame, day: date) -> DataFrame:
+def bundle_day(channels: DataFrame, hours: DataFrame, clicks: DataFrame) -> DataFrame:
     """One day's rows of the three tables, numbered by row, by hour and by most clicks."""
     lists = stack(
         channels.withColumns({"section": F.lit("aggregation"), "sort_key": F.lit(0)}),
         hours.withColumns({"section": F.lit("traffic"), "sort_key": F.col("agg_hour")}),
         clicks.withColumns({"section": F.lit("clicks"), "sort_key": F.bitwise_not("click_count")}),
     )
-    sections = ordered_groups(snapshot(lists.where(F.col("agg_date") == day)), ["section"], ["sort_key", "row_id"])
+    sections = ordered_groups(snapshot(lists), ["section"], ["sort_key", "row_id"])
     return sections.running_sum(position=F.lit(1)).rows().select("section", "position", *_JSON_NAMES)
 
 
@@ -141,45 +141,51 @@ def chart_top_clicks(clicks: DataFrame, count: int = 10) -> DataFrame:
 
 
 @job
-def dashboard_dates(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:
+def dashboard_dates(spark: SparkSession, data_dir: str, count: int = 30, folder: str | None = None) -> DataFrame:
     """List the newest dates for which channel results are stored."""
-    return list_dates(read_table(spark, data_dir, "channel_history"), count)
+    return list_dates(read_results(spark, data_dir, CHANNELS, folder), count)
 
 
 @job
 def dashboard_bundle(
-    spark: SparkSession, data_dir: str, date_text: str = "2025-06-27", folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date | str = DEFAULT_DAY,
+    folder: str | None = None,
+    export_to: str | None = None,
 ) -> DataFrame:
-    """Read one date's results as the three ordered lists of the dashboard, and export them as JSON."""
-    day = parse_date(date_text)
-    tables = (read_table(spark, data_dir, f"{table.name}_history") for table in RESULT_TABLES)
-    bundle = snapshot(bundle_day(*tables, day)).frame
-    export_bundle(bundle, folder or new_folder(spark, "dashboard"))
+    """Read one date's results as the three ordered lists of the dashboard, and export them as JSON.
+
+    A day given as text must be a real date written yyyy-MM-dd.
+    """
+    day = parse_date(day) if isinstance(day, str) else day
+    bundle = snapshot(bundle_day(*(read_results(spark, data_dir, table, folder, day) for table in RESULT_TABLES))).frame
+    export_bundle(bundle, export_to or new_folder(spark, "dashboard"))
     return bundle
 
 
 @job
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The four headline figures of every stored date, with their display text."""
-    return format_kpis(compute_kpis(read_table(spark, data_dir, "channel_history")))
+    return format_kpis(compute_kpis(read_results(spark, data_dir, CHANNELS, folder)))
 
 
 @job
-def dashboard_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_hour_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A complete 24-point traffic series for every stored date."""
-    return fill_hours(read_table(spark, data_dir, "hour_history"))
+    return fill_hours(read_results(spark, data_dir, HOURS, folder))
 
 
 @job
-def dashboard_channel_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_channel_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Events, conversion rate, revenue and dwell per channel for every stored date."""
-    return chart_channels(read_table(spark, data_dir, "channel_history"))
+    return chart_channels(read_results(spark, data_dir, CHANNELS, folder))
 
 
 @job
-def dashboard_top_clicks(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def dashboard_top_clicks(spark: SparkSession, data_dir: str, count: int = 10, folder: str | None = None) -> DataFrame:
     """The most clicked pairs of channel and element of every stored date."""
-    return chart_top_clicks(read_table(spark, data_dir, "click_history"), count)
+    return chart_top_clicks(read_results(spark, data_dir, CLICKS, folder), count)
 
 
 def kpis_sql(channels: str) -> str:

@@ -92,7 +92,7 @@ def find_abandoned_carts(clean: DataFrame, recovery_seconds: int = WEEK) -> Data
     # Going back in time, with carts ahead of purchases of the same moment, the least purchase time
     # seen so far is the cart's next purchase. Carts without a user meet none.
     timeline = stack(carts, purchases).withColumns({"age": newest_first("occurred_at"), "bought": is_purchase()})
-    next_purchase = F.col("next_purchase")
+    in_time = F.col("next_purchase") <= F.col("occurred_at") + seconds(recovery_seconds)
     return (
         ordered_groups(snapshot(timeline), ["user_id"], ["age", "bought", "log_id"])
         .running_min(next_purchase=F.when(F.col("bought"), F.col("occurred_at")))
@@ -104,7 +104,7 @@ def find_abandoned_carts(clean: DataFrame, recovery_seconds: int = WEEK) -> Data
             "user_id",
             "uri",
             F.col("occurred_at").alias("added_at"),
-            F.when(next_purchase <= F.col("occurred_at") + seconds(recovery_seconds), next_purchase).alias("recovered_at"),
+            F.when(in_time, F.col("next_purchase")).alias("recovered_at"),
         )
     )
 
@@ -167,4 +167,5 @@ SELECT session_id, cart_adds, user_id, uri, occurred_at AS added_at,
         WHERE p.event_type = 'PURCHASE' AND p.user_id = a.user_id
           AND p.occurred_at > a.occurred_at AND p.occurred_at <= a.occurred_at + INTERVAL 168 HOURS) AS recovered_at
 FROM last_adds a JOIN sessions USING (session_id)
-WHERE NOT EXISTS (SELECT 1 FROM steps p WHERE p.session_id = a.session_id AND p.n > a.n AND p.event_type = 'PURCHASE')"""
+WHERE NOT EXISTS (
+    SELECT 1 FROM steps p WHERE p.session_id = a.session_id AND p.n > a.n AND p.event_type = 'PURCHASE')"""

@@ -63,7 +63,8 @@ def channel_results_upsert(
         history = unique_snapshot(read_table(spark, data_dir, "channel_history"), CHANNELS.key).frame
         store.replace_days({"merged_channels": history.withColumn("action", F.lit("kept"))}, days=None)
     week = days_before(run_time.date())
-    fresh = total_channels(clean(read_weblog(spark, data_dir, week))).where(F.length("utm_medium") <= MAX_CHANNEL_LENGTH)
+    totals = total_channels(clean(read_weblog(spark, data_dir, week)))
+    fresh = totals.where(F.length("utm_medium") <= MAX_CHANNEL_LENGTH)
     merged = unique_snapshot(merge_channel_totals(store.read("merged_channels", week), fresh, run_time), CHANNELS.key)
     store.replace_days({"merged_channels": merged.frame}, week)
     # Other days still show the action of the run that last wrote them.

@@ -1,4 +1,4 @@
-"""Jobs on the event store: appending, reading a day, removing replays, and the flow to the dashboard."""
+"""Jobs on the event store: appending, reading, exporting, removing replays, and the flow to the dashboard."""
 
 from datetime import date
 
@@ -12,6 +12,7 @@ from footfall.plans.daily import DAILY_RESULTS_SQL
 from footfall.plans.dashboard import compute_kpis, kpis_sql
 from footfall.plans.refresh import DEFAULT_DAY, DEFAULT_RUN_DATE, refresh_days
 from footfall.schema import BIGINT, EVENT, EVENT_TYPES, WEBLOG, columns, combined
+from footfall.sources.documents import read_documents, write_documents
 from footfall.sources.event_store import EventStore
 from footfall.sources.result_store import CHANNELS, ResultStore
 from footfall.sources.tables import read_table, read_weblog
@@ -47,6 +48,14 @@ def day_event_scan(
     return open_event_store(spark, data_dir, folder).read([day])
 
 
+@job
+def event_document_export(spark: SparkSession, data_dir: str, export_to: str | None = None) -> DataFrame:
+    """Export the log as JSON documents in the senders' format, say for a search index, and read them back."""
+    export_to = export_to or new_folder(spark, "documents")
+    write_documents(read_weblog(spark, data_dir), export_to)
+    return read_documents(spark, export_to).select(*EVENT.names)
+
+
 @job
 def log_replay_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write a new event store without the copies that re-sent events left under fresh ids."""
@@ -89,6 +98,8 @@ ACCEPTED_EVENTS_SQL = f"WITH {GROWN_LOG_SQL} SELECT * FROM accepted"
 
 DAY_EVENT_SCAN_SQL = "SELECT * FROM weblog WHERE occurred_at::DATE = DATE '2025-06-27'"
 
+EVENT_DOCUMENT_EXPORT_SQL = "SELECT * EXCLUDE (log_id) FROM weblog"
+
 LOG_REPLAY_DEDUP_SQL = f"""
 SELECT min(log_id) AS log_id, {", ".join(EVENT.names)}, count(*) AS copies FROM weblog GROUP BY ALL"""
 

@@ -32,13 +32,14 @@ def measure_dwell(clean: DataFrame, bounce_seconds: int = BOUNCE_SECONDS) -> Dat
     duration, leaves = F.col("duration_seconds"), F.col("count")
     histogram = clean.where(is_leave()).groupBy("uri", "duration_seconds").count()
     timed = total(F.when(duration.isNotNull(), leaves))
+    summed = F.sum(duration.cast("decimal(19,0)") * leaves).cast("double")
     return (
         mark_quantile(histogram, ["uri"], "duration_seconds", "count", 50)
         .groupBy("uri")
         .agg(
             F.sum(leaves).alias("leaves"),
             timed.alias("timed_leaves"),
-            F.try_divide(F.sum(duration.cast("decimal(19,0)") * leaves).cast("double"), timed).alias("avg_duration_seconds"),
+            F.try_divide(summed, timed).alias("avg_duration_seconds"),
             F.min("quantile").alias("median_duration_seconds"),
             total(F.when(duration < bounce_seconds, leaves)).alias("bounce_count"),
         )
@@ -88,7 +89,11 @@ def count_entries_and_exits(clean: DataFrame) -> DataFrame:
         lookup(views, sessions, ["session_id"]).selectExpr("utm_medium", "uri", "true AS views"),
         sessions.frame.selectExpr("utm_medium", "exit_uri AS uri", "true AS exits"),
         sessions.frame.selectExpr(
-            "utm_medium", "entry_uri AS uri", "true AS entries", "single_view AS single_view_sessions", "bought AS buying_entries"
+            "utm_medium",
+            "entry_uri AS uri",
+            "true AS entries",
+            "single_view AS single_view_sessions",
+            "bought AS buying_entries",
         ),
     )
     counts = ("views", "entries", "exits", "single_view_sessions", "buying_entries")

@@ -39,7 +39,8 @@ def measure_interest(clean: DataFrame) -> DataFrame:
 
 def pair_products(clean: DataFrame, min_sessions: int = 3) -> DataFrame:
     """The pairs of products that at least ``min_sessions`` sessions view, with their lift over chance."""
-    viewed = snapshot(product_views(in_sessions(clean)).selectExpr("session_id AS `group`", "product AS item").distinct())
+    views = product_views(in_sessions(clean))
+    viewed = snapshot(views.selectExpr("session_id AS `group`", "product AS item").distinct())
     all_sessions = viewed.frame.select("group").distinct().count()
     frequent = snapshot(viewed.frame.groupBy("item").count().where(F.col("count") >= min_sessions))
     pairs = snapshot(count_frequent_pairs(lookup(viewed, frequent, ["item"], "left_semi"), min_sessions)).frame

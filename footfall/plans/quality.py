@@ -2,20 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
+from footfall.functions.clock import MINUTE, tick
 from footfall.functions.events import has_known_type, is_click, is_leave, is_purchase
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
-from footfall.plans.cleaning import clean_sql
-from footfall.plans.daily import DAILY_RESULTS_SQL, DailyResults, compute_daily_results
+from footfall.operators.ordered import ordered_groups
+from footfall.plans.cleaning import clean, clean_sql, dated
+from footfall.plans.daily import DAILY_RESULTS_SQL, DailyResults, compute_daily_results, summarise_channels
 from footfall.schema import EVENT_TYPES
 from footfall.sources.event_store import with_event_date
-from footfall.sources.result_store import CLICKS, HOURS, RESULT_TABLES, unique_snapshot
-from footfall.sources.tables import read_table, read_weblog
-from footfall.workspace import run_together
+from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, read_results, unique_snapshot
+from footfall.sources.tables import read_weblog
+from footfall.workspace import run_together, snapshot
 
 
 def count_field_faults(events: DataFrame) -> DataFrame:
@@ -70,6 +72,59 @@ def reconcile_results(channels: DataFrame, hours: DataFrame, clicks: DataFrame)
     return per_table.groupBy("agg_date").agg(*measures).withColumn("status", status)
 
 
+def compare_with_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per date, whether the stored channel rows are those that a refresh would store now."""
+    figures = CHANNELS.figures.names
+    versions = (
+        stack(
+            stored.withColumn("is_stored", F.lit(True)),
+            fresh.where(F.size(CHANNELS.broken_rules()) == 0).withColumn("is_stored", F.lit(False)),
+        )
+        .groupBy(*figures)
+        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("fresh"))
+    )
+    status = (
+        F.when(F.col("stored_rows") == 0, "missing")
+        .when(F.col("fresh_rows") == 0, "unsupported")
+        .when(F.col("equal_rows") < F.greatest("stored_rows", "fresh_rows"), "stale")
+        .otherwise("current")
+    )
+    return (
+        versions.groupBy("agg_date")
+        .agg(
+            F.sum("stored").alias("stored_rows"),
+            F.sum("fresh").alias("fresh_rows"),
+            F.sum(F.least("stored", "fresh")).alias("equal_rows"),
+            F.sum((F.col("fresh") - F.col("stored")) * F.col("total_count")).alias("event_change"),
+        )
+        .withColumn("status", status)
+    )
+
+
+def find_silences(events: DataFrame, min_minutes: int) -> DataFrame:
+    """The pauses of at least ``min_minutes`` between two events of anyone."""
+    minutes = (
+        dated(events)
+        .groupBy(F.lit(0).alias("log"), tick("occurred_at", MINUTE).alias("minute"))
+        .agg(F.min("occurred_at").alias("resumed_at"), F.max("occurred_at").alias("last_at"))
+    )
+    return (
+        ordered_groups(snapshot(minutes), ["log"], ["minute"])
+        .previous(silent_since=F.col("last_at"))
+        .rows()
+        .select("silent_since", "resumed_at", (tick("resumed_at") - tick("silent_since")).alias("seconds"))
+        .where(F.col("seconds") >= min_minutes * MINUTE)
+    )
+
+
+def match_spellings(events: DataFrame) -> DataFrame:
+    """The channels that differ from a busier one only in case, outer spaces or Unicode form."""
+    spellings = events.where(F.col("utm_medium").isNotNull()).groupBy("utm_medium").agg(F.count("*").alias("events"))
+    alike = Window.partitionBy(F.collate(F.trim("utm_medium"), "UNICODE_CI")).orderBy(F.desc("events"), "utm_medium")
+    usual = {"usual_spelling": F.first("utm_medium").over(alike), "usual_events": F.first("events").over(alike)}
+    return spellings.withColumns(usual).where(F.col("utm_medium") != F.col("usual_spelling"))
+
+
 @job
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day, the stored events that break the field rules of their type."""
@@ -83,9 +138,32 @@ def result_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def stored_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_result_reconciliation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Find the dates that a stopped or overlapping run left inconsistent across the result tables."""
-    return reconcile_results(*(read_table(spark, data_dir, f"{table.name}_history") for table in RESULT_TABLES))
+    return reconcile_results(*(read_results(spark, data_dir, table, folder) for table in RESULT_TABLES))
+
+
+@job
+def stale_result_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Find the days whose stored channel figures no longer agree with the log and need a refresh.
+
+    Events that arrive more than a week late fall outside every weekly refresh. A day is "missing"
+    without stored rows, and "unsupported" if the log gives no rows for it.
+    """
+    fresh = summarise_channels(clean(read_weblog(spark, data_dir)))
+    return compare_with_fresh(read_results(spark, data_dir, CHANNELS, folder), fresh)
+
+
+@job
+def log_gaps(spark: SparkSession, data_dir: str, min_minutes: int = 60) -> DataFrame:
+    """List the long silences in the log, which point to an outage of the site or of its logging."""
+    return find_silences(read_weblog(spark, data_dir), min_minutes)
+
+
+@job
+def channel_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find mistagged campaign links, which split one channel's figures over several rows."""
+    return match_spellings(read_weblog(spark, data_dir))
 
 
 EVENT_QUALITY_REPORT_SQL = f"""
@@ -125,3 +203,27 @@ SELECT agg_date, coalesce(c.n, 0) AS channel_rows, coalesce(h.n, 0) AS hour_rows
             WHEN h.n > h.keys OR k.n > k.keys THEN 'repeated'
             WHEN c.events <> h.events THEN 'totals_differ' ELSE 'ok' END AS status
 FROM c FULL JOIN h USING (agg_date) FULL JOIN k USING (agg_date)"""
+
+STALE_RESULT_DAYS_SQL = f"""
+WITH {clean_sql()}, {DAILY_RESULTS_SQL},
+fresh AS (SELECT * FROM channels WHERE length(utm_medium) <= 100 AND abs(avg_amount) < 100000000),
+kept AS (SELECT * EXCLUDE (row_id, created_at, updated_at) FROM channel_history)
+SELECT agg_date, count(k.agg_date) AS stored_rows, count(f.agg_date) AS fresh_rows,
+       count(e.agg_date) AS equal_rows,
+       (coalesce(sum(f.total_count), 0) - coalesce(sum(k.total_count), 0))::BIGINT AS event_change,
+       CASE WHEN stored_rows = 0 THEN 'missing' WHEN fresh_rows = 0 THEN 'unsupported'
+            WHEN equal_rows < count(*) THEN 'stale' ELSE 'current' END AS status
+FROM kept k FULL JOIN fresh f USING (agg_date, utm_medium)
+LEFT JOIN (FROM kept INTERSECT FROM fresh) e USING (agg_date, utm_medium)
+GROUP BY 1"""
+
+LOG_GAPS_SQL = """
+SELECT lag(occurred_at) OVER (ORDER BY occurred_at) AS silent_since, occurred_at AS resumed_at,
+       date_diff('second', silent_since, resumed_at) AS seconds
+FROM weblog QUALIFY seconds >= 3600"""
+
+CHANNEL_MISSPELLINGS_SQL = """
+SELECT utm_medium, events, first(utm_medium) OVER w AS usual_spelling, first(events) OVER w AS usual_events
+FROM (SELECT utm_medium, count(*) AS events FROM weblog GROUP BY 1)
+WINDOW w AS (PARTITION BY lower(nfc_normalize(trim(utm_medium))) ORDER BY events DESC, utm_medium)
+QUALIFY utm_medium <> usual_spelling"""

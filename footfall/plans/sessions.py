@@ -25,7 +25,7 @@ from footfall.plans.bots import SESSION_LIMITS
 from footfall.plans.cleaning import clean_events, clean_sql, dated, in_sessions, limit_counts
 from footfall.schema import DIRECT_CHANNEL
 from footfall.sources.tables import read_weblog
-from footfall.workspace import new_folder, snapshot
+from footfall.workspace import new_folder, snapshot, write_and_read
 
 IDLE_SECONDS = 1800
 
@@ -147,9 +147,7 @@ def find_concurrency_peaks(events: DataFrame) -> DataFrame:
 @job
 def session_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the session table to a new folder and read it back. Bots are included."""
-    sessions, folder = summarise_sessions(read_weblog(spark, data_dir)), folder or new_folder(spark, "sessions")
-    sessions.write.parquet(folder)
-    return spark.read.schema(sessions.schema).parquet(folder)
+    return write_and_read(summarise_sessions(read_weblog(spark, data_dir)), folder or new_folder(spark, "sessions"))
 
 
 @job

@@ -11,7 +11,7 @@ from footfall.operators.skew import Lookup
 from footfall.plans.cleaning import clean_events, dated
 from footfall.session import shuffle_partitions
 from footfall.sources.tables import read_weblog
-from footfall.workspace import new_folder
+from footfall.workspace import new_folder, write_and_read
 
 # Sketches of 2**15 entries; both kinds then have a standard error of about 0.6%.
 _HLL_BITS = 15
@@ -70,8 +70,8 @@ def estimate_overlaps(clean: DataFrame) -> DataFrame:
         side = channels.frame.selectExpr(f"number AS {end}", f"utm_medium AS channel_{end}", f"sketch AS sketch_{end}")
         pairs = Lookup(pairs, [end], channels.bytes, spread_by=["a", "b"]).join(side)
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _THETA_BITS))
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return pairs.select("channel_a", "channel_b", either.alias("either_users"), F.least(shared, either).alias("shared_users"))
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), either)
+    return pairs.select("channel_a", "channel_b", either.alias("either_users"), shared.alias("shared_users"))
 
 
 def estimate_dwell_quantiles(clean: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
@@ -102,9 +102,8 @@ def estimate_heavy_addresses(events: DataFrame) -> DataFrame:
 @job
 def approx_unique_visitors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a sketch per day and channel in a new folder, and estimate visitors from those alone."""
-    sketches, folder = sketch_visitors(clean_events(spark, data_dir)), folder or new_folder(spark, "visitor-sketches")
-    sketches.write.parquet(folder)
-    return estimate_visitors(spark.read.schema(sketches.schema).parquet(folder))
+    sketches = sketch_visitors(clean_events(spark, data_dir))
+    return estimate_visitors(write_and_read(sketches, folder or new_folder(spark, "visitor-sketches")))
 
 
 @job

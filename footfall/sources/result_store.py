@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DecimalType, StructType
 
 from footfall.schema import CHANNEL_RESULT, CLICK_RESULT, HOUR_RESULT, TEXT, columns, combined
 from footfall.sources.day_store import DayStore, Runs
+from footfall.sources.tables import read_table
 from footfall.workspace import Snapshot, run_together, snapshot
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,11 @@ class ResultTable:
     key: tuple[str, ...]
     optional: tuple[str, ...] = ()
 
+    @property
+    def history(self) -> str:
+        """The input table that holds this table's rows from before the store was set up."""
+        return f"{self.name}_history"
+
     @property
     def figures(self) -> StructType:
         """The columns that a job computes: no bookkeeping, and a mean amount of any size."""
@@ -131,3 +137,13 @@ class ResultStore:
 
 def _set_aside(table: ResultTable) -> str:
     return f"{table.name}_set_aside"
+
+
+def read_results(
+    spark: SparkSession, data_dir: str, table: ResultTable, folder: str | None = None, day: date | None = None
+) -> DataFrame:
+    """A table of the store in ``folder``; without one, the table's history in ``data_dir``. Optionally one day."""
+    if folder:
+        return ResultStore(spark, folder).read(table, day and [day])
+    history = read_table(spark, data_dir, table.history)
+    return history.where(F.col("agg_date") == day) if day else history

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from footfall import schema
 from footfall.sources.day_table import DayTable
+from footfall.sources.folder import Folder
 
 SCHEMAS = {
     "weblog": schema.WEBLOG,
@@ -26,6 +27,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds this table."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(*SCHEMAS[name].names)

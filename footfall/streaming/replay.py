@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.folder import Folder
 from footfall.sources.tables import read_table, table_path
 from footfall.streaming.job import StreamJob
 from footfall.workspace import new_folder
@@ -13,20 +14,21 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, inbox: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, inbox: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of a table as a stream of at least :data:`MIN_BATCHES` batches.
 
-    A batch is made of whole files. A table with enough files is streamed where it lies; only one with
-    fewer is first copied to ``inbox`` in smaller files, once.
+    A batch is made of whole files. A table with enough files is streamed where it lies, so a later run
+    picks up its new files. One with fewer is copied to ``inbox`` in smaller files, once and for all.
     """
     table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    files = len(table.inputFiles())
-    if files < MIN_BATCHES:
-        rows_per_file = math.ceil(table.count() / MIN_BATCHES)
-        table.write.mode("ignore").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-        path, files = inbox, len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
+    files, copied = len(table.inputFiles()), Folder(spark, inbox).has("_SUCCESS")
+    if copied or files < MIN_BATCHES:
+        if not copied:
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / MIN_BATCHES)).parquet(inbox)
+        path, files = inbox, len(Folder(spark, inbox).names())
     files_per_batch = min(math.ceil(files / MIN_BATCHES), (files - 1) // (MIN_BATCHES - 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files_per_batch, 1)).parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files_per_batch, 1))
+    return reader.parquet(path).select(*table.columns)
 
 
 def replay(

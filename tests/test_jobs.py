@@ -44,10 +44,11 @@ def runs(request: pytest.FixtureRequest) -> Iterator[tuple[str, dict[str, Future
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_result(runs: tuple[str, dict[str, Future]], name: str) -> None:
+def test_result(runs: tuple[str, dict[str, Future]], empty_dir: str, name: str) -> None:
     data_dir, results = runs
+    result = results[name].result()
+    assert result.num_rows or data_dir == empty_dir, "The tables give this job nothing to find"
     if name in CHECKS:
-        CHECKS[name](results[name].result(), data_dir)
+        CHECKS[name](result, data_dir)
     else:
-        statement = getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL")
-        assert_matches_sql(results[name].result(), data_dir, statement)
+        assert_matches_sql(result, data_dir, getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL"))
