@@ -31,6 +31,11 @@ _HELP = {
 }
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _options_of(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
@@ -61,7 +66,10 @@ def build_parser() -> ArgumentParser:
         for option in _options_of(job):
             _add_option(command, option)
         command.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
-        command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet", help="of the output")
+        command.add_argument("--format", default="parquet", help="the output's Spark data source; default: parquet")
+        command.add_argument(
+            "--option", type=_key_and_value, action="append", default=[], help="KEY=VALUE for that data source"
+        )
         command.add_argument("--local", action="store_true", help="run on this machine and not on a cluster")
     return parser
 
@@ -75,8 +83,9 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
         for option in _options_of(arguments.job)
     }
     result = arguments.job(spark, arguments.data, **options)
-    if arguments.output:
-        result.write.format(arguments.format).option("header", True).save(arguments.output)
+    if arguments.output or arguments.option:
+        writer = result.write.format(arguments.format).option("header", True)
+        writer.options(**dict(arguments.option)).save(arguments.output)
     else:
         result.show(truncate=40)
 

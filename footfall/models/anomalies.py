@@ -13,7 +13,7 @@ from footfall.workspace import snapshot
 # In a normal distribution the 5th and 95th percentiles lie this many standard deviations apart.
 _CENTRAL_WIDTH = 3.29
 # The least spread assumed of a signal, so that one which hardly varies doesn't drown the others.
-_MIN_SPREAD = 0.25
+_MIN_SPREAD = 0.5
 
 
 def _signals() -> dict[str, Column]:
@@ -24,7 +24,7 @@ def _signals() -> dict[str, Column]:
 
     return {
         "volume": F.log1p("events"),
-        "seconds_per_step": ratio("seconds", "steps"),
+        "seconds_per_step": F.when(F.col("steps") > 1, ratio("seconds", "steps")),
         "events_per_session": ratio("events", "sessions"),
         "sessions_per_user": ratio("sessions", "users"),
         "clicks_per_view": ratio("clicks", "page_view_count"),
@@ -70,7 +70,8 @@ def score_anomalies(address_days: DataFrame) -> DataFrame:
     deviations = {}
     for name, quantiles in zip(signals, measured.approxQuantile(list(signals), [0.05, 0.5, 0.95], 0.001)):
         low, middle, high = quantiles or (0.0, 0.0, 0.0)
-        deviations[name] = (F.col(name) - middle) / max((high - low) / _CENTRAL_WIDTH, _MIN_SPREAD)
+        spread = max((high - low) / _CENTRAL_WIDTH, _MIN_SPREAD)
+        deviations[name] = F.coalesce((F.col(name) - middle) / spread, F.lit(0.0))
     furthest = F.greatest(
         *(F.struct(F.abs(z).alias("size"), F.lit(name).alias("name"), z.alias("z")) for name, z in deviations.items())
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.models.training import DEFAULT_CUTOFF, before
 from footfall.operators.frames import stack
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import ordered_groups, row_number
 from footfall.operators.ranking import top_per_group
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import clean_events
@@ -44,7 +44,7 @@ def find_tastes(seen: Snapshot, popularity: Snapshot, passes: int = 1) -> DataFr
 
 
 def _numbered(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    return ordered_groups(snapshot(rows), [key], order).running_sum(rank=F.lit(1)).rows()
+    return ordered_groups(snapshot(rows), [key], order).add(rank=row_number()).rows()
 
 
 def recommend_products(views: DataFrame, count: int = 5) -> DataFrame:

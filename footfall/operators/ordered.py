@@ -3,7 +3,9 @@
 A plain window sorts each group in one task, which fails when one session or user holds a third of
 the log. :class:`OrderedGroups` uses a plain window for ordinary groups. Hot groups are cut into
 consecutive slices by range partitioning; each slice is windowed on its own, and one summary row per
-slice carries the result across the cuts. The outcome is exactly that of the plain window.
+slice carries the result across the cuts. The outcome is exactly that of the plain window::
+
+    ordered_groups(views, ["session_id"], EVENT_ORDER).add(next_uri=following("uri")).rows()
 """
 
 from collections.abc import Callable, Sequence
@@ -19,82 +21,94 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
-class _WindowFunction:
-    """A window function in the four parts that let it run slice by slice."""
+class WindowFunction:
+    """A window function in the four parts that let it run slice by slice.
+
+    ``within_slice`` is the plain function over a window. ``summarise`` aggregates a slice, given a value
+    that sorts as its rows do. ``carry`` is what a slice needs from a window over its group's summaries,
+    and ``combine`` makes a row's result from the slice's window and that carried value.
+    """
+
+    within_slice: Callable[[WindowSpec], Column]
+    summarise: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[WindowSpec, Column], Column]
+
+
+def _neighbour(value: Column | str, offset: int, edge_value: Callable[..., Column]) -> WindowFunction:
+    def shifted(column: Column | str, window: WindowSpec) -> Column:
+        return F.lag(column, offset).over(window)
+
+    return WindowFunction(
+        within_slice=lambda rows: shifted(value, rows),
+        summarise=lambda position: edge_value(value, position),
+        carry=shifted,
+        combine=lambda rows, carried: F.when(shifted(F.lit(True), rows), shifted(value, rows)).otherwise(carried),
+    )
+
+
+def previous(value: Column | str) -> WindowFunction:
+    """The value on the row before; null on a group's first row."""
+    return _neighbour(value, 1, F.max_by)
+
+
+def following(value: Column | str) -> WindowFunction:
+    """The value on the row after; null on a group's last row."""
+    return _neighbour(value, -1, F.min_by)
+
 
-    within_slice: Callable[[Column, WindowSpec], Column]
-    summarise_slice: Callable[[Column, Column], Column]
-    from_other_slices: Callable[[Column, WindowSpec], Column]
-    combine: Callable[[Column, Column, WindowSpec], Column]
+def _running(value: Column | str, aggregate: Callable[..., Column], merge: Callable[..., Column]) -> WindowFunction:
+    def so_far(rows: WindowSpec) -> Column:
+        return aggregate(value).over(rows.rowsBetween(_FIRST, 0))
 
+    return WindowFunction(
+        within_slice=so_far,
+        summarise=lambda _: aggregate(value),
+        carry=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_FIRST, -1)),
+        combine=lambda rows, carried: merge(so_far(rows), carried),
+    )
 
-def _add(own: Column, carried: Column, _: WindowSpec) -> Column:
-    return F.coalesce(own + carried, own, carried)
 
+def running_sum(value: Column | str) -> WindowFunction:
+    """The value summed from the group's first row to this one."""
+    return _running(value, F.sum, lambda own, carried: F.coalesce(own + carried, own, carried))
 
-def _neighbour(offset: int, edge_value: Callable[[Column, Column], Column]) -> _WindowFunction:
-    def shifted(value: Column, window: WindowSpec) -> Column:
-        return F.lag(value, offset).over(window)
 
-    def carried_at_edge(own: Column, carried: Column, window: WindowSpec) -> Column:
-        return F.when(shifted(F.lit(True), window), own).otherwise(carried)
+def running_min(value: Column | str) -> WindowFunction:
+    """The least non-null value from the group's first row to this one."""
+    return _running(value, F.min, F.least)
 
-    return _WindowFunction(shifted, edge_value, shifted, carried_at_edge)
 
+def row_number() -> WindowFunction:
+    """The row's place in its group, from 1 and with 64 bits."""
+    return running_sum(F.lit(1))
 
-_PREVIOUS = _neighbour(1, F.max_by)
-_FOLLOWING = _neighbour(-1, F.min_by)
-_RUNNING_SUM = _WindowFunction(
-    within_slice=lambda value, window: F.sum(value).over(window.rowsBetween(_FIRST, 0)),
-    summarise_slice=lambda value, _: F.sum(value),
-    from_other_slices=lambda value, window: F.sum(value).over(window.rowsBetween(_FIRST, -1)),
-    combine=_add,
-)
-_RUNNING_MIN = _WindowFunction(
-    within_slice=lambda value, window: F.min(value).over(window.rowsBetween(_FIRST, 0)),
-    summarise_slice=lambda value, _: F.min(value),
-    from_other_slices=lambda value, window: F.min(value).over(window.rowsBetween(_FIRST, -1)),
-    combine=lambda own, carried, _: F.least(own, carried),
-)
-_GROUP_SUM = _WindowFunction(
-    within_slice=lambda value, window: F.sum(value).over(window.rowsBetween(_FIRST, _LAST)),
-    summarise_slice=lambda value, _: F.sum(value),
-    from_other_slices=lambda value, window: F.sum(value).over(window.rowsBetween(_FIRST, _LAST)),
-    combine=lambda own, carried, _: carried,
-)
+
+def group_sum(value: Column | str) -> WindowFunction:
+    """The value summed over the whole group."""
+    return WindowFunction(
+        within_slice=lambda rows: F.sum(value).over(rows.rowsBetween(_FIRST, _LAST)),
+        summarise=lambda _: F.sum(value),
+        carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_FIRST, _LAST)),
+        combine=lambda _, carried: carried,
+    )
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``; make one with :func:`ordered_groups`.
-
-    Each method takes new column names as keywords and returns the groups with those columns added.
-    """
+    """Rows grouped by ``keys`` and sorted by ``order``; make one with :func:`ordered_groups`."""
 
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
     sliced: DataFrame | None
 
-    def previous(self, **values: Column) -> "OrderedGroups":
-        """Each value on the row before; null on a group's first row."""
-        return self._apply(_PREVIOUS, values)
-
-    def following(self, **values: Column) -> "OrderedGroups":
-        """Each value on the row after; null on a group's last row."""
-        return self._apply(_FOLLOWING, values)
-
-    def running_sum(self, **values: Column) -> "OrderedGroups":
-        """Each value summed from the group's first row to this one."""
-        return self._apply(_RUNNING_SUM, values)
-
-    def running_min(self, **values: Column) -> "OrderedGroups":
-        """The least non-null value from the group's first row to this one."""
-        return self._apply(_RUNNING_MIN, values)
-
-    def group_sum(self, **values: Column) -> "OrderedGroups":
-        """Each value summed over the whole group."""
-        return self._apply(_GROUP_SUM, values)
+    def add(self, **functions: WindowFunction) -> "OrderedGroups":
+        """Add a column per function. A function that uses another's column needs a call of its own."""
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        added = {name: function.within_slice(group) for name, function in functions.items()}
+        sliced = None if self.sliced is None else self._add_by_slice(functions)
+        return replace(self, ordinary=self.ordinary.withColumns(added), sliced=sliced)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows, so that later functions skip the others."""
@@ -105,28 +119,18 @@ class OrderedGroups:
         """All rows as one DataFrame."""
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop("_slice"))
 
-    def _apply(self, function: _WindowFunction, values: dict[str, Column]) -> "OrderedGroups":
-        group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        added = {name: function.within_slice(value, group) for name, value in values.items()}
-        sliced = None if self.sliced is None else self._apply_by_slice(function, values)
-        return replace(self, ordinary=self.ordinary.withColumns(added), sliced=sliced)
-
-    def _apply_by_slice(self, function: _WindowFunction, values: dict[str, Column]) -> DataFrame:
+    def _add_by_slice(self, functions: dict[str, WindowFunction]) -> DataFrame:
         # Range bounds differ from run to run; the checkpoint makes both readers see the same slices.
-        sliced = snapshot(self.sliced)
-        slice_key = [*self.keys, "_slice"]
+        sliced, slice_key = snapshot(self.sliced), [*self.keys, "_slice"]
+        rows = Window.partitionBy(*slice_key).orderBy(*self.order)
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
         summaries = sliced.frame.groupBy(*slice_key).agg(
-            *(function.summarise_slice(value, F.struct(*self.order)).alias(name) for name, value in values.items())
+            *(function.summarise(F.struct(*self.order)).alias(name) for name, function in functions.items())
         )
-        across = Window.partitionBy(*self.keys).orderBy("_slice")
-        from_others = (function.from_other_slices(F.col(name), across).alias(name) for name in values)
-        carried = summaries.select(*slice_key, F.struct(*from_others).alias("_carried"))
-        within = Window.partitionBy(*slice_key).orderBy(*self.order)
-        added = {
-            name: function.combine(function.within_slice(value, within), F.col(f"_carried.{name}"), within)
-            for name, value in values.items()
-        }
-        return lookup(sliced, carried, slice_key).withColumns(added).drop("_carried")
+        carried = F.struct(*(function.carry(F.col(name), slices).alias(name) for name, function in functions.items()))
+        added = {name: function.combine(rows, F.col(f"_carried.{name}")) for name, function in functions.items()}
+        with_carried = lookup(sliced, summaries.select(*slice_key, carried.alias("_carried")), slice_key)
+        return with_carried.withColumns(added).drop("_carried")
 
 
 def ordered_groups(rows: DataFrame | Snapshot, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:

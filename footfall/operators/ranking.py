@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import group_sum, ordered_groups, row_number, running_sum
 from footfall.operators.skew import find_hot_keys, lookup
 from footfall.workspace import Snapshot, snapshot
 
@@ -28,7 +28,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Snapshot:
     """Add ``name``: each row's place from 1 among all rows, however many there are."""
     everything = ordered_groups(snapshot(rows.withColumn("_all", F.lit(0))), ["_all"], order)
-    return snapshot(everything.running_sum(**{name: F.lit(1)}).rows().drop("_all"))
+    return snapshot(everything.add(**{name: row_number()}).rows().drop("_all"))
 
 
 def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
@@ -54,6 +54,7 @@ def mark_quantile(histogram: DataFrame, keys: Sequence[str], value: str, frequen
     the values don't exceed, so 50 gives the lower median.
     """
     weight = F.when(F.col(value).isNotNull(), F.col(frequency))
-    groups = ordered_groups(snapshot(histogram), keys, [value]).running_sum(_reached=weight).group_sum(_all=weight)
+    ascending = ordered_groups(snapshot(histogram), keys, [value])
+    groups = ascending.add(_reached=running_sum(weight), _all=group_sum(weight))
     quantile = F.when(F.col("_reached") * 100 >= F.col("_all") * percent, F.col(value))
     return groups.rows().withColumn("quantile", quantile).drop("_reached", "_all")

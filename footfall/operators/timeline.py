@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import seconds
 from footfall.functions.events import EVENT_ORDER
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import ordered_groups, previous, running_sum
 
 _SPANS_PER_BLOCK = 64
 
@@ -35,8 +35,8 @@ def number_runs(events: DataFrame, key: str, longest_pause: int, name: str) -> D
     continues = F.col("occurred_at") <= F.col("_previous_at") + seconds(longest_pause)
     return (
         ordered_groups(events, [key], EVENT_ORDER)
-        .previous(_previous_at=F.col("occurred_at"))
-        .running_sum(**{name: F.when(continues, 0).otherwise(1)})
+        .add(_previous_at=previous("occurred_at"))
+        .add(**{name: running_sum(F.when(continues, 0).otherwise(1))})
         .rows()
         .drop("_previous_at")
     )

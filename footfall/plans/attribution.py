@@ -13,7 +13,7 @@ from footfall.functions.events import EVENT_ORDER, is_purchase, purchase_amount
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
 from footfall.operators.markov import solve_chain
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import following, ordered_groups, row_number, running_sum
 from footfall.operators.ranking import number_rows
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import clean_events, clean_sql, in_sessions
@@ -57,7 +57,7 @@ def attribute_revenue(clean: DataFrame, look_back_seconds: int = WEEK) -> DataFr
     timeline = snapshot(marks.withColumns({"occurred_at": moment, "is_event": is_event}))
     numbered = snapshot(
         ordered_groups(timeline, ["user_id"], ["occurred_at", "is_event", "log_id", "mark"])
-        .running_sum(number=is_touch.cast("int"))
+        .add(number=running_sum(is_touch.cast("int")))
         .rows()
     ).frame
 
@@ -85,7 +85,7 @@ def attribute_revenue(clean: DataFrame, look_back_seconds: int = WEEK) -> DataFr
     )
     credited = (
         ordered_groups(snapshot(per_touch), ["user_id"], ["number"])
-        .running_sum(linear=F.col("share"), open_purchases=F.col("purchases"))
+        .add(linear=running_sum("share"), open_purchases=running_sum("purchases"))
         .rows()
         .where(F.col("open_purchases") > 0)
     )
@@ -111,8 +111,7 @@ def count_journey_steps(clean: DataFrame) -> DataFrame:
     bought = F.col("bought")
     return (
         ordered_groups(snapshot(find_touches(clean)), ["user_id"], EVENT_ORDER)
-        .following(next_channel=F.col("utm_medium"))
-        .running_sum(number=F.lit(1), purchases=bought.cast("int"))
+        .add(next_channel=following("utm_medium"), number=row_number(), purchases=running_sum(bought.cast("int")))
         .rows()
         .where(F.col("purchases") == bought.cast("int"))
         .groupBy("utm_medium", F.when(~bought, F.col("next_channel")).alias("next_channel"))

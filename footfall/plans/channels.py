@@ -8,7 +8,7 @@ from footfall.functions.clock import week_start
 from footfall.functions.events import at_first_event, is_purchase, is_view, revenue
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import group_sum, ordered_groups
 from footfall.operators.ranking import mark_quantile
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import clean_events, clean_sql, in_sessions
@@ -85,7 +85,7 @@ def track_channels(clean: DataFrame) -> DataFrame:
     calendar = Window.partitionBy("utm_medium").orderBy(F.unix_date("agg_date"))
     week_ago, last_week = calendar.rangeBetween(-7, -7), calendar.rangeBetween(-6, 0)
     earlier = F.sum(count).over(week_ago)
-    return days.group_sum(day_count=count).rows().select(
+    return days.add(day_count=group_sum(count)).rows().select(
         "agg_date",
         "utm_medium",
         "total_count",

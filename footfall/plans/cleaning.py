@@ -60,10 +60,15 @@ def count_address_days(events: DataFrame) -> DataFrame:
     )
 
 
+def judge_addresses(dated_events: DataFrame, limits: BotLimits, *further: Column) -> DataFrame:
+    """The days and addresses that reach the limits, with ``further`` aggregates. Works on streams too."""
+    counted = dated_events.where(F.col("ip").isNotNull() & (is_view() | is_purchase()))
+    return counted.groupBy(*ADDRESS_DAY).agg(*limit_counts(), *further).where(limits.reached())
+
+
 def detect_bots(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """One row per day and bot address, with the two counts. Works on streams too."""
-    judged = dated(events).where(F.col("ip").isNotNull() & (is_view() | is_purchase()))
-    return judged.groupBy(*ADDRESS_DAY).agg(*limit_counts()).where(limits.reached())
+    """One row per day and bot address, with the two counts."""
+    return judge_addresses(dated(events), limits)
 
 
 def dropped_addresses(bots: DataFrame) -> DataFrame:

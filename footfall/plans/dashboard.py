@@ -14,7 +14,7 @@ from footfall.catalog import job
 from footfall.functions.clock import parse_date
 from footfall.functions.numbers import rounded_quotient, total
 from footfall.operators.frames import stack
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import ordered_groups, row_number
 from footfall.operators.ranking import top_per_group
 from footfall.plans.daily import rounded_quotient_sql
 from footfall.plans.refresh import DEFAULT_DAY
@@ -65,7 +65,7 @@ def bundle_day(channels: DataFrame, hours: DataFrame, clicks: DataFrame) -> Data
         clicks.withColumns({"section": F.lit("clicks"), "sort_key": F.bitwise_not("click_count")}),
     )
     sections = ordered_groups(snapshot(lists), ["section"], ["sort_key", "row_id"])
-    return sections.running_sum(position=F.lit(1)).rows().select("section", "position", *_JSON_NAMES)
+    return sections.add(position=row_number()).rows().select("section", "position", *_JSON_NAMES)
 
 
 def export_bundle(bundle: DataFrame, folder: str) -> None:
@@ -120,7 +120,7 @@ def fill_hours(hours: DataFrame) -> DataFrame:
 
 def chart_channels(channels: DataFrame) -> DataFrame:
     """The labelled bars of the four channel charts, in the order in which the rows were written."""
-    numbered = ordered_groups(channels, ["agg_date"], ["row_id"]).running_sum(position=F.lit(1)).rows()
+    numbered = ordered_groups(channels, ["agg_date"], ["row_id"]).add(position=row_number()).rows()
     return numbered.select(
         "agg_date",
         "utm_medium",

@@ -17,7 +17,7 @@ from footfall.functions.events import (
 )
 from footfall.functions.pages import CHECKOUT_PAGE, product_of_page
 from footfall.operators.frames import stack
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import ordered_groups, running_min
 from footfall.operators.ranking import mark_quantile
 from footfall.plans.cleaning import clean_events, in_sessions
 from footfall.plans.sessions import CLEAN_SESSIONS_SQL
@@ -53,16 +53,15 @@ def time_funnel(clean: DataFrame) -> DataFrame:
 
     # ``reached_n`` is the second at which step n was taken, from that row of the session onward.
     trails = ordered_groups(marked, ["session_id"], EVENT_ORDER)
-    numbers, previous, arrivals = range(1, len(steps) + 1), None, []
-    for number in numbers:
-        takes_step = F.col("step") == number
-        if previous is not None:
-            takes_step &= F.col(previous).isNotNull()
-        reached = f"reached_{number}"
-        trails = trails.running_min(**{reached: F.when(takes_step, tick("occurred_at"))})
-        wait = F.min(reached) - (F.min(previous) if previous else F.lit(None))
+    earlier, arrivals = None, []
+    for number in range(1, len(steps) + 1):
+        reached, takes_step = f"reached_{number}", F.col("step") == number
+        if earlier:
+            takes_step &= F.col(earlier).isNotNull()
+        trails = trails.add(**{reached: running_min(F.when(takes_step, tick("occurred_at")))})
+        wait = F.min(reached) - (F.min(earlier) if earlier else F.lit(None))
         arrivals.append(F.when(F.min(reached).isNotNull(), F.struct(F.lit(number).alias("step"), wait.alias("wait"))))
-        previous = reached
+        earlier = reached
 
     progress = trails.rows().groupBy("session_id").agg(F.array_compact(F.array(*arrivals)).alias("arrivals"))
     channels = events.groupBy("session_id").agg(at_first_event(F.col("utm_medium")).alias("utm_medium"))
@@ -95,7 +94,7 @@ def find_abandoned_carts(clean: DataFrame, recovery_seconds: int = WEEK) -> Data
     in_time = F.col("next_purchase") <= F.col("occurred_at") + seconds(recovery_seconds)
     return (
         ordered_groups(snapshot(timeline), ["user_id"], ["age", "bought", "log_id"])
-        .running_min(next_purchase=F.when(F.col("bought"), F.col("occurred_at")))
+        .add(next_purchase=running_min(F.when(F.col("bought"), F.col("occurred_at"))))
         .rows()
         .where(~F.col("bought"))
         .select(

@@ -9,7 +9,7 @@ from footfall.functions.numbers import total
 from footfall.functions.pages import section_of
 from footfall.operators.frames import stack
 from footfall.operators.markov import solve_chain
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import following, group_sum, ordered_groups, previous, row_number, running_sum
 from footfall.operators.ranking import top_rows
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import clean_events, in_sessions
@@ -27,7 +27,7 @@ def follow_views(clean: DataFrame) -> DataFrame:
     views = in_sessions(clean).where(viewed_page().isNotNull())
     pages = views.select("session_id", *EVENT_ORDER, F.col("uri").alias("from_uri"))
     sessions = ordered_groups(pages, ["session_id"], EVENT_ORDER)
-    return sessions.following(to_uri=F.col("from_uri"), arrived_at=F.col("occurred_at")).rows()
+    return sessions.add(to_uri=following("from_uri"), arrived_at=following("occurred_at")).rows()
 
 
 def count_transitions(clean: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def count_transitions(clean: DataFrame) -> DataFrame:
         .groupBy("from_uri", "to_uri")
         .agg(F.count("*").alias("moves"), F.count_distinct("session_id").alias("sessions"))
     )
-    leaving = ordered_groups(snapshot(moves), ["from_uri"], ["to_uri"]).group_sum(leaving=F.col("moves")).rows()
+    leaving = ordered_groups(snapshot(moves), ["from_uri"], ["to_uri"]).add(leaving=group_sum("moves")).rows()
     return leaving.withColumn("share", F.col("moves") / F.col("leaving")).drop("leaving")
 
 
@@ -59,9 +59,9 @@ def rank_paths(clean: DataFrame, count: int = 100, opening_steps: int = _OPENING
     views = events.select("session_id", *EVENT_ORDER, section_of(viewed_page()).alias("section"))
     steps = (
         ordered_groups(views.where(F.col("section").isNotNull()), ["session_id"], EVENT_ORDER)
-        .previous(came_from=F.col("section"))
+        .add(came_from=previous("section"))
         .where(~F.col("section").eqNullSafe(F.col("came_from")))
-        .running_sum(step=F.lit(1))
+        .add(step=row_number())
         .rows()
     )
     goes_on = F.count("*") > opening_steps
@@ -128,8 +128,7 @@ def estimate_purchase_chances(clean: DataFrame) -> DataFrame:
     bought = F.col("uri").isNull()
     outcomes = snapshot(
         ordered_groups(steps, ["session_id"], EVENT_ORDER)
-        .following(to_uri=F.col("uri"), then_bought=bought)
-        .running_sum(purchases=bought.cast("int"))
+        .add(to_uri=following("uri"), then_bought=following(bought), purchases=running_sum(bought.cast("int")))
         .rows()
         .where(F.col("purchases") == 0)
         .groupBy("uri", "to_uri")

@@ -18,7 +18,7 @@ from footfall.functions.events import (
 )
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import following, ordered_groups
 from footfall.operators.ranking import mark_quantile, rank_by_count
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import clean_events, clean_sql, in_sessions
@@ -56,7 +56,7 @@ def measure_view_times(clean: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Da
     stay = tick("ended_at") - tick("occurred_at")
     return (
         ordered_groups(page_events, ["session_id"], EVENT_ORDER)
-        .following(ended_at=F.col("occurred_at"))
+        .add(ended_at=following("occurred_at"))
         .rows()
         .where("viewed")
         .select("uri", F.when(stay <= idle_seconds, stay).alias("stay"))

@@ -10,7 +10,7 @@ from footfall.functions.clock import MINUTE, tick
 from footfall.functions.events import has_known_type, is_click, is_leave, is_purchase
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import ordered_groups, previous
 from footfall.plans.cleaning import clean, clean_sql, dated
 from footfall.plans.daily import DAILY_RESULTS_SQL, DailyResults, compute_daily_results, summarise_channels
 from footfall.schema import EVENT_TYPES
@@ -110,7 +110,7 @@ def find_silences(events: DataFrame, min_minutes: int) -> DataFrame:
     )
     return (
         ordered_groups(snapshot(minutes), ["log"], ["minute"])
-        .previous(silent_since=F.col("last_at"))
+        .add(silent_since=previous("last_at"))
         .rows()
         .select("silent_since", "resumed_at", (tick("resumed_at") - tick("silent_since")).alias("seconds"))
         .where(F.col("seconds") >= min_minutes * MINUTE)

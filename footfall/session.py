@@ -19,7 +19,7 @@ _COMMON_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Stream state is never evicted, so on a cluster it belongs on disk and not on the heap.
+# Stream state spans days of addresses and sessions, so on a cluster it belongs on disk and not on the heap.
 _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

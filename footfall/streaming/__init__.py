@@ -1,4 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-The jobs set no watermark: senders deliver sessions days late, and every row must count.
+Senders deliver sessions days late, so by default no row is too late and no state is dropped. A job
+that runs for good should be given ``keep_days``, which :func:`footfall.streaming.job.expiring` explains.
 """

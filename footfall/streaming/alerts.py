@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.clock import DAY, MINUTE, tick, tick_start
 from footfall.functions.events import is_purchase, is_view
-from footfall.plans.cleaning import ADDRESS_DAY, DEFAULT_LIMITS, BotLimits, dated, limit_counts
-from footfall.streaming.job import StreamJob, newest_versions, upserting
+from footfall.plans.cleaning import ADDRESS_DAY, DEFAULT_LIMITS, BotLimits, dated, judge_addresses
+from footfall.streaming.job import StreamJob, expiring, newest_versions, upserting
 from footfall.streaming.replay import replay
 
 _MINUTES_PER_DAY = DAY // MINUTE
@@ -42,38 +42,42 @@ def _crossing_minute(histogram: str, limits: BotLimits) -> Column:
     return tick_start(F.aggregate(histogram, start, add_entry)["minute"], MINUTE)
 
 
-def bot_alerts_job(events: DataFrame, folder: str, limits: BotLimits = DEFAULT_LIMITS) -> StreamJob:
+def bot_alerts_job(
+    events: DataFrame, folder: str, limits: BotLimits = DEFAULT_LIMITS, keep_days: int | None = None
+) -> StreamJob:
     """Keep a table with one alert per day and bot, from the batch in which it reaches both limits.
 
     Later batches update the counts, and late events can move ``crossed_minute`` earlier.
     """
     counts = ["page_view_count", "purchase_count"]
-    alerts = (
-        dated(events)
-        .where(F.col("ip").isNotNull() & (is_view() | is_purchase()))
-        .groupBy(*ADDRESS_DAY)
-        .agg(*limit_counts(), _minute_histogram().alias("minutes"))
-        .where(limits.reached())
-        .select(*ADDRESS_DAY, *counts, _crossing_minute("minutes", limits).alias("crossed_minute"))
-    )
+    bots = judge_addresses(expiring(dated(events), keep_days), limits, _minute_histogram().alias("minutes"))
+    alerts = bots.select(*ADDRESS_DAY, *counts, _crossing_minute("minutes", limits).alias("crossed_minute"))
     return upserting(alerts, folder, lambda versions: newest_versions(versions, ADDRESS_DAY, counts))
 
 
 def rate_windows_job(
-    events: DataFrame, folder: str, length: str = "10 minutes", slide: str = "5 minutes", min_views: int = 60
+    events: DataFrame,
+    folder: str,
+    length: str = "10 minutes",
+    slide: str = "5 minutes",
+    min_views: int = 60,
+    keep_days: int | None = None,
 ) -> StreamJob:
     """Keep a table of the sliding windows in which an address views at least ``min_views`` pages."""
-    busy = (
+    views = (
         events.where(is_view() & F.col("ip").isNotNull())
-        .groupBy(F.window("occurred_at", length, slide), "ip")
+        .select(F.window("occurred_at", length, slide), "ip", "occurred_at")
+        .withColumns({"window_start": F.col("window.start"), "agg_date": F.to_date("window.start")})
+    )
+    busy = (
+        expiring(views, keep_days)
+        .groupBy("agg_date", "window_start", "ip")
         .agg(
             F.count("*").alias("page_views"),
             F.min("occurred_at").alias("first_at"),
             F.max("occurred_at").alias("last_at"),
         )
         .where(F.col("page_views") >= min_views)
-        .select(F.col("window.start").alias("window_start"), "ip", "page_views", "first_at", "last_at")
-        .withColumn("agg_date", F.to_date("window_start"))
     )
     return upserting(busy, folder, lambda versions: newest_versions(versions, ["window_start", "ip"], ["page_views"]))
 

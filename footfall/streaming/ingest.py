@@ -14,7 +14,7 @@ from footfall.plans.feed import DECODED_FEED_SQL
 from footfall.plans.ingest import valid_address_sql
 from footfall.schema import EVENT, EVENT_TYPES
 from footfall.sources.documents import decode_payloads
-from footfall.streaming.job import StreamJob, appending
+from footfall.streaming.job import StreamJob, appending, expiring
 from footfall.streaming.replay import replay
 
 
@@ -45,14 +45,15 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     return decode_payloads(messages).withColumn("outcome", outcome)
 
 
-def feed_ingest_job(messages: DataFrame, folder: str) -> StreamJob:
+def feed_ingest_job(messages: DataFrame, folder: str, keep_days: int | None = None) -> StreamJob:
     """Append each message once: its event to ``area=events``, or else its payload to ``area=quarantine``.
 
     Both areas are partitions of one table, so that one commit covers them. Events are split further by
     their date, and quarantined messages by the date of their receipt.
     """
     is_good = F.col("outcome") == "stored"
-    judged = judge_messages(thin_copies(messages).dropDuplicates(["message_id"]))
+    received = thin_copies(messages).withColumn("agg_date", F.to_date("received_at"))
+    judged = judge_messages(expiring(received, keep_days).dropDuplicates(["agg_date", "message_id"]))
     rows = judged.withColumn("occurred_at", cut_to("occurred_at", SECOND)).select(
         "message_id",
         "received_at",
@@ -65,11 +66,12 @@ def feed_ingest_job(messages: DataFrame, folder: str) -> StreamJob:
     return appending(rows, folder, split_by=["area", "event_date"])
 
 
-def distinct_events_job(events: DataFrame, folder: str) -> StreamJob:
+def distinct_events_job(events: DataFrame, folder: str, keep_days: int | None = None) -> StreamJob:
     """Append each event once. The state holds a SHA-256 digest per event, not its ten columns."""
     as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in EVENT.names)))
-    digested = thin_copies(events.select(*EVENT.names)).withColumn("_digest", F.unhex(F.sha2(as_text, 256)))
-    return appending(digested.dropDuplicates(["_digest"]).drop("_digest"), folder)
+    key = {"agg_date": F.to_date("occurred_at"), "digest": F.unhex(F.sha2(as_text, 256))}
+    keyed = thin_copies(events.select(*EVENT.names)).withColumns(key)
+    return appending(expiring(keyed, keep_days).dropDuplicates(list(key)).drop(*key), folder)
 
 
 @job

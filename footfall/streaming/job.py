@@ -26,9 +26,11 @@ class StreamJob:
         """Start with a trigger such as ``processingTime="1 minute"``, and return the running query."""
         return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def drain(self) -> None:
+    def drain(self) -> StreamingQuery:
         """Process everything that is waiting, in as many batches as the source asks for, and stop."""
-        self.start(availableNow=True).awaitTermination()
+        query = self.start(availableNow=True)
+        query.awaitTermination()
+        return query
 
     def run_one_batch(self) -> None:
         """Process the next batch, if there is one, and stop."""
@@ -41,6 +43,19 @@ class StreamJob:
             query.stop()
 
 
+def expiring(rows: DataFrame, keep_days: int | None) -> DataFrame:
+    """Let state whose key includes ``agg_date`` expire; None keeps it for ever.
+
+    Once a row dated ``keep_days`` after a day has been seen, that day is forgotten and its late rows
+    are ignored. A single date far in the future closes every day, so filter such rows out beforehand.
+    Since a watermark needs a timestamp, ``agg_date`` becomes one.
+    """
+    if keep_days is None:
+        return rows
+    midnight = F.col("agg_date").cast("timestamp")
+    return rows.withColumn("agg_date", midnight).withWatermark("agg_date", f"{keep_days:d} days")
+
+
 def appending(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream to the table ``result``. Spark's file sink shows each batch exactly once."""
     path = f"{folder}/result"
@@ -54,7 +69,7 @@ def upserting(changes: DataFrame, folder: str, merge: Callable[[DataFrame], Data
     Each day that a batch touches is replaced by ``merge`` of its stored and its changed rows. Merging
     the same changes twice must do no harm, so that a batch which failed at any point can run again.
     """
-    spark = changes.sparkSession
+    spark, changes = changes.sparkSession, changes.withColumn("agg_date", F.to_date("agg_date"))
     store = DayStore(spark, folder, {"result": merge(empty_frame(spark, changes.schema)).schema.toNullable()})
 
     def write(batch: DataFrame, _: int) -> None:

@@ -1,16 +1,18 @@
 """Live sessions: the current state of each, and cart adds matched with their purchases."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import seconds, tick
+from footfall.functions.clock import seconds, tick, tick_start
 from footfall.functions.events import is_cart_add, is_click, is_purchase, last_known, viewed_page
 from footfall.operators.frames import empty_frame
 from footfall.plans.cleaning import in_sessions
-from footfall.streaming.job import StreamJob, appending, newest_versions
+from footfall.streaming.job import StreamJob, appending, expiring, newest_versions
 from footfall.streaming.replay import replay
 
+_MATCH_KEY = ["agg_date", "slot", "session_id"]
+
 
 def session_state_job(events: DataFrame, folder: str) -> StreamJob:
     """Keep a table of each session's span, latest page and stage on the way to a purchase.
@@ -47,29 +49,26 @@ def session_state_job(events: DataFrame, folder: str) -> StreamJob:
     return StreamJob(changed.writeStream.outputMode("update").foreachBatch(write), folder, read_sessions)
 
 
-def cart_to_purchase_job(events: DataFrame, folder: str, within_seconds: int = 1800) -> StreamJob:
+def cart_to_purchase_job(
+    events: DataFrame, folder: str, within_seconds: int = 1800, keep_days: int | None = None
+) -> StreamJob:
     """Append each pair of a cart add and a purchase that follows it in its session soon enough.
 
     The join key includes a time slot as long as the wait. A session that lasts for weeks is thereby
     spread over many tasks, and a purchase is only compared with the cart adds near it.
     """
+
+    def side(is_wanted: Column, slots: Column, *columns: str) -> DataFrame:
+        slotted = in_sessions(events).where(is_wanted).withColumn("slot", slots)
+        with_day = slotted.withColumn("agg_date", F.to_date(tick_start(F.col("slot"), within_seconds)))
+        return expiring(with_day.selectExpr(*_MATCH_KEY, *columns), keep_days)
+
     slot = tick("occurred_at", within_seconds)
-    carts = in_sessions(events).where(is_cart_add()).select(
-        "session_id",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-        F.col("log_id").alias("cart_log_id"),
-        F.col("occurred_at").alias("added_at"),
-        F.col("uri").alias("cart_uri"),
-    )
-    purchases = in_sessions(events).where(is_purchase()).select(
-        "session_id",
-        slot.alias("slot"),
-        F.col("log_id").alias("purchase_log_id"),
-        F.col("occurred_at").alias("purchased_at"),
-        "amount",
-    )
+    own_and_next = F.explode(F.array(slot, slot + 1))
+    carts = side(is_cart_add(), own_and_next, "log_id AS cart_log_id", "occurred_at AS added_at", "uri AS cart_uri")
+    purchases = side(is_purchase(), slot, "log_id AS purchase_log_id", "occurred_at AS purchased_at", "amount")
     pairs = (
-        carts.join(purchases, ["session_id", "slot"])
+        carts.join(purchases, _MATCH_KEY)
         .where(F.col("purchased_at").between(F.col("added_at"), F.col("added_at") + seconds(within_seconds)))
         .select("cart_log_id", "purchase_log_id", "session_id", "added_at", "purchased_at", "cart_uri", "amount")
     )

@@ -17,8 +17,8 @@ from footfall.plans.cleaning import (
     BotLimits,
     clean_sql,
     dated,
-    detect_bots,
     dropped_addresses,
+    judge_addresses,
     label_direct_visits,
 )
 from footfall.plans.daily import DAILY_RESULTS_SQL, channel_totals, count_clicks, count_hours
@@ -26,7 +26,7 @@ from footfall.schema import BIGINT, DATE, DIRECT_CHANNEL, TEXT, columns, combine
 from footfall.sources.day_store import DayStore
 from footfall.sources.day_table import DayTable
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS
-from footfall.streaming.job import StreamJob, newest_versions, upserting
+from footfall.streaming.job import StreamJob, expiring, newest_versions, upserting
 from footfall.streaming.replay import replay
 from footfall.workspace import Snapshot, run_together, snapshot
 
@@ -36,9 +36,9 @@ _LEDGER = combined(_TOTALS, columns(ip=TEXT, batch_id=BIGINT))
 _DROPPED = columns(agg_date=DATE, ip=TEXT)
 
 
-def hourly_traffic_job(events: DataFrame, folder: str) -> StreamJob:
+def hourly_traffic_job(events: DataFrame, folder: str, keep_days: int | None = None) -> StreamJob:
     """Keep a table of events per day and hour, bots included."""
-    counts = count_hours(dated(events))
+    counts = count_hours(expiring(dated(events), keep_days))
     return upserting(counts, folder, lambda versions: newest_versions(versions, HOURS.key, ["total_count"]))
 
 
@@ -91,19 +91,23 @@ class _ChannelAccounts:
         return entries.select(*CHANNELS.key, *((-F.col(name)).alias(name) for name in _FIGURES.names))
 
 
-def channel_totals_job(events: DataFrame, folder: str, limits: BotLimits = DEFAULT_LIMITS) -> StreamJob:
+def channel_totals_job(
+    events: DataFrame, folder: str, limits: BotLimits = DEFAULT_LIMITS, keep_days: int | None = None
+) -> StreamJob:
     """Keep a table of bot-free figures per day and channel.
 
     The stream's state detects the bots, and each batch adds its clean events to the stored totals.
-    The batch that exposes a bot also takes back what the bot had added before.
+    The batch that exposes a bot also takes back what the bot had added before. Events of a day that
+    has expired still count, but can't expose another bot.
     """
     accounts = _ChannelAccounts(events.sparkSession, folder)
-    events_and_bots = stack(label_direct_visits(dated(events)), detect_bots(events, limits))
+    bots = judge_addresses(expiring(dated(events), keep_days), limits).selectExpr("date(agg_date) AS agg_date", "ip")
+    events_and_bots = stack(label_direct_visits(dated(events)), bots)
     writer = events_and_bots.writeStream.outputMode("update").foreachBatch(accounts.book)
     return StreamJob(writer, folder, lambda: accounts.store.read("result"))
 
 
-def top_clicks_job(events: DataFrame, folder: str, count: int = 10) -> StreamJob:
+def top_clicks_job(events: DataFrame, folder: str, count: int = 10, keep_days: int | None = None) -> StreamJob:
     """Keep a table of each day's ``count`` most clicked pairs of channel and element, bots included.
 
     The stream's state counts every pair exactly. Counts only rise, so a pair that is in the top now
@@ -115,7 +119,7 @@ def top_clicks_job(events: DataFrame, folder: str, count: int = 10) -> StreamJob
         top = top_per_group(counts, ["agg_date"], [F.desc("click_count"), "utm_medium", "target_id"], count)
         return top.select("agg_date", "position", "utm_medium", "target_id", "click_count")
 
-    return upserting(count_clicks(label_direct_visits(dated(events))), folder, leaders)
+    return upserting(count_clicks(expiring(label_direct_visits(dated(events)), keep_days)), folder, leaders)
 
 
 @job

@@ -24,7 +24,7 @@ def test_a_refresh_needs_a_real_run_date(options, capsys):
 
 def test_options_reach_the_job_and_its_result_is_written(spark, tmp_path):
     data_dir, output = write_tables(tmp_path, weblog=numbered(attack("10.0.0.9", 3, 2))), tmp_path / "bots"
-    options = ["--min-page-views", "3", "--min-purchases", "2", "--output", str(output), "--format", "csv"]
+    options = [*"--min-page-views 3 --min-purchases 2 --format csv --option sep=;".split(), "--output", str(output)]
     run(spark, build_parser().parse_args(["bot_ips_by_day", "--data", data_dir, *options]))
     [written] = output.glob("part-*")
-    assert written.read_text().split() == ["agg_date,ip,page_view_count,purchase_count", "2025-06-27,10.0.0.9,3,2"]
+    assert written.read_text().split() == ["agg_date;ip;page_view_count;purchase_count", "2025-06-27;10.0.0.9;3;2"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.components import label_components
 from footfall.operators.markov import solve_chain
-from footfall.operators.ordered import ordered_groups
+from footfall.operators.ordered import following, group_sum, ordered_groups, previous, running_min, running_sum
 from footfall.operators.pairs import count_frequent_pairs
 from footfall.operators.ranking import mark_quantile, number_rows, rank_by_count
 from footfall.operators.skew import find_hot_keys, lookup
@@ -46,7 +46,8 @@ def test_sliced_windows_equal_plain_ones(strained_spark):
     rows, value = skewed(strained_spark), F.col("value")
     groups = ordered_groups(rows, ["key"], ["id"])
     assert max(row["count"] for row in groups.sliced.groupBy("_slice").count().collect()) < ROWS / 10
-    sliced = groups.previous(a=value).following(b=value).running_sum(c=value).running_min(d=value).group_sum(e=value)
+    with_neighbours = groups.add(a=previous(value), b=following(value))
+    sliced = with_neighbours.add(c=running_sum(value), d=running_min(value), e=group_sum(value))
     window = Window.partitionBy("key").orderBy("id")
     plain = {name: function(value).over(window) for name, function in zip("abcd", (F.lag, F.lead, F.sum, F.min))}
     assert_same_rows(sliced.rows(), rows.withColumns(plain | {"e": F.sum(value).over(Window.partitionBy("key"))}))
@@ -54,7 +55,7 @@ def test_sliced_windows_equal_plain_ones(strained_spark):
 
 def test_a_neighbour_is_found_across_emptied_slices(strained_spark):
     rows, kept = skewed(strained_spark), F.expr(f"id < 9 OR id > {ROWS - 9}")
-    sliced = ordered_groups(rows, ["key"], ["id"]).where(kept).previous(before=F.col("id")).rows()
+    sliced = ordered_groups(rows, ["key"], ["id"]).where(kept).add(before=previous("id")).rows()
     plain = rows.where(kept).withColumn("before", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
     assert_same_rows(sliced, plain)
 

@@ -6,6 +6,7 @@ import pytest
 
 from footfall.schema import BIGINT, DATE, EVENT_BATCHES, columns
 from footfall.sources.day_store import DayStore
+from footfall.sources.documents import read_documents
 from footfall.sources.event_store import EventStore
 from footfall.sources.folder import Folder
 from footfall.sources.result_store import HOURS, DuplicateKeyError, ResultStore
@@ -86,6 +87,14 @@ def test_appends_get_fresh_ids_and_keep_rejected_events(spark, tmp_path, stored_
     assert rows_of(store.rejected.read().groupBy("reason").count()) == [("bad_ip", 2), ("bad_type", 2)]
 
 
+def test_a_dump_of_documents_is_imported(spark, tmp_path):
+    # The second line is made up to be cut off.
+    (tmp_path / "dump.json").write_text('{"eventType":"LOGIN","occurredAt":"2025-06-27T12:00","extra":1}\n{"event')
+    store = EventStore(spark, str(tmp_path / "store"))
+    assert store.append(read_documents(spark, str(tmp_path / "dump.json"))).rejected == 1
+    assert rows_of(store.read().select("log_id", "event_type", "occurred_at")) == [(1, "LOGIN", NOON)]
+
+
 def test_a_failed_append_is_raised(spark, tmp_path):
     (tmp_path / "weblog.parquet").write_text("not a folder")
     with pytest.raises(Exception, match="weblog.parquet"):

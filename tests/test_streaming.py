@@ -15,7 +15,7 @@ from footfall.plans.cleaning import BotLimits
 from footfall.schema import ADD_TO_CART_BUTTON, EVENT_FEED, WEBLOG
 from footfall.sources.day_store import DayStore
 from footfall.sources.event_store import EventStore
-from footfall.streaming.alerts import bot_alerts_job
+from footfall.streaming.alerts import bot_alerts_job, rate_windows_job
 from footfall.streaming.ingest import distinct_events_job, feed_ingest_job, thin_copies
 from footfall.streaming.sessions import cart_to_purchase_job, session_state_job
 from footfall.streaming.traffic import channel_totals_job, hourly_traffic_job, stream_hourly_traffic, top_clicks_job
@@ -32,13 +32,14 @@ class Topic:
     def __init__(self, spark: SparkSession, folder: Path, build_job, schema: StructType = WEBLOG):
         self._inbox, self._schema, self._numbers = folder / "inbox", schema, count(1)
         self._inbox.mkdir()
+        self.last_run = None
         self._build = lambda: build_job(spark.readStream.schema(schema).parquet(str(self._inbox)), str(folder))
 
     def deliver(self, *rows: dict) -> DataFrame:
         if rows := [row | {"log_id": next(self._numbers)} for row in rows]:
             pq.write_table(arrow_table(rows, self._schema), self._inbox / f"{rows[0]['log_id']}.parquet")
         job = self._build()
-        job.drain()
+        self.last_run = job.drain()
         return job.read_result()
 
 
@@ -113,7 +114,7 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
 
 
 def test_a_message_is_stored_or_quarantined_once(spark, tmp_path):
-    topic = Topic(spark, tmp_path, feed_ingest_job, EVENT_FEED)
+    topic = Topic(spark, tmp_path, partial(feed_ingest_job, keep_days=2), EVENT_FEED)
     # The second payload is made up to be cut off.
     payloads = ['{"eventType":"LOGIN","userId":"ann","occurredAt":"2025-06-26T12:00:00.9"}', '{"eventType":"LOG']
     messages = numbered(({"received_at": NOON, "payload": payload} for payload in payloads), "message_id")
@@ -126,6 +127,26 @@ def test_a_message_is_stored_or_quarantined_once(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("build_job", "state_per_day", "results_per_day"),
+    [
+        (hourly_traffic_job, 1, 1),
+        (top_clicks_job, 1, 1),
+        (channel_totals_job, 1, 1),
+        (partial(bot_alerts_job, limits=BotLimits(1, 1)), 1, 1),
+        (partial(rate_windows_job, min_views=1), 2, 2),
+        (cart_to_purchase_job, 3, 1),
+        (distinct_events_job, 3, 3),
+    ],
+    ids=["hours", "clicks", "channels", "alerts", "rates", "carts", "distinct"],
+)
+def test_expired_days_leave_the_state_but_not_the_result(spark, tmp_path, build_job, state_per_day, results_per_day):
+    topic, kinds = Topic(spark, tmp_path, partial(build_job, keep_days=2)), ("PAGE_VIEW", "CLICK", "PURCHASE")
+    events = (event(kind, 86_400 * day, target_id=ADD_TO_CART_BUTTON) for day in range(5) for kind in kinds)
+    assert topic.deliver(*events).count() == 5 * results_per_day
+    assert topic.last_run.lastProgress.stateOperators[0].numRowsTotal == 2 * state_per_day
+
+
 def test_a_replay_of_one_file_takes_several_batches(spark, tmp_path):
     data_dir, folder = write_tables(tmp_path, weblog=numbered([event()] * 9)), tmp_path / "job"
     for _ in range(2):
