@@ -101,7 +101,8 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    slice_count: int = 0
 
     def add(self, **functions: WindowFunction) -> "OrderedGroups":
         """Add a column per function. A function that uses another's column needs a call of its own."""
@@ -130,7 +131,8 @@ class OrderedGroups:
         carried = F.struct(*(function.carry(F.col(name), slices).alias(name) for name, function in functions.items()))
         added = {name: function.combine(rows, F.col(f"_carried.{name}")) for name, function in functions.items()}
         with_carried = lookup(sliced, summaries.select(*slice_key, carried.alias("_carried")), slice_key)
-        return with_carried.withColumns(added).drop("_carried")
+        # Left to itself, Spark would merge slices that compress well, such as copies, into one task again.
+        return with_carried.repartitionById(self.slice_count, "_slice").withColumns(added).drop("_carried")
 
 
 def ordered_groups(rows: DataFrame | Snapshot, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -141,8 +143,7 @@ def ordered_groups(rows: DataFrame | Snapshot, keys: Sequence[str], order: Seque
     """
     frame, hot = frame_of(rows), find_hot_keys(rows, keys)
     if not hot:
-        return OrderedGroups(keys, order, frame, None)
-    hot_rows = snapshot(frame.where(hot.contains_row())).frame
-    slices = hot_rows.repartitionByRange(sum(hot.pieces.values()), *keys, *order)
-    ordinary = frame.where(~hot.contains_row())
-    return OrderedGroups(keys, order, ordinary, slices.withColumn("_slice", F.spark_partition_id()))
+        return OrderedGroups(keys, order, frame)
+    hot_rows, slice_count = snapshot(frame.where(hot.contains_row())).frame, sum(hot.pieces.values())
+    sliced = hot_rows.repartitionByRange(slice_count, *keys, *order).withColumn("_slice", F.spark_partition_id())
+    return OrderedGroups(keys, order, frame.where(~hot.contains_row()), sliced, slice_count)

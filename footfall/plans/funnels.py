@@ -1,6 +1,8 @@
 """The way to a purchase: who gets how far, how long it takes, and who leaves a cart behind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
@@ -44,15 +46,25 @@ def count_funnel(clean: DataFrame) -> DataFrame:
     )
 
 
+def _funnel_rows(events: DataFrame, steps: Sequence[Column]) -> DataFrame:
+    """The events that match a ``step``. Of step 1 that is only each session's first, with the session's channel."""
+    openings = events.groupBy("session_id").agg(
+        at_first_event(F.col("utm_medium")).alias("utm_medium"),
+        F.min(F.when(steps[0], event_position())).alias("first"),
+    )
+    later_step = F.coalesce(*(F.when(matches, number) for number, matches in enumerate(steps[1:], 2)))
+    return stack(
+        openings.where("first IS NOT NULL").selectExpr("session_id", "first.*", "1 AS step", "utm_medium"),
+        events.select("session_id", *EVENT_ORDER, later_step.alias("step")).where("step IS NOT NULL"),
+    )
+
+
 def time_funnel(clean: DataFrame) -> DataFrame:
     """Per channel and step, the sessions that take the steps in strict order, and the median wait."""
     steps = (product_of_page(viewed_page()).isNotNull(), is_cart_add(), viewed_page() == CHECKOUT_PAGE, is_purchase())
-    step_of_row = F.coalesce(*(F.when(matches, number) for number, matches in enumerate(steps, 1)))
-    events = in_sessions(clean)
-    marked = events.select("session_id", *EVENT_ORDER, step_of_row.alias("step")).where(F.col("step").isNotNull())
+    trails = ordered_groups(snapshot(_funnel_rows(in_sessions(clean), steps)), ["session_id"], EVENT_ORDER)
 
     # ``reached_n`` is the second at which step n was taken, from that row of the session onward.
-    trails = ordered_groups(marked, ["session_id"], EVENT_ORDER)
     earlier, arrivals = None, []
     for number in range(1, len(steps) + 1):
         reached, takes_step = f"reached_{number}", F.col("step") == number
@@ -63,9 +75,12 @@ def time_funnel(clean: DataFrame) -> DataFrame:
         arrivals.append(F.when(F.min(reached).isNotNull(), F.struct(F.lit(number).alias("step"), wait.alias("wait"))))
         earlier = reached
 
-    progress = trails.rows().groupBy("session_id").agg(F.array_compact(F.array(*arrivals)).alias("arrivals"))
-    channels = events.groupBy("session_id").agg(at_first_event(F.col("utm_medium")).alias("utm_medium"))
-    waits = progress.join(channels, "session_id").select("utm_medium", F.inline("arrivals"))
+    waits = (
+        trails.rows()
+        .groupBy("session_id")
+        .agg(F.max("utm_medium").alias("utm_medium"), F.array_compact(F.array(*arrivals)).alias("arrivals"))
+        .select("utm_medium", F.inline("arrivals"))
+    )
     key = ["utm_medium", "step"]
     return (
         mark_quantile(waits.groupBy(*key, "wait").count(), key, "wait", "count", 50)

@@ -13,7 +13,7 @@ from footfall.plans.dashboard import compute_kpis, kpis_sql
 from footfall.plans.refresh import DEFAULT_DAY, DEFAULT_RUN_DATE, refresh_days
 from footfall.schema import BIGINT, EVENT, EVENT_TYPES, WEBLOG, columns, combined
 from footfall.sources.documents import read_documents, write_documents
-from footfall.sources.event_store import EventStore
+from footfall.sources.event_store import EventStore, with_event_date
 from footfall.sources.result_store import CHANNELS, ResultStore
 from footfall.sources.tables import read_table, read_weblog
 from footfall.workspace import new_folder
@@ -62,7 +62,8 @@ def log_replay_dedup(spark: SparkSession, data_dir: str, folder: str | None = No
     store = EventStore(spark, folder or new_folder(spark, "distinct-events"), DISTINCT_EVENTS)
     if store.events.partitions():
         raise FileExistsError(f"{folder} already holds an event store")
-    return store.start_from(merge_replays(read_weblog(spark, data_dir))).read()
+    store.events.append(with_event_date(merge_replays(read_weblog(spark, data_dir))))
+    return store.read()
 
 
 @job

@@ -40,7 +40,8 @@ class DayTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Rebalancing merges small days into few tasks and splits a huge day over many."""
-        balanced = rows.to(self.schema).hint("rebalance", self.day_column)
-        balanced.write.mode("append").partitionBy(self.day_column).parquet(self.path)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows. Rebalancing merges small days into few files and splits a huge day over many tasks."""
+        rows = rows.to(self.schema)
+        placed = rows.hint("rebalance", self.day_column) if rebalance else rows
+        placed.write.mode("append").partitionBy(self.day_column).parquet(self.path)

@@ -57,9 +57,12 @@ class EventStore:
         return self.events.read(days).drop("event_date")
 
     def start_from(self, events: DataFrame) -> "EventStore":
-        """Fill a new store with events that already have ids. A store in use is left as it is."""
+        """Fill a new store with a log whose events have ids. A store in use is left as it is.
+
+        A log is roughly in time order, so it is copied without a shuffle and still gives large files.
+        """
         if not self.events.partitions():
-            self.events.append(with_event_date(events))
+            self.events.append(with_event_date(events), rebalance=False)
         return self
 
     def append(self, batches: DataFrame) -> AppendReport:

@@ -45,7 +45,6 @@ def test_only_overloaded_keys_are_hot(strained_spark):
 def test_sliced_windows_equal_plain_ones(strained_spark):
     rows, value = skewed(strained_spark), F.col("value")
     groups = ordered_groups(rows, ["key"], ["id"])
-    assert max(row["count"] for row in groups.sliced.groupBy("_slice").count().collect()) < ROWS / 10
     with_neighbours = groups.add(a=previous(value), b=following(value))
     sliced = with_neighbours.add(c=running_sum(value), d=running_min(value), e=group_sum(value))
     window = Window.partitionBy("key").orderBy("id")
@@ -53,6 +52,12 @@ def test_sliced_windows_equal_plain_ones(strained_spark):
     assert_same_rows(sliced.rows(), rows.withColumns(plain | {"e": F.sum(value).over(Window.partitionBy("key"))}))
 
 
+def test_no_task_gets_much_of_a_hot_group(strained_spark):
+    windowed = ordered_groups(skewed(strained_spark), ["key"], ["id"]).add(before=previous("id")).rows()
+    tasks = Counter(row[-1] for row in windowed.select("*", F.spark_partition_id()).collect() if row.key == "hot")
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_a_neighbour_is_found_across_emptied_slices(strained_spark):
     rows, kept = skewed(strained_spark), F.expr(f"id < 9 OR id > {ROWS - 9}")
     sliced = ordered_groups(rows, ["key"], ["id"]).where(kept).add(before=previous("id")).rows()
