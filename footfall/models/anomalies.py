@@ -87,5 +87,9 @@ def score_anomalies(address_days: DataFrame) -> DataFrame:
 
 @job
 def ip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each address and day by how unusual it is, to surface new kinds of attack."""
+    """Rank each address's day by how unlike everyone else's it is, to notice attacks that no rule describes yet.
+
+    One row per day and address. Ordinary visitors score about 1. ``main_signal`` names what stands out
+    most, and ``is_bot`` shows whether the fixed rule caught it too.
+    """
     return score_anomalies(measure_address_days(read_weblog(spark, data_dir)))

@@ -58,5 +58,9 @@ def score_bot_sessions(events: DataFrame, labels: DataFrame, cutoff: date = DEFA
 
 @job
 def bot_session_classifier(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Learn from the hand-labelled sessions to score every session as a bot."""
+    """Score every session from 0 to 1 as a bot, with a model learned from the hand-labelled ones.
+
+    It finds bots that imitate people and stay under the limits. Only verdicts from before ``cutoff`` are
+    learned from, so later ones can test it.
+    """
     return score_bot_sessions(read_weblog(spark, data_dir), read_table(spark, data_dir, "session_labels"), cutoff)

@@ -64,5 +64,9 @@ def forecast_hours(hourly_counts: DataFrame, first_day: date, days: int = 3) ->
 
 @job
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_DAY) -> DataFrame:
-    """Forecast three days of hourly bot-free traffic from the weeks before."""
+    """Predict three days of hourly clean traffic, for planning capacity and for noticing when the real one departs.
+
+    One row per hour from ``first_day`` on, with the forecast beside the actual count. Only earlier days are
+    learned from.
+    """
     return forecast_hours(hourly_traffic(spark, data_dir), first_day)

@@ -67,7 +67,10 @@ def measure_hit_rate(predictions: DataFrame, moves: DataFrame) -> float | None:
 
 @job
 def next_page_prediction(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Learn the three likeliest next pages from moves before ``cutoff``, and log the hit rate on later ones."""
+    """Predict the three likeliest next pages of every page, for instance to load them ahead of time.
+
+    Learns from the moves before ``cutoff``, and logs how many of the later moves it would have hit.
+    """
     moves = snapshot(
         follow_views(clean_events(spark, data_dir))
         .where(F.col("to_uri").isNotNull())

@@ -59,5 +59,9 @@ def predict_purchases(clean: DataFrame, cutoff: date = DEFAULT_CUTOFF, opening_e
 
 @job
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Predict from a session's first three events whether it will go on to buy."""
+    """Tell after three events whether a session is likely to buy, early enough to act on it.
+
+    Learns from the clean sessions that end before ``cutoff``. Returns a ``score`` from 0 to 1 and the real
+    outcome for each later one that has three events without a purchase.
+    """
     return predict_purchases(clean_events(spark, data_dir), cutoff)

@@ -77,6 +77,9 @@ def recommend_products(views: DataFrame, count: int = 5) -> DataFrame:
 
 @job
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Recommend five unseen products to each visitor from everyone's product views before ``cutoff``."""
+    """Suggest five products to each visitor that people with a similar taste viewed and the visitor hasn't.
+
+    Uses the clean product views before ``cutoff``. One row per user and ``position``, best first.
+    """
     views = product_views(clean_events(spark, data_dir))
     return recommend_products(views.where(F.col("user_id").isNotNull() & before("occurred_at", cutoff)))

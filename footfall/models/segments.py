@@ -63,5 +63,9 @@ def segment_sessions(clean: DataFrame, segments: int = 6, starts: int = 4) -> Da
 
 @job
 def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover six kinds of session from behaviour alone."""
+    """Let the data suggest six kinds of session, as a second opinion on the hand-written archetypes.
+
+    One row per clean session, with its views, clicks, purchases and length, and the ``segment`` from 0 to 5
+    that k-means puts it in.
+    """
     return segment_sessions(clean_events(spark, data_dir))

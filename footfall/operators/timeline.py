@@ -21,10 +21,12 @@ def trailing_sum(rows: DataFrame, keys: Sequence[str], tick: str, value: str, sp
     block_ticks = span * _SPANS_PER_BLOCK
     home = F.expr(f"`{tick}` DIV {block_ticks}")
     reach = F.expr(f"(`{tick}` + {span - 1}) DIV {block_ticks}")
-    recent = Window.partitionBy(*keys, "_block").orderBy(tick).rangeBetween(1 - span, 0)
+    # Spark adds up a sliding frame anew for every row, but extends a growing one.
+    axis = Window.partitionBy(*keys, "_block").orderBy(tick)
+    until_now, until_span = (F.sum(value).over(axis.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -span))
     return (
         rows.withColumn("_block", F.explode(F.sequence(home, reach)))
-        .withColumn(name, F.sum(value).over(recent))
+        .withColumn(name, until_now - F.coalesce(until_span, F.lit(0)))
         .where(F.col("_block") == home)
         .drop("_block")
     )

@@ -25,7 +25,11 @@ def publish_view(events: DataFrame, name: str = VIEW_NAME) -> None:
 def weblog_sql_view(
     spark: SparkSession, data_dir: str, question: str = EVENTS_BY_CHANNEL_AND_TYPE, name: str = VIEW_NAME
 ) -> DataFrame:
-    """Publish the log as a view and answer the caller's SQL on it."""
+    """Answer a one-off question in SQL, over a view of the whole log with direct visits labelled.
+
+    The view keeps bots and rows without a time. The default question counts events and addresses per
+    channel and event type, with the first and last time of each.
+    """
     publish_view(read_weblog(spark, data_dir), name)
     return spark.sql(question)
 

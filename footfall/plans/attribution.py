@@ -190,13 +190,21 @@ def _solve_sparse(channels: Snapshot, moves: DataFrame) -> DataFrame:
 
 @job
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit revenue to the channels that brought each buyer during the week before."""
+    """Share out revenue among the channels that brought each buyer in the seven days before the purchase.
+
+    One row per channel, under three models: all to the first touch, all to the last, or equal parts. A
+    purchase without a touch counts for its own channel, so each column adds up to the same revenue.
+    """
     return attribute_revenue(clean_events(spark, data_dir))
 
 
 @job
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each channel by how far the chance of a first purchase would fall without it."""
+    """Estimate what switching a channel off would cost, from a Markov chain over users' ways to a first purchase.
+
+    One row per channel. ``base_probability`` is the chance that a new user buys, and
+    ``probability_without`` is that chance if everyone who reaches this channel is lost.
+    """
     return estimate_removal_effects(clean_events(spark, data_dir))
 
 

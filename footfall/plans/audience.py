@@ -92,19 +92,29 @@ def count_active_users(clean: DataFrame, window_days: int = 7) -> DataFrame:
 
 @job
 def signup_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel and week of sign-up, how many new members log in again or buy within seven days."""
+    """Show which channels bring members who become active, by what they do in the week after signing up.
+
+    One row per week and channel of the first sign-up: members, those who log in, those who buy, their
+    revenue, and the buyers' mean time to a first purchase.
+    """
     return follow_members(clean_events(spark, data_dir))
 
 
 @job
 def channel_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which channels bring people who come back: weekly retention by first week and first channel."""
+    """Show which channels bring people who return, as weekly retention by first week and first channel.
+
+    One row per cohort and later week in which any of its users is active, through whichever channel.
+    """
     return measure_retention(clean_events(spark, data_dir))
 
 
 @job
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, new and seven-day active users, without bots."""
+    """Track the size of the audience with exact daily, new and seven-day counts of users.
+
+    One row per day with clean events. A user is new on the day of their first clean event in the log.
+    """
     return count_active_users(clean_events(spark, data_dir))
 
 

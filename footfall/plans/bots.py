@@ -192,13 +192,21 @@ def evaluate_rules(events: DataFrame, labels: DataFrame, limits: BotLimits = DEF
 
 @job
 def bot_ips_by_week(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Judge addresses over seven days at once, to catch slow bots that stay under the daily limits."""
+    """Catch patient bots by applying the limits to each run of seven days instead of to one.
+
+    One row per address and window, for windows that end on a day with events. ``flagged_days`` is how many
+    of its days the daily rule flags; at 0, only this job sees the bot.
+    """
     return detect_slow_bots(read_weblog(spark, data_dir), limits)
 
 
 @job
 def bot_ips_overall(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Judge addresses over the whole log, as the widest list of suspects for a person to go through."""
+    """Apply the limits to the whole log at once, as the widest list of suspects for a person to go through.
+
+    One row per address, with its ``active_days`` and the ``flagged_days`` on which the daily rule caught
+    it.
+    """
     return detect_lifetime_bots(read_weblog(spark, data_dir), limits)
 
 
@@ -206,7 +214,11 @@ def bot_ips_overall(spark: SparkSession, data_dir: str, limits: BotLimits = DEFA
 def ip_block_list(
     spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
 ) -> DataFrame:
-    """Write a table that blocks each bot for the following week, and read it back."""
+    """Write a block list that bars each bot for the seven days after it was caught, with what that would stop.
+
+    One row per blocked day and address, also for days still to come. ``last_flagged`` is the latest offence
+    before that day, and the counts are the address's logged events and purchases on it.
+    """
     store = DayStore(spark, folder or new_folder(spark, "block-list"), {"blocks": BLOCK_LIST}, "block_date")
     store.replace_days({"blocks": plan_blocks(read_weblog(spark, data_dir), limits)}, days=None)
     return store.read("blocks")
@@ -214,25 +226,41 @@ def ip_block_list(
 
 @job
 def bot_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much traffic and revenue other bot limits would remove, to help choose them."""
+    """Try a grid of bot limits in one pass, to see what tightening or loosening the rule would cost.
+
+    One row per pair of limits: the address days and addresses that it flags, their events and their
+    revenue.
+    """
     return sweep_limits(read_weblog(spark, data_dir))
 
 
 @job
 def bot_impact_by_channel(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Compare each channel's daily figures before and after bot removal."""
+    """Show which campaigns look better than they are, by each channel's daily figures with and without bots.
+
+    ``raw_events`` splits into ``bot_events``, ``null_ip_dropped`` and ``clean_events``. The rates are
+    unrounded purchases per 100 events. A channel that only bots used keeps its row.
+    """
     return measure_bot_impact(read_weblog(spark, data_dir), limits)
 
 
 @job
 def subnet_bot_swarms(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Apply the bot limits to whole networks, to catch attacks spread over neighbouring addresses."""
+    """Catch attackers who rotate through neighbouring addresses, by applying the limits per day to /24 networks.
+
+    ``ips`` counts the network's active addresses and ``bot_ips`` those that are bots alone. IPv6 is left
+    out.
+    """
     return detect_swarms(read_weblog(spark, data_dir), limits)
 
 
 @job
 def bot_rule_evaluation(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Score the address rule and the session rule against the hand-labelled sessions."""
+    """Measure how well two fixed rules agree with the hand-labelled sessions.
+
+    "ip_day" flags a session with an event from a bot address, and "session" one with 60 views and 3
+    purchases. Each gets its confusion counts, precision and recall against every session's latest verdict.
+    """
     return evaluate_rules(read_weblog(spark, data_dir), read_table(spark, data_dir, "session_labels"), limits)
 
 

@@ -98,19 +98,31 @@ def track_channels(clean: DataFrame) -> DataFrame:
 
 @job
 def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare acquisition channels by the sessions they bring."""
+    """Judge channels by the quality of their sessions instead of by their number of events.
+
+    One row per channel of a clean session's first event: views and revenue per session, the lower median
+    length, the shares of single-view and of buying sessions, and the distinct buyers.
+    """
     return measure_engagement(clean_events(spark, data_dir))
 
 
 @job
 def channel_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly channel figures with subtotals, using properly weighted conversion rates."""
+    """Produce the weekly channel report, with subtotals by week, by channel and overall.
+
+    ``level`` tells the four kinds of row apart, and weeks begin on Monday. Rates and distinct buyers are
+    computed anew at each level, so they don't add up.
+    """
     return roll_up_weeks(clean_events(spark, data_dir))
 
 
 @job
 def channel_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each channel from day to day."""
+    """Spot channels that are rising or fading, without being misled by the weekday.
+
+    One row per day and channel: its share of the day's clean events, its growth on the same weekday a week
+    earlier, and its conversion rate over the last seven days.
+    """
     return track_channels(clean_events(spark, data_dir))
 
 

@@ -105,13 +105,20 @@ def in_sessions(events: DataFrame) -> DataFrame:
 
 @job
 def bot_ips_by_day(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Find each day's bot addresses: many page views and many purchases from one address."""
+    """Name the addresses that the bot rule removes, day by day, with the two counts that convicted them.
+
+    Each day is judged on its own. Events without an address or a time never make a bot.
+    """
     return detect_bots(read_weblog(spark, data_dir), limits)
 
 
 @job
 def clean_events(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
-    """The event log with direct visits labelled and each day's bot traffic removed."""
+    """Give the events of people only, as every analysis of visitors sees them.
+
+    Adds ``agg_date`` and labels direct visits. Drops events without a time, a bot's events on the days when
+    it is one, and those days' events without an address.
+    """
     return clean(read_weblog(spark, data_dir), limits).select("log_id", "agg_date", *EVENT.names)
 
 

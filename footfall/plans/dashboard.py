@@ -142,7 +142,10 @@ def chart_top_clicks(clicks: DataFrame, count: int = 10) -> DataFrame:
 
 @job
 def dashboard_dates(spark: SparkSession, data_dir: str, count: int = 30, folder: str | None = None) -> DataFrame:
-    """List the newest dates for which channel results are stored."""
+    """Fill the dashboard's date picker with the latest days that have channel results.
+
+    Dates are yyyy-MM-dd text, and ``position`` 1 is the newest.
+    """
     return list_dates(read_results(spark, data_dir, CHANNELS, folder), count)
 
 
@@ -154,9 +157,11 @@ def dashboard_bundle(
     folder: str | None = None,
     export_to: str | None = None,
 ) -> DataFrame:
-    """Read one date's results as the three ordered lists of the dashboard, and export them as JSON.
+    """Export everything that the dashboard shows for one day, as three ordered JSON lists.
 
-    A day given as text must be a real date written yyyy-MM-dd.
+    The lists, and the values of ``section`` in the returned rows, are "aggregation" (channels, as written),
+    "traffic" (by hour) and "clicks" (most clicked first). A day given as text must be a real date written
+    yyyy-MM-dd.
     """
     day = parse_date(day) if isinstance(day, str) else day
     bundle = snapshot(bundle_day(*(read_results(spark, data_dir, table, folder, day) for table in RESULT_TABLES))).frame
@@ -166,25 +171,39 @@ def dashboard_bundle(
 
 @job
 def dashboard_kpis(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The four headline figures of every stored date, with their display text."""
+    """Compute the tiles at the top of the dashboard, as numbers and as display text, for every stored day.
+
+    These are events, purchases, revenue and the mean of the channels' conversion rates. Every channel
+    weighs the same in that mean, and a missing rate counts as 0.
+    """
     return format_kpis(compute_kpis(read_results(spark, data_dir, CHANNELS, folder)))
 
 
 @job
 def dashboard_hour_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """A complete 24-point traffic series for every stored date."""
+    """Prepare the traffic curve: all 24 labelled hours of each stored day, with 0 where nothing is stored.
+
+    If overlapping runs stored an hour twice, the later row is shown.
+    """
     return fill_hours(read_results(spark, data_dir, HOURS, folder))
 
 
 @job
 def dashboard_channel_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Events, conversion rate, revenue and dwell per channel for every stored date."""
+    """Prepare the four channel charts: a labelled bar per stored row with events, rate, revenue and dwell.
+
+    ``position`` follows the order of writing within a day. An empty channel is labelled as direct, and a
+    missing rate is shown as 0.
+    """
     return chart_channels(read_results(spark, data_dir, CHANNELS, folder))
 
 
 @job
 def dashboard_top_clicks(spark: SparkSession, data_dir: str, count: int = 10, folder: str | None = None) -> DataFrame:
-    """The most clicked pairs of channel and element of every stored date."""
+    """Prepare the click chart: each stored day's most clicked rows, labelled "channel / element".
+
+    Of rows with equal counts, the one written first comes first.
+    """
     return chart_top_clicks(read_results(spark, data_dir, CLICKS, folder), count)
 
 

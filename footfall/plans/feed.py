@@ -74,19 +74,33 @@ def measure_delivery(messages: DataFrame, late_seconds: int = LATE_SECONDS) -> D
 
 @job
 def feed_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the feed's documents with a declared schema, tolerating unknown, missing and bad fields."""
+    """Turn the topic's raw payloads into typed event columns without letting one bad field spoil the rest.
+
+    One row per delivery, redeliveries included. ``readable`` is false, and all else null, unless the
+    payload is exactly one JSON object. Numbers must be 64-bit JSON integers and times ISO text without a
+    zone; other values give null.
+    """
     return decode_payloads(read_table(spark, data_dir, "event_feed")).select("message_id", "readable", *EVENT.names)
 
 
 @job
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields senders use each day, so that new and renamed fields are noticed."""
+    """Watch the senders' field names from day to day, so that a rename doesn't silently turn into nulls.
+
+    One row per day of receipt and top-level field: the distinct readable messages that carry it, their
+    ``share`` of the day's, when the field was ``first_seen`` at all, and whether it is a ``known`` event
+    field.
+    """
     return track_fields(read_table(spark, data_dir, "event_feed"))
 
 
 @job
 def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hour how late, and how often twice, the feed delivers events."""
+    """Monitor the topic's health hour by hour: repeats, delays, and senders whose clocks run ahead.
+
+    A message's lag is its receipt minus its event's time, in seconds; only ``timed`` messages have one.
+    ``early`` counts negative lags and ``late`` those over ten minutes. ``p95_lag`` is exact.
+    """
     return measure_delivery(read_table(spark, data_dir, "event_feed"))
 
 

@@ -111,25 +111,40 @@ def profile_addresses(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) ->
 
 @job
 def ip_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find addresses that request very many pages within two minutes."""
+    """Catch short floods that never reach the daily limits: 60 or more page views within two minutes.
+
+    One row per day and address, with the highest count in any such span, when that was first reached, and
+    how many of the day's views ended a span that busy. A span may begin on the day before.
+    """
     return find_bursts(read_weblog(spark, data_dir))
 
 
 @job
 def rapid_purchase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find abnormal buying: three or more purchases in one session, each within seconds of the last."""
+    """Catch scripted checkouts: three or more purchases in a session, each within two seconds of the one before.
+
+    One row per run, with its times, purchases, distinct products and amount. Bots are included.
+    """
     return find_purchase_runs(read_weblog(spark, data_dir))
 
 
 @job
 def traffic_spike_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the minutes in which traffic jumps far above the hour before, and name the busiest address."""
+    """Give a minute-by-minute view of all traffic that marks sudden jumps and names who sent the most.
+
+    ``is_spike`` needs at least 60 events and more than three times the mean of the 60 minutes before.
+    Minutes without events have no row.
+    """
     return mark_spikes(read_weblog(spark, data_dir))
 
 
 @job
 def ip_behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily profile of every address, for telling bots from shared offices and households."""
+    """Describe each address's day, so that a busy office can be told from a bot before anyone blocks it.
+
+    Gives its events by type, its distinct sessions, users and pages, its active minutes, its longest pause,
+    and the bot rule's verdict.
+    """
     return profile_addresses(read_weblog(spark, data_dir))
 
 

@@ -125,19 +125,31 @@ def find_abandoned_carts(clean: DataFrame, recovery_seconds: int = WEEK) -> Data
 
 @job
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel, how many sessions view, click, add to the cart and buy."""
+    """Show where each channel loses people between viewing, clicking, adding to the cart and buying.
+
+    Counts clean sessions under the channel of their first event. A stage needs all earlier ones, in any
+    order.
+    """
     return count_funnel(clean_events(spark, data_dir))
 
 
 @job
 def ordered_funnel_timing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow sessions from product page over cart and checkout to purchase, timing each step."""
+    """Time the way from product page over cart and checkout to purchase, to find the step where people hesitate.
+
+    A step counts only after the one before. One row per channel and step from 1 to 4, with the clean
+    sessions that got there and the lower median of their seconds since the previous step.
+    """
     return time_funnel(clean_events(spark, data_dir))
 
 
 @job
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sessions that left a cart unpaid, and whether the user bought within the next week."""
+    """List the carts that were left unpaid, for reminders and for judging how many come back unprompted.
+
+    One row per clean session without a purchase after its last cart add. ``recovered_at`` is that user's
+    next purchase, if it came within seven days.
+    """
     return find_abandoned_carts(clean_events(spark, data_dir))
 
 

@@ -57,9 +57,13 @@ def merge_channel_totals(stored: DataFrame, fresh: DataFrame, run_time: datetime
 def channel_results_upsert(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, folder: str | None = None
 ) -> DataFrame:
-    """Merge a week's fresh channel figures into the stored table by key; only that week is rewritten."""
+    """Update the week's channel totals row by row, for consumers that rely on each row's creation time.
+
+    Unlike a refresh, this never removes a row. Returns the whole table, with ``action`` telling whether
+    this run "inserted", "updated" or "kept" each row. A key that comes twice stops the job.
+    """
     store = DayStore(spark, folder or new_folder(spark, "merged-channels"), {"merged_channels": MERGED_CHANNELS})
-    if "merged_channels" not in store.edition().runs:
+    if not store.has("merged_channels"):
         history = unique_snapshot(read_table(spark, data_dir, "channel_history"), CHANNELS.key).frame
         store.replace_days({"merged_channels": history.withColumn("action", F.lit("kept"))}, days=None)
     week = days_before(run_time.date())
@@ -97,12 +101,13 @@ def refresh_touched_days(
 
 @job
 def late_event_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Let the waiting events arrive and redo only the days they touch, showing how the counts moved.
+    """Redo just the days that the waiting events fall on, and show each channel's counts before and after.
 
-    The first run in a folder starts by storing the channel counts of the whole log.
+    Counts can drop, because a late view can push an address over the bot limits. The first run in a folder
+    starts by storing the counts of the whole log. The waiting events are not appended to the log.
     """
     store = DayStore(spark, folder or new_folder(spark, "channel-counts"), {"channel_counts": CHANNEL_COUNTS})
-    if "channel_counts" not in store.edition().runs:
+    if not store.has("channel_counts"):
         store.replace_days({"channel_counts": total_channels(clean(read_weblog(spark, data_dir)))}, days=None)
     accepted = read_table(spark, data_dir, "event_batches").where(rejection_reason().isNull())
     return refresh_touched_days(store, partial(read_weblog, spark, data_dir), accepted)

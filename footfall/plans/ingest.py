@@ -34,7 +34,12 @@ def merge_replays(events: DataFrame) -> DataFrame:
 
 @job
 def bulk_event_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Validate the waiting batches, append them to the event store and read the new events back."""
+    """Move the waiting batches into the event store, turning away unknown types and malformed addresses.
+
+    Returns the events that this run added, each under a new ``log_id`` and with its time in whole seconds.
+    The others go to ``rejected_events`` with a reason, and both counts are logged. A new store starts as a
+    copy of the log.
+    """
     store = open_event_store(spark, data_dir, folder)
     report = store.append(read_table(spark, data_dir, "event_batches"))
     return store.read().where(F.col("log_id").between(report.first_id, report.last_id))
@@ -44,13 +49,20 @@ def bulk_event_append(spark: SparkSession, data_dir: str, folder: str | None = N
 def day_event_scan(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, folder: str | None = None
 ) -> DataFrame:
-    """Fetch all events of one calendar day from the event store, reading only that day's files."""
+    """Pull one day's raw events out of the event store, for debugging or for a downstream job.
+
+    Only that day's files are opened, and nothing is filtered or relabelled. A new store starts as a copy of
+    the log.
+    """
     return open_event_store(spark, data_dir, folder).read([day])
 
 
 @job
 def event_document_export(spark: SparkSession, data_dir: str, export_to: str | None = None) -> DataFrame:
-    """Export the log as JSON documents in the senders' format, say for a search index, and read them back."""
+    """Export the log as JSON documents in the senders' format, say for a search index.
+
+    Returns the events as decoded from the written files, so that the export can be checked against the log.
+    """
     export_to = export_to or new_folder(spark, "documents")
     write_documents(read_weblog(spark, data_dir), export_to)
     return read_documents(spark, export_to).select(*EVENT.names)
@@ -58,7 +70,11 @@ def event_document_export(spark: SparkSession, data_dir: str, export_to: str | N
 
 @job
 def log_replay_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write a new event store without the copies that re-sent events left under fresh ids."""
+    """Build a second event store in which every re-sent event appears only once.
+
+    Rows are copies if they differ in nothing but ``log_id``. Each event keeps its lowest id, and ``copies``
+    tells how often it was stored. The original log is not changed.
+    """
     store = EventStore(spark, folder or new_folder(spark, "distinct-events"), DISTINCT_EVENTS)
     if store.events.partitions():
         raise FileExistsError(f"{folder} already holds an event store")
@@ -70,7 +86,11 @@ def log_replay_dedup(spark: SparkSession, data_dir: str, folder: str | None = No
 def ingest_to_dashboard(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
-    """The whole flow: append the waiting events, refresh the week and read back its headline figures."""
+    """Run the nightly routine in one go: store the waiting events, then refresh the week from the grown log.
+
+    Returns the headline figures of every day in the result store, which is kept in ``results`` below the
+    event store.
+    """
     folder, week = folder or new_folder(spark, "shop"), days_before(run_date)
     events, results = open_event_store(spark, data_dir, folder), ResultStore(spark, f"{folder}/results")
     events.append(read_table(spark, data_dir, "event_batches"))

@@ -146,25 +146,40 @@ def estimate_purchase_chances(clean: DataFrame) -> DataFrame:
 
 @job
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves from page to page within sessions, with each move's share of its page."""
+    """Map how people move through the site, as counts of one page view following another in a session.
+
+    One row per ordered pair of pages, reloads included, with its moves, its distinct sessions and its
+    ``share`` of all moves from the first page.
+    """
     return count_transitions(clean_events(spark, data_dir))
 
 
 @job
 def top_session_paths(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """The commonest routes through the site's sections, and how often each includes a purchase."""
+    """Show the commonest whole routes through the site, such as "/ > /shelf > /products", and which ones sell.
+
+    A route lists the first path segments of a clean session's views, without immediate repeats. Equally
+    common routes are ordered by their text.
+    """
     return rank_paths(clean_events(spark, data_dir), count)
 
 
 @job
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank pages by the share of steps that a visitor following the observed moves spends on them."""
+    """Find the pages that the site's traffic revolves around, by PageRank over the moves that people made.
+
+    One row per viewed page, with its incoming and outgoing moves. The values of ``importance`` add up to 1.
+    """
     return rank_pages(clean_events(spark, data_dir))
 
 
 @job
 def page_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every page, the chance that a visitor there goes on to buy, following the observed moves."""
+    """Value each page by the chance that someone on it ends up buying, however many steps that takes.
+
+    The chance comes from a Markov chain over the views that clean sessions made before their first
+    purchase. It is exactly 0 for a page from which no observed way leads to one.
+    """
     return estimate_purchase_chances(clean_events(spark, data_dir))
 
 

@@ -124,25 +124,39 @@ def rate_elements(clean: DataFrame) -> DataFrame:
 
 @job
 def page_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long people stay on each page, from the durations that page-leave events report."""
+    """Show which pages hold attention, going by the durations that their page-leave events report.
+
+    One row per page, with the mean and the lower median of those durations and the bounces among them.
+    """
     return measure_dwell(clean_events(spark, data_dir))
 
 
 @job
 def time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time on every viewed page, taken from the next event, since few pages report a leave."""
+    """Estimate time per page from the gap to the session's next view or leave, since few pages report a leave.
+
+    A view is measured only if that event follows within 30 minutes. One row per page, without bots.
+    """
     return measure_view_times(clean_events(spark, data_dir))
 
 
 @job
 def landing_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel and page, how often sessions start there, end there, see nothing else, or buy."""
+    """Show, per channel, which pages bring people in, which lose them and which lead to a sale.
+
+    One row per channel of a clean session and viewed page. ``single_view_sessions`` and ``buying_entries``
+    are parts of ``entries``, and ``exit_rate`` is exits per view.
+    """
     return count_entries_and_exits(clean_events(spark, data_dir))
 
 
 @job
 def element_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page, which elements people click and how often per view of that page."""
+    """Show which buttons and links get used on each page, relative to how often the page is seen.
+
+    One row per page and clicked element, without bots. ``page_rank`` orders a page's elements by clicks,
+    and ``clicks_per_view`` is null for a page without views.
+    """
     return rate_elements(clean_events(spark, data_dir))
 
 

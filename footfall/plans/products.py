@@ -59,13 +59,21 @@ def pair_products(clean: DataFrame, min_sessions: int = 3) -> DataFrame:
 
 @job
 def product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which products draw interest, from first view to revenue."""
+    """Set each product's views against its sales, to see which attract attention and which convert it.
+
+    Views, distinct viewers and cart adds come from the product's page; purchases and revenue from orders
+    that name it. Bots are excluded.
+    """
     return measure_interest(clean_events(spark, data_dir))
 
 
 @job
 def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that are viewed in the same session, and how much more often than by chance."""
+    """Find products that people compare or combine, as a basis for "also viewed" links.
+
+    One row per pair that at least three clean sessions viewed. A ``lift`` above 1 means that the two meet
+    more often than their popularity alone explains.
+    """
     return pair_products(clean_events(spark, data_dir))
 
 

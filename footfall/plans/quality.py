@@ -127,28 +127,41 @@ def match_spellings(events: DataFrame) -> DataFrame:
 
 @job
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per day, the stored events that break the field rules of their type."""
+    """Track how well senders fill their events, as daily counts of missing, stray and negative values.
+
+    Bots are included, events without a time form a row with a null date, and one event can count under
+    several faults.
+    """
     return count_field_faults(read_weblog(spark, data_dir))
 
 
 @job
 def result_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the freshly computed results that the result store would refuse."""
+    """Preview which rows a refresh would set aside, over the whole log and without storing anything.
+
+    One row per result row and broken ``rule``, with the ``events`` that the dashboard would then lack. A
+    repeated key raises an error.
+    """
     return list_refusals(compute_daily_results(read_weblog(spark, data_dir)))
 
 
 @job
 def stored_result_reconciliation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Find the dates that a stopped or overlapping run left inconsistent across the result tables."""
+    """Audit the three result tables against each other, to find days that need to be computed again.
+
+    A day's ``status`` is the first that applies of "incomplete" (a table lacks it), "repeated" (an hour or
+    click key comes twice), "totals_differ" (channels and hours disagree) and "ok".
+    """
     return reconcile_results(*(read_results(spark, data_dir, table, folder) for table in RESULT_TABLES))
 
 
 @job
 def stale_result_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Find the days whose stored channel figures no longer agree with the log and need a refresh.
+    """Audit the stored channel figures against the log, to find days that late events have outdated.
 
-    Events that arrive more than a week late fall outside every weekly refresh. A day is "missing"
-    without stored rows, and "unsupported" if the log gives no rows for it.
+    Events that arrive more than a week late fall outside every weekly refresh. A day is "current", "stale",
+    "missing" if nothing is stored, or "unsupported" if the log gives no rows. ``event_change`` is what a
+    refresh would add.
     """
     fresh = summarise_channels(clean(read_weblog(spark, data_dir)))
     return compare_with_fresh(read_results(spark, data_dir, CHANNELS, folder), fresh)
@@ -156,13 +169,21 @@ def stale_result_days(spark: SparkSession, data_dir: str, folder: str | None = N
 
 @job
 def log_gaps(spark: SparkSession, data_dir: str, min_minutes: int = 60) -> DataFrame:
-    """List the long silences in the log, which point to an outage of the site or of its logging."""
+    """List the long silences in the log, which point to an outage of the site or of its logging.
+
+    One row per pause of at least ``min_minutes`` between any two events, with the events' times and its
+    length.
+    """
     return find_silences(read_weblog(spark, data_dir), min_minutes)
 
 
 @job
 def channel_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find mistagged campaign links, which split one channel's figures over several rows."""
+    """Find mistagged campaign links, which split one channel's figures over several rows.
+
+    One row per spelling that differs from a busier one only in case, outer spaces or Unicode form, beside
+    that one.
+    """
     return match_spellings(read_weblog(spark, data_dir))
 
 

@@ -25,6 +25,7 @@ from footfall.workspace import new_folder, run_together, snapshot
 
 log = logging.getLogger(__name__)
 
+# What the jobs take when a caller names no day. The command line always asks for one.
 DEFAULT_DAY = date(2025, 6, 27)
 DEFAULT_RUN_DATE = date(2025, 6, 30)
 
@@ -83,7 +84,12 @@ def daily_aggregation(
     limits: BotLimits = DEFAULT_LIMITS,
     folder: str | None = None,
 ) -> DataFrame:
-    """Run the daily job, and read back the day's channel, hour and click rows, set-aside ones too."""
+    """Compute one day's channel, hour and click results and store them in place of that day's old ones.
+
+    Logs the day's counts of events, bots and result rows. Returns the rows of all three tables, told apart
+    by ``kind``, with those that were set aside for not fitting. A click row has its clicks in
+    ``total_count``.
+    """
     store = ResultStore(spark, folder or new_folder(spark, "results"))
     report_days(refresh_days(read_weblog(spark, data_dir, [day]), store, limits), [day])
     written = (
@@ -104,7 +110,12 @@ def week_refresh(
     limits: BotLimits = DEFAULT_LIMITS,
     folder: str | None = None,
 ) -> DataFrame:
-    """Recompute the seven days before the run date, replace them in all tables and report each day."""
+    """Redo the last seven days in all three result tables, which catches events that came late. Run it daily.
+
+    Returns and logs one row per day: "replaced", or "skipped" for a day without events, with its counts of
+    events, bots and computed rows. A table that the store doesn't have yet starts as its history table, if
+    there is one.
+    """
     store, results = _prepare_week(spark, data_dir, run_date, limits, folder)
     store.replace_days(results.figures, results.days)
     return report_days(results, days_before(run_date))
@@ -122,7 +133,10 @@ def _refreshed_table(
 def week_refresh_channels(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
-    """The stored channel table after the weekly refresh has replaced its days."""
+    """Refresh only the channel table for the last seven days, and read that table back in full.
+
+    Rows with a channel over 100 characters, or with a mean amount of 100,000,000 or more, are set aside.
+    """
     return _refreshed_table(spark, data_dir, CHANNELS, run_date, folder)
 
 
@@ -130,7 +144,10 @@ def week_refresh_channels(
 def week_refresh_hours(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
-    """The stored hour table after the weekly refresh has replaced its days."""
+    """Refresh only the hour table for the last seven days, and read that table back in full.
+
+    A day on which only bots came ends up without rows. Older days stay as they were, repeats included.
+    """
     return _refreshed_table(spark, data_dir, HOURS, run_date, folder)
 
 
@@ -138,7 +155,10 @@ def week_refresh_hours(
 def week_refresh_clicks(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
-    """The stored click table after the weekly refresh has replaced its days."""
+    """Refresh only the click table for the last seven days, and read that table back in full.
+
+    Rows with a channel over 100 characters, or with an element over 200, are set aside.
+    """
     return _refreshed_table(spark, data_dir, CLICKS, run_date, folder)
 
 
@@ -158,7 +178,11 @@ def count_stored_rows(store: ResultStore) -> DataFrame:
 def week_refresh_restart(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
 ) -> DataFrame:
-    """A recovery drill: stop the weekly refresh after its first table, run it again, count what is stored."""
+    """Rehearse recovery: abandon a weekly refresh after its first write, then run it again from the start.
+
+    Returns, per table and stored day, the number of rows and the events or clicks that they add up to.
+    These equal what an undisturbed refresh leaves.
+    """
     folder = folder or new_folder(spark, "results")
     store, results = _prepare_week(spark, data_dir, run_date, DEFAULT_LIMITS, folder)
     store.write(CHANNELS, results.figures[CHANNELS])

@@ -30,7 +30,10 @@ def follow_searches(clean: DataFrame) -> DataFrame:
 
 @job
 def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per search term, how often people go on to a product, search again or leave, to find failing searches."""
+    """Find the searches that fail, by whether people go on to a product, search again or leave.
+
+    One row per term, decoded and in lower case, counted over clean sessions.
+    """
     return follow_searches(clean_events(spark, data_dir))
 
 

@@ -146,25 +146,41 @@ def find_concurrency_peaks(events: DataFrame) -> DataFrame:
 
 @job
 def session_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the session table to a new folder and read it back. Bots are included."""
+    """Write the table of sessions that further analyses can start from, and read it back.
+
+    One row per session, bots included: its first known user, the channel of its first event, its span,
+    counts and revenue, and its entry and exit pages. Events without a time are ignored.
+    """
     return write_and_read(summarise_sessions(read_weblog(spark, data_dir)), folder or new_folder(spark, "sessions"))
 
 
 @job
 def session_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every session as bot, purchase, sign-up, login, abandoned cart, browsing or bounce."""
+    """Sort every session into one of seven familiar kinds, by the most telling thing that it did.
+
+    In order of precedence: BOT (60 views and 3 purchases), PURCHASE, SIGN_UP, LOGIN, CART_ABANDON, BROWSE
+    (two views or more) and BOUNCE.
+    """
     return label_archetypes(read_weblog(spark, data_dir))
 
 
 @job
 def visits_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regroup each user's clean events into visits that end after 30 idle minutes."""
+    """Count visits by behaviour instead of by session id, which kiosks keep for weeks and tabs multiply.
+
+    A user's visit ends after more than 30 minutes without a clean event. One row per visit, numbered from 1
+    per user, with its span, events, distinct session ids and purchases.
+    """
     return split_visits(clean_events(spark, data_dir))
 
 
 @job
 def concurrent_sessions_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest number of sessions open at once in each hour, as a measure of load."""
+    """Support capacity planning with each hour's highest number of simultaneously open sessions.
+
+    A session, a bot's too, is open from its first second to its last. ``peak_at`` is the hour's first
+    second at the peak. Hours without events have no row.
+    """
     return find_concurrency_peaks(read_weblog(spark, data_dir))
 
 

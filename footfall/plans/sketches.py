@@ -17,6 +17,9 @@ from footfall.workspace import new_folder, write_and_read
 _HLL_BITS = 15
 _THETA_BITS = 15
 
+# Every scan task sends a sketch of 256 kB per channel, so these are merged in two levels.
+_MERGE_LANES = 1000
+
 # The estimated quantile's rank is off by at most 1 in this many rows.
 _QUANTILE_ACCURACY = 2000
 
@@ -57,8 +60,11 @@ def estimate_overlaps(clean: DataFrame) -> DataFrame:
     """
     audiences = (
         clean.where(F.col("user_id").isNotNull())
-        .groupBy("utm_medium")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("utm_medium", "lane")
         .agg(F.theta_sketch_agg(_visitor(), _THETA_BITS).alias("sketch"))
+        .groupBy("utm_medium")
+        .agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
     )
     channels = number_rows(audiences, ["utm_medium"], "number")
     pairs = (
@@ -101,24 +107,40 @@ def estimate_heavy_addresses(events: DataFrame) -> DataFrame:
 
 @job
 def approx_unique_visitors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store a sketch per day and channel in a new folder, and estimate visitors from those alone."""
+    """Count visitors per channel for any period from small stored sketches, without going back to the log.
+
+    Stores one HyperLogLog sketch per day and channel, and merges those into rows for each "day", each
+    "week" and "all". ``events`` is exact, and ``visitors`` is typically within 1%.
+    """
     sketches = sketch_visitors(clean_events(spark, data_dir))
     return estimate_visitors(write_and_read(sketches, folder or new_folder(spark, "visitor-sketches")))
 
 
 @job
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many visitors every two channels share."""
+    """See which channels reach the same people, so that nobody pays twice for one audience.
+
+    One row per pair of channels, with estimates of the users in either and in both. Their errors are
+    typically within 1% of the former.
+    """
     return estimate_overlaps(clean_events(spark, data_dir))
 
 
 @job
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of dwell time, which idle tabs can't distort as they do the mean."""
+    """Describe dwell time per day and channel by quantiles, since one forgotten tab can ruin a mean.
+
+    ``p50``, ``p90`` and ``p99`` are reported durations whose rank is off by at most 0.05% of the
+    ``leaves``.
+    """
     return estimate_dwell_quantiles(clean_events(spark, data_dir))
 
 
 @job
 def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's heaviest addresses approximately, as a cheap first screen for floods."""
+    """Screen each day for dominant addresses in one cheap scan, without counting every address.
+
+    Lists every address with 1% of the day's events and none with under 0.5%. ``events`` is off by less than
+    0.1% of the exact ``day_events``.
+    """
     return estimate_heavy_addresses(read_weblog(spark, data_dir))

@@ -8,8 +8,7 @@ them. Nothing is ever deleted, so queries that are already running finish on the
 
 import json
 import uuid
-from collections import ChainMap
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import partial
@@ -52,24 +51,28 @@ class DayStore:
             self._known = self._load(following)
         return self._known
 
+    def has(self, name: str) -> bool:
+        """Whether a table has ever been published, even without rows."""
+        return name in self.edition().runs
+
     def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         """The published rows of a table, or only those of ``days``."""
         table, runs = self._tables[name], self.edition().runs.get(name, {})
         wanted = runs.keys() if days is None else runs.keys() & table.partitions_of(days)
         return table.read_folders([f"{runs[day]}/{day}" for day in sorted(wanted)])
 
-    def write(self, name: str, rows: DataFrame) -> Runs:
-        """Write rows as a new run of a table. No reader sees them until they are published."""
+    def write(self, tables: Mapping[str, DataFrame]) -> Runs:
+        """Write rows, which may be derived from the store, as a new run. No reader sees them yet."""
         run = f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        draft = replace(self._tables[name], path=f"{self._tables[name].path}/{run}")
-        draft.append(rows)
-        return {name: dict.fromkeys(draft.partitions(), run)}
+        drafts = {name: replace(self._tables[name], path=f"{self._tables[name].path}/{run}") for name in tables}
+        run_together(self.spark, (partial(drafts[name].append, rows) for name, rows in tables.items()))
+        return {name: dict.fromkeys(draft.partitions(), run) for name, draft in drafts.items()}
 
-    def publish(self, written: Iterable[Runs], days: Collection[date] | None, batch_id: int = -1) -> None:
+    def publish(self, written: Runs, days: Collection[date] | None, batch_id: int = -1) -> None:
         """Let the written tables' rows take the place of all that ``days`` held; None means every day."""
         current = self.edition()
         runs = dict(current.runs)
-        for name, new_days in ChainMap(*written).items():
+        for name, new_days in written.items():
             old_days = runs.get(name, {})
             replaced = old_days if days is None else self._tables[name].partitions_of(days)
             runs[name] = {day: run for day, run in old_days.items() if day not in replaced} | new_days
@@ -77,10 +80,9 @@ class DayStore:
         self._editions.create_text(_file_name(edition.number), json.dumps(asdict(edition), indent=1))
         self._known = edition
 
-    def replace_days(self, rows: Mapping[str, DataFrame], days: Collection[date] | None, batch_id: int = -1) -> None:
-        """Write some tables side by side and publish them. The rows may be derived from the store."""
-        written = run_together(self.spark, (partial(self.write, name, rows[name]) for name in rows))
-        self.publish(written, days, batch_id)
+    def replace_days(self, tables: Mapping[str, DataFrame], days: Collection[date] | None) -> None:
+        """Write and publish in one call."""
+        self.publish(self.write(tables), days)
 
     def unused_runs(self) -> list[str]:
         """The paths of the runs that the newest edition doesn't use, for whoever enforces retention."""

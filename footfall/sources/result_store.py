@@ -1,6 +1,7 @@
 """The result store: the channel, hour and click tables that the dashboard reads, and their rules."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -102,8 +103,7 @@ class ResultStore:
 
     def start_from(self, history: Mapping[ResultTable, DataFrame]) -> "ResultStore":
         """Fill new tables with the rows of earlier runs. A table in use is left as it is."""
-        in_use = self.tables.edition().runs
-        if new := {table.name: rows for table, rows in history.items() if table.name not in in_use}:
+        if new := {table.name: rows for table, rows in history.items() if not self.tables.has(table.name)}:
             self.tables.replace_days(new, days=None)
         return self
 
@@ -120,11 +120,11 @@ class ResultStore:
             .sortWithinPartitions(*table.key)
             .withColumns({"row_id": F.monotonically_increasing_id() + 1, "created_at": now, "updated_at": now})
         )
-        written = self.tables.write(table.name, stamped) | {_set_aside(table): {}}
+        parts = {table.name: stamped}
         if checked.metrics["refused"]:
             log.info("Setting %d %s rows aside", checked.metrics["refused"], table.name)
-            written |= self.tables.write(_set_aside(table), checked.frame.where(~fits).withColumn("reasons", reasons))
-        return written
+            parts[_set_aside(table)] = checked.frame.where(~fits).withColumn("reasons", reasons)
+        return {_set_aside(table): {}} | self.tables.write(parts)
 
     def replace_days(self, figures: Mapping[ResultTable, DataFrame], days: Collection[date]) -> None:
         """Make ``figures`` the whole content of ``days``, even for a day on which they have no rows.
@@ -132,7 +132,7 @@ class ResultStore:
         All tables change in the same instant. If any write fails, none changes.
         """
         written = run_together(self.tables.spark, (partial(self.write, *entry) for entry in figures.items()))
-        self.tables.publish(written, days)
+        self.tables.publish(dict(ChainMap(*written)), days)
 
 
 def _set_aside(table: ResultTable) -> str:

@@ -84,13 +84,21 @@ def rate_windows_job(
 
 @job
 def stream_bot_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the log as a stream, raising one alert per address and day that passes both bot limits."""
+    """Replay the log as a stream, alerting on a bot in the very batch that takes it over both limits.
+
+    Returns the stored alerts, one per day and address, with the latest counts and the minute of event time
+    in which the limits were reached.
+    """
     return replay(spark, data_dir, "weblog", bot_alerts_job, folder, _WATCHED_COLUMNS)
 
 
 @job
 def stream_ip_rate_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the log as a stream, watching each address's page views in overlapping ten-minute windows."""
+    """Replay the log as a stream, flagging floods within minutes instead of at the end of the day.
+
+    Returns the stored ten-minute windows, which start every five, in which an address viewed at least 60
+    pages.
+    """
     return replay(spark, data_dir, "weblog", rate_windows_job, folder, _WATCHED_COLUMNS).drop("agg_date")
 
 

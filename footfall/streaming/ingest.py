@@ -76,14 +76,22 @@ def distinct_events_job(events: DataFrame, folder: str, keep_days: int | None =
 
 @job
 def stream_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the JSON feed as a stream into the event store, with a quarantine for bad messages."""
+    """Replay the JSON topic as a stream, storing each good message once and quarantining the bad ones.
+
+    Returns one row per message. Its ``outcome`` is "stored", or the first that applies of "unreadable",
+    "bad_type", "bad_time", "bad_ip" and "bad_number". Only stored messages show their event.
+    """
     written = replay(spark, data_dir, "event_feed", feed_ingest_job, folder)
     return written.select("message_id", "outcome", "session_id", "event_type", "uri", "amount", "occurred_at")
 
 
 @job
 def stream_batch_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the waiting batches as a stream, passing each event on once."""
+    """Replay the waiting batches as a stream, so that a sender's retry doesn't double its events.
+
+    Returns the stored events. Two are the same if all ten columns agree, whatever their batch and however
+    far apart they arrive.
+    """
     return replay(spark, data_dir, "event_batches", distinct_events_job, folder, EVENT.names)
 
 

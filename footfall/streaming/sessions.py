@@ -77,14 +77,21 @@ def cart_to_purchase_job(
 
 @job
 def stream_session_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the log as a stream, keeping each session's span, latest page and stage up to date."""
+    """Replay the log as a stream, tracking where each session is and how close it has come to buying.
+
+    Returns one row per session, bots included. Its ``stage`` is "purchased", "cart", "clicked" or
+    "arrived", and ``last_uri`` goes by event time and not by arrival.
+    """
     columns = ["log_id", "session_id", "event_type", "uri", "target_id", "occurred_at"]
     return replay(spark, data_dir, "weblog", session_state_job, folder, columns)
 
 
 @job
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the log as a stream, matching cart adds with their session's purchases of the next half hour."""
+    """Replay the log as a stream, linking each cart add to its session's purchases of the next half hour.
+
+    Returns one row per such pair, whichever of the two events arrived first. Bots are included.
+    """
     columns = ["log_id", "session_id", "event_type", "uri", "target_id", "amount", "occurred_at"]
     return replay(spark, data_dir, "weblog", cart_to_purchase_job, folder, columns)
 

@@ -68,10 +68,9 @@ class _ChannelAccounts:
         )
         writes = [
             partial(self._ledger.append, gained.withColumn("batch_id", F.lit(batch_id))),
-            partial(self.store.write, "result", totals),
-            partial(self.store.write, "dropped", dropped.frame),
+            partial(self.store.write, {"result": totals, "dropped": dropped.frame}),
         ]
-        _, *written = run_together(self.store.spark, writes)
+        _, written = run_together(self.store.spark, writes)
         self.store.publish(written, days, batch_id)
 
     def _dropped_on(self, days: list[date], bots: DataFrame) -> Snapshot:
@@ -124,20 +123,31 @@ def top_clicks_job(events: DataFrame, folder: str, count: int = 10, keep_days: i
 
 @job
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the log as a stream, keeping the hourly event counts up to date."""
+    """Replay the log as a stream, maintaining a live version of the hourly traffic curve.
+
+    Returns the stored events per day and hour. Unlike the batch table, it includes bots.
+    """
     return replay(spark, data_dir, "weblog", hourly_traffic_job, folder, ["occurred_at"])
 
 
 @job
 def stream_channel_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the log as a stream, keeping the channel figures up to date and free of bots."""
+    """Replay the log as a stream, maintaining live channel totals that correct themselves when a bot is exposed.
+
+    Returns the stored events, purchases, revenue and bounces per day and channel, which end up equal to the
+    batch figures.
+    """
     columns = ["ip", "event_type", "amount", "utm_medium", "duration_seconds", "occurred_at"]
     return replay(spark, data_dir, "weblog", channel_totals_job, folder, columns)
 
 
 @job
 def stream_top_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the log as a stream, keeping each day's ten most clicked pairs up to date."""
+    """Replay the log as a stream, maintaining each day's live top ten of channel and clicked element.
+
+    Returns the stored lists with exact counts, bots included. Equal counts are ordered by channel and then
+    by element.
+    """
     columns = ["event_type", "target_id", "utm_medium", "occurred_at"]
     return replay(spark, data_dir, "weblog", top_clicks_job, folder, columns)
 

@@ -78,10 +78,10 @@ def test_a_run_whose_last_write_fails_changes_nothing(spark, data_dir, tmp_path,
     history = {table: read_results(spark, data_dir, table) for table in RESULT_TABLES}
     store, write = ResultStore(spark, str(tmp_path)).start_from(history), DayStore.write
 
-    def write_but_not_clicks(self, name, rows):
-        if name == CLICKS.name:
+    def write_but_not_clicks(self, tables):
+        if CLICKS.name in tables:
             raise OSError("made-up full disk")
-        return write(self, name, rows)
+        return write(self, tables)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(DayStore, "write", write_but_not_clicks)

@@ -64,6 +64,13 @@ def test_an_alert_is_raised_at_once_and_kept_current(spark, tmp_path):
     assert rows_of(topic.deliver(event("PURCHASE", 5))) == [(DAY, "10.0.0.1", 2, 2, NOON + timedelta(minutes=1))]
 
 
+def test_the_crossing_minute_is_exact_for_an_address_that_is_active_all_day(spark, tmp_path):
+    topic = Topic(spark, tmp_path, partial(bot_alerts_job, limits=BotLimits(page_views=1439, purchases=1)))
+    topic.deliver(*(event("PURCHASE", 60 * minute) for minute in range(-720, 720)))
+    alerts = topic.deliver(*(event("PAGE_VIEW", 60 * minute) for minute in range(-720, 720)))
+    assert rows_of(alerts) == [(DAY, "10.0.0.1", 1440, 1440, NOON.replace(hour=23, minute=58))]
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_bot_is_taken_back_out_exactly_once_despite_a_crash(spark, tmp_path, monkeypatch, after_publishing):
     topic = Topic(spark, tmp_path, partial(channel_totals_job, limits=LOW_LIMITS))
