@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -14,7 +13,8 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that, unlike ``createDataFrame([])``, starts no Python worker."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 def generated(spark: SparkSession, generator: Column) -> DataFrame:

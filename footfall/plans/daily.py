@@ -13,7 +13,7 @@ from footfall.operators.ranking import rank_by_count
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, dated, detect_bots, mark_dropped
 from footfall.schema import BOUNCE_SECONDS
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, ResultTable
-from footfall.workspace import snapshot
+from footfall.workspace import snapshot, snapshot_with_days
 
 
 def _tallies(bounce_seconds: int) -> dict[str, Column]:
@@ -105,18 +105,17 @@ def compute_daily_results(
         "target_id": F.when(kept & is_click(), F.col("target_id")),
     }
     tallies = _tallies(bounce_seconds)
-    tallied = snapshot(
+    tallied, days = snapshot_with_days(
         mark_dropped(dated(events), bots)
         .withColumns(keys)
         .groupingSets([[*CHANNELS.key, "agg_hour"], list(CLICKS.key)], "agg_date", *keys)
-        .agg(*(tally.alias(name) for name, tally in tallies.items()), F.count_if(is_click()).alias("click_count")),
-        days=F.collect_set("agg_date"),
+        .agg(*(tally.alias(name) for name, tally in tallies.items()), F.count_if(is_click()).alias("click_count"))
     )
     by_hour, by_element = tallied.frame.where("agg_hour IS NOT NULL"), tallied.frame.where("agg_hour IS NULL")
     clean_hours = by_hour.where("utm_medium IS NOT NULL")
     channel_tallies = clean_hours.groupBy(*CHANNELS.key).agg(*(F.sum(name).alias(name) for name in tallies))
     return DailyResults(
-        days=sorted(tallied.metrics["days"]),
+        days=days,
         bots=bots.frame,
         sources=by_hour.groupBy("agg_date").agg(F.sum("total_count").alias("source_events")),
         figures={

@@ -20,7 +20,7 @@ from footfall.sources.day_store import DayStore
 from footfall.sources.event_store import rejection_reason
 from footfall.sources.result_store import CHANNELS, MAX_CHANNEL_LENGTH, unique_snapshot
 from footfall.sources.tables import read_table, read_weblog
-from footfall.workspace import new_folder, snapshot
+from footfall.workspace import new_folder, snapshot_with_days
 
 DEFAULT_RUN_TIME = datetime.combine(DEFAULT_RUN_DATE, time(4))
 
@@ -83,11 +83,7 @@ def refresh_touched_days(
 
     The whole of such a day is read and judged again, since one late view can turn an address into a bot.
     """
-    late = snapshot(
-        late_events.withColumn("log_id", F.monotonically_increasing_id()),
-        days=F.collect_set(F.to_date("occurred_at")),
-    )
-    days = late.metrics["days"]
+    late, days = snapshot_with_days(late_events.withColumn("log_id", F.monotonically_increasing_id()), "occurred_at")
 
     def figures(state: str) -> DataFrame:
         names = {"total_count": f"events_{state}", "purchase_count": f"purchases_{state}"}

@@ -54,4 +54,5 @@ def read_weblog(spark: SparkSession, data_dir: str, days: Collection[date] | Non
     by_date = event_table(spark, data_dir, "weblog", schema.WEBLOG)
     if by_date.partitions():
         return by_date.read(days).drop("event_date")
-    return read_table(spark, data_dir, "weblog").where(F.to_date("occurred_at").isin(*days))
+    wanted = (F.expr(f"DATE '{day.isoformat()}'") for day in days)
+    return read_table(spark, data_dir, "weblog").where(F.to_date("occurred_at").isin(*wanted))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.operators.frames import empty_frame, stack
 from footfall.sources.day_store import DayStore
-from footfall.workspace import snapshot
+from footfall.workspace import snapshot_with_days
 
 _POLL_SECONDS = 0.02
 
@@ -63,6 +63,16 @@ def appending(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> Str
     return StreamJob(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
+def each_batch(changes: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that calls ``write`` with each batch's changed rows and the batch's id.
+
+    A stream runs in a copy of the session that has adaptive execution off. The union moves the batch
+    back into the original one, where small shuffles are merged into few tasks and files.
+    """
+    nothing = empty_frame(changes.sparkSession, changes.schema)
+    return changes.writeStream.outputMode("update").foreachBatch(lambda batch, n: write(stack(nothing, batch), n))
+
+
 def upserting(changes: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame]) -> StreamJob:
     """Keep the table ``result``, split by ``agg_date``, current after every batch.
 
@@ -73,11 +83,11 @@ def upserting(changes: DataFrame, folder: str, merge: Callable[[DataFrame], Data
     store = DayStore(spark, folder, {"result": merge(empty_frame(spark, changes.schema)).schema.toNullable()})
 
     def write(batch: DataFrame, _: int) -> None:
-        changed = snapshot(batch, days=F.collect_set("agg_date"))
-        if days := changed.metrics["days"]:
+        changed, days = snapshot_with_days(batch.hint("rebalance"))
+        if days:
             store.replace_days({"result": merge(stack(store.read("result", days), changed.frame))}, days)
 
-    return StreamJob(changes.writeStream.outputMode("update").foreachBatch(write), folder, lambda: store.read("result"))
+    return StreamJob(each_batch(changes, write), folder, lambda: store.read("result"))
 
 
 def newest_versions(versions: DataFrame, key: Sequence[str], growing: Sequence[str]) -> DataFrame:

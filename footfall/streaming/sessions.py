@@ -8,7 +8,7 @@ from footfall.functions.clock import seconds, tick, tick_start
 from footfall.functions.events import is_cart_add, is_click, is_purchase, last_known, viewed_page
 from footfall.operators.frames import empty_frame
 from footfall.plans.cleaning import in_sessions
-from footfall.streaming.job import StreamJob, appending, expiring, newest_versions
+from footfall.streaming.job import StreamJob, appending, each_batch, expiring, newest_versions
 from footfall.streaming.replay import replay
 
 _MATCH_KEY = ["agg_date", "slot", "session_id"]
@@ -46,7 +46,7 @@ def session_state_job(events: DataFrame, folder: str) -> StreamJob:
     def read_sessions() -> DataFrame:
         return newest_versions(spark.read.schema(changed.schema).parquet(versions), ["session_id"], ["events"])
 
-    return StreamJob(changed.writeStream.outputMode("update").foreachBatch(write), folder, read_sessions)
+    return StreamJob(each_batch(changed, write), folder, read_sessions)
 
 
 def cart_to_purchase_job(

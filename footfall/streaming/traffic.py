@@ -26,9 +26,9 @@ from footfall.schema import BIGINT, DATE, DIRECT_CHANNEL, TEXT, columns, combine
 from footfall.sources.day_store import DayStore
 from footfall.sources.day_table import DayTable
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS
-from footfall.streaming.job import StreamJob, expiring, newest_versions, upserting
+from footfall.streaming.job import StreamJob, each_batch, expiring, newest_versions, upserting
 from footfall.streaming.replay import replay
-from footfall.workspace import Snapshot, run_together, snapshot
+from footfall.workspace import Snapshot, run_together, snapshot_with_days
 
 _FIGURES = columns(total_count=BIGINT, purchase_count=BIGINT, total_amount=BIGINT, bounce_count=BIGINT)
 _TOTALS = combined(columns(agg_date=DATE, utm_medium=TEXT), _FIGURES)
@@ -51,17 +51,19 @@ class _ChannelAccounts:
 
     def book(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch of events. Among them, as rows without a channel, are the bots that sent some."""
-        tallied = snapshot(
-            batch.groupBy(*CHANNELS.key, "ip").agg(*channel_totals(), F.count_if(is_bounce()).alias("bounce_count")),
-            days=F.collect_set("agg_date"),
+        tallied, days = snapshot_with_days(
+            batch.groupBy(*CHANNELS.key, "ip").agg(*channel_totals(), F.count_if(is_bounce()).alias("bounce_count"))
         )
-        days = tallied.metrics["days"]
         if not days or batch_id <= self.store.edition().batch_id:
             return
-        dropped = self._dropped_on(days, bots=tallied.frame.where("utm_medium IS NULL"))
+        dropped, exposed_days = snapshot_with_days(
+            self._dropped_on(days, bots=tallied.frame.where("utm_medium IS NULL")),
+            F.when(F.col("is_new"), F.col("agg_date")),
+        )
+        earlier = self._ledger.read(exposed_days).where(F.col("batch_id") < batch_id)
         gained = lookup(tallied, dropped, ADDRESS_DAY, "left_anti")
         totals = (
-            stack(self.store.read("result", days), gained, self._taken_back(dropped, batch_id))
+            stack(self.store.read("result", days), gained, _taken_back(earlier, dropped))
             .groupBy(*CHANNELS.key)
             .agg(*(F.sum(name).alias(name) for name in _FIGURES.names))
             .where(F.col("total_count") > 0)
@@ -73,21 +75,17 @@ class _ChannelAccounts:
         _, written = run_together(self.store.spark, writes)
         self.store.publish(written, days, batch_id)
 
-    def _dropped_on(self, days: list[date], bots: DataFrame) -> Snapshot:
+    def _dropped_on(self, days: list[date], bots: DataFrame) -> DataFrame:
         """All dropped addresses of ``days``; ``is_new`` marks those that this batch exposes."""
         known = self.store.read("dropped", days).withColumn("is_new", F.lit(False))
         addresses = stack(known, dropped_addresses(bots).withColumn("is_new", F.lit(True)))
-        return snapshot(
-            addresses.groupBy(*ADDRESS_DAY).agg(F.bool_and("is_new").alias("is_new")),
-            exposed_days=F.collect_set(F.when(F.col("is_new"), F.col("agg_date"))),
-        )
+        return addresses.groupBy(*ADDRESS_DAY).agg(F.bool_and("is_new").alias("is_new"))
+
 
-    def _taken_back(self, dropped: Snapshot, batch_id: int) -> DataFrame:
-        """What earlier batches added for the newly dropped addresses, negated."""
-        earlier = self._ledger.read(dropped.metrics["exposed_days"]).where(F.col("batch_id") < batch_id)
-        # A batch that was tried twice is in the ledger twice.
-        entries = lookup(earlier, dropped, ADDRESS_DAY).where("is_new").distinct()
-        return entries.select(*CHANNELS.key, *((-F.col(name)).alias(name) for name in _FIGURES.names))
+def _taken_back(ledger: DataFrame, dropped: Snapshot) -> DataFrame:
+    """What the newly dropped addresses had added, negated. A batch that was tried twice is in the ledger twice."""
+    entries = lookup(ledger, dropped, ADDRESS_DAY).where("is_new").distinct()
+    return entries.select(*CHANNELS.key, *((-F.col(name)).alias(name) for name in _FIGURES.names))
 
 
 def channel_totals_job(
@@ -102,8 +100,7 @@ def channel_totals_job(
     accounts = _ChannelAccounts(events.sparkSession, folder)
     bots = judge_addresses(expiring(dated(events), keep_days), limits).selectExpr("date(agg_date) AS agg_date", "ip")
     events_and_bots = stack(label_direct_visits(dated(events)), bots)
-    writer = events_and_bots.writeStream.outputMode("update").foreachBatch(accounts.book)
-    return StreamJob(writer, folder, lambda: accounts.store.read("result"))
+    return StreamJob(each_batch(events_and_bots, accounts.book), folder, lambda: accounts.store.read("result"))
 
 
 def top_clicks_job(events: DataFrame, folder: str, count: int = 10, keep_days: int | None = None) -> StreamJob:

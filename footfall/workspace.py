@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 from urllib.parse import urlparse
 
@@ -17,6 +18,9 @@ from footfall.session import single_task_bytes
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# One task shouldn't have to open more files than this, however small they are.
+_MAX_MERGED_PARTS = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -62,6 +66,13 @@ def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     return _store_and_measure(frame, lambda observed: observed.checkpoint(), metrics)
 
 
+def snapshot_with_days(frame: DataFrame, day: Column | str = "agg_date") -> tuple[Snapshot, list[date]]:
+    """A :func:`snapshot`, and the distinct dates of ``day`` in it, oldest first."""
+    # As text, dates reach Python without passing through Java's older calendar.
+    stored = snapshot(frame, days=F.collect_set(F.to_date(day).cast("string")))
+    return stored, sorted(map(date.fromisoformat, stored.metrics["days"]))
+
+
 def table_snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     """A :func:`snapshot` written as Parquet, for a loop that joins its last result with itself.
 
@@ -80,12 +91,15 @@ def _store_and_measure(
         observation,
         F.expr("count(*) AS _rows"),
         F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS _bytes"),
+        F.expr("max(spark_partition_id()) AS _last_part"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     stored, measured = store(observed), dict(observation.get)
-    rows, size = measured.pop("_rows"), measured.pop("_bytes")
-    # Known to be one partition, a tiny table is grouped and windowed without any shuffle.
-    if size <= single_task_bytes(frame.sparkSession):
+    rows, size, last_part = map(measured.pop, ("_rows", "_bytes", "_last_part"))
+    # Spark drops joins with a table known to be empty, and doesn't shuffle one known to be in one piece.
+    if not rows:
+        stored = stored.limit(0)
+    elif size <= single_task_bytes(frame.sparkSession) and last_part < _MAX_MERGED_PARTS:
         stored = stored.coalesce(1)
     return Snapshot(stored, rows, size, measured)
 

@@ -1,6 +1,6 @@
 """The event store, and the atomic replacing of days beneath the result store."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -12,7 +12,7 @@ from footfall.sources.folder import Folder
 from footfall.sources.result_store import HOURS, DuplicateKeyError, ResultStore
 from footfall.sources.tables import read_weblog
 from tests.comparison import rows_of
-from tests.made_up import NOON, event, frame, weblog
+from tests.made_up import NOON, event, frame, numbered, weblog, write_tables
 
 COUNTS = columns(agg_date=DATE, n=BIGINT)
 MON, TUE, WED = (date(2025, 6, day) for day in (23, 24, 25))
@@ -111,3 +111,8 @@ def test_an_event_store_serves_as_data_and_only_the_wanted_days_are_opened(strai
     assert all("event_date=2025-06-27" in path for path in one_day.inputFiles())
     assert read_weblog(strained_spark, str(tmp_path)).count() == 5
     assert read_weblog(strained_spark, str(tmp_path), [MON]).count() == 0
+
+
+def test_days_of_an_unsplit_log_are_read_even_from_an_unset_clock(spark, tmp_path):
+    data_dir = write_tables(tmp_path, weblog=numbered([event(at=datetime.min), event(), event(at=None)]))
+    assert rows_of(read_weblog(spark, data_dir, [date.min, MON]).select("log_id")) == [(1,)]

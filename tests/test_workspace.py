@@ -1,9 +1,18 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.workspace import SHARED_FOLDER, new_folder, run_together, shared_folder, snapshot, table_snapshot
+from footfall.workspace import (
+    SHARED_FOLDER,
+    new_folder,
+    run_together,
+    shared_folder,
+    snapshot,
+    snapshot_with_days,
+    table_snapshot,
+)
 
 
 def test_intermediate_data_lies_in_the_configured_folder(spark):
@@ -24,6 +33,11 @@ def test_a_snapshot_is_measured_and_never_recomputed(spark, store):
     assert sorted(stored.frame.collect()) == sorted(stored.frame.select("*").collect())
 
 
+def test_the_days_of_a_snapshot_come_back_unchanged(spark):
+    days = spark.sql("VALUES (DATE '2025-06-27'), (NULL), (DATE '1582-10-10'), (DATE '2025-06-27') AS t(agg_date)")
+    assert snapshot_with_days(days)[1] == [date(1582, 10, 10), date(2025, 6, 27)]
+
+
 def test_a_failure_among_jobs_run_together_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(3).count, lambda: 1 / 0])
