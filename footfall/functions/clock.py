@@ -6,6 +6,7 @@ seconds from a fixed midnight instead.
 """
 
 import re
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -52,6 +53,11 @@ def week_start(day_column: str) -> Column:
     return F.trunc(day_column, "week")
 
 
+def is_among_days(day: Column, days: Collection[date]) -> Column:
+    """Whether a date is one of ``days``. ``F.lit`` would refuse the year 1, which unset clocks send."""
+    return day.isin(*(F.expr(f"DATE '{wanted.isoformat()}'") for wanted in days))
+
+
 def days_before(run_date: date, count: int = 7) -> list[date]:
     """The ``count`` calendar days that end on the day before ``run_date``, oldest first."""
     return [run_date - timedelta(days=back) for back in range(count, 0, -1)]

@@ -29,7 +29,8 @@ def solve_chain(states: DataFrame, terms: DataFrame, tolerance: float = 1e-12) -
 
     ``states`` has one row per ``state`` with its ``constant``, and ``terms`` has ``state``,
     ``source`` and ``weight``. The walk must end with probability 1. Every equation is met within
-    ``tolerance``, and a state that depends on no non-zero constant gets exactly 0.
+    ``tolerance``, relative to its value where that exceeds 1. A state that depends on no non-zero
+    constant gets exactly 0.
     """
     numbered = snapshot(states.withColumn("_number", F.monotonically_increasing_id()))
     for end in ("state", "source"):
@@ -41,6 +42,7 @@ def solve_chain(states: DataFrame, terms: DataFrame, tolerance: float = 1e-12) -
 
 
 def _settle(start: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:
+    """Improve each state's ``value`` until the ``residual``, by which its equation still fails, is negligible."""
     vector, links = _without_loops(start, terms)
     for _ in range(_MAX_CYCLES):
         if vector.metrics["worst"] <= tolerance:
@@ -53,9 +55,8 @@ def _settle(start: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:
 
 
 def _measured(vector: DataFrame) -> Snapshot:
-    return snapshot(
-        vector, worst=F.expr("coalesce(max(abs(residual)), 0D)"), norm=F.expr("sqrt(sum(residual * residual))")
-    )
+    worst = F.expr("coalesce(max(abs(residual) / greatest(abs(value), 1)), 0D)")
+    return snapshot(vector, worst=worst, norm=F.expr("sqrt(sum(residual * residual))"))
 
 
 def _without_loops(vector: DataFrame, terms: DataFrame) -> tuple[Snapshot, Snapshot]:

@@ -19,7 +19,7 @@ from footfall.operators.ranking import top_per_group
 from footfall.plans.daily import rounded_quotient_sql
 from footfall.plans.refresh import DEFAULT_DAY
 from footfall.schema import DIRECT_CHANNEL
-from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, read_results
+from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, open_results
 from footfall.workspace import new_folder, run_together, snapshot
 
 # Chart labels: the suffix of an hour ("o'clock") and the short name of direct visits.
@@ -146,7 +146,7 @@ def dashboard_dates(spark: SparkSession, data_dir: str, count: int = 30, folder:
 
     Dates are yyyy-MM-dd text, and ``position`` 1 is the newest.
     """
-    return list_dates(read_results(spark, data_dir, CHANNELS, folder), count)
+    return list_dates(open_results(spark, data_dir, folder).read(CHANNELS), count)
 
 
 @job
@@ -164,7 +164,8 @@ def dashboard_bundle(
     yyyy-MM-dd.
     """
     day = parse_date(day) if isinstance(day, str) else day
-    bundle = snapshot(bundle_day(*(read_results(spark, data_dir, table, folder, day) for table in RESULT_TABLES))).frame
+    results = open_results(spark, data_dir, folder)
+    bundle = snapshot(bundle_day(*(results.read(table, [day]) for table in RESULT_TABLES))).frame
     export_bundle(bundle, export_to or new_folder(spark, "dashboard"))
     return bundle
 
@@ -176,7 +177,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, folder: str | None = None
     These are events, purchases, revenue and the mean of the channels' conversion rates. Every channel
     weighs the same in that mean, and a missing rate counts as 0.
     """
-    return format_kpis(compute_kpis(read_results(spark, data_dir, CHANNELS, folder)))
+    return format_kpis(compute_kpis(open_results(spark, data_dir, folder).read(CHANNELS)))
 
 
 @job
@@ -185,7 +186,7 @@ def dashboard_hour_series(spark: SparkSession, data_dir: str, folder: str | None
 
     If overlapping runs stored an hour twice, the later row is shown.
     """
-    return fill_hours(read_results(spark, data_dir, HOURS, folder))
+    return fill_hours(open_results(spark, data_dir, folder).read(HOURS))
 
 
 @job
@@ -195,7 +196,7 @@ def dashboard_channel_series(spark: SparkSession, data_dir: str, folder: str | N
     ``position`` follows the order of writing within a day. An empty channel is labelled as direct, and a
     missing rate is shown as 0.
     """
-    return chart_channels(read_results(spark, data_dir, CHANNELS, folder))
+    return chart_channels(open_results(spark, data_dir, folder).read(CHANNELS))
 
 
 @job
@@ -204,7 +205,7 @@ def dashboard_top_clicks(spark: SparkSession, data_dir: str, count: int = 10, fo
 
     Of rows with equal counts, the one written first comes first.
     """
-    return chart_top_clicks(read_results(spark, data_dir, CLICKS, folder), count)
+    return chart_top_clicks(open_results(spark, data_dir, folder).read(CLICKS), count)
 
 
 def kpis_sql(channels: str) -> str:

@@ -15,15 +15,17 @@ from footfall.schema import BIGINT, EVENT, EVENT_TYPES, WEBLOG, columns, combine
 from footfall.sources.documents import read_documents, write_documents
 from footfall.sources.event_store import EventStore, with_event_date
 from footfall.sources.result_store import CHANNELS, ResultStore
-from footfall.sources.tables import read_table, read_weblog
+from footfall.sources.tables import has_table, read_table, read_weblog
 from footfall.workspace import new_folder
 
 DISTINCT_EVENTS = combined(WEBLOG, columns(copies=BIGINT))
 
 
 def open_event_store(spark: SparkSession, data_dir: str, folder: str | None) -> EventStore:
-    """The event store in ``folder``, or in a new one; a store not yet there starts as the log."""
-    return EventStore(spark, folder or new_folder(spark, "event-store")).start_from(read_weblog(spark, data_dir))
+    """The event store in ``folder``, or in a new one. A new store starts as the log, if there is one yet."""
+    store = EventStore(spark, folder or new_folder(spark, "event-store"))
+    only_batches = has_table(spark, data_dir, "event_batches") and not has_table(spark, data_dir, "weblog")
+    return store if only_batches else store.start_from(read_weblog(spark, data_dir))
 
 
 def merge_replays(events: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from footfall.plans.cleaning import clean, clean_sql, dated
 from footfall.plans.daily import DAILY_RESULTS_SQL, DailyResults, compute_daily_results, summarise_channels
 from footfall.schema import EVENT_TYPES
 from footfall.sources.event_store import with_event_date
-from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, read_results, unique_snapshot
+from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, open_results, unique_snapshot
 from footfall.sources.tables import read_weblog
 from footfall.workspace import run_together, snapshot
 
@@ -152,7 +152,7 @@ def stored_result_reconciliation(spark: SparkSession, data_dir: str, folder: str
     A day's ``status`` is the first that applies of "incomplete" (a table lacks it), "repeated" (an hour or
     click key comes twice), "totals_differ" (channels and hours disagree) and "ok".
     """
-    return reconcile_results(*(read_results(spark, data_dir, table, folder) for table in RESULT_TABLES))
+    return reconcile_results(*map(open_results(spark, data_dir, folder).read, RESULT_TABLES))
 
 
 @job
@@ -164,7 +164,7 @@ def stale_result_days(spark: SparkSession, data_dir: str, folder: str | None = N
     refresh would add.
     """
     fresh = summarise_channels(clean(read_weblog(spark, data_dir)))
-    return compare_with_fresh(read_results(spark, data_dir, CHANNELS, folder), fresh)
+    return compare_with_fresh(open_results(spark, data_dir, folder).read(CHANNELS), fresh)
 
 
 @job

@@ -19,7 +19,15 @@ from footfall.functions.numbers import total
 from footfall.operators.frames import generated, stack
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_sql
 from footfall.plans.daily import DAILY_RESULTS_SQL, DailyResults, compute_daily_results
-from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, ResultStore, ResultTable, read_results
+from footfall.sources.result_store import (
+    CHANNELS,
+    CLICKS,
+    HOURS,
+    RESULT_TABLES,
+    ResultHistory,
+    ResultStore,
+    ResultTable,
+)
 from footfall.sources.tables import has_table, read_weblog
 from footfall.workspace import new_folder, run_together, snapshot
 
@@ -71,7 +79,8 @@ def _prepare_week(
 ) -> tuple[ResultStore, DailyResults]:
     """Compute the week's results while the store is opened; a new table starts as its history, if it has one."""
     store = ResultStore(spark, folder or new_folder(spark, "results"))
-    history = {t: read_results(spark, data_dir, t) for t in tables if has_table(spark, data_dir, t.history)}
+    earlier = ResultHistory(spark, data_dir)
+    history = {table: earlier.read(table) for table in tables if has_table(spark, data_dir, table.history)}
     events = read_weblog(spark, data_dir, days_before(run_date))
     return run_together(spark, [partial(store.start_from, history), partial(compute_daily_results, events, limits)])
 

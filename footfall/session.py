@@ -1,6 +1,9 @@
 """The Spark session and the settings that the jobs read from it."""
 
 import os
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +11,9 @@ BROADCAST_BYTES = "spark.footfall.broadcastBytes"
 HOT_GROUP_ROWS = "spark.footfall.hotGroupRows"
 SINGLE_TASK_BYTES = "spark.footfall.singleTaskBytes"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = threading.Lock()
+
 _COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -52,7 +58,7 @@ def cluster_session() -> SparkSession:
 def local_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, by default with all its cores."""
     cores = cores or os.cpu_count() or 1
-    chosen = _COMMON_SETTINGS | _LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)} | (settings or {})
+    chosen = _COMMON_SETTINGS | _LOCAL_SETTINGS | {_SHUFFLE_PARTITIONS: str(cores)} | (settings or {})
     return SparkSession.builder.appName("footfall").master(f"local[{cores}]").config(map=chosen).getOrCreate()
 
 
@@ -73,4 +79,16 @@ def single_task_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, most: float) -> Iterator[None]:
+    """Lower the session's shuffle partitions to ``most`` for a moment, if it has more."""
+    with _changing_partitions:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, most))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

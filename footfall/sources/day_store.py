@@ -34,7 +34,10 @@ class Edition:
 
 
 class DayStore:
-    """Parquet tables below one folder, each split by ``day_column``."""
+    """Parquet tables below one folder, each split by ``day_column``.
+
+    All reads see one ``edition``: the newest when the store was opened, or the last that it published.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType], day_column: str = "agg_date"
@@ -43,21 +46,15 @@ class DayStore:
         self._tables = {name: DayTable(spark, f"{folder}/{name}", schemas[name], day_column) for name in schemas}
         self._editions = Folder(spark, f"{folder}/editions")
         published = self._editions.names()
-        self._known = self._load(published[-1]) if published else Edition()
-
-    def edition(self) -> Edition:
-        """The newest edition, which another run may have published."""
-        while self._editions.has(following := _file_name(self._known.number + 1)):
-            self._known = self._load(following)
-        return self._known
+        self.edition = self._load(published[-1]) if published else Edition()
 
     def has(self, name: str) -> bool:
         """Whether a table has ever been published, even without rows."""
-        return name in self.edition().runs
+        return name in self.edition.runs
 
     def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         """The published rows of a table, or only those of ``days``."""
-        table, runs = self._tables[name], self.edition().runs.get(name, {})
+        table, runs = self._tables[name], self.edition.runs.get(name, {})
         wanted = runs.keys() if days is None else runs.keys() & table.partitions_of(days)
         return table.read_folders([f"{runs[day]}/{day}" for day in sorted(wanted)])
 
@@ -70,7 +67,9 @@ class DayStore:
 
     def publish(self, written: Runs, days: Collection[date] | None, batch_id: int = -1) -> None:
         """Let the written tables' rows take the place of all that ``days`` held; None means every day."""
-        current = self.edition()
+        current = self.edition
+        while self._editions.has(by_another_run := _file_name(current.number + 1)):
+            current = self._load(by_another_run)
         runs = dict(current.runs)
         for name, new_days in written.items():
             old_days = runs.get(name, {})
@@ -78,15 +77,15 @@ class DayStore:
             runs[name] = {day: run for day, run in old_days.items() if day not in replaced} | new_days
         edition = Edition(current.number + 1, max(batch_id, current.batch_id), runs)
         self._editions.create_text(_file_name(edition.number), json.dumps(asdict(edition), indent=1))
-        self._known = edition
+        self.edition = edition
 
     def replace_days(self, tables: Mapping[str, DataFrame], days: Collection[date] | None) -> None:
         """Write and publish in one call."""
         self.publish(self.write(tables), days)
 
     def unused_runs(self) -> list[str]:
-        """The paths of the runs that the newest edition doesn't use, for whoever enforces retention."""
-        runs = self.edition().runs
+        """The paths of the runs that the edition doesn't use, for whoever enforces retention."""
+        runs = self.edition.runs
         return [
             f"{table.path}/{run}"
             for name, table in self._tables.items()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, StructType
 
+from footfall.functions.clock import is_among_days
 from footfall.schema import CHANNEL_RESULT, CLICK_RESULT, HOUR_RESULT, TEXT, columns, combined
 from footfall.sources.day_store import DayStore, Runs
 from footfall.sources.tables import read_table
@@ -139,11 +140,24 @@ def _set_aside(table: ResultTable) -> str:
     return f"{table.name}_set_aside"
 
 
-def read_results(
-    spark: SparkSession, data_dir: str, table: ResultTable, folder: str | None = None, day: date | None = None
-) -> DataFrame:
-    """A table of the store in ``folder``; without one, the table's history in ``data_dir``. Optionally one day."""
-    if folder:
-        return ResultStore(spark, folder).read(table, day and [day])
-    history = read_table(spark, data_dir, table.history)
-    return history.where(F.col("agg_date") == day) if day else history
+@dataclass(frozen=True)
+class ResultHistory:
+    """The history tables of a data folder, read as a :class:`ResultStore` is."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def read(self, table: ResultTable, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of a table, or only those of ``days``."""
+        rows = read_table(self.spark, self.data_dir, table.history)
+        return rows if days is None else rows.where(is_among_days(F.col("agg_date"), days))
+
+
+def open_results(spark: SparkSession, data_dir: str, folder: str | None) -> ResultStore | ResultHistory:
+    """For reading: the result store in ``folder``, or without one the history tables in ``data_dir``."""
+    if folder is None:
+        return ResultHistory(spark, data_dir)
+    store = ResultStore(spark, folder)
+    if not store.tables.edition.number:
+        raise FileNotFoundError(f"No results have been published in {folder}")
+    return store

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schema
+from footfall.functions.clock import is_among_days
 from footfall.sources.day_table import DayTable
 from footfall.sources.folder import Folder
 
@@ -54,5 +55,4 @@ def read_weblog(spark: SparkSession, data_dir: str, days: Collection[date] | Non
     by_date = event_table(spark, data_dir, "weblog", schema.WEBLOG)
     if by_date.partitions():
         return by_date.read(days).drop("event_date")
-    wanted = (F.expr(f"DATE '{day.isoformat()}'") for day in days)
-    return read_table(spark, data_dir, "weblog").where(F.to_date("occurred_at").isin(*wanted))
+    return read_table(spark, data_dir, "weblog").where(is_among_days(F.to_date("occurred_at"), days))

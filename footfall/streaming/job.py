@@ -1,13 +1,15 @@
 """A streaming job with its checkpoint and its stored result, and the ways to run one."""
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.operators.frames import empty_frame, stack
+from footfall.session import fewer_shuffle_partitions
 from footfall.sources.day_store import DayStore
 from footfall.workspace import snapshot_with_days
 
@@ -18,13 +20,23 @@ _POLL_SECONDS = 0.02
 class StreamJob:
     """A stream bound to its sink. Every run continues from the checkpoint in ``folder``."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read_result: Callable[[], DataFrame]
+    max_state_partitions: float = math.inf
+
+    def with_small_state(self, partitions: int) -> "StreamJob":
+        """Use at most this many state partitions, each of which costs a file per batch.
+
+        Otherwise there is one per shuffle partition. The first run fixes the number for good.
+        """
+        return replace(self, max_state_partitions=min(partitions, self.max_state_partitions))
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with a trigger such as ``processingTime="1 minute"``, and return the running query."""
-        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        with fewer_shuffle_partitions(self.spark, self.max_state_partitions):
+            return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def drain(self) -> StreamingQuery:
         """Process everything that is waiting, in as many batches as the source asks for, and stop."""
@@ -58,9 +70,9 @@ def expiring(rows: DataFrame, keep_days: int | None) -> DataFrame:
 
 def appending(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream to the table ``result``. Spark's file sink shows each batch exactly once."""
-    path = f"{folder}/result"
+    spark, path = rows.sparkSession, f"{folder}/result"
     writer = rows.writeStream.format("parquet").partitionBy(*split_by).option("path", path)
-    return StreamJob(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return StreamJob(spark, writer, folder, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def each_batch(changes: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -87,7 +99,7 @@ def upserting(changes: DataFrame, folder: str, merge: Callable[[DataFrame], Data
         if days:
             store.replace_days({"result": merge(stack(store.read("result", days), changed.frame))}, days)
 
-    return StreamJob(each_batch(changes, write), folder, lambda: store.read("result"))
+    return StreamJob(spark, each_batch(changes, write), folder, lambda: store.read("result"))
 
 
 def newest_versions(versions: DataFrame, key: Sequence[str], growing: Sequence[str]) -> DataFrame:

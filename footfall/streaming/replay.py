@@ -14,21 +14,23 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, inbox: str, columns: Sequence[str]) -> DataFrame:
-    """Some columns of a table as a stream of at least :data:`MIN_BATCHES` batches.
+def _in_enough_files(table: DataFrame, path: str, inbox: str) -> tuple[str, int]:
+    """A folder from which the table at ``path`` can be streamed in several batches, and its number of files.
 
     A batch is made of whole files. A table with enough files is streamed where it lies, so a later run
     picks up its new files. One with fewer is copied to ``inbox`` in smaller files, once and for all.
     """
-    table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    files, copied = len(table.inputFiles()), Folder(spark, inbox).has("_SUCCESS")
-    if copied or files < MIN_BATCHES:
-        if not copied:
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / MIN_BATCHES)).parquet(inbox)
-        path, files = inbox, len(Folder(spark, inbox).names())
-    files_per_batch = min(math.ceil(files / MIN_BATCHES), (files - 1) // (MIN_BATCHES - 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files_per_batch, 1))
-    return reader.parquet(path).select(*table.columns)
+    copy = Folder(table.sparkSession, inbox)
+    if not copy.has("_SUCCESS"):
+        if (files := len(table.inputFiles())) >= MIN_BATCHES:
+            return path, files
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / MIN_BATCHES)).parquet(inbox)
+    return inbox, len(copy.names())
+
+
+def _files_per_batch(files: int) -> int:
+    """About a third of the files, and never so many that fewer than :data:`MIN_BATCHES` batches result."""
+    return max(min(math.ceil(files / MIN_BATCHES), (files - 1) // (MIN_BATCHES - 1), MAX_FILES_PER_BATCH), 1)
 
 
 def replay(
@@ -39,14 +41,18 @@ def replay(
     folder: str | None = None,
     columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Feed the table ``name`` through a job and return the job's stored result.
+    """Feed some ``columns`` of the table ``name`` through a job and return the job's stored result.
 
     The job is stopped after its first batch and resumed from its checkpoint, so that a backfill
     which couldn't be resumed fails in its first minutes. Given the ``folder`` of an interrupted
     replay, it carries on from there.
     """
     folder = folder or new_folder(spark, "replay")
-    job = build_job(table_stream(spark, data_dir, name, f"{folder}/inbox", columns), folder)
+    table = read_table(spark, data_dir, name).select(*columns)
+    path, files = _in_enough_files(table, table_path(data_dir, name), f"{folder}/inbox")
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", _files_per_batch(files)).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    job = build_job(stream.select(*table.columns), folder).with_small_state(max(files, cores))
     job.run_one_batch()
     job.drain()
     return job.read_result()

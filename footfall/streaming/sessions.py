@@ -46,7 +46,7 @@ def session_state_job(events: DataFrame, folder: str) -> StreamJob:
     def read_sessions() -> DataFrame:
         return newest_versions(spark.read.schema(changed.schema).parquet(versions), ["session_id"], ["events"])
 
-    return StreamJob(each_batch(changed, write), folder, read_sessions)
+    return StreamJob(spark, each_batch(changed, write), folder, read_sessions)
 
 
 def cart_to_purchase_job(

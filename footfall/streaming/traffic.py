@@ -37,9 +37,10 @@ _DROPPED = columns(agg_date=DATE, ip=TEXT)
 
 
 def hourly_traffic_job(events: DataFrame, folder: str, keep_days: int | None = None) -> StreamJob:
-    """Keep a table of events per day and hour, bots included."""
+    """Keep a table of events per day and hour, bots included. The state is 24 rows a day."""
     counts = count_hours(expiring(dated(events), keep_days))
-    return upserting(counts, folder, lambda versions: newest_versions(versions, HOURS.key, ["total_count"]))
+    merge = partial(newest_versions, key=HOURS.key, growing=["total_count"])
+    return upserting(counts, folder, merge).with_small_state(1)
 
 
 class _ChannelAccounts:
@@ -54,7 +55,7 @@ class _ChannelAccounts:
         tallied, days = snapshot_with_days(
             batch.groupBy(*CHANNELS.key, "ip").agg(*channel_totals(), F.count_if(is_bounce()).alias("bounce_count"))
         )
-        if not days or batch_id <= self.store.edition().batch_id:
+        if not days or batch_id <= self.store.edition.batch_id:
             return
         dropped, exposed_days = snapshot_with_days(
             self._dropped_on(days, bots=tallied.frame.where("utm_medium IS NULL")),
@@ -99,8 +100,8 @@ def channel_totals_job(
     """
     accounts = _ChannelAccounts(events.sparkSession, folder)
     bots = judge_addresses(expiring(dated(events), keep_days), limits).selectExpr("date(agg_date) AS agg_date", "ip")
-    events_and_bots = stack(label_direct_visits(dated(events)), bots)
-    return StreamJob(each_batch(events_and_bots, accounts.book), folder, lambda: accounts.store.read("result"))
+    writer = each_batch(stack(label_direct_visits(dated(events)), bots), accounts.book)
+    return StreamJob(events.sparkSession, writer, folder, lambda: accounts.store.read("result"))
 
 
 def top_clicks_job(events: DataFrame, folder: str, count: int = 10, keep_days: int | None = None) -> StreamJob:

@@ -3,18 +3,22 @@
 import json
 import logging
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from footfall.plans.cleaning import BotLimits
 from footfall.plans.dashboard import dashboard_bundle, dashboard_dates
 from footfall.plans.incremental import channel_results_upsert
+from footfall.plans.ingest import bulk_event_append
 from footfall.plans.quality import stale_result_days
 from footfall.plans.refresh import WEEK_REFRESH_RESTART_SQL, count_stored_rows, daily_aggregation, week_refresh
+from footfall.schema import EVENT_BATCHES
 from footfall.sources.day_store import DayStore
-from footfall.sources.result_store import CHANNELS, CLICKS, RESULT_TABLES, ResultStore, read_results
+from footfall.sources.result_store import CHANNELS, CLICKS, RESULT_TABLES, ResultHistory, ResultStore
+from footfall.sources.tables import table_path
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import NOON, attack, awkward_tables, event, numbered, write_tables
+from tests.made_up import NOON, attack, awkward_tables, event, frame, numbered, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -74,9 +78,22 @@ def test_the_dashboard_refuses_an_impossible_date(spark, data_dir):
         dashboard_bundle(spark, data_dir, "2025-06-31")
 
 
+def test_the_dashboard_refuses_a_folder_without_results(spark, data_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        dashboard_dates(spark, data_dir, folder=str(tmp_path))
+
+
+def test_a_new_shop_needs_neither_a_log_nor_a_history(spark, tmp_path):
+    frame(spark, [event("PURCHASE", amount=5)], EVENT_BATCHES).write.parquet(table_path(str(tmp_path), "event_batches"))
+    bulk_event_append(spark, str(tmp_path), f"{tmp_path}/store")
+    report = week_refresh(spark, f"{tmp_path}/store").where("status = 'replaced'")
+    assert rows_of(report) == [(NOON.date(), "replaced", 1, 0, 1, 1, 1, 0)]
+
+
 def test_a_run_whose_last_write_fails_changes_nothing(spark, data_dir, tmp_path, monkeypatch):
-    history = {table: read_results(spark, data_dir, table) for table in RESULT_TABLES}
-    store, write = ResultStore(spark, str(tmp_path)).start_from(history), DayStore.write
+    history = {table: ResultHistory(spark, data_dir).read(table) for table in RESULT_TABLES}
+    open_store, write = partial(ResultStore, spark, str(tmp_path)), DayStore.write
+    open_store().start_from(history)
 
     def write_but_not_clicks(self, tables):
         if CLICKS.name in tables:
@@ -87,9 +104,9 @@ def test_a_run_whose_last_write_fails_changes_nothing(spark, data_dir, tmp_path,
         patch.setattr(DayStore, "write", write_but_not_clicks)
         week_refresh(spark, data_dir, folder=str(tmp_path))
     for table in RESULT_TABLES:
-        assert_same_rows(store.read(table), history[table])
+        assert_same_rows(open_store().read(table), history[table])
     week_refresh(spark, data_dir, folder=str(tmp_path))
-    assert_matches_sql(count_stored_rows(store), data_dir, WEEK_REFRESH_RESTART_SQL)
+    assert_matches_sql(count_stored_rows(open_store()), data_dir, WEEK_REFRESH_RESTART_SQL)
 
 
 def test_a_rerun_with_lower_limits_clears_the_day_and_reports_it(spark, tmp_path, caplog):

@@ -43,9 +43,9 @@ def test_overlapping_runs_keep_each_other_s_days(spark, open_store):
     slow, quick = open_store(), open_store()
     written = slow.write({"a": counts(spark, {MON: 10})})
     quick.replace_days({"a": counts(spark, {TUE: 20})}, [TUE])
-    assert rows_of(quick.read("a")) == [(MON, 1), (TUE, 20), (WED, 3)]
     slow.publish(written, [MON])
-    assert rows_of(quick.read("a")) == [(MON, 10), (TUE, 20), (WED, 3)]
+    assert rows_of(quick.read("a")) == [(MON, 1), (TUE, 20), (WED, 3)], "An open store stays on its edition"
+    assert rows_of(open_store().read("a")) == [(MON, 10), (TUE, 20), (WED, 3)]
 
 
 def test_a_run_is_unused_once_all_its_days_are_replaced(spark, open_store, tmp_path):

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from footfall.plans.cleaning import BotLimits
 from footfall.schema import ADD_TO_CART_BUTTON, EVENT_FEED, WEBLOG
+from footfall.session import shuffle_partitions
 from footfall.sources.day_store import DayStore
 from footfall.sources.event_store import EventStore
 from footfall.streaming.alerts import bot_alerts_job, rate_windows_job
@@ -88,6 +89,13 @@ def test_hours_are_not_counted_twice_after_a_crash(spark, tmp_path, monkeypatch)
     assert rows_of(topic.deliver(event())) == [(DAY, 12, 2), (DAY, 13, 1)]
 
 
+def test_a_small_state_has_few_partitions_and_the_session_keeps_its_own(spark, tmp_path):
+    topic, usual = Topic(spark, tmp_path, hourly_traffic_job), shuffle_partitions(spark)
+    topic.deliver(event())
+    assert topic.last_run.lastProgress.stateOperators[0].numShufflePartitions == 1
+    assert shuffle_partitions(spark) == usual > 1
+
+
 def test_a_pair_enters_the_top_list_with_its_full_count(spark, tmp_path):
     topic = Topic(spark, tmp_path, partial(top_clicks_job, count=1))
     early, late = (event("CLICK", target_id=name, utm_medium="ad") for name in ("early", "late"))
