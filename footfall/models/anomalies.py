@@ -1,6 +1,6 @@
 """How unusual each address behaves on each day, judged against all others without labels or limits."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
@@ -57,13 +57,10 @@ def measure_address_days(events: DataFrame) -> DataFrame:
     )
 
 
-def score_anomalies(address_days: DataFrame) -> DataFrame:
-    """Score each day of an address by the root mean square of its signals' robust z-scores.
+def standardise_signals(address_days: DataFrame) -> DataFrame:
+    """Add each signal as a z-score, 0 where it is unknown.
 
     Centre and spread come from quantiles, so the attacks themselves don't widen what counts as normal.
-    ``main_signal`` names the signal that lies furthest out and ``main_deviation`` gives its z-score.
-    ``is_bot`` is the fixed rule's verdict and plays no part in the score: a high score without it is
-    behaviour that the rule misses.
     """
     signals = _signals()
     measured = snapshot(address_days).frame.withColumns(signals)
@@ -72,16 +69,31 @@ def score_anomalies(address_days: DataFrame) -> DataFrame:
         low, middle, high = quantiles or (0.0, 0.0, 0.0)
         spread = max((high - low) / _CENTRAL_WIDTH, _MIN_SPREAD)
         deviations[name] = F.coalesce((F.col(name) - middle) / spread, F.lit(0.0))
+    return measured.withColumns(deviations)
+
+
+def score_anomalies(address_days: DataFrame) -> DataFrame:
+    """Score each day of an address by the root mean square of its signals' z-scores.
+
+    A bot that imitates people is only a little too quick, but it is so every day. One more signal
+    therefore pools the pace of all the address's days. The fixed rule's verdict plays no part.
+    """
+    names, all_days = [*_signals(), "habitual_pace"], Window.partitionBy("ip")
+    habit = F.sum("seconds_per_step").over(all_days) / F.sqrt(F.count("*").over(all_days))
     furthest = F.greatest(
-        *(F.struct(F.abs(z).alias("size"), F.lit(name).alias("name"), z.alias("z")) for name, z in deviations.items())
+        *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name"), F.col(name).alias("z")) for name in names)
     )
-    return measured.select(
-        *ADDRESS_DAY,
-        "events",
-        F.sqrt(sum(z * z for z in deviations.values()) / len(deviations)).alias("anomaly_score"),
-        furthest["name"].alias("main_signal"),
-        furthest["z"].alias("main_deviation"),
-        DEFAULT_LIMITS.reached().alias("is_bot"),
+    return (
+        standardise_signals(address_days)
+        .withColumn("habitual_pace", habit)
+        .select(
+            *ADDRESS_DAY,
+            "events",
+            F.sqrt(sum(F.col(name) ** 2 for name in names) / len(names)).alias("anomaly_score"),
+            furthest["name"].alias("main_signal"),
+            furthest["z"].alias("main_deviation"),
+            DEFAULT_LIMITS.reached().alias("is_bot"),
+        )
     )
 
 
@@ -89,7 +101,7 @@ def score_anomalies(address_days: DataFrame) -> DataFrame:
 def ip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each address's day by how unlike everyone else's it is, to notice attacks that no rule describes yet.
 
-    One row per day and address. Ordinary visitors score about 1. ``main_signal`` names what stands out
-    most, and ``is_bot`` shows whether the fixed rule caught it too.
+    One row per day and address. Ordinary visitors score below 2. ``main_signal`` names what stands out
+    most, ``main_deviation`` gives its z-score, and ``is_bot`` shows whether the fixed rule caught it too.
     """
     return score_anomalies(measure_address_days(read_weblog(spark, data_dir)))

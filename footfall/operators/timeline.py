@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import seconds
 from footfall.functions.events import EVENT_ORDER
 from footfall.operators.ordered import ordered_groups, previous, running_sum
+from footfall.workspace import Snapshot
 
 _SPANS_PER_BLOCK = 64
 
@@ -32,7 +33,7 @@ def trailing_sum(rows: DataFrame, keys: Sequence[str], tick: str, value: str, sp
     )
 
 
-def number_runs(events: DataFrame, key: str, longest_pause: int, name: str) -> DataFrame:
+def number_runs(events: DataFrame | Snapshot, key: str, longest_pause: int, name: str) -> DataFrame:
     """Add ``name``: the event's run, from 1 per key. A pause over ``longest_pause`` seconds ends a run."""
     continues = F.col("occurred_at") <= F.col("_previous_at") + seconds(longest_pause)
     return (

@@ -11,6 +11,7 @@ from footfall.operators.skew import lookup
 from footfall.operators.timeline import number_runs, trailing_sum
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, dated, in_sessions, limit_counts
 from footfall.sources.tables import read_weblog
+from footfall.workspace import snapshot
 
 
 def find_bursts(events: DataFrame, span_seconds: int = 120, min_views: int = 60) -> DataFrame:
@@ -42,7 +43,7 @@ def find_purchase_runs(events: DataFrame, longest_pause: int = 2, min_purchases:
     """Runs of at least ``min_purchases`` in a session, each at most ``longest_pause`` seconds after the last."""
     purchases = in_sessions(events).where(is_purchase()).select("session_id", *EVENT_ORDER, "target_id", "amount")
     return (
-        number_runs(purchases, "session_id", longest_pause, "run")
+        number_runs(snapshot(purchases), "session_id", longest_pause, "run")
         .groupBy("session_id", "run")
         .agg(
             F.min("occurred_at").alias("started_at"),

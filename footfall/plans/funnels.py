@@ -91,18 +91,19 @@ def time_funnel(clean: DataFrame) -> DataFrame:
 
 def find_abandoned_carts(clean: DataFrame, recovery_seconds: int = WEEK) -> DataFrame:
     """Sessions whose last cart add wasn't paid, with the user's next purchase if it came in time."""
+    carts_and_purchases = clean.where(is_cart_add() | is_purchase())
+    events = snapshot(carts_and_purchases.select("session_id", "user_id", "event_type", "uri", *EVENT_ORDER)).frame
     carts = (
-        in_sessions(clean)
-        .where(is_cart_add() | is_purchase())
+        in_sessions(events)
         .groupBy("session_id")
         .agg(
-            F.count_if(is_cart_add()).alias("cart_adds"),
+            F.count_if(~is_purchase()).alias("cart_adds"),
             F.max_by(F.struct("event_type", "user_id", "uri", *EVENT_ORDER), event_position()).alias("last"),
         )
         .select("session_id", "cart_adds", "last.*")
         .where(~is_purchase())
     )
-    purchases = clean.where(is_purchase() & F.col("user_id").isNotNull()).select("user_id", "event_type", *EVENT_ORDER)
+    purchases = events.where(is_purchase() & F.col("user_id").isNotNull()).select("user_id", "event_type", *EVENT_ORDER)
     # Going back in time, with carts ahead of purchases of the same moment, the least purchase time
     # seen so far is the cart's next purchase. Carts without a user meet none.
     timeline = stack(carts, purchases).withColumns({"age": newest_first("occurred_at"), "bought": is_purchase()})

@@ -120,8 +120,15 @@ def test_recommendations_beat_the_most_viewed_products(spark, sample_dir):
     assert hits >= 1.2 * baseline >= 36
 
 
-def test_known_bots_and_near_misses_lead_the_anomalies(spark, sample_dir):
-    scores = ip_anomaly_scores(spark, sample_dir).toPandas()
+def test_known_bots_and_near_misses_lead_the_anomalies_and_imitators_follow(spark, sample_dir):
+    scored = ip_anomaly_scores(spark, sample_dir)
+    scores = scored.toPandas()
     top = scores.nlargest(len(scores) // 100, "anomaly_score")
     assert top.is_bot.sum() == scores.is_bot.sum() > 0
     assert (top.events >= 1000).sum() == (scores.events >= 1000).sum() > scores.is_bot.sum()
+    labelled = """SELECT avg(l.is_bot::INT) > 0.5 AS is_bot, min(anomaly_score) AS score
+        FROM weblog e JOIN session_labels l USING (session_id)
+        JOIN scored s ON s.ip = e.ip AND agg_date = occurred_at::DATE
+        WHERE l.is_bot IS NOT NULL GROUP BY agg_date, s.ip"""
+    judged = run_sql(sample_dir, labelled, scored=scored).to_pandas()
+    assert chance_of_right_order(judged.is_bot, judged.score) >= 0.85
