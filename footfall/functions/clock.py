@@ -18,9 +18,9 @@ SECOND, MINUTE, HOUR, DAY, WEEK = 1, 60, 3_600, 86_400, 604_800
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def tick(time_column: str, unit: int = SECOND) -> Column:
-    """The running number of the clock second, minute or other ``unit`` that holds a time."""
-    return F.expr(f"CAST({time_column} - {_ORIGIN} AS BIGINT) DIV {unit:d}")
+def tick(time_sql: str, unit: int = SECOND) -> Column:
+    """The running number of the clock second, minute or other ``unit`` that holds a time given as SQL."""
+    return F.expr(f"CAST({time_sql} - {_ORIGIN} AS BIGINT) DIV {unit:d}")
 
 
 def tick_start(number: Column, unit: int = SECOND) -> Column:

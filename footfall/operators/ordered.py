@@ -84,16 +84,25 @@ def row_number() -> WindowFunction:
     return running_sum(F.lit(1))
 
 
-def group_sum(value: Column | str) -> WindowFunction:
-    """The value summed over the whole group."""
+def _overall(value: Column | str, aggregate: Callable[..., Column], summarise: Callable[..., Column]) -> WindowFunction:
     return WindowFunction(
-        within_slice=lambda rows: F.sum(value).over(rows.rowsBetween(_FIRST, _LAST)),
-        summarise=lambda _: F.sum(value),
-        carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_FIRST, _LAST)),
+        within_slice=lambda rows: aggregate(value).over(rows.rowsBetween(_FIRST, _LAST)),
+        summarise=summarise,
+        carry=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_FIRST, _LAST)),
         combine=lambda _, carried: carried,
     )
 
 
+def group_sum(value: Column | str) -> WindowFunction:
+    """The value summed over the whole group."""
+    return _overall(value, F.sum, lambda _: F.sum(value))
+
+
+def group_first(value: Column | str) -> WindowFunction:
+    """The value on the group's first row, even where it is null there."""
+    return _overall(value, F.first, lambda position: F.min_by(value, position))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``; make one with :func:`ordered_groups`."""

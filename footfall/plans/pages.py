@@ -5,20 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.clock import tick
-from footfall.functions.events import (
-    EVENT_ORDER,
-    at_first_event,
-    first_known,
-    is_click,
-    is_leave,
-    is_purchase,
-    is_view,
-    last_known,
-    viewed_page,
-)
+from footfall.functions.events import EVENT_ORDER, is_click, is_leave, is_purchase, is_view, viewed_page
 from footfall.functions.numbers import total
-from footfall.operators.frames import stack
-from footfall.operators.ordered import following, ordered_groups
+from footfall.operators.ordered import following, group_first, group_sum, ordered_groups, running_sum
 from footfall.operators.ranking import mark_quantile, rank_by_count
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import clean_events, clean_sql, in_sessions
@@ -72,33 +61,30 @@ def measure_view_times(clean: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Da
 
 def count_entries_and_exits(clean: DataFrame) -> DataFrame:
     """Per session channel and page: its views, and the sessions that start and end there."""
-    events = in_sessions(clean)
-    sessions = snapshot(
-        events.groupBy("session_id")
+    events = in_sessions(clean).select(
+        "session_id", *EVENT_ORDER, "utm_medium", viewed_page().alias("uri"), is_purchase().cast("int").alias("bought")
+    )
+    viewed, is_entry = F.col("uri").isNotNull(), F.col("view_number") == 1
+    return (
+        ordered_groups(events, ["session_id"], EVENT_ORDER)
+        .add(
+            channel=group_first("utm_medium"),
+            purchases=group_sum("bought"),
+            all_views=group_sum(viewed.cast("int")),
+            view_number=running_sum(viewed.cast("int")),
+        )
+        .rows()
+        .where(viewed)
+        .groupBy(F.col("channel").alias("utm_medium"), "uri")
         .agg(
-            at_first_event(F.col("utm_medium")).alias("utm_medium"),
-            first_known(viewed_page()).alias("entry_uri"),
-            last_known(viewed_page()).alias("exit_uri"),
-            (F.count(viewed_page()) == 1).alias("single_view"),
-            F.bool_or(is_purchase()).alias("bought"),
+            F.count("*").alias("views"),
+            F.count_if(is_entry).alias("entries"),
+            F.count_if(F.col("view_number") == F.col("all_views")).alias("exits"),
+            F.count_if(F.col("all_views") == 1).alias("single_view_sessions"),
+            F.count_if(is_entry & (F.col("purchases") > 0)).alias("buying_entries"),
         )
-        .where(F.col("entry_uri").isNotNull())
-    )
-    views = events.where(viewed_page().isNotNull()).select("session_id", "log_id", "uri")
-    facts = stack(
-        lookup(views, sessions, ["session_id"]).selectExpr("utm_medium", "uri", "true AS views"),
-        sessions.frame.selectExpr("utm_medium", "exit_uri AS uri", "true AS exits"),
-        sessions.frame.selectExpr(
-            "utm_medium",
-            "entry_uri AS uri",
-            "true AS entries",
-            "single_view AS single_view_sessions",
-            "bought AS buying_entries",
-        ),
+        .withColumn("exit_rate", F.col("exits") / F.col("views"))
     )
-    counts = ("views", "entries", "exits", "single_view_sessions", "buying_entries")
-    counted = facts.groupBy("utm_medium", "uri").agg(*(F.count_if(name).alias(name) for name in counts))
-    return counted.withColumn("exit_rate", F.col("exits") / F.col("views"))
 
 
 def rate_elements(clean: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ IDLE_SECONDS = 1800
 
 def session_seconds() -> Column:
     """Aggregate: the whole seconds from a group's first event to its last."""
-    return F.max(tick("occurred_at")) - F.min(tick("occurred_at"))
+    return tick("max(occurred_at)") - tick("min(occurred_at)")
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
@@ -108,11 +108,10 @@ def find_concurrency_peaks(events: DataFrame) -> DataFrame:
     A session adds 1 at its first second and takes it away after its last. The running sum of these
     changes is taken per day, on top of the sessions that earlier days left open.
     """
-    second = tick("occurred_at")
     stretches = snapshot(
         dated(events)
         .groupBy("session_id", tick("occurred_at", HOUR).alias("hour"))
-        .agg(F.min(second).alias("first"), F.max(second).alias("last"))
+        .agg(tick("min(occurred_at)").alias("first"), tick("max(occurred_at)").alias("last"))
     ).frame
     spans = (
         stretches.where(F.col("session_id").isNotNull())

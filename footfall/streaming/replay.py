@@ -12,6 +12,7 @@ from footfall.workspace import new_folder
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
+MIN_ROWS_PER_FILE = 70_000
 
 
 def _in_enough_files(table: DataFrame, path: str, inbox: str) -> tuple[str, int]:
@@ -24,10 +25,17 @@ def _in_enough_files(table: DataFrame, path: str, inbox: str) -> tuple[str, int]
     if not copy.has("_SUCCESS"):
         if (files := len(table.inputFiles())) >= MIN_BATCHES:
             return path, files
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / MIN_BATCHES)).parquet(inbox)
+        table.write.option("maxRecordsPerFile", _rows_per_file(table)).parquet(inbox)
     return inbox, len(copy.names())
 
 
+def _rows_per_file(table: DataFrame) -> int:
+    """So many that each batch has a file per core, unless those files would be tiny."""
+    rows_per_batch = math.ceil(table.count() / MIN_BATCHES)
+    rows_per_core = math.ceil(rows_per_batch / table.sparkSession.sparkContext.defaultParallelism)
+    return min(rows_per_batch, max(rows_per_core, MIN_ROWS_PER_FILE))
+
+
 def _files_per_batch(files: int) -> int:
     """About a third of the files, and never so many that fewer than :data:`MIN_BATCHES` batches result."""
     return max(min(math.ceil(files / MIN_BATCHES), (files - 1) // (MIN_BATCHES - 1), MAX_FILES_PER_BATCH), 1)

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from footfall.operators.components import label_components
 from footfall.operators.markov import solve_chain
-from footfall.operators.ordered import following, group_sum, ordered_groups, previous, running_min, running_sum
+from footfall.operators.ordered import (
+    following,
+    group_first,
+    group_sum,
+    ordered_groups,
+    previous,
+    running_min,
+    running_sum,
+)
 from footfall.operators.pairs import count_frequent_pairs
 from footfall.operators.ranking import mark_quantile, number_rows, rank_by_count
 from footfall.operators.skew import find_hot_keys, lookup
@@ -45,11 +53,12 @@ def test_only_overloaded_keys_are_hot(strained_spark):
 def test_sliced_windows_equal_plain_ones(strained_spark):
     rows, value = skewed(strained_spark), F.col("value")
     groups = ordered_groups(rows, ["key"], ["id"])
-    with_neighbours = groups.add(a=previous(value), b=following(value))
-    sliced = with_neighbours.add(c=running_sum(value), d=running_min(value), e=group_sum(value))
+    with_neighbours = groups.add(a=previous(value), b=following(value), c=group_first(value))
+    sliced = with_neighbours.add(d=running_sum(value), e=running_min(value), f=group_sum(value))
     window = Window.partitionBy("key").orderBy("id")
-    plain = {name: function(value).over(window) for name, function in zip("abcd", (F.lag, F.lead, F.sum, F.min))}
-    assert_same_rows(sliced.rows(), rows.withColumns(plain | {"e": F.sum(value).over(Window.partitionBy("key"))}))
+    functions = (F.lag, F.lead, F.first, F.sum, F.min)
+    plain = {name: function(value).over(window) for name, function in zip("abcde", functions)}
+    assert_same_rows(sliced.rows(), rows.withColumns(plain | {"f": F.sum(value).over(Window.partitionBy("key"))}))
 
 
 def test_no_task_gets_much_of_a_hot_group(strained_spark):
