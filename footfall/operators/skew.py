@@ -1,10 +1,8 @@
 """Find the keys that would overload a task, and join on such keys without overloading one."""
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +38,12 @@ class HotKeys:
         return F.when(self.contains_row(), pieces).otherwise(1)
 
 
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64(`{'`, `'.join(keys)}`)"
+
+
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return F.expr(f"pmod({_hash_sql(keys)}, {buckets})")
 
 
 def find_hot_keys(rows: DataFrame | Snapshot, keys: Sequence[str]) -> HotKeys:
@@ -77,21 +79,30 @@ class Lookup:
         table_bytes: int,
         spread_by: Sequence[str] | None = None,
     ):
-        self._rows, self._keys = frame_of(rows), list(keys)
+        self._rows = frame_of(rows)
+        self._key_types = {key: self._rows.schema[key].dataType for key in keys}
         self._fits = table_bytes <= broadcast_bytes(self._rows.sparkSession)
         self._hot = None if self._fits else find_hot_keys(rows, keys)
         if self._hot:
             spread = F.hash(*(spread_by or self._rows.columns))
             self._rows = self._rows.withColumn("_salt", F.pmod(spread, self._hot.pieces_of_row()))
-            self._keys.append("_salt")
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with the table's other columns. Its keys need the rows' types, so that they hash alike."""
+        if {key: table.schema[key].dataType for key in self._key_types} != self._key_types:
+            raise TypeError(f"The table's keys must have the types {self._key_types}")
+        keys = list(self._key_types)
         if self._hot:
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._hot.pieces_of_row() - 1)))
-        table_keys = {key: f"_table_{key}" for key in self._keys}
-        table = table.withColumnsRenamed(table_keys).hint("broadcast" if self._fits else "merge")
-        same_key = reduce(operator.and_, (F.expr(f"`{key}` <=> `{other}`") for key, other in table_keys.items()))
-        return self._rows.join(table, same_key, how).drop("_salt", *table_keys.values())
+            keys.append("_salt")
+        others = [f"_table_{key}" for key in keys]
+        matches = " AND ".join(f"`{key}` <=> `{other}`" for key, other in zip(keys, others))
+        if self._fits:
+            # A broadcast is probed several times faster by one number than by text. The keys themselves
+            # are still compared on a hit; abs() only keeps Spark from making them part of the probe.
+            matches = f"{_hash_sql(keys)} = {_hash_sql(others)} AND abs(int({matches})) = 1"
+        table = table.withColumnsRenamed(dict(zip(keys, others))).hint("broadcast" if self._fits else "merge")
+        return self._rows.join(table, F.expr(matches), how).drop("_salt", *others)
 
 
 def lookup(

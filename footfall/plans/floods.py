@@ -1,6 +1,6 @@
 """Signs of attack in the timing of events: bursts, rapid buying, spikes and address profiles."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
@@ -74,23 +74,39 @@ def mark_spikes(events: DataFrame, min_events: int = 60, factor: int = 3) -> Dat
     )
 
 
+def _longest_step(mask: str) -> Column:
+    """The greatest distance between neighbouring set bits; 0 for a single one."""
+    zero_runs = F.split(F.rtrim(F.bin(mask), F.lit("0")), "1")
+    return F.when(F.bit_count(mask) > 1, F.length(F.array_max(zero_runs)) + 1).otherwise(0)
+
+
 def profile_addresses(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Per day and address: what it did, who used it, and how steadily it was active."""
     key = ["agg_date", "ip"]
     addressed = dated(events).where(F.col("ip").isNotNull())
     counts = ("events", "page_view_count", "click_count", "purchase_count")
-    # Counting per second first leaves an address at most 86,400 rows a day to put in order.
-    per_second = addressed.groupBy(*key, tick("occurred_at").alias("second")).agg(
-        F.count("*").alias("events"), F.count_if(is_click()).alias("click_count"), *limit_counts()
+    # A minute's active seconds are one bit each, so an address has at most 1,440 rows a day to put in order.
+    per_minute = (
+        addressed.withColumn("second", tick("occurred_at"))
+        .groupBy(*key, F.expr("second DIV 60"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(is_click()).alias("click_count"),
+            *limit_counts(),
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.expr("bit_or(shiftleft(1L, INT(second % 60))) AS active_seconds"),
+        )
     )
-    pause = F.coalesce(F.col("second") - F.col("previous"), F.when(F.col("events") > 1, 0))
+    pause_before = F.col("first") - F.lag("last").over(Window.partitionBy(*key).orderBy("first"))
+    pause_within = F.when(F.col("events") > 1, _longest_step("active_seconds"))
     rhythm = (
-        per_second.withColumn("previous", F.lag("second").over(Window.partitionBy(*key).orderBy("second")))
+        per_minute.withColumn("pause", F.greatest(pause_before, pause_within))
         .groupBy(*key)
         .agg(
             *(F.sum(name).alias(name) for name in counts),
-            F.count_if(F.expr("NOT second DIV 60 <=> previous DIV 60")).alias("active_minutes"),
-            F.max(pause).alias("longest_pause_seconds"),
+            F.count("*").alias("active_minutes"),
+            F.max("pause").alias("longest_pause_seconds"),
         )
     )
     variety = addressed.groupBy(*key).agg(

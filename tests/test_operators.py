@@ -82,6 +82,17 @@ def test_a_lookup_equals_a_null_safe_join(either_spark, how):
     assert_same_rows(lookup(rows, names, ["key"], how), plain)
 
 
+def test_a_lookup_tells_apart_keys_that_hash_alike(spark):
+    rows, names = table(spark, "a b", [("x", None), (None, "x")]), spark.sql("SELECT 'x' AS a, string(NULL) AS b")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    assert rows_of(lookup(rows, names, ["a", "b"], "left_anti")) == [(None, "x")]
+
+
+def test_a_lookup_refuses_keys_of_another_type(spark):
+    with pytest.raises(TypeError):
+        lookup(spark.range(3), spark.sql("SELECT 1 AS id"), ["id"])
+
+
 def test_ranks_and_row_numbers(either_spark):
     rows = skewed(either_spark).dropna(subset="value")
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))).cast("bigint")

@@ -35,6 +35,7 @@ def test_bot_removal_shuffles_only_partial_sums(spark, data_dir, plan_of):
     plan = plan_of(channel_summary(spark, data_dir))
     assert re.search(r"Exchange hashpartitioning.*partial_count.*BroadcastHashJoin.*LeftAnti", plan, re.DOTALL)
     assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 1
+    assert re.search(r"BroadcastHashJoin \[xxhash64\([^()]*\)\]", plan), "The probe key is one number"
 
 
 def test_bots_beyond_the_broadcast_limit_are_joined_with_salt(strained_spark, data_dir, plan_of):
