@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.events import is_click, is_leave
-from footfall.plans.cleaning import ADDRESS_DAY, DEFAULT_LIMITS, dated, limit_counts
+from footfall.plans.cleaning import ADDRESS_DAY, DEFAULT_LIMITS, BotLimits, dated, limit_counts
 from footfall.plans.sessions import session_seconds
 from footfall.sources.tables import read_weblog
 from footfall.workspace import snapshot
@@ -72,7 +72,7 @@ def standardise_signals(address_days: DataFrame) -> DataFrame:
     return measured.withColumns(deviations)
 
 
-def score_anomalies(address_days: DataFrame) -> DataFrame:
+def score_anomalies(address_days: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Score each day of an address by the root mean square of its signals' z-scores.
 
     A bot that imitates people is only a little too quick, but it is so every day. One more signal
@@ -92,16 +92,16 @@ def score_anomalies(address_days: DataFrame) -> DataFrame:
             F.sqrt(sum(F.col(name) ** 2 for name in names) / len(names)).alias("anomaly_score"),
             furthest["name"].alias("main_signal"),
             furthest["z"].alias("main_deviation"),
-            DEFAULT_LIMITS.reached().alias("is_bot"),
+            limits.reached().alias("is_bot"),
         )
     )
 
 
 @job
-def ip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_anomaly_scores(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Rank each address's day by how unlike everyone else's it is, to notice attacks that no rule describes yet.
 
     One row per day and address. Ordinary visitors score below 2. ``main_signal`` names what stands out
     most, ``main_deviation`` gives its z-score, and ``is_bot`` shows whether the fixed rule caught it too.
     """
-    return score_anomalies(measure_address_days(read_weblog(spark, data_dir)))
+    return score_anomalies(measure_address_days(read_weblog(spark, data_dir)), limits)

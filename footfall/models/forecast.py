@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.operators.frames import generated
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits
 from footfall.plans.daily import hourly_traffic
 from footfall.workspace import snapshot
 
@@ -63,10 +64,12 @@ def forecast_hours(hourly_counts: DataFrame, first_day: date, days: int = 3) ->
 
 
 @job
-def hourly_traffic_forecast(spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_DAY) -> DataFrame:
+def hourly_traffic_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_DAY, limits: BotLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Predict three days of hourly clean traffic, for planning capacity and for noticing when the real one departs.
 
     One row per hour from ``first_day`` on, with the forecast beside the actual count. Only earlier days are
     learned from.
     """
-    return forecast_hours(hourly_traffic(spark, data_dir), first_day)
+    return forecast_hours(hourly_traffic(spark, data_dir, limits), first_day)

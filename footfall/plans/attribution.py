@@ -16,7 +16,7 @@ from footfall.operators.markov import solve_chain
 from footfall.operators.ordered import following, ordered_groups, row_number, running_sum
 from footfall.operators.ranking import number_rows
 from footfall.operators.skew import lookup
-from footfall.plans.cleaning import clean_events, clean_sql, in_sessions
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, in_sessions
 from footfall.workspace import Snapshot, snapshot
 
 # Up to this many channels, the chain between them is one small matrix.
@@ -189,23 +189,23 @@ def _solve_sparse(channels: Snapshot, moves: DataFrame) -> DataFrame:
 
 
 @job
-def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_attribution(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Share out revenue among the channels that brought each buyer in the seven days before the purchase.
 
     One row per channel, under three models: all to the first touch, all to the last, or equal parts. A
     purchase without a touch counts for its own channel, so each column adds up to the same revenue.
     """
-    return attribute_revenue(clean_events(spark, data_dir))
+    return attribute_revenue(clean_events(spark, data_dir, limits))
 
 
 @job
-def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_removal_effect(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Estimate what switching a channel off would cost, from a Markov chain over users' ways to a first purchase.
 
     One row per channel. ``base_probability`` is the chance that a new user buys, and
     ``probability_without`` is that chance if everyone who reaches this channel is lost.
     """
-    return estimate_removal_effects(clean_events(spark, data_dir))
+    return estimate_removal_effects(clean_events(spark, data_dir, limits))
 
 
 TOUCHES_SQL = f"""

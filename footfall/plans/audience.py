@@ -7,7 +7,7 @@ from footfall.catalog import job
 from footfall.functions.clock import WEEK, seconds, tick, week_start
 from footfall.functions.events import EVENT_ORDER, at_first_event, is_purchase, is_type, revenue
 from footfall.operators.skew import lookup
-from footfall.plans.cleaning import clean_events, clean_sql
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql
 from footfall.workspace import snapshot
 
 
@@ -91,31 +91,31 @@ def count_active_users(clean: DataFrame, window_days: int = 7) -> DataFrame:
 
 
 @job
-def signup_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def signup_to_purchase(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Show which channels bring members who become active, by what they do in the week after signing up.
 
     One row per week and channel of the first sign-up: members, those who log in, those who buy, their
     revenue, and the buyers' mean time to a first purchase.
     """
-    return follow_members(clean_events(spark, data_dir))
+    return follow_members(clean_events(spark, data_dir, limits))
 
 
 @job
-def channel_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_retention_cohorts(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Show which channels bring people who return, as weekly retention by first week and first channel.
 
     One row per cohort and later week in which any of its users is active, through whichever channel.
     """
-    return measure_retention(clean_events(spark, data_dir))
+    return measure_retention(clean_events(spark, data_dir, limits))
 
 
 @job
-def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Track the size of the audience with exact daily, new and seven-day counts of users.
 
     One row per day with clean events. A user is new on the day of their first clean event in the log.
     """
-    return count_active_users(clean_events(spark, data_dir))
+    return count_active_users(clean_events(spark, data_dir, limits))
 
 
 SIGNUP_TO_PURCHASE_SQL = f"""

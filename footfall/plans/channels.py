@@ -11,7 +11,7 @@ from footfall.operators.frames import stack
 from footfall.operators.ordered import group_sum, ordered_groups
 from footfall.operators.ranking import mark_quantile
 from footfall.operators.skew import lookup
-from footfall.plans.cleaning import clean_events, clean_sql, in_sessions
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, in_sessions
 from footfall.plans.daily import DAILY_RESULTS_SQL, channel_totals, total_channels
 from footfall.plans.sessions import CLEAN_SESSIONS_SQL, session_seconds
 from footfall.workspace import snapshot
@@ -97,33 +97,33 @@ def track_channels(clean: DataFrame) -> DataFrame:
 
 
 @job
-def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_engagement(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Judge channels by the quality of their sessions instead of by their number of events.
 
     One row per channel of a clean session's first event: views and revenue per session, the lower median
     length, the shares of single-view and of buying sessions, and the distinct buyers.
     """
-    return measure_engagement(clean_events(spark, data_dir))
+    return measure_engagement(clean_events(spark, data_dir, limits))
 
 
 @job
-def channel_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_week_rollup(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Produce the weekly channel report, with subtotals by week, by channel and overall.
 
     ``level`` tells the four kinds of row apart, and weeks begin on Monday. Rates and distinct buyers are
     computed anew at each level, so they don't add up.
     """
-    return roll_up_weeks(clean_events(spark, data_dir))
+    return roll_up_weeks(clean_events(spark, data_dir, limits))
 
 
 @job
-def channel_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_daily_trend(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Spot channels that are rising or fading, without being misled by the weekday.
 
     One row per day and channel: its share of the day's clean events, its growth on the same weekday a week
     earlier, and its conversion rate over the last seven days.
     """
-    return track_channels(clean_events(spark, data_dir))
+    return track_channels(clean_events(spark, data_dir, limits))
 
 
 CHANNEL_ENGAGEMENT_SQL = f"""

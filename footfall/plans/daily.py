@@ -127,33 +127,33 @@ def compute_daily_results(
 
 
 @job
-def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_summary(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Show what each acquisition channel brought in per day, bots excluded; the dashboard's main table.
 
     ``conversion_rate`` is purchases per 100 events of any type. Amounts come from purchases only, and
     ``avg_duration_seconds`` (cut toward zero) and ``bounce_count`` from page leaves only. A figure without
     any values is 0.
     """
-    return summarise_channels(clean_events(spark, data_dir))
+    return summarise_channels(clean_events(spark, data_dir, limits))
 
 
 @job
-def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_traffic(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Show when people use the shop, as clean events per day and hour of the clock.
 
     All event types count. An hour without events has no row.
     """
-    return count_hours(clean_events(spark, data_dir))
+    return count_hours(clean_events(spark, data_dir, limits))
 
 
 @job
-def click_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_pattern(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Show what the visitors of each channel click on, per day and without bots.
 
     One row per day, channel and element, a missing element included. ``click_rank`` orders a day's rows
     from the most clicked, and equal counts get the same rank.
     """
-    return rank_by_count(count_clicks(clean_events(spark, data_dir)), ["agg_date"], "click_count", "click_rank")
+    return rank_by_count(count_clicks(clean_events(spark, data_dir, limits)), ["agg_date"], "click_count", "click_rank")
 
 
 def rounded_quotient_sql(dividend: str, divisor: str, digits: int) -> str:

@@ -156,13 +156,13 @@ def traffic_spike_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def ip_behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_behaviour_profile(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Describe each address's day, so that a busy office can be told from a bot before anyone blocks it.
 
     Gives its events by type, its distinct sessions, users and pages, its active minutes, its longest pause,
     and the bot rule's verdict.
     """
-    return profile_addresses(read_weblog(spark, data_dir))
+    return profile_addresses(read_weblog(spark, data_dir), limits)
 
 
 IP_REQUEST_BURSTS_SQL = """

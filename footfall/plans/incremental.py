@@ -11,7 +11,7 @@ from footfall.catalog import job
 from footfall.functions.clock import days_before, wall_time
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
-from footfall.plans.cleaning import clean, clean_sql
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean, clean_events, clean_sql
 from footfall.plans.daily import DAILY_RESULTS_SQL, total_channels
 from footfall.plans.ingest import GROWN_LOG_SQL
 from footfall.plans.refresh import DEFAULT_RUN_DATE
@@ -55,7 +55,11 @@ def merge_channel_totals(stored: DataFrame, fresh: DataFrame, run_time: datetime
 
 @job
 def channel_results_upsert(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    limits: BotLimits = DEFAULT_LIMITS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Update the week's channel totals row by row, for consumers that rely on each row's creation time.
 
@@ -67,7 +71,7 @@ def channel_results_upsert(
         history = unique_snapshot(read_table(spark, data_dir, "channel_history"), CHANNELS.key).frame
         store.replace_days({"merged_channels": history.withColumn("action", F.lit("kept"))}, days=None)
     week = days_before(run_time.date())
-    totals = total_channels(clean(read_weblog(spark, data_dir, week)))
+    totals = total_channels(clean(read_weblog(spark, data_dir, week), limits))
     fresh = totals.where(F.length("utm_medium") <= MAX_CHANNEL_LENGTH)
     merged = unique_snapshot(merge_channel_totals(store.read("merged_channels", week), fresh, run_time), CHANNELS.key)
     store.replace_days({"merged_channels": merged.frame}, week)
@@ -77,7 +81,7 @@ def channel_results_upsert(
 
 
 def refresh_touched_days(
-    store: DayStore, read_days: Callable[[list[date]], DataFrame], late_events: DataFrame
+    store: DayStore, read_days: Callable[[list[date]], DataFrame], late_events: DataFrame, limits: BotLimits
 ) -> DataFrame:
     """Recompute in ``channel_counts`` only the days that late events fall on, and show their figures' change.
 
@@ -90,13 +94,15 @@ def refresh_touched_days(
         return store.read("channel_counts", days).withColumnsRenamed(names)
 
     before = figures("before")
-    store.replace_days({"channel_counts": total_channels(clean(stack(read_days(days), late.frame)))}, days)
+    store.replace_days({"channel_counts": total_channels(clean(stack(read_days(days), late.frame), limits))}, days)
     measures = ("events_before", "events_after", "purchases_before", "purchases_after")
     return stack(before, figures("after")).groupBy(*CHANNELS.key).agg(*(total(n).alias(n) for n in measures))
 
 
 @job
-def late_event_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def late_event_refresh(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
+) -> DataFrame:
     """Redo just the days that the waiting events fall on, and show each channel's counts before and after.
 
     Counts can drop, because a late view can push an address over the bot limits. The first run in a folder
@@ -104,9 +110,9 @@ def late_event_refresh(spark: SparkSession, data_dir: str, folder: str | None =
     """
     store = DayStore(spark, folder or new_folder(spark, "channel-counts"), {"channel_counts": CHANNEL_COUNTS})
     if not store.has("channel_counts"):
-        store.replace_days({"channel_counts": total_channels(clean(read_weblog(spark, data_dir)))}, days=None)
+        store.replace_days({"channel_counts": total_channels(clean_events(spark, data_dir, limits))}, days=None)
     accepted = read_table(spark, data_dir, "event_batches").where(rejection_reason().isNull())
-    return refresh_touched_days(store, partial(read_weblog, spark, data_dir), accepted)
+    return refresh_touched_days(store, partial(read_weblog, spark, data_dir), accepted, limits)
 
 
 CHANNEL_RESULTS_UPSERT_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.clock import days_before
-from footfall.plans.cleaning import clean_sql
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_sql
 from footfall.plans.daily import DAILY_RESULTS_SQL
 from footfall.plans.dashboard import compute_kpis, kpis_sql
 from footfall.plans.refresh import DEFAULT_DAY, DEFAULT_RUN_DATE, refresh_days
@@ -86,17 +86,21 @@ def log_replay_dedup(spark: SparkSession, data_dir: str, folder: str | None = No
 
 @job
 def ingest_to_dashboard(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    limits: BotLimits = DEFAULT_LIMITS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Run the nightly routine in one go: store the waiting events, then refresh the week from the grown log.
 
     Returns the headline figures of every day in the result store, which is kept in ``results`` below the
-    event store.
+    event store. If only the refresh fails, follow up with ``week_refresh``; a rerun would append again.
     """
     folder, week = folder or new_folder(spark, "shop"), days_before(run_date)
     events, results = open_event_store(spark, data_dir, folder), ResultStore(spark, f"{folder}/results")
     events.append(read_table(spark, data_dir, "event_batches"))
-    refresh_days(events.read(week), results)
+    refresh_days(events.read(week), results, limits)
     return compute_kpis(results.read(CHANNELS))
 
 

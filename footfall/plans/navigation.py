@@ -12,7 +12,7 @@ from footfall.operators.markov import solve_chain
 from footfall.operators.ordered import following, group_sum, ordered_groups, previous, row_number, running_sum
 from footfall.operators.ranking import top_rows
 from footfall.operators.skew import lookup
-from footfall.plans.cleaning import clean_events, in_sessions
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, in_sessions
 from footfall.plans.sessions import CLEAN_SESSIONS_SQL
 from footfall.workspace import snapshot
 
@@ -145,42 +145,44 @@ def estimate_purchase_chances(clean: DataFrame) -> DataFrame:
 
 
 @job
-def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_transitions(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Map how people move through the site, as counts of one page view following another in a session.
 
     One row per ordered pair of pages, reloads included, with its moves, its distinct sessions and its
     ``share`` of all moves from the first page.
     """
-    return count_transitions(clean_events(spark, data_dir))
+    return count_transitions(clean_events(spark, data_dir, limits))
 
 
 @job
-def top_session_paths(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def top_session_paths(
+    spark: SparkSession, data_dir: str, count: int = 100, limits: BotLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Show the commonest whole routes through the site, such as "/ > /shelf > /products", and which ones sell.
 
     A route lists the first path segments of a clean session's views, without immediate repeats. Equally
     common routes are ordered by their text.
     """
-    return rank_paths(clean_events(spark, data_dir), count)
+    return rank_paths(clean_events(spark, data_dir, limits), count)
 
 
 @job
-def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_importance(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Find the pages that the site's traffic revolves around, by PageRank over the moves that people made.
 
     One row per viewed page, with its incoming and outgoing moves. The values of ``importance`` add up to 1.
     """
-    return rank_pages(clean_events(spark, data_dir))
+    return rank_pages(clean_events(spark, data_dir, limits))
 
 
 @job
-def page_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_purchase_probability(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Value each page by the chance that someone on it ends up buying, however many steps that takes.
 
     The chance comes from a Markov chain over the views that clean sessions made before their first
     purchase. It is exactly 0 for a page from which no observed way leads to one.
     """
-    return estimate_purchase_chances(clean_events(spark, data_dir))
+    return estimate_purchase_chances(clean_events(spark, data_dir, limits))
 
 
 PAGE_MOVES_SQL = f"""

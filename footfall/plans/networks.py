@@ -40,10 +40,10 @@ def group_linked_addresses(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS
 
 
 @job
-def linked_ip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_ip_groups(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Uncover a bot's other addresses by following the user accounts that addresses share, over any distance.
 
     One row per address. Its group is named by the group's smallest address, and comes with its numbers of
     addresses, of users, and of addresses that were ever a bot.
     """
-    return group_linked_addresses(read_weblog(spark, data_dir))
+    return group_linked_addresses(read_weblog(spark, data_dir), limits)

@@ -11,7 +11,7 @@ from footfall.functions.events import has_known_type, is_click, is_leave, is_pur
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
 from footfall.operators.ordered import ordered_groups, previous
-from footfall.plans.cleaning import clean, clean_sql, dated
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean, clean_sql, dated
 from footfall.plans.daily import DAILY_RESULTS_SQL, DailyResults, compute_daily_results, summarise_channels
 from footfall.schema import EVENT_TYPES
 from footfall.sources.event_store import with_event_date
@@ -136,13 +136,13 @@ def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def result_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_constraint_check(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Preview which rows a refresh would set aside, over the whole log and without storing anything.
 
     One row per result row and broken ``rule``, with the ``events`` that the dashboard would then lack. A
     repeated key raises an error.
     """
-    return list_refusals(compute_daily_results(read_weblog(spark, data_dir)))
+    return list_refusals(compute_daily_results(read_weblog(spark, data_dir), limits))
 
 
 @job
@@ -156,14 +156,16 @@ def stored_result_reconciliation(spark: SparkSession, data_dir: str, folder: str
 
 
 @job
-def stale_result_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stale_result_days(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
+) -> DataFrame:
     """Audit the stored channel figures against the log, to find days that late events have outdated.
 
     Events that arrive more than a week late fall outside every weekly refresh. A day is "current", "stale",
     "missing" if nothing is stored, or "unsupported" if the log gives no rows. ``event_change`` is what a
     refresh would add.
     """
-    fresh = summarise_channels(clean(read_weblog(spark, data_dir)))
+    fresh = summarise_channels(clean(read_weblog(spark, data_dir), limits))
     return compare_with_fresh(open_results(spark, data_dir, folder).read(CHANNELS), fresh)
 
 

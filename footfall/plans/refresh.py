@@ -131,44 +131,56 @@ def week_refresh(
 
 
 def _refreshed_table(
-    spark: SparkSession, data_dir: str, table: ResultTable, run_date: date, folder: str | None
+    spark: SparkSession, data_dir: str, table: ResultTable, run_date: date, limits: BotLimits, folder: str | None
 ) -> DataFrame:
-    store, results = _prepare_week(spark, data_dir, run_date, DEFAULT_LIMITS, folder, [table])
+    store, results = _prepare_week(spark, data_dir, run_date, limits, folder, [table])
     store.replace_days({table: results.figures[table]}, results.days)
     return store.read(table).select(*table.figures.names)
 
 
 @job
 def week_refresh_channels(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    limits: BotLimits = DEFAULT_LIMITS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Refresh only the channel table for the last seven days, and read that table back in full.
 
     Rows with a channel over 100 characters, or with a mean amount of 100,000,000 or more, are set aside.
     """
-    return _refreshed_table(spark, data_dir, CHANNELS, run_date, folder)
+    return _refreshed_table(spark, data_dir, CHANNELS, run_date, limits, folder)
 
 
 @job
 def week_refresh_hours(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    limits: BotLimits = DEFAULT_LIMITS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Refresh only the hour table for the last seven days, and read that table back in full.
 
     A day on which only bots came ends up without rows. Older days stay as they were, repeats included.
     """
-    return _refreshed_table(spark, data_dir, HOURS, run_date, folder)
+    return _refreshed_table(spark, data_dir, HOURS, run_date, limits, folder)
 
 
 @job
 def week_refresh_clicks(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    limits: BotLimits = DEFAULT_LIMITS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Refresh only the click table for the last seven days, and read that table back in full.
 
     Rows with a channel over 100 characters, or with an element over 200, are set aside.
     """
-    return _refreshed_table(spark, data_dir, CLICKS, run_date, folder)
+    return _refreshed_table(spark, data_dir, CLICKS, run_date, limits, folder)
 
 
 def count_stored_rows(store: ResultStore) -> DataFrame:
@@ -185,7 +197,11 @@ def count_stored_rows(store: ResultStore) -> DataFrame:
 
 @job
 def week_refresh_restart(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    limits: BotLimits = DEFAULT_LIMITS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Rehearse recovery: abandon a weekly refresh after its first write, then run it again from the start.
 
@@ -193,11 +209,11 @@ def week_refresh_restart(
     These equal what an undisturbed refresh leaves.
     """
     folder = folder or new_folder(spark, "results")
-    store, results = _prepare_week(spark, data_dir, run_date, DEFAULT_LIMITS, folder)
+    store, results = _prepare_week(spark, data_dir, run_date, limits, folder)
     store.write(CHANNELS, results.figures[CHANNELS])
     log.info("Stopped with the channel rows written and the hour and click rows not; starting again")
     reopened = ResultStore(spark, folder)
-    refresh_days(read_weblog(spark, data_dir, days_before(run_date)), reopened)
+    refresh_days(read_weblog(spark, data_dir, days_before(run_date)), reopened, limits)
     return count_stored_rows(reopened)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.pages import product_of_page, search_term_of
-from footfall.plans.cleaning import clean_events
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events
 from footfall.plans.navigation import PAGE_MOVES_SQL, follow_views
 
 
@@ -29,12 +29,12 @@ def follow_searches(clean: DataFrame) -> DataFrame:
 
 
 @job
-def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_search_terms(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Find the searches that fail, by whether people go on to a product, search again or leave.
 
     One row per term, decoded and in lower case, counted over clean sessions.
     """
-    return follow_searches(clean_events(spark, data_dir))
+    return follow_searches(clean_events(spark, data_dir, limits))
 
 
 SITE_SEARCH_TERMS_SQL = rf"""

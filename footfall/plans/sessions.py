@@ -22,7 +22,7 @@ from footfall.operators.frames import stack
 from footfall.operators.skew import lookup
 from footfall.operators.timeline import number_runs
 from footfall.plans.bots import SESSION_LIMITS
-from footfall.plans.cleaning import clean_events, clean_sql, dated, in_sessions, limit_counts
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, dated, in_sessions, limit_counts
 from footfall.schema import DIRECT_CHANNEL
 from footfall.sources.tables import read_weblog
 from footfall.workspace import new_folder, snapshot, write_and_read
@@ -164,13 +164,13 @@ def session_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def visits_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_inactivity(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Count visits by behaviour instead of by session id, which kiosks keep for weeks and tabs multiply.
 
     A user's visit ends after more than 30 minutes without a clean event. One row per visit, numbered from 1
     per user, with its span, events, distinct session ids and purchases.
     """
-    return split_visits(clean_events(spark, data_dir))
+    return split_visits(clean_events(spark, data_dir, limits))
 
 
 @job

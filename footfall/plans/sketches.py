@@ -8,7 +8,7 @@ from footfall.functions.clock import week_start
 from footfall.functions.events import is_leave
 from footfall.operators.ranking import number_rows
 from footfall.operators.skew import Lookup
-from footfall.plans.cleaning import clean_events, dated
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, dated
 from footfall.session import shuffle_partitions
 from footfall.sources.tables import read_weblog
 from footfall.workspace import new_folder, write_and_read
@@ -106,34 +106,36 @@ def estimate_heavy_addresses(events: DataFrame) -> DataFrame:
 
 
 @job
-def approx_unique_visitors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def approx_unique_visitors(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
+) -> DataFrame:
     """Count visitors per channel for any period from small stored sketches, without going back to the log.
 
     Stores one HyperLogLog sketch per day and channel, and merges those into rows for each "day", each
     "week" and "all". ``events`` is exact, and ``visitors`` is typically within 1%.
     """
-    sketches = sketch_visitors(clean_events(spark, data_dir))
+    sketches = sketch_visitors(clean_events(spark, data_dir, limits))
     return estimate_visitors(write_and_read(sketches, folder or new_folder(spark, "visitor-sketches")))
 
 
 @job
-def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_channel_overlap(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """See which channels reach the same people, so that nobody pays twice for one audience.
 
     One row per pair of channels, with estimates of the users in either and in both. Their errors are
     typically within 1% of the former.
     """
-    return estimate_overlaps(clean_events(spark, data_dir))
+    return estimate_overlaps(clean_events(spark, data_dir, limits))
 
 
 @job
-def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_dwell_quantiles(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
     """Describe dwell time per day and channel by quantiles, since one forgotten tab can ruin a mean.
 
     ``p50``, ``p90`` and ``p99`` are reported durations whose rank is off by at most 0.05% of the
     ``leaves``.
     """
-    return estimate_dwell_quantiles(clean_events(spark, data_dir))
+    return estimate_dwell_quantiles(clean_events(spark, data_dir, limits))
 
 
 @job

@@ -1,5 +1,7 @@
 """Live warnings about addresses: bot alerts and page-view rates."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,13 +85,15 @@ def rate_windows_job(
 
 
 @job
-def stream_bot_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_bot_alerts(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
+) -> DataFrame:
     """Replay the log as a stream, alerting on a bot in the very batch that takes it over both limits.
 
     Returns the stored alerts, one per day and address, with the latest counts and the minute of event time
     in which the limits were reached.
     """
-    return replay(spark, data_dir, "weblog", bot_alerts_job, folder, _WATCHED_COLUMNS)
+    return replay(spark, data_dir, "weblog", partial(bot_alerts_job, limits=limits), folder, _WATCHED_COLUMNS)
 
 
 @job

@@ -129,14 +129,16 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, folder: str | None
 
 
 @job
-def stream_channel_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_channel_totals(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
+) -> DataFrame:
     """Replay the log as a stream, maintaining live channel totals that correct themselves when a bot is exposed.
 
     Returns the stored events, purchases, revenue and bounces per day and channel, which end up equal to the
     batch figures.
     """
     columns = ["ip", "event_type", "amount", "utm_medium", "duration_seconds", "occurred_at"]
-    return replay(spark, data_dir, "weblog", channel_totals_job, folder, columns)
+    return replay(spark, data_dir, "weblog", partial(channel_totals_job, limits=limits), folder, columns)
 
 
 @job

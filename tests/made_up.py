@@ -59,7 +59,7 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-_CHANNELS = [None, None, "ad", "ad", "mail", "", "Ad", " ad", "it's", DIRECT_CHANNEL, "café", "café"]
+_CHANNELS = [None, None, "ad", "ad", "mail", "", "Ad", " ad", "it's", DIRECT_CHANNEL, "caf\u00e9", "cafe\u0301"]
 _LONG_CHANNELS = ["\U0001f6d2" * 100, "～" * 101]
 _PAGES = ["/", "/cart", "/checkout", "/shelf/mugs", "/find?q=tin+mug", *(f"/products/{n}" for n in range(1, 13))]
 _ODD_PAGES = [None, "", "cart", "/products/", "/products/007", "/products/1\n", "/products/١", "/?a=/b", "/cart >"]

@@ -5,8 +5,10 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from footfall.catalog import all_jobs
+from footfall.plans.cleaning import BotLimits
 from tests.comparison import assert_matches_sql
 from tests.expectations import CHECKS
 from tests.made_up import awkward_tables, write_tables
@@ -52,3 +54,14 @@ def test_result(runs: tuple[str, dict[str, Future]], empty_dir: str, name: str)
         CHECKS[name](result, data_dir)
     else:
         assert_matches_sql(result, data_dir, getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL"))
+
+
+class TripwireLimits(BotLimits):
+    def reached(self):
+        raise InterruptedError
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if "limits" in inspect.signature(JOBS[name]).parameters])
+def test_the_given_limits_reach_the_bot_rule(spark: SparkSession, empty_dir: str, name: str) -> None:
+    with pytest.raises(InterruptedError):
+        JOBS[name](spark, empty_dir, limits=TripwireLimits())

@@ -56,7 +56,7 @@ def test_rows_that_do_not_fit_are_set_aside_with_reasons(spark, refreshed):
 
 
 def test_refreshed_days_are_no_longer_stale(spark, data_dir, refreshed):
-    status = {row.agg_date: row.status for row in stale_result_days(spark, data_dir, refreshed).collect()}
+    status = dict(rows_of(stale_result_days(spark, data_dir, folder=refreshed).select("agg_date", "status")))
     assert [status[date(2025, 6, day)] for day in (22, 25, 27, 30)] == ["stale", "unsupported", "current", "missing"]
 
 
