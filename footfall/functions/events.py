@@ -15,26 +15,32 @@ def is_type(event_type: str) -> Column:
 
 
 def is_view() -> Column:
+    """Whether someone opened the page ``uri``."""
     return is_type("PAGE_VIEW")
 
 
 def is_leave() -> Column:
+    """Whether someone left a page, after ``duration_seconds``."""
     return is_type("PAGE_LEAVE")
 
 
 def is_click() -> Column:
+    """Whether someone clicked the element ``target_id``."""
     return is_type("CLICK")
 
 
 def is_purchase() -> Column:
+    """Whether someone bought the product ``target_id`` for ``amount``."""
     return is_type("PURCHASE")
 
 
 def is_cart_add() -> Column:
+    """Whether someone clicked the button that adds a product to the cart."""
     return is_click() & (F.col("target_id") == ADD_TO_CART_BUTTON)
 
 
 def is_bounce(bounce_seconds: int = BOUNCE_SECONDS) -> Column:
+    """Whether a page was left in under ``bounce_seconds``; a leave without a duration is no bounce."""
     return is_leave() & (F.col("duration_seconds") < bounce_seconds)
 
 

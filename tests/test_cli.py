@@ -15,6 +15,10 @@ def test_every_job_explains_itself(name, capsys):
     assert f"`{name}`" in (Path(__file__).parents[1] / "README.md").read_text("utf-8")
 
 
+def test_the_help_lists_all_jobs():
+    assert all_jobs().keys() <= set(build_parser().format_help().split())
+
+
 @pytest.mark.parametrize("options", [[], ["--run-date", "2025-06-31"]])
 def test_a_refresh_needs_a_real_run_date(options, capsys):
     with pytest.raises(SystemExit, match="2"):
