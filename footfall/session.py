@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.footfall.broadcastBytes"
 HOT_GROUP_ROWS = "spark.footfall.hotGroupRows"
-SINGLE_TASK_BYTES = "spark.footfall.singleTaskBytes"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _changing_partitions = threading.Lock()
@@ -72,11 +71,6 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
 
 
-def single_task_bytes(spark: SparkSession) -> int:
-    """The measured size up to which an intermediate table is not worth spreading over tasks."""
-    return int(spark.conf.get(SINGLE_TASK_BYTES, str(4 << 20)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))

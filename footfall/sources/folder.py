@@ -23,6 +23,10 @@ class Folder:
         """Whether there is an entry of this name."""
         return self._files.exists(self._entry(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._entry(name))

@@ -12,14 +12,11 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
-
-from footfall.session import single_task_bytes
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-# One task shouldn't have to open more files than this, however small they are.
-_MAX_MERGED_PARTS = 64
+_VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +43,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     """Write ``frame`` as Parquet to a folder that must not exist yet, and read it back."""
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -91,17 +88,17 @@ def _store_and_measure(
         observation,
         F.expr("count(*) AS _rows"),
         F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS _bytes"),
-        F.expr("max(spark_partition_id()) AS _last_part"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     stored, measured = store(observed), dict(observation.get)
-    rows, size, last_part = map(measured.pop, ("_rows", "_bytes", "_last_part"))
-    # Spark drops joins with a table known to be empty, and doesn't shuffle one known to be in one piece.
-    if not rows:
-        stored = stored.limit(0)
-    elif size <= single_task_bytes(frame.sparkSession) and last_part < _MAX_MERGED_PARTS:
-        stored = stored.coalesce(1)
-    return Snapshot(stored, rows, size, measured)
+    rows, size = measured.pop("_rows"), measured.pop("_bytes")
+    # Spark drops joins with a table known to be empty.
+    return Snapshot(stored if rows else stored.limit(0), rows, size, measured)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished jobs now, instead of at its next half-hourly collection."""
+    spark._jvm.System.gc()
 
 
 def frame_of(rows: DataFrame | Snapshot) -> DataFrame:
@@ -118,11 +115,20 @@ def _row_bytes(schema: StructType) -> str:
     """SQL for a row's size in memory: a header, a word per column, and the variable-length values."""
     sizes = [f"{16 + 8 * len(schema)}L"]
     for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+        if isinstance(field.dataType, ArrayType) and (width := _fixed_bytes(field.dataType.elementType)):
+            sizes.append(f"coalesce({width}L * array_size(`{field.name}`), 0)")
+        elif isinstance(field.dataType, _VARIABLE_TYPES):
             sizes.append(f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)")
     return " + ".join(sizes)
 
 
+def _fixed_bytes(element: DataType) -> int | None:
+    """The size of an array element, if all elements of its type have the same."""
+    if isinstance(element, StructType) and not any(isinstance(field.dataType, _VARIABLE_TYPES) for field in element):
+        return 16 + 8 * len(element)
+    return None if isinstance(element, _VARIABLE_TYPES) else 8
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> tuple[Any, ...]:
     """Submit independent Spark jobs at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:

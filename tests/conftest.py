@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from footfall.session import BROADCAST_BYTES, HOT_GROUP_ROWS, SINGLE_TASK_BYTES, local_session
+from footfall.session import BROADCAST_BYTES, HOT_GROUP_ROWS, local_session
 from footfall.workspace import SHARED_FOLDER
 
 pytest.register_assert_rewrite("tests.comparison", "tests.expectations")
@@ -12,7 +12,6 @@ pytest.register_assert_rewrite("tests.comparison", "tests.expectations")
 # Small tables then take the paths meant for huge ones, in a zone whose clocks change.
 STRAINED = {
     BROADCAST_BYTES: "-1",
-    SINGLE_TASK_BYTES: "-1",
     HOT_GROUP_ROWS: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
