@@ -33,8 +33,9 @@ def flatten(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     if pa.types.is_list(array.type):
         offsets, values = array.offsets.to_numpy(), array.values.to_numpy(zero_copy_only=False)
     else:
-        _, offsets, values = array.cast(pa.large_binary()).buffers()
-        offsets = np.frombuffer(offsets, np.int64)[array.offset : array.offset + len(array) + 1]
+        _, offsets, values = array.buffers()
+        width = np.int64 if pa.types.is_large_binary(array.type) else np.int32
+        offsets = np.frombuffer(offsets or bytes(8), width, array.offset + len(array) + 1)[array.offset :]
         values = np.frombuffer(values or b"", np.uint8)
     return values[offsets[0] : offsets[-1]], offsets.astype(np.int64) - offsets[0]
 

@@ -155,7 +155,8 @@ def _bloom_filter(tokens: Snapshot) -> Broadcast:
     """A filter of at most 32 MiB in which each ``token`` sets three bits of one 64-bit word."""
     size = min(1 << (4 * tokens.rows).bit_length(), _MOST_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int((token >>> {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = tokens.frame.groupBy(F.expr(f"token & {size - 1} AS word")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    by_word = tokens.frame.groupBy(F.expr(f"token & {size - 1} AS word"))
+    filled = by_word.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return tokens.frame.sparkSession.sparkContext.broadcast(words)

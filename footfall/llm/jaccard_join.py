@@ -9,7 +9,6 @@ groups meet only if the rarest tokens of their members do, without which no two
 """
 
 import hashlib
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
