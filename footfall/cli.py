@@ -6,15 +6,16 @@ A job's options are the keyword parameters of its function, and its help is the
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from footfall.catalog import Job, all_jobs
-from footfall.functions.clock import parse_date
+from footfall.functions.clock import parse_date, parse_days
 from footfall.plans.cleaning import BotLimits
 from footfall.session import cluster_session, local_session
+from footfall.sources.tables import Days
 
 # A scheduled run must never fall back on a built-in day, so these options have no default here.
 _MOMENTS = {date: parse_date, date | str: parse_date, datetime: datetime.fromisoformat}
@@ -46,17 +47,20 @@ def _add_option(parser: ArgumentParser, option: inspect.Parameter) -> None:
         text = "the count that an address must reach to be a bot; default: %(default)s"
         parser.add_argument("--min-page-views", type=int, default=option.default.page_views, help=text)
         parser.add_argument("--min-purchases", type=int, default=option.default.purchases, help=text)
+        parser.add_argument("--bots-from", help="a result store whose bots an analysis of clean events may reuse")
+    elif option.annotation is Days:
+        parser.add_argument(flag, type=parse_days, help="only these days, as yyyy-MM-dd or FIRST..LAST; default: all")
     elif option.annotation in _MOMENTS:
         parser.add_argument(flag, type=_MOMENTS[option.annotation], required=True, help=text)
     else:
         parser.add_argument(flag, type=int if option.annotation is int else str, default=option.default, help=text)
 
 
-def build_parser() -> ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> ArgumentParser:
+    """A parser with one command for each of ``jobs``, by default the library's own."""
     parser = ArgumentParser(prog="footfall", description="Web-behaviour analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=text.partition("\n")[0], description=text, formatter_class=RawDescriptionHelpFormatter
@@ -77,7 +81,7 @@ def build_parser() -> ArgumentParser:
 def run(spark: SparkSession, arguments: Namespace) -> None:
     """Run the chosen job, and write or show its result."""
     options = {
-        option.name: BotLimits(arguments.min_page_views, arguments.min_purchases)
+        option.name: BotLimits(arguments.min_page_views, arguments.min_purchases, arguments.bots_from)
         if option.annotation is BotLimits
         else getattr(arguments, option.name)
         for option in _options_of(arguments.job)
@@ -90,9 +94,9 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
         result.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Parse the arguments, start Spark and run the job. Any failure ends the process with an error."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     with local_session() if arguments.local else cluster_session() as spark:

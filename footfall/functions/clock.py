@@ -68,3 +68,11 @@ def parse_date(text: str) -> date:
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
         raise ValueError(f"Expected a date written yyyy-MM-dd, got {text!r}")
     return date.fromisoformat(text)
+
+
+def parse_days(text: str) -> list[date]:
+    """Read one date, or an inclusive range written as FIRST..LAST, or raise ``ValueError``."""
+    ends = [parse_date(part) for part in text.split("..", 1)]
+    if ends[-1] < ends[0]:
+        raise ValueError(f"The range {text!r} ends before it begins")
+    return [ends[0] + timedelta(days=later) for later in range((ends[-1] - ends[0]).days + 1)]

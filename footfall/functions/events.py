@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import narrowed, wide_total
 from footfall.schema import ADD_TO_CART_BUTTON, BOUNCE_SECONDS, DIRECT_CHANNEL, EVENT_TYPES
 
 # Events of one second are told apart by the order in which they were stored.
@@ -64,9 +65,14 @@ def purchase_amount() -> Column:
     return F.when(is_purchase(), F.col("amount"))
 
 
+def wide_revenue() -> Column:
+    """Aggregate: the exact sum of the order values, for subtotals that are added up further."""
+    return wide_total(purchase_amount())
+
+
 def revenue() -> Column:
-    """Aggregate: the summed order values, 0 without any."""
-    return F.coalesce(F.sum(purchase_amount()), F.lit(0))
+    """Aggregate: the summed order values; 0 without any, and null if the sum is beyond 64 bits."""
+    return narrowed(wide_revenue())
 
 
 def event_position() -> Column:

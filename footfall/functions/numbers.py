@@ -18,6 +18,11 @@ def wide_total(value: Column) -> Column:
     return total(F.call_function("div", value, half)).cast("decimal(20,0)") * half + total(value % half)
 
 
+def narrowed(wide: Column) -> Column:
+    """A wide total as a 64-bit number for a result; null in the rare case that the total itself doesn't fit."""
+    return wide.try_cast("bigint")
+
+
 def truncated_quotient(dividend: Column, divisor: Column) -> Column:
     """The quotient of two whole numbers cut toward zero; 0 where both are 0."""
     return F.call_function("div", dividend, F.greatest(divisor, F.lit(1)))

@@ -7,7 +7,7 @@ from footfall.catalog import job
 from footfall.functions.events import is_click, is_leave
 from footfall.plans.cleaning import ADDRESS_DAY, DEFAULT_LIMITS, BotLimits, dated, limit_counts
 from footfall.plans.sessions import session_seconds
-from footfall.sources.tables import read_weblog
+from footfall.sources.tables import Days, read_weblog
 from footfall.workspace import snapshot
 
 # In a normal distribution the 5th and 95th percentiles lie this many standard deviations apart.
@@ -98,10 +98,12 @@ def score_anomalies(address_days: DataFrame, limits: BotLimits = DEFAULT_LIMITS)
 
 
 @job
-def ip_anomaly_scores(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def ip_anomaly_scores(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Rank each address's day by how unlike everyone else's it is, to notice attacks that no rule describes yet.
 
     One row per day and address. Ordinary visitors score below 2. ``main_signal`` names what stands out
     most, ``main_deviation`` gives its z-score, and ``is_bot`` shows whether the fixed rule caught it too.
     """
-    return score_anomalies(measure_address_days(read_weblog(spark, data_dir)), limits)
+    return score_anomalies(measure_address_days(read_weblog(spark, data_dir, days)), limits)

@@ -11,7 +11,7 @@ from footfall.models.training import DEFAULT_CUTOFF, before, fit_logistic
 from footfall.operators.skew import lookup
 from footfall.plans.bots import latest_verdicts
 from footfall.plans.sessions import session_seconds
-from footfall.sources.tables import read_table, read_weblog
+from footfall.sources.tables import Days, read_table, read_weblog
 from footfall.workspace import snapshot
 
 
@@ -57,10 +57,12 @@ def score_bot_sessions(events: DataFrame, labels: DataFrame, cutoff: date = DEFA
 
 
 @job
-def bot_session_classifier(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def bot_session_classifier(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, days: Days = None
+) -> DataFrame:
     """Score every session from 0 to 1 as a bot, with a model learned from the hand-labelled ones.
 
     It finds bots that imitate people and stay under the limits. Only verdicts from before ``cutoff`` are
     learned from, so later ones can test it.
     """
-    return score_bot_sessions(read_weblog(spark, data_dir), read_table(spark, data_dir, "session_labels"), cutoff)
+    return score_bot_sessions(read_weblog(spark, data_dir, days), read_table(spark, data_dir, "session_labels"), cutoff)

@@ -16,8 +16,7 @@ from footfall.plans.daily import hourly_traffic
 from footfall.workspace import snapshot
 
 DEFAULT_FIRST_DAY = date(2025, 6, 27)
-
-_LEVEL_DAYS = 7
+DEFAULT_LEVEL_DAYS = 7
 
 
 def _all_hours(days: DataFrame, hours: DataFrame) -> DataFrame:
@@ -26,8 +25,13 @@ def _all_hours(days: DataFrame, hours: DataFrame) -> DataFrame:
     return clock.join(hours, ["agg_date", "agg_hour"], "left").fillna({"total_count": 0})
 
 
-def forecast_hours(hourly_counts: DataFrame, first_day: date, days: int = 3) -> DataFrame:
-    """Forecast ``days`` from ``first_day`` on, using only earlier counts, beside what really came."""
+def forecast_hours(
+    hourly_counts: DataFrame, first_day: date, days: int = 3, level_days: int = DEFAULT_LEVEL_DAYS
+) -> DataFrame:
+    """Forecast ``days`` from ``first_day`` on, using only earlier counts, beside what really came.
+
+    Weekdays and hours are learned from all earlier days, and the current level from the last ``level_days``.
+    """
     hours = snapshot(hourly_counts).frame
     weekday = F.weekday("agg_date").alias("weekday")
     history = snapshot(
@@ -40,7 +44,7 @@ def forecast_hours(hourly_counts: DataFrame, first_day: date, days: int = 3) ->
     seen = F.count("*")
     factor = (seen * F.median("day_count") / F.lit(history.metrics["typical"]) + 1) / (seen + 1)
     factors = history.frame.groupBy("weekday").agg(factor.alias("factor"))
-    recent = history.frame.orderBy(F.desc("agg_date")).limit(_LEVEL_DAYS).join(factors, "weekday")
+    recent = history.frame.orderBy(F.desc("agg_date")).limit(level_days).join(factors, "weekday")
     level = recent.agg(F.median(F.col("day_count") / F.col("factor"))).first()[0] or 0.0
     shares = (
         _all_hours(history.frame, hours)
@@ -65,11 +69,15 @@ def forecast_hours(hourly_counts: DataFrame, first_day: date, days: int = 3) ->
 
 @job
 def hourly_traffic_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_DAY, limits: BotLimits = DEFAULT_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = DEFAULT_FIRST_DAY,
+    limits: BotLimits = DEFAULT_LIMITS,
+    level_days: int = DEFAULT_LEVEL_DAYS,
 ) -> DataFrame:
     """Predict three days of hourly clean traffic, for planning capacity and for noticing when the real one departs.
 
     One row per hour from ``first_day`` on, with the forecast beside the actual count. Only earlier days are
-    learned from.
+    learned from, and the last ``level_days`` of them set the level.
     """
-    return forecast_hours(hourly_traffic(spark, data_dir, limits), first_day)
+    return forecast_hours(hourly_traffic(spark, data_dir, limits), first_day, level_days=level_days)

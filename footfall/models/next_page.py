@@ -15,6 +15,7 @@ from footfall.operators.ranking import top_per_group, top_rows
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events
 from footfall.plans.navigation import follow_views
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot
 
 log = logging.getLogger(__name__)
@@ -67,14 +68,18 @@ def measure_hit_rate(predictions: DataFrame, moves: DataFrame) -> float | None:
 
 @job
 def next_page_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, limits: BotLimits = DEFAULT_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    limits: BotLimits = DEFAULT_LIMITS,
+    days: Days = None,
 ) -> DataFrame:
     """Predict the three likeliest next pages of every page, for instance to load them ahead of time.
 
     Learns from the moves before ``cutoff``, and logs how many of the later moves it would have hit.
     """
     moves = snapshot(
-        follow_views(clean_events(spark, data_dir, limits))
+        follow_views(clean_events(spark, data_dir, limits, days))
         .where(F.col("to_uri").isNotNull())
         .groupBy(before("arrived_at", cutoff).alias("for_training"), "from_uri", "to_uri")
         .agg(F.count("*").alias("moves"))

@@ -12,6 +12,7 @@ from footfall.models.training import DEFAULT_CUTOFF, before, fit_logistic, weigh
 from footfall.operators.ranking import top_per_group
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, in_sessions
 from footfall.plans.sessions import session_seconds
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot
 
 
@@ -59,11 +60,15 @@ def predict_purchases(clean: DataFrame, cutoff: date = DEFAULT_CUTOFF, opening_e
 
 @job
 def purchase_propensity(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, limits: BotLimits = DEFAULT_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    limits: BotLimits = DEFAULT_LIMITS,
+    days: Days = None,
 ) -> DataFrame:
     """Tell after three events whether a session is likely to buy, early enough to act on it.
 
     Learns from the clean sessions that end before ``cutoff``. Returns a ``score`` from 0 to 1 and the real
     outcome for each later one that has three events without a purchase.
     """
-    return predict_purchases(clean_events(spark, data_dir, limits), cutoff)
+    return predict_purchases(clean_events(spark, data_dir, limits, days), cutoff)

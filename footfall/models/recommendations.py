@@ -20,6 +20,7 @@ from footfall.operators.ranking import top_per_group
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events
 from footfall.plans.products import product_views
+from footfall.sources.tables import Days
 from footfall.workspace import Snapshot, snapshot
 
 
@@ -77,11 +78,15 @@ def recommend_products(views: DataFrame, count: int = 5) -> DataFrame:
 
 @job
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, limits: BotLimits = DEFAULT_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    limits: BotLimits = DEFAULT_LIMITS,
+    days: Days = None,
 ) -> DataFrame:
     """Suggest five products to each visitor that people with a similar taste viewed and the visitor hasn't.
 
     Uses the clean product views before ``cutoff``. One row per user and ``position``, best first.
     """
-    views = product_views(clean_events(spark, data_dir, limits))
+    views = product_views(clean_events(spark, data_dir, limits, days))
     return recommend_products(views.where(F.col("user_id").isNotNull() & before("occurred_at", cutoff)))

@@ -11,6 +11,7 @@ from footfall.catalog import job
 from footfall.functions.events import is_click, is_purchase, is_view
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, in_sessions
 from footfall.plans.sessions import session_seconds
+from footfall.sources.tables import Days
 from footfall.workspace import run_together, snapshot
 
 _MEASURES = ("page_views", "click_count", "purchases", "seconds")
@@ -62,10 +63,12 @@ def segment_sessions(clean: DataFrame, segments: int = 6, starts: int = 4) -> Da
 
 
 @job
-def session_segments(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def session_segments(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Let the data suggest six kinds of session, as a second opinion on the hand-written archetypes.
 
     One row per clean session, with its views, clicks, purchases and length, and the ``segment`` from 0 to 5
     that k-means puts it in.
     """
-    return segment_sessions(clean_events(spark, data_dir, limits))
+    return segment_sessions(clean_events(spark, data_dir, limits, days))

@@ -6,22 +6,31 @@ times would need hundreds of thousands. Three exact devices keep the number of s
 * a state's steps onto itself are solved for directly;
 * after every few steps, the best combination of those steps is taken (restarted GMRES, in the form
   of reduced rank extrapolation), which needs only their inner products;
-* when that gains little, states with one or two successors are substituted away, which halves the
-  length of long corridors of pages.
+* when that gains little, states are eliminated, which takes the same time however slowly the walk mixes.
+
+So there is no limit on the steps: either the residual falls fivefold, or the equations become fewer.
 """
 
+import math
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.closure import visits_matrix
 from footfall.operators.frames import stack
 from footfall.operators.skew import Lookup, lookup
 from footfall.workspace import Snapshot, snapshot, table_snapshot
 
 _STEPS_PER_CYCLE = 9
-_MAX_CYCLES = 200
 _SLOW_PROGRESS = 0.2
-_CORRIDOR_WIDTH = 2
+_BLOCK_STATES = 512
+_ELIMINATIONS_PER_CYCLE = 4
+# How many new terms a state's elimination may cost at first. Each slow cycle doubles it.
+_FIRST_ALLOWANCE = 64
+# Stands for a state whose value is 1, so that an equation's constant is a term like the others.
+_ONE = -1
 
 
 def solve_chain(states: DataFrame, terms: DataFrame, tolerance: float = 1e-12) -> DataFrame:
@@ -44,14 +53,25 @@ def solve_chain(states: DataFrame, terms: DataFrame, tolerance: float = 1e-12) -
 def _settle(start: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:
     """Improve each state's ``value`` until the ``residual``, by which its equation still fails, is negligible."""
     vector, links = _without_loops(start, terms)
-    for _ in range(_MAX_CYCLES):
-        if vector.metrics["worst"] <= tolerance:
-            return vector.frame.select("state", (F.col("value") + F.col("residual")).alias("value"))
+    allowance, eliminated = _FIRST_ALLOWANCE, []
+    while vector.metrics["worst"] > tolerance:
         before = vector.metrics["norm"]
         vector = _cycle(vector, links)
         if vector.metrics["norm"] > _SLOW_PROGRESS * before:
-            vector, links = _without_loops(*_skip_corridors(vector.frame, links.frame.where("state <> source")))
-    raise ArithmeticError(f"The chain did not settle; its worst residual is {vector.metrics['worst']}")
+            for _ in range(_ELIMINATIONS_PER_CYCLE):
+                if vector.rows:
+                    solved, others = _eliminate(vector, links, allowance, seed=len(eliminated))
+                    eliminated.append((vector.frame.select("state", "value"), solved))
+                    vector, links = _without_loops(*others)
+            allowance *= 2
+
+    values = vector.frame.selectExpr("state", "value + residual AS value")
+    for earlier_values, solved in reversed(eliminated):
+        known = table_snapshot(values)
+        sources = Lookup(solved, ["source"], known.bytes).join(known.frame.toDF("source", "value"), "left")
+        derived = sources.selectExpr("state", f"weight * if(source = {_ONE}, 1, value) AS value")
+        values = stack(earlier_values, known.frame, derived).groupBy("state").agg(F.sum("value").alias("value"))
+    return values
 
 
 def _measured(vector: DataFrame) -> Snapshot:
@@ -107,21 +127,54 @@ def _best_mix(gram: np.ndarray) -> list[float]:
     return mix.tolist() if left_over <= _SLOW_PROGRESS * gram[0, 0] else [1.0] * len(mix)
 
 
-def _skip_corridors(vector: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Substitute the equation of every state with few terms into the equations that use that state."""
-    widths = links.groupBy("state").count()
-    corridors = snapshot(vector.join(widths.where(F.col("count") <= _CORRIDOR_WIDTH), "state", "left_semi"))
-    onward = (
-        lookup(links, corridors, ["state"])
-        .groupBy(F.col("state").alias("source"), "residual")
-        .agg(F.collect_list(F.struct("source", "weight")).alias("onward"))
-    )
-    joined = snapshot(lookup(links, onward, ["source"], "left")).frame
-    inherited = joined.selectExpr("state", "weight * residual AS residual")
-    new_vector = stack(vector, inherited).groupBy("state").agg(F.max("value"), F.sum("residual"))
-    new_terms = (
-        joined.withColumn("next", F.explode_outer("onward"))
-        .groupBy("state", F.coalesce("next.source", "source").alias("source"))
-        .agg(F.expr("sum(weight * coalesce(next.weight, 1)) AS weight"))
-    )
-    return table_snapshot(new_vector.toDF(*vector.columns)).frame, table_snapshot(new_terms).frame
+def _eliminate(
+    vector: Snapshot, links: Snapshot, allowance: int, seed: int
+) -> tuple[Snapshot, tuple[DataFrame, DataFrame]]:
+    """Express what some states still lack by what the others lack, and give the others' equations without them.
+
+    States are dealt into blocks. Of two neighbours in different blocks, only the one that costs fewer new terms
+    may go. So the states that go touch each other only within a block, and each block is solved by itself.
+    """
+    blocks = math.ceil(vector.rows / _BLOCK_STATES)
+
+    def block_of(state: str) -> str:
+        return f"pmod(xxhash64({seed}, {state}), {blocks})"
+
+    constants = vector.frame.selectExpr("state", f"{_ONE}L AS source", "residual AS weight")
+    terms = stack(links.frame.where("state <> source"), constants)
+    crossing = links.frame.where(f"{block_of('state')} <> {block_of('source')}")
+    ends = crossing.selectExpr("stack(2, state, source, true, source, state, false) AS (state, other, outgoing)")
+    cost = F.expr(f"struct(count_if(outgoing) * count_if(NOT outgoing) AS terms, xxhash64(state, {seed}) AS lot)")
+    costs = table_snapshot(ends.groupBy("state").agg(cost.alias("cost")))
+    rivals = Lookup(ends, ["other"], costs.bytes).join(costs.frame.toDF("other", "rival"))
+    judged = stack(costs.frame, rivals).groupBy("state").agg(F.min("cost").alias("cost"), F.min("rival").alias("rival"))
+    staying = table_snapshot(judged.where(f"rival < cost OR cost.terms > {allowance}D").select("state"))
+
+    marks = staying.frame.selectExpr("state AS source", "true AS stays")
+    going = Lookup(lookup(terms, staying, ["state"], "left_anti"), ["source"], staying.bytes).join(marks, "left")
+    going = table_snapshot(going.withColumn("inner", F.expr(f"stays IS NULL AND source <> {_ONE}"))).frame
+    within = going.where(f"inner OR source = {_ONE}").withColumn("block", F.expr(block_of("state"))).groupBy("block")
+    visits = table_snapshot(within.applyInArrow(_solve_block, "state long, via long, visits double"))
+    exits = going.where("NOT inner").selectExpr("state AS via", "source", "weight")
+    solved = table_snapshot(_summed(lookup(exits, visits, ["via"]).withColumn("weight", F.expr("visits * weight"))))
+
+    kept = lookup(terms, staying, ["state"], "left_semi")
+    substituted = Lookup(kept, ["source"], solved.bytes).join(solved.frame.toDF("source", "next", "factor"), "left")
+    rewritten = substituted.selectExpr("state", "nvl(next, source) AS source", "weight * nvl(factor, 1) AS weight")
+    others = table_snapshot(_summed(rewritten)).frame
+    start = others.where(f"source = {_ONE}").selectExpr("state", "0D AS value", "weight AS residual")
+    return solved, (start, others.where(f"source <> {_ONE}"))
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("state", "source").agg(F.sum("weight").alias("weight"))
+
+
+def _solve_block(terms: pa.Table) -> pa.Table:
+    """How often a walk from each ``state`` of a block comes ``via`` each other before it leaves the block."""
+    states, inner = np.unique(terms["state"]), terms.filter(terms["inner"])
+    steps = np.zeros((len(states), len(states)))
+    steps[states.searchsorted(inner["state"]), states.searchsorted(inner["source"])] = inner["weight"]
+    visits = visits_matrix(steps)
+    rows, columns = np.nonzero(visits)
+    return pa.table({"state": states[rows], "via": states[columns], "visits": visits[rows, columns]})

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.catalog import job
 from footfall.plans.cleaning import label_direct_visits
 from footfall.schema import DIRECT_CHANNEL
-from footfall.sources.tables import read_weblog
+from footfall.sources.tables import Days, read_weblog
 
 VIEW_NAME = "labelled_weblog"
 
@@ -23,14 +23,18 @@ def publish_view(events: DataFrame, name: str = VIEW_NAME) -> None:
 
 @job
 def weblog_sql_view(
-    spark: SparkSession, data_dir: str, question: str = EVENTS_BY_CHANNEL_AND_TYPE, name: str = VIEW_NAME
+    spark: SparkSession,
+    data_dir: str,
+    question: str = EVENTS_BY_CHANNEL_AND_TYPE,
+    name: str = VIEW_NAME,
+    days: Days = None,
 ) -> DataFrame:
     """Answer a one-off question in SQL, over a view of the whole log with direct visits labelled.
 
     The view keeps bots and rows without a time. The default question counts events and addresses per
     channel and event type, with the first and last time of each.
     """
-    publish_view(read_weblog(spark, data_dir), name)
+    publish_view(read_weblog(spark, data_dir, days), name)
     return spark.sql(question)
 
 

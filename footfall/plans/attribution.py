@@ -3,7 +3,6 @@
 A touch is one session of one user; its first event gives its channel and its place in time.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +10,14 @@ from footfall.catalog import job
 from footfall.functions.clock import WEEK, seconds
 from footfall.functions.events import EVENT_ORDER, is_purchase, purchase_amount
 from footfall.functions.numbers import total
+from footfall.operators.closure import expected_arrivals
 from footfall.operators.frames import stack
-from footfall.operators.markov import solve_chain
 from footfall.operators.ordered import following, ordered_groups, row_number, running_sum
 from footfall.operators.ranking import number_rows
-from footfall.operators.skew import lookup
+from footfall.operators.skew import Lookup, lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, in_sessions
-from footfall.workspace import Snapshot, snapshot
-
-# Up to this many channels, the chain between them is one small matrix.
-MAX_DENSE_CHANNELS = 500
+from footfall.sources.tables import Days
+from footfall.workspace import snapshot
 
 # The order of the marks that share a moment on a user's timeline.
 _LOOK_BACK, _TOUCH, _PURCHASE = range(3)
@@ -123,8 +120,12 @@ def count_journey_steps(clean: DataFrame) -> DataFrame:
     )
 
 
-def estimate_removal_effects(clean: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS) -> DataFrame:
-    """Per channel, the chance of a first purchase with all channels and with this one a dead end."""
+def estimate_removal_effects(clean: DataFrame) -> DataFrame:
+    """Per channel, the chance of a first purchase with all channels and with this one a dead end.
+
+    A channel's removal loses the chance of reaching it times the chance of buying from there. Both follow for all
+    channels at once from the expected arrivals between the states: the start, the channels and the purchase.
+    """
     steps = snapshot(count_journey_steps(clean), journeys=F.sum("starts"))
     per_channel = steps.frame.groupBy("utm_medium").agg(
         F.sum("steps").alias("touches"),
@@ -132,80 +133,54 @@ def estimate_removal_effects(clean: DataFrame, max_dense_channels: int = MAX_DEN
         (F.sum("buys") / F.sum("steps")).alias("buy_chance"),
     )
     channels = number_rows(per_channel, ["utm_medium"], "number")
-    targets = channels.frame.selectExpr("utm_medium AS next_channel", "number AS next_number")
-    moves = lookup(lookup(steps, channels, ["utm_medium"]), targets, ["next_channel"]).selectExpr(
-        "number", "next_number", "steps / touches AS chance"
-    )
-    solve = _solve_dense if channels.rows <= max_dense_channels else _solve_sparse
-    return solve(channels, moves).select(
+    start, bought = 0, channels.rows + 1
+    targets = channels.frame.selectExpr("utm_medium AS next_channel", "number AS target")
+    onward = Lookup(lookup(steps, channels, ["utm_medium"]), ["next_channel"], channels.bytes).join(targets)
+    moves = stack(
+        channels.frame.selectExpr(f"{start} AS origin", "number AS target", "start_chance AS chance"),
+        onward.selectExpr("number AS origin", "target", "steps / touches AS chance"),
+        channels.frame.selectExpr("number AS origin", f"{bought} AS target", "buy_chance AS chance"),
+    )
+    wanted = {"from_start": f"origin = {start}", "returns": "origin = target", "buying": f"target = {bought}"}
+    arrivals = snapshot(
+        expected_arrivals(moves, bought + 1)
+        .where(" OR ".join(wanted.values()))
+        .groupBy(F.expr(f"if(origin = {start}, target, origin) AS number"))
+        .agg(*(F.expr(f"sum(if({condition}, arrivals, 0)) AS {name}") for name, condition in wanted.items())),
+        base=F.expr(f"nvl(max(if(number = {bought}, from_start, NULL)), 0D)"),
+    )
+    base = F.lit(min(arrivals.metrics["base"], 1.0))
+    lost = F.expr("nvl(from_start / (1 + returns) * buying, 0)")
+    return lookup(channels, arrivals, ["number"], "left").select(
         "utm_medium",
         "touches",
-        *(F.expr(f"least(greatest({name}, 0D), 1D) AS {name}") for name in ("base_probability", "probability_without")),
-    )
-
-
-def _solve_dense(channels: Snapshot, moves: DataFrame) -> DataFrame:
-    """A channel's removal loses the chance of reaching it times the chance of buying from there."""
-    ends = np.array(sorted(channels.frame.select("number", "start_chance", "buy_chance").collect())).reshape(-1, 3)
-    matrix = np.zeros((channels.rows, channels.rows))
-    for number, next_number, chance in moves.collect():
-        matrix[number - 1, next_number - 1] = chance
-    visits = np.linalg.inv(np.eye(channels.rows) - matrix)
-    start, buying = ends[:, 1], visits @ ends[:, 2]
-    base = float(start @ buying)
-    without = base - (start @ visits) / np.diag(visits) * buying
-    by_number = F.lit(without.tolist()).cast("array<double>")
-    return channels.frame.withColumns(
-        {"base_probability": F.lit(base), "probability_without": F.element_at(by_number, F.col("number").cast("int"))}
-    )
-
-
-def _solve_sparse(channels: Snapshot, moves: DataFrame) -> DataFrame:
-    """Solve one copy of the chain per removed channel, and copy 0 with all of them, side by side."""
-
-    def copies(rows: DataFrame) -> DataFrame:
-        removed = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(channels.rows)))
-        return rows.withColumn("removed", removed).where("removed <> number")
-
-    def state(number: str) -> str:
-        return f"removed * {channels.rows + 1} + {number}"
-
-    states = copies(channels.frame).selectExpr(
-        f"{state('number')} AS state", "buy_chance AS constant", "removed", "start_chance"
-    )
-    terms = (
-        copies(moves)
-        .where("removed <> next_number")
-        .selectExpr(f"{state('number')} AS state", f"{state('next_number')} AS source", "chance AS weight")
-    )
-    outcomes = snapshot(
-        solve_chain(states, terms)
-        .groupBy(F.col("removed").alias("number"))
-        .agg(F.expr("sum(start_chance * value) AS probability_without")),
-        base=F.expr("max(if(number = 0, probability_without, NULL))"),
+        base.alias("base_probability"),
+        F.greatest(base - lost, F.lit(0.0)).alias("probability_without"),
     )
-    joined = lookup(channels, outcomes, ["number"], "left").fillna({"probability_without": 0.0})
-    return joined.withColumn("base_probability", F.lit(outcomes.metrics["base"]))
 
 
 @job
-def channel_attribution(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def channel_attribution(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Share out revenue among the channels that brought each buyer in the seven days before the purchase.
 
     One row per channel, under three models: all to the first touch, all to the last, or equal parts. A
     purchase without a touch counts for its own channel, so each column adds up to the same revenue.
     """
-    return attribute_revenue(clean_events(spark, data_dir, limits))
+    return attribute_revenue(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def channel_removal_effect(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def channel_removal_effect(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Estimate what switching a channel off would cost, from a Markov chain over users' ways to a first purchase.
 
     One row per channel. ``base_probability`` is the chance that a new user buys, and
     ``probability_without`` is that chance if everyone who reaches this channel is lost.
     """
-    return estimate_removal_effects(clean_events(spark, data_dir, limits))
+    return estimate_removal_effects(clean_events(spark, data_dir, limits, days))
 
 
 TOUCHES_SQL = f"""

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.clock import WEEK, seconds, tick, week_start
-from footfall.functions.events import EVENT_ORDER, at_first_event, is_purchase, is_type, revenue
+from footfall.functions.events import EVENT_ORDER, at_first_event, is_purchase, is_type, wide_revenue
+from footfall.functions.numbers import narrowed
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot
 
 
@@ -33,14 +35,14 @@ def follow_members(clean: DataFrame, follow_up_seconds: int = WEEK) -> DataFrame
             F.to_date("joined_at").alias("joined_on"),
             F.bool_or(is_type("LOGIN")).alias("logged_in"),
             F.min(F.when(is_purchase(), tick("occurred_at") - tick("joined_at"))).alias("wait"),
-            revenue().alias("amount"),
+            wide_revenue().alias("amount"),
         )
     )
     return outcomes.groupBy(week_start("joined_on").alias("week_start"), F.col("joined_by").alias("utm_medium")).agg(
         F.count("*").alias("members"),
         F.count_if("logged_in").alias("logged_in"),
         F.count("wait").alias("buyers"),
-        F.sum("amount").alias("total_amount"),
+        narrowed(F.sum("amount")).alias("total_amount"),
         F.avg("wait").alias("avg_seconds_to_purchase"),
     )
 
@@ -91,31 +93,37 @@ def count_active_users(clean: DataFrame, window_days: int = 7) -> DataFrame:
 
 
 @job
-def signup_to_purchase(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def signup_to_purchase(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show which channels bring members who become active, by what they do in the week after signing up.
 
     One row per week and channel of the first sign-up: members, those who log in, those who buy, their
     revenue, and the buyers' mean time to a first purchase.
     """
-    return follow_members(clean_events(spark, data_dir, limits))
+    return follow_members(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def channel_retention_cohorts(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def channel_retention_cohorts(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show which channels bring people who return, as weekly retention by first week and first channel.
 
     One row per cohort and later week in which any of its users is active, through whichever channel.
     """
-    return measure_retention(clean_events(spark, data_dir, limits))
+    return measure_retention(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def rolling_active_users(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def rolling_active_users(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Track the size of the audience with exact daily, new and seven-day counts of users.
 
     One row per day with clean events. A user is new on the day of their first clean event in the log.
     """
-    return count_active_users(clean_events(spark, data_dir, limits))
+    return count_active_users(clean_events(spark, data_dir, limits, days))
 
 
 SIGNUP_TO_PURCHASE_SQL = f"""

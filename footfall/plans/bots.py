@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.addresses import network_of
 from footfall.functions.events import is_purchase, purchase_amount, revenue
-from footfall.functions.numbers import total
+from footfall.functions.numbers import narrowed, total, wide_total
 from footfall.operators.frames import generated, stack
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import (
@@ -25,7 +25,7 @@ from footfall.plans.cleaning import (
 )
 from footfall.schema import BIGINT, DATE, DIRECT_CHANNEL, TEXT, columns
 from footfall.sources.day_store import DayStore
-from footfall.sources.tables import read_table, read_weblog
+from footfall.sources.tables import Days, read_table, read_weblog
 from footfall.workspace import new_folder
 
 # The counts at which a single session is a bot's.
@@ -117,7 +117,7 @@ def sweep_limits(
             F.count("ip").alias("flagged_ip_days"),
             F.count_distinct("ip").alias("flagged_ips"),
             total("events").alias("flagged_events"),
-            total("total_amount").alias("flagged_amount"),
+            narrowed(total("total_amount")).alias("flagged_amount"),
         )
     )
 
@@ -134,7 +134,7 @@ def measure_bot_impact(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) ->
             F.count_if(dropped & ~has_ip).alias("null_ip_dropped"),
             F.count_if(~dropped).alias("clean_events"),
             revenue().alias("raw_amount"),
-            total(F.when(~dropped, purchase_amount())).alias("clean_amount"),
+            narrowed(wide_total(F.when(~dropped, purchase_amount()))).alias("clean_amount"),
             (100 * F.count_if(is_purchase()) / F.count("*")).alias("raw_rate"),
             F.try_divide(100 * F.count_if(~dropped & is_purchase()), F.count_if(~dropped)).alias("clean_rate"),
         )
@@ -191,23 +191,27 @@ def evaluate_rules(events: DataFrame, labels: DataFrame, limits: BotLimits = DEF
 
 
 @job
-def bot_ips_by_week(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def bot_ips_by_week(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Catch patient bots by applying the limits to each run of seven days instead of to one.
 
     One row per address and window, for windows that end on a day with events. ``flagged_days`` is how many
     of its days the daily rule flags; at 0, only this job sees the bot.
     """
-    return detect_slow_bots(read_weblog(spark, data_dir), limits)
+    return detect_slow_bots(read_weblog(spark, data_dir, days), limits)
 
 
 @job
-def bot_ips_overall(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def bot_ips_overall(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Apply the limits to the whole log at once, as the widest list of suspects for a person to go through.
 
     One row per address, with its ``active_days`` and the ``flagged_days`` on which the daily rule caught
     it.
     """
-    return detect_lifetime_bots(read_weblog(spark, data_dir), limits)
+    return detect_lifetime_bots(read_weblog(spark, data_dir, days), limits)
 
 
 @job
@@ -225,43 +229,49 @@ def ip_block_list(
 
 
 @job
-def bot_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def bot_threshold_sweep(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Try a grid of bot limits in one pass, to see what tightening or loosening the rule would cost.
 
     One row per pair of limits: the address days and addresses that it flags, their events and their
     revenue.
     """
-    return sweep_limits(read_weblog(spark, data_dir))
+    return sweep_limits(read_weblog(spark, data_dir, days))
 
 
 @job
-def bot_impact_by_channel(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def bot_impact_by_channel(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show which campaigns look better than they are, by each channel's daily figures with and without bots.
 
     ``raw_events`` splits into ``bot_events``, ``null_ip_dropped`` and ``clean_events``. The rates are
     unrounded purchases per 100 events. A channel that only bots used keeps its row.
     """
-    return measure_bot_impact(read_weblog(spark, data_dir), limits)
+    return measure_bot_impact(read_weblog(spark, data_dir, days), limits)
 
 
 @job
-def subnet_bot_swarms(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def subnet_bot_swarms(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Catch attackers who rotate through neighbouring addresses, by applying the limits per day to /24 networks.
 
     ``ips`` counts the network's active addresses and ``bot_ips`` those that are bots alone. IPv6 is left
     out.
     """
-    return detect_swarms(read_weblog(spark, data_dir), limits)
+    return detect_swarms(read_weblog(spark, data_dir, days), limits)
 
 
 @job
-def bot_rule_evaluation(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def bot_rule_evaluation(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Measure how well two fixed rules agree with the hand-labelled sessions.
 
     "ip_day" flags a session with an event from a bot address, and "session" one with 60 views and 3
     purchases. Each gets its confusion counts, precision and recall against every session's latest verdict.
     """
-    return evaluate_rules(read_weblog(spark, data_dir), read_table(spark, data_dir, "session_labels"), limits)
+    return evaluate_rules(read_weblog(spark, data_dir, days), read_table(spark, data_dir, "session_labels"), limits)
 
 
 BOT_IPS_BY_WEEK_SQL = f"""

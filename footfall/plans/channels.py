@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.clock import week_start
-from footfall.functions.events import at_first_event, is_purchase, is_view, revenue
-from footfall.functions.numbers import total
+from footfall.functions.events import at_first_event, is_purchase, is_view, wide_revenue
+from footfall.functions.numbers import narrowed, total
 from footfall.operators.frames import stack
 from footfall.operators.ordered import group_sum, ordered_groups
 from footfall.operators.ranking import mark_quantile
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, in_sessions
-from footfall.plans.daily import DAILY_RESULTS_SQL, channel_totals, total_channels
+from footfall.plans.daily import DAILY_RESULTS_SQL, total_channels
 from footfall.plans.sessions import CLEAN_SESSIONS_SQL, session_seconds
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot
 
 
@@ -26,7 +27,7 @@ def measure_engagement(clean: DataFrame) -> DataFrame:
             session_seconds().alias("seconds"),
             F.count_if(is_view()).alias("views"),
             F.bool_or(is_purchase()).alias("bought"),
-            revenue().alias("amount"),
+            wide_revenue().alias("amount"),
         )
     ).frame
     by_length = sessions.groupBy("utm_medium", "seconds").agg(
@@ -53,27 +54,28 @@ def measure_engagement(clean: DataFrame) -> DataFrame:
             (F.sum("single_views") / count).alias("single_view_share"),
             (F.sum("buying") / count).alias("buying_share"),
             total("buyers").alias("buyers"),
-            (F.sum("amount") / count).alias("amount_per_session"),
+            (F.sum("amount").cast("double") / count).alias("amount_per_session"),
         )
     )
 
 
 def roll_up_weeks(clean: DataFrame) -> DataFrame:
     """Figures per week and channel, with subtotals per week, per channel and overall."""
-    sums = ("total_count", "purchase_count", "total_amount")
     # The cube multiplies its input by four, so it gets one row per buyer and not one per event.
     per_buyer = clean.groupBy(
         week_start("agg_date").alias("week_start"), "utm_medium", F.when(is_purchase(), F.col("user_id")).alias("buyer")
-    ).agg(*channel_totals())
+    ).agg(F.count("*").alias("events"), F.count_if(is_purchase()).alias("purchases"), wide_revenue().alias("amount"))
     level = F.get(F.lit(["week_channel", "week", "channel", "total"]), F.grouping_id().cast("int"))
     return (
         per_buyer.cube("week_start", "utm_medium")
         .agg(
             level.alias("level"),
-            *(F.sum(name).alias(name) for name in sums),
+            F.sum("events").alias("total_count"),
+            F.sum("purchases").alias("purchase_count"),
+            narrowed(F.sum("amount")).alias("total_amount"),
             F.count_distinct("buyer").alias("buyers"),
         )
-        .select("level", "week_start", "utm_medium", *sums, "buyers")
+        .select("level", "week_start", "utm_medium", "total_count", "purchase_count", "total_amount", "buyers")
         .withColumn("conversion_rate", 100 * F.col("purchase_count") / F.col("total_count"))
     )
 
@@ -97,33 +99,39 @@ def track_channels(clean: DataFrame) -> DataFrame:
 
 
 @job
-def channel_engagement(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def channel_engagement(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Judge channels by the quality of their sessions instead of by their number of events.
 
     One row per channel of a clean session's first event: views and revenue per session, the lower median
     length, the shares of single-view and of buying sessions, and the distinct buyers.
     """
-    return measure_engagement(clean_events(spark, data_dir, limits))
+    return measure_engagement(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def channel_week_rollup(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def channel_week_rollup(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Produce the weekly channel report, with subtotals by week, by channel and overall.
 
     ``level`` tells the four kinds of row apart, and weeks begin on Monday. Rates and distinct buyers are
     computed anew at each level, so they don't add up.
     """
-    return roll_up_weeks(clean_events(spark, data_dir, limits))
+    return roll_up_weeks(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def channel_daily_trend(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def channel_daily_trend(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Spot channels that are rising or fading, without being misled by the weekday.
 
     One row per day and channel: its share of the day's clean events, its growth on the same weekday a week
     earlier, and its conversion rate over the last seven days.
     """
-    return track_channels(clean_events(spark, data_dir, limits))
+    return track_channels(clean_events(spark, data_dir, limits, days))
 
 
 CHANNEL_ENGAGEMENT_SQL = f"""

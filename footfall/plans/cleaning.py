@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.events import channel, is_purchase, is_view, revenue
+from footfall.functions.events import channel, is_purchase, is_view, wide_revenue
+from footfall.operators.frames import stack
 from footfall.operators.skew import Lookup
 from footfall.schema import DIRECT_CHANNEL, EVENT
-from footfall.sources.tables import read_weblog
+from footfall.sources.result_store import ResultStore
+from footfall.sources.tables import Days, read_weblog
 from footfall.workspace import Snapshot, snapshot_of
 
 ADDRESS_DAY = ("agg_date", "ip")
@@ -22,10 +24,19 @@ ADDRESS_DAY = ("agg_date", "ip")
 
 @dataclass(frozen=True)
 class BotLimits:
-    """The two counts that make an address a bot; both are inclusive and both must be reached."""
+    """The two counts that make an address a bot; both are inclusive and both must be reached.
+
+    ``judged_in`` may name a result store. Analyses then take the bots that its refreshes found with these counts,
+    and search the log only for the bots of other days.
+    """
 
     page_views: int = 1000
     purchases: int = 50
+    judged_in: str | None = None
+
+    def name(self) -> str:
+        """The two counts as text, under which their verdicts are stored."""
+        return f"{self.page_views} views, {self.purchases} purchases"
 
     def reached(self) -> Column:
         """Whether the row's ``page_view_count`` and ``purchase_count`` reach the limits."""
@@ -56,7 +67,7 @@ def count_address_days(events: DataFrame) -> DataFrame:
         dated(events)
         .where(F.col("ip").isNotNull())
         .groupBy(*ADDRESS_DAY)
-        .agg(F.count("*").alias("events"), *limit_counts(), revenue().alias("total_amount"))
+        .agg(F.count("*").alias("events"), *limit_counts(), wide_revenue().alias("total_amount"))
     )
 
 
@@ -72,14 +83,16 @@ def detect_bots(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) -> DataFr
 
 
 def dropped_addresses(bots: DataFrame) -> DataFrame:
-    """The days and addresses whose events are dropped: each bot, and the null address on its day."""
-    return bots.selectExpr("agg_date", "explode(array(ip, NULL)) AS ip").distinct()
+    """The days and addresses whose events are dropped: each bot, and with each the null address on its day."""
+    return bots.selectExpr("agg_date", "explode(array(ip, NULL)) AS ip")
 
 
 def _join_dropped(dated_events: DataFrame, bots: DataFrame | Snapshot, how: str) -> DataFrame:
     """The events are not shuffled while the bots, and one null address for each, fit a broadcast."""
     measured = snapshot_of(bots)
     dropped = dropped_addresses(measured.frame).withColumn("dropped", F.lit(True))
+    if how != "left_anti":
+        dropped = dropped.distinct()
     return Lookup(dated_events, ADDRESS_DAY, 2 * measured.bytes, spread_by=["log_id"]).join(dropped, how)
 
 
@@ -104,22 +117,30 @@ def in_sessions(events: DataFrame) -> DataFrame:
 
 
 @job
-def bot_ips_by_day(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def bot_ips_by_day(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Name the addresses that the bot rule removes, day by day, with the two counts that convicted them.
 
     Each day is judged on its own. Events without an address or a time never make a bot.
     """
-    return detect_bots(read_weblog(spark, data_dir), limits)
+    if limits.judged_in is None:
+        return detect_bots(read_weblog(spark, data_dir, days), limits)
+    known, judged_days = ResultStore(spark, limits.judged_in).read_bots(limits.name(), days)
+    return stack(known, detect_bots(read_weblog(spark, data_dir, days, without=judged_days), limits))
 
 
 @job
-def clean_events(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def clean_events(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Give the events of people only, as every analysis of visitors sees them.
 
     Adds ``agg_date`` and labels direct visits. Drops events without a time, a bot's events on the days when
     it is one, and those days' events without an address.
     """
-    return clean(read_weblog(spark, data_dir), limits).select("log_id", "agg_date", *EVENT.names)
+    people = remove_bots(dated(read_weblog(spark, data_dir, days)), bot_ips_by_day(spark, data_dir, limits, days))
+    return label_direct_visits(people).select("log_id", "agg_date", *EVENT.names)
 
 
 def clean_sql(log: str = "weblog", suffix: str = "") -> str:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.events import channel, is_bounce, is_click, is_leave, is_purchase, purchase_amount, revenue
-from footfall.functions.numbers import rounded_quotient, truncated_quotient, wide_total
+from footfall.functions.numbers import narrowed, rounded_quotient, truncated_quotient, wide_total
+from footfall.operators.frames import stack
 from footfall.operators.ranking import rank_by_count
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, dated, detect_bots, mark_dropped
 from footfall.schema import BOUNCE_SECONDS
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, ResultTable
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot, snapshot_with_days
 
 
@@ -37,7 +39,7 @@ def _channel_figures(tallies: DataFrame) -> DataFrame:
         "total_count",
         "purchase_count",
         rounded_quotient(F.col("purchase_count") * 100, F.col("total_count"), 5).alias("conversion_rate"),
-        F.col("amount_sum").try_cast("bigint").alias("total_amount"),
+        narrowed(F.col("amount_sum")).alias("total_amount"),
         rounded_quotient(F.col("amount_sum"), F.col("amounts"), 21).alias("avg_amount"),
         truncated_quotient(F.col("duration_sum"), F.col("durations")).alias("avg_duration_seconds"),
         "bounce_count",
@@ -88,6 +90,10 @@ class DailyResults:
     sources: DataFrame
     figures: dict[ResultTable, DataFrame]
 
+    def verdicts(self, limits: BotLimits) -> DataFrame:
+        """The bots as a result store keeps them for later analyses."""
+        return stack(self.bots, self.sources.select("agg_date")).withColumn("rule", F.lit(limits.name()))
+
 
 def compute_daily_results(
     events: DataFrame, limits: BotLimits = DEFAULT_LIMITS, bounce_seconds: int = BOUNCE_SECONDS
@@ -127,33 +133,40 @@ def compute_daily_results(
 
 
 @job
-def channel_summary(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def channel_summary(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show what each acquisition channel brought in per day, bots excluded; the dashboard's main table.
 
     ``conversion_rate`` is purchases per 100 events of any type. Amounts come from purchases only, and
     ``avg_duration_seconds`` (cut toward zero) and ``bounce_count`` from page leaves only. A figure without
     any values is 0.
     """
-    return summarise_channels(clean_events(spark, data_dir, limits))
+    return summarise_channels(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def hourly_traffic(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def hourly_traffic(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show when people use the shop, as clean events per day and hour of the clock.
 
     All event types count. An hour without events has no row.
     """
-    return count_hours(clean_events(spark, data_dir, limits))
+    return count_hours(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def click_pattern(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def click_pattern(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show what the visitors of each channel click on, per day and without bots.
 
     One row per day, channel and element, a missing element included. ``click_rank`` orders a day's rows
     from the most clicked, and equal counts get the same rank.
     """
-    return rank_by_count(count_clicks(clean_events(spark, data_dir, limits)), ["agg_date"], "click_count", "click_rank")
+    clicks = count_clicks(clean_events(spark, data_dir, limits, days))
+    return rank_by_count(clicks, ["agg_date"], "click_count", "click_rank")
 
 
 def rounded_quotient_sql(dividend: str, divisor: str, digits: int) -> str:

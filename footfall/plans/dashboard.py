@@ -20,6 +20,7 @@ from footfall.plans.daily import rounded_quotient_sql
 from footfall.plans.refresh import DEFAULT_DAY
 from footfall.schema import DIRECT_CHANNEL
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, open_results
+from footfall.sources.tables import Days
 from footfall.workspace import new_folder, run_together, snapshot
 
 # Chart labels: the suffix of an hour ("o'clock") and the short name of direct visits.
@@ -171,41 +172,47 @@ def dashboard_bundle(
 
 
 @job
-def dashboard_kpis(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, folder: str | None = None, days: Days = None) -> DataFrame:
     """Compute the tiles at the top of the dashboard, as numbers and as display text, for every stored day.
 
     These are events, purchases, revenue and the mean of the channels' conversion rates. Every channel
     weighs the same in that mean, and a missing rate counts as 0.
     """
-    return format_kpis(compute_kpis(open_results(spark, data_dir, folder).read(CHANNELS)))
+    return format_kpis(compute_kpis(open_results(spark, data_dir, folder).read(CHANNELS, days)))
 
 
 @job
-def dashboard_hour_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def dashboard_hour_series(
+    spark: SparkSession, data_dir: str, folder: str | None = None, days: Days = None
+) -> DataFrame:
     """Prepare the traffic curve: all 24 labelled hours of each stored day, with 0 where nothing is stored.
 
     If overlapping runs stored an hour twice, the later row is shown.
     """
-    return fill_hours(open_results(spark, data_dir, folder).read(HOURS))
+    return fill_hours(open_results(spark, data_dir, folder).read(HOURS, days))
 
 
 @job
-def dashboard_channel_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def dashboard_channel_series(
+    spark: SparkSession, data_dir: str, folder: str | None = None, days: Days = None
+) -> DataFrame:
     """Prepare the four channel charts: a labelled bar per stored row with events, rate, revenue and dwell.
 
     ``position`` follows the order of writing within a day. An empty channel is labelled as direct, and a
     missing rate is shown as 0.
     """
-    return chart_channels(open_results(spark, data_dir, folder).read(CHANNELS))
+    return chart_channels(open_results(spark, data_dir, folder).read(CHANNELS, days))
 
 
 @job
-def dashboard_top_clicks(spark: SparkSession, data_dir: str, count: int = 10, folder: str | None = None) -> DataFrame:
+def dashboard_top_clicks(
+    spark: SparkSession, data_dir: str, count: int = 10, folder: str | None = None, days: Days = None
+) -> DataFrame:
     """Prepare the click chart: each stored day's most clicked rows, labelled "channel / element".
 
     Of rows with equal counts, the one written first comes first.
     """
-    return chart_top_clicks(open_results(spark, data_dir, folder).read(CLICKS), count)
+    return chart_top_clicks(open_results(spark, data_dir, folder).read(CLICKS, days), count)
 
 
 def kpis_sql(channels: str) -> str:

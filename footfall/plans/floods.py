@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.clock import MINUTE, tick, tick_start
 from footfall.functions.events import EVENT_ORDER, is_click, is_purchase, is_view
-from footfall.functions.numbers import total
+from footfall.functions.numbers import narrowed, wide_total
 from footfall.operators.skew import lookup
 from footfall.operators.timeline import number_runs, trailing_sum
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, dated, in_sessions, limit_counts
-from footfall.sources.tables import read_weblog
+from footfall.sources.tables import Days, read_weblog
 from footfall.workspace import snapshot
 
 
@@ -50,7 +50,7 @@ def find_purchase_runs(events: DataFrame, longest_pause: int = 2, min_purchases:
             F.max("occurred_at").alias("ended_at"),
             F.count("*").alias("purchases"),
             F.count_distinct("target_id").alias("products"),
-            total("amount").alias("total_amount"),
+            narrowed(wide_total(F.col("amount"))).alias("total_amount"),
         )
         .where(F.col("purchases") >= min_purchases)
         .drop("run")
@@ -127,42 +127,44 @@ def profile_addresses(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS) ->
 
 
 @job
-def ip_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_request_bursts(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Catch short floods that never reach the daily limits: 60 or more page views within two minutes.
 
     One row per day and address, with the highest count in any such span, when that was first reached, and
     how many of the day's views ended a span that busy. A span may begin on the day before.
     """
-    return find_bursts(read_weblog(spark, data_dir))
+    return find_bursts(read_weblog(spark, data_dir, days))
 
 
 @job
-def rapid_purchase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rapid_purchase_runs(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Catch scripted checkouts: three or more purchases in a session, each within two seconds of the one before.
 
     One row per run, with its times, purchases, distinct products and amount. Bots are included.
     """
-    return find_purchase_runs(read_weblog(spark, data_dir))
+    return find_purchase_runs(read_weblog(spark, data_dir, days))
 
 
 @job
-def traffic_spike_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_spike_minutes(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Give a minute-by-minute view of all traffic that marks sudden jumps and names who sent the most.
 
     ``is_spike`` needs at least 60 events and more than three times the mean of the 60 minutes before.
     Minutes without events have no row.
     """
-    return mark_spikes(read_weblog(spark, data_dir))
+    return mark_spikes(read_weblog(spark, data_dir, days))
 
 
 @job
-def ip_behaviour_profile(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def ip_behaviour_profile(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Describe each address's day, so that a busy office can be told from a bot before anyone blocks it.
 
     Gives its events by type, its distinct sessions, users and pages, its active minutes, its longest pause,
     and the bot rule's verdict.
     """
-    return profile_addresses(read_weblog(spark, data_dir), limits)
+    return profile_addresses(read_weblog(spark, data_dir, days), limits)
 
 
 IP_REQUEST_BURSTS_SQL = """

@@ -23,6 +23,7 @@ from footfall.operators.ordered import ordered_groups, running_min
 from footfall.operators.ranking import mark_quantile
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, in_sessions
 from footfall.plans.sessions import CLEAN_SESSIONS_SQL
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot
 
 
@@ -125,33 +126,39 @@ def find_abandoned_carts(clean: DataFrame, recovery_seconds: int = WEEK) -> Data
 
 
 @job
-def purchase_funnel(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def purchase_funnel(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show where each channel loses people between viewing, clicking, adding to the cart and buying.
 
     Counts clean sessions under the channel of their first event. A stage needs all earlier ones, in any
     order.
     """
-    return count_funnel(clean_events(spark, data_dir, limits))
+    return count_funnel(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def ordered_funnel_timing(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def ordered_funnel_timing(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Time the way from product page over cart and checkout to purchase, to find the step where people hesitate.
 
     A step counts only after the one before. One row per channel and step from 1 to 4, with the clean
     sessions that got there and the lower median of their seconds since the previous step.
     """
-    return time_funnel(clean_events(spark, data_dir, limits))
+    return time_funnel(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def abandoned_carts(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def abandoned_carts(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """List the carts that were left unpaid, for reminders and for judging how many come back unprompted.
 
     One row per clean session without a purchase after its last cart add. ``recovered_at`` is that user's
     next purchase, if it came within seven days.
     """
-    return find_abandoned_carts(clean_events(spark, data_dir, limits))
+    return find_abandoned_carts(clean_events(spark, data_dir, limits, days))
 
 
 PURCHASE_FUNNEL_SQL = f"""

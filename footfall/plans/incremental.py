@@ -1,8 +1,6 @@
 """Updating stored channel figures in place: merging by key, and catching up with late events."""
 
-from collections.abc import Callable
 from datetime import date, datetime, time
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +9,15 @@ from footfall.catalog import job
 from footfall.functions.clock import days_before, wall_time
 from footfall.functions.numbers import total
 from footfall.operators.frames import stack
-from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean, clean_events, clean_sql
+from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean, clean_sql, dated
 from footfall.plans.daily import DAILY_RESULTS_SQL, total_channels
-from footfall.plans.ingest import GROWN_LOG_SQL
+from footfall.plans.ingest import GROWN_LOG_SQL, open_event_store
 from footfall.plans.refresh import DEFAULT_RUN_DATE
 from footfall.schema import BIGINT, DATE, TEXT, TIME, columns
 from footfall.sources.day_store import DayStore
-from footfall.sources.event_store import rejection_reason
+from footfall.sources.event_store import EventStore, rejection_reason
 from footfall.sources.result_store import CHANNELS, MAX_CHANNEL_LENGTH, unique_snapshot
-from footfall.sources.tables import read_table, read_weblog
+from footfall.sources.tables import read_table, read_weblog, table_path
 from footfall.workspace import new_folder, snapshot_with_days
 
 DEFAULT_RUN_TIME = datetime.combine(DEFAULT_RUN_DATE, time(4))
@@ -80,21 +78,18 @@ def channel_results_upsert(
     return store.read("merged_channels").withColumn("action", action)
 
 
-def refresh_touched_days(
-    store: DayStore, read_days: Callable[[list[date]], DataFrame], late_events: DataFrame, limits: BotLimits
-) -> DataFrame:
-    """Recompute in ``channel_counts`` only the days that late events fall on, and show their figures' change.
+def refresh_touched_days(store: DayStore, events: EventStore, days: list[date], limits: BotLimits) -> DataFrame:
+    """Recompute only ``days`` in ``channel_counts`` from the event store, and show their figures' change.
 
     The whole of such a day is read and judged again, since one late view can turn an address into a bot.
     """
-    late, days = snapshot_with_days(late_events.withColumn("log_id", F.monotonically_increasing_id()), "occurred_at")
 
     def figures(state: str) -> DataFrame:
         names = {"total_count": f"events_{state}", "purchase_count": f"purchases_{state}"}
         return store.read("channel_counts", days).withColumnsRenamed(names)
 
     before = figures("before")
-    store.replace_days({"channel_counts": total_channels(clean(stack(read_days(days), late.frame), limits))}, days)
+    store.replace_days({"channel_counts": total_channels(clean(events.read(days), limits))}, days)
     measures = ("events_before", "events_after", "purchases_before", "purchases_after")
     return stack(before, figures("after")).groupBy(*CHANNELS.key).agg(*(total(n).alias(n) for n in measures))
 
@@ -105,14 +100,19 @@ def late_event_refresh(
 ) -> DataFrame:
     """Redo just the days that the waiting events fall on, and show each channel's counts before and after.
 
-    Counts can drop, because a late view can push an address over the bot limits. The first run in a folder
-    starts by storing the counts of the whole log. The waiting events are not appended to the log.
+    Counts can drop, because a late view can push an address over the bot limits. ``folder`` is an event store
+    with the counts beside it; the first run there stores the log and its counts. Each file of waiting events is
+    appended to that store once, so later deliveries build on earlier ones and a rerun changes nothing.
     """
-    store = DayStore(spark, folder or new_folder(spark, "channel-counts"), {"channel_counts": CHANNEL_COUNTS})
+    folder = folder or new_folder(spark, "channel-counts")
+    events = open_event_store(spark, data_dir, folder)
+    store = DayStore(spark, folder, {"channel_counts": CHANNEL_COUNTS})
     if not store.has("channel_counts"):
-        store.replace_days({"channel_counts": total_channels(clean_events(spark, data_dir, limits))}, days=None)
+        store.replace_days({"channel_counts": total_channels(clean(events.read(), limits))}, days=None)
+    events.append_files(table_path(data_dir, "event_batches"), only_unseen=True)
     accepted = read_table(spark, data_dir, "event_batches").where(rejection_reason().isNull())
-    return refresh_touched_days(store, partial(read_weblog, spark, data_dir), accepted, limits)
+    _, days = snapshot_with_days(dated(accepted).select("agg_date").distinct())
+    return refresh_touched_days(store, events, days, limits)
 
 
 CHANNEL_RESULTS_UPSERT_SQL = f"""

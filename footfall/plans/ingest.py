@@ -15,17 +15,17 @@ from footfall.schema import BIGINT, EVENT, EVENT_TYPES, WEBLOG, columns, combine
 from footfall.sources.documents import read_documents, write_documents
 from footfall.sources.event_store import EventStore, with_event_date
 from footfall.sources.result_store import CHANNELS, ResultStore
-from footfall.sources.tables import has_table, read_table, read_weblog
+from footfall.sources.tables import Days, has_table, read_weblog, table_path
 from footfall.workspace import new_folder
 
 DISTINCT_EVENTS = combined(WEBLOG, columns(copies=BIGINT))
 
 
 def open_event_store(spark: SparkSession, data_dir: str, folder: str | None) -> EventStore:
-    """The event store in ``folder``, or in a new one. A new store starts as the log, if there is one yet."""
+    """The event store in ``folder``, or in a new one. It catches up with the log, if there is one yet."""
     store = EventStore(spark, folder or new_folder(spark, "event-store"))
     only_batches = has_table(spark, data_dir, "event_batches") and not has_table(spark, data_dir, "weblog")
-    return store if only_batches else store.start_from(read_weblog(spark, data_dir))
+    return store if only_batches else store.follow(table_path(data_dir, "weblog"))
 
 
 def merge_replays(events: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ def bulk_event_append(spark: SparkSession, data_dir: str, folder: str | None = N
     """Move the waiting batches into the event store, turning away unknown types and malformed addresses.
 
     Returns the events that this run added, each under a new ``log_id`` and with its time in whole seconds.
-    The others go to ``rejected_events`` with a reason, and both counts are logged. A new store starts as a
-    copy of the log.
+    The others go to ``rejected_events`` with a reason, and both counts are logged. The store first takes in
+    what it lacks of the log.
     """
     store = open_event_store(spark, data_dir, folder)
-    report = store.append(read_table(spark, data_dir, "event_batches"))
+    report = store.append_files(table_path(data_dir, "event_batches"), only_unseen=False)
     return store.read().where(F.col("log_id").between(report.first_id, report.last_id))
 
 
@@ -53,20 +53,22 @@ def day_event_scan(
 ) -> DataFrame:
     """Pull one day's raw events out of the event store, for debugging or for a downstream job.
 
-    Only that day's files are opened, and nothing is filtered or relabelled. A new store starts as a copy of
-    the log.
+    Only that day's files are opened, and nothing is filtered or relabelled. The store first takes in what it
+    lacks of the log.
     """
     return open_event_store(spark, data_dir, folder).read([day])
 
 
 @job
-def event_document_export(spark: SparkSession, data_dir: str, export_to: str | None = None) -> DataFrame:
+def event_document_export(
+    spark: SparkSession, data_dir: str, export_to: str | None = None, days: Days = None
+) -> DataFrame:
     """Export the log as JSON documents in the senders' format, say for a search index.
 
     Returns the events as decoded from the written files, so that the export can be checked against the log.
     """
     export_to = export_to or new_folder(spark, "documents")
-    write_documents(read_weblog(spark, data_dir), export_to)
+    write_documents(read_weblog(spark, data_dir, days), export_to)
     return read_documents(spark, export_to).select(*EVENT.names)
 
 
@@ -95,11 +97,11 @@ def ingest_to_dashboard(
     """Run the nightly routine in one go: store the waiting events, then refresh the week from the grown log.
 
     Returns the headline figures of every day in the result store, which is kept in ``results`` below the
-    event store. If only the refresh fails, follow up with ``week_refresh``; a rerun would append again.
+    event store. Files of batches that the store already has are not appended again, so a rerun is safe.
     """
     folder, week = folder or new_folder(spark, "shop"), days_before(run_date)
     events, results = open_event_store(spark, data_dir, folder), ResultStore(spark, f"{folder}/results")
-    events.append(read_table(spark, data_dir, "event_batches"))
+    events.append_files(table_path(data_dir, "event_batches"), only_unseen=True)
     refresh_days(events.read(week), results, limits)
     return compute_kpis(results.read(CHANNELS))
 

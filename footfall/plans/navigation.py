@@ -14,6 +14,7 @@ from footfall.operators.ranking import top_rows
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, in_sessions
 from footfall.plans.sessions import CLEAN_SESSIONS_SQL
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot
 
 DAMPING = 0.85
@@ -48,33 +49,35 @@ def _spelt_path(among: Column) -> Column:
     return F.array_join(steps["section"], PATH_SEPARATOR)
 
 
+def _opening(steps: int) -> list[Column]:
+    """Aggregates: a route's first ``steps`` as its ``path``, and whether it ``goes_on``."""
+    goes_on = F.max("step") > steps
+    # Every section holds one slash, at its start, so an opening cut after a slash sorts as its route does.
+    path = F.concat(_spelt_path(F.col("step") <= steps), F.when(goes_on, f"{PATH_SEPARATOR}/").otherwise(""))
+    return [path.alias("path"), goes_on.alias("goes_on")]
+
+
 def rank_paths(clean: DataFrame, count: int = 100, opening_steps: int = _OPENING_STEPS) -> DataFrame:
-    """The ``count`` commonest routes through the site's sections, each in full.
+    """The ``count`` commonest routes through the site's sections, each in full, from one pass over ``clean``.
 
     A kiosk's route can be longer than one task could hold, so routes are compared by a 128-bit hash
     over all their steps, which adds up from any split of the session. Only the opening is spelt for
-    every session, to order the ties. A longer route is spelt out once it is in the running for the list.
+    every session, to order the ties. Routes that still tie for the list's last places get longer
+    openings until they differ, and only the routes on the list are spelt out.
     """
-    events = in_sessions(clean)
-    views = events.select("session_id", *EVENT_ORDER, section_of(viewed_page()).alias("section"))
-    steps = (
-        ordered_groups(views.where(F.col("section").isNotNull()), ["session_id"], EVENT_ORDER)
-        .add(came_from=previous("section"))
-        .where(~F.col("section").eqNullSafe(F.col("came_from")))
-        .add(step=row_number())
-        .rows()
-    )
-    goes_on = F.count("*") > opening_steps
-    # Every section holds one slash, at its start, so an opening cut after a slash sorts as its route does.
-    opening = F.concat(_spelt_path(F.col("step") <= opening_steps), F.when(goes_on, f"{PATH_SEPARATOR}/").otherwise(""))
-    routes = steps.groupBy("session_id").agg(
-        opening.alias("path"),
-        goes_on.alias("goes_on"),
-        *(F.bit_xor(F.xxhash64(F.lit(half), "step", "section")).alias(f"hash_{half}") for half in range(2)),
-    )
-    buyers = events.where(is_purchase()).select("session_id", F.lit(True).alias("bought")).distinct()
-    counted = snapshot(
-        routes.join(buyers, "session_id", "left")
+    events = in_sessions(clean).withColumn("section", section_of(viewed_page()))
+    events = events.where(F.col("section").isNotNull() | is_purchase())
+    events = snapshot(events.select("session_id", *EVENT_ORDER, "section"))
+    views, purchases = events.frame.where("section IS NOT NULL"), events.frame.where("section IS NULL")
+
+    def steps_of(rows: DataFrame) -> DataFrame:
+        sessions = ordered_groups(rows, ["session_id"], EVENT_ORDER).add(came_from=previous("section"))
+        return sessions.where(~F.col("section").eqNullSafe(F.col("came_from"))).add(step=row_number()).rows()
+
+    hashes = (F.bit_xor(F.xxhash64(F.lit(half), "step", "section")).alias(f"hash_{half}") for half in range(2))
+    spelt = steps_of(views).groupBy("session_id").agg(*_opening(opening_steps), *hashes)
+    routes = snapshot(
+        spelt.join(purchases.selectExpr("session_id", "true AS bought").distinct(), "session_id", "left")
         .groupBy("path", "goes_on", "hash_0", "hash_1")
         .agg(
             F.count("*").alias("sessions"),
@@ -82,18 +85,15 @@ def rank_paths(clean: DataFrame, count: int = 100, opening_steps: int = _OPENING
             F.min("session_id").alias("session_id"),
         )
     ).frame
-    commonest = [F.desc("sessions"), F.col("path")]
-    leaders = snapshot(counted.orderBy(*commonest).limit(count), unspelt=F.count_if("goes_on"))
-    finalists = leaders.frame
-    if leaders.metrics["unspelt"]:
-        tied = lookup(counted.where("goes_on"), leaders, ["sessions", "path"], "left_semi")
-        spelt = (
-            lookup(steps, tied.select("session_id", "sessions", "buying_sessions"), ["session_id"])
-            .groupBy("session_id", "sessions", "buying_sessions")
-            .agg(_spelt_path(F.lit(True)).alias("path"))
-        )
-        finalists = stack(finalists.where("NOT goes_on"), spelt)
-    return top_rows(finalists, commonest, count).select("position", "path", "sessions", "buying_sessions")
+    commonest, route = [F.desc("sessions"), F.col("path")], ["session_id", "sessions", "buying_sessions"]
+    while True:
+        leaders = snapshot(routes.orderBy(*commonest).limit(count), unspelt=F.count_if("goes_on"))
+        if not leaders.metrics["unspelt"]:
+            return top_rows(leaders.frame, commonest, count).select("position", "path", "sessions", "buying_sessions")
+        tied = snapshot(lookup(routes.where("goes_on"), leaders, ["sessions", "path"], "left_semi").select(*route))
+        opening_steps = events.rows if tied.rows == leaders.metrics["unspelt"] else 8 * opening_steps
+        longer = steps_of(lookup(views, tied, ["session_id"])).groupBy(*route).agg(*_opening(opening_steps))
+        routes = snapshot(stack(leaders.frame.where("NOT goes_on"), longer)).frame
 
 
 def rank_pages(clean: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -145,44 +145,50 @@ def estimate_purchase_chances(clean: DataFrame) -> DataFrame:
 
 
 @job
-def page_transitions(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def page_transitions(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Map how people move through the site, as counts of one page view following another in a session.
 
     One row per ordered pair of pages, reloads included, with its moves, its distinct sessions and its
     ``share`` of all moves from the first page.
     """
-    return count_transitions(clean_events(spark, data_dir, limits))
+    return count_transitions(clean_events(spark, data_dir, limits, days))
 
 
 @job
 def top_session_paths(
-    spark: SparkSession, data_dir: str, count: int = 100, limits: BotLimits = DEFAULT_LIMITS
+    spark: SparkSession, data_dir: str, count: int = 100, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
 ) -> DataFrame:
     """Show the commonest whole routes through the site, such as "/ > /shelf > /products", and which ones sell.
 
     A route lists the first path segments of a clean session's views, without immediate repeats. Equally
     common routes are ordered by their text.
     """
-    return rank_paths(clean_events(spark, data_dir, limits), count)
+    return rank_paths(clean_events(spark, data_dir, limits, days), count)
 
 
 @job
-def page_importance(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def page_importance(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Find the pages that the site's traffic revolves around, by PageRank over the moves that people made.
 
     One row per viewed page, with its incoming and outgoing moves. The values of ``importance`` add up to 1.
     """
-    return rank_pages(clean_events(spark, data_dir, limits))
+    return rank_pages(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def page_purchase_probability(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def page_purchase_probability(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Value each page by the chance that someone on it ends up buying, however many steps that takes.
 
     The chance comes from a Markov chain over the views that clean sessions made before their first
     purchase. It is exactly 0 for a page from which no observed way leads to one.
     """
-    return estimate_purchase_chances(clean_events(spark, data_dir, limits))
+    return estimate_purchase_chances(clean_events(spark, data_dir, limits, days))
 
 
 PAGE_MOVES_SQL = f"""

@@ -9,7 +9,7 @@ from footfall.operators.components import label_components
 from footfall.operators.frames import stack
 from footfall.operators.skew import lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, detect_bots
-from footfall.sources.tables import read_weblog
+from footfall.sources.tables import Days, read_weblog
 from footfall.workspace import snapshot
 
 
@@ -40,10 +40,12 @@ def group_linked_addresses(events: DataFrame, limits: BotLimits = DEFAULT_LIMITS
 
 
 @job
-def linked_ip_groups(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def linked_ip_groups(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Uncover a bot's other addresses by following the user accounts that addresses share, over any distance.
 
     One row per address. Its group is named by the group's smallest address, and comes with its numbers of
     addresses, of users, and of addresses that were ever a bot.
     """
-    return group_linked_addresses(read_weblog(spark, data_dir), limits)
+    return group_linked_addresses(read_weblog(spark, data_dir, days), limits)

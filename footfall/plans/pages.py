@@ -13,6 +13,7 @@ from footfall.operators.skew import lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, in_sessions
 from footfall.plans.sessions import CLEAN_SESSIONS_SQL, IDLE_SECONDS
 from footfall.schema import BOUNCE_SECONDS
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot
 
 
@@ -44,7 +45,7 @@ def measure_view_times(clean: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Da
     )
     stay = tick("ended_at") - tick("occurred_at")
     return (
-        ordered_groups(page_events, ["session_id"], EVENT_ORDER)
+        ordered_groups(snapshot(page_events), ["session_id"], EVENT_ORDER)
         .add(ended_at=following("occurred_at"))
         .rows()
         .where("viewed")
@@ -109,41 +110,47 @@ def rate_elements(clean: DataFrame) -> DataFrame:
 
 
 @job
-def page_dwell(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def page_dwell(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None) -> DataFrame:
     """Show which pages hold attention, going by the durations that their page-leave events report.
 
     One row per page, with the mean and the lower median of those durations and the bounces among them.
     """
-    return measure_dwell(clean_events(spark, data_dir, limits))
+    return measure_dwell(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def time_on_page(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def time_on_page(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Estimate time per page from the gap to the session's next view or leave, since few pages report a leave.
 
     A view is measured only if that event follows within 30 minutes. One row per page, without bots.
     """
-    return measure_view_times(clean_events(spark, data_dir, limits))
+    return measure_view_times(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def landing_and_exit_pages(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def landing_and_exit_pages(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show, per channel, which pages bring people in, which lose them and which lead to a sale.
 
     One row per channel of a clean session and viewed page. ``single_view_sessions`` and ``buying_entries``
     are parts of ``entries``, and ``exit_rate`` is exits per view.
     """
-    return count_entries_and_exits(clean_events(spark, data_dir, limits))
+    return count_entries_and_exits(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def element_click_rates(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def element_click_rates(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Show which buttons and links get used on each page, relative to how often the page is seen.
 
     One row per page and clicked element, without bots. ``page_rank`` orders a page's elements by clicks,
     and ``clicks_per_view`` is null for a page without views.
     """
-    return rate_elements(clean_events(spark, data_dir, limits))
+    return rate_elements(clean_events(spark, data_dir, limits, days))
 
 
 PAGE_DWELL_SQL = f"""

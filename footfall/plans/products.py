@@ -9,6 +9,7 @@ from footfall.functions.pages import product_of_order, product_of_page
 from footfall.operators.pairs import count_frequent_pairs
 from footfall.operators.skew import Lookup, lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, in_sessions
+from footfall.sources.tables import Days
 from footfall.workspace import snapshot
 
 
@@ -58,23 +59,27 @@ def pair_products(clean: DataFrame, min_sessions: int = 3) -> DataFrame:
 
 
 @job
-def product_interest(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def product_interest(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Set each product's views against its sales, to see which attract attention and which convert it.
 
     Views, distinct viewers and cart adds come from the product's page; purchases and revenue from orders
     that name it. Bots are excluded.
     """
-    return measure_interest(clean_events(spark, data_dir, limits))
+    return measure_interest(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def products_viewed_together(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def products_viewed_together(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Find products that people compare or combine, as a basis for "also viewed" links.
 
     One row per pair that at least three clean sessions viewed. A ``lift`` above 1 means that the two meet
     more often than their popularity alone explains.
     """
-    return pair_products(clean_events(spark, data_dir, limits))
+    return pair_products(clean_events(spark, data_dir, limits, days))
 
 
 PRODUCT_INTEREST_SQL = f"""

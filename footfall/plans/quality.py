@@ -16,7 +16,7 @@ from footfall.plans.daily import DAILY_RESULTS_SQL, DailyResults, compute_daily_
 from footfall.schema import EVENT_TYPES
 from footfall.sources.event_store import with_event_date
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS, RESULT_TABLES, open_results, unique_snapshot
-from footfall.sources.tables import read_weblog
+from footfall.sources.tables import Days, read_weblog
 from footfall.workspace import run_together, snapshot
 
 
@@ -126,23 +126,25 @@ def match_spellings(events: DataFrame) -> DataFrame:
 
 
 @job
-def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_quality_report(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Track how well senders fill their events, as daily counts of missing, stray and negative values.
 
     Bots are included, events without a time form a row with a null date, and one event can count under
     several faults.
     """
-    return count_field_faults(read_weblog(spark, data_dir))
+    return count_field_faults(read_weblog(spark, data_dir, days))
 
 
 @job
-def result_constraint_check(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def result_constraint_check(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Preview which rows a refresh would set aside, over the whole log and without storing anything.
 
     One row per result row and broken ``rule``, with the ``events`` that the dashboard would then lack. A
     repeated key raises an error.
     """
-    return list_refusals(compute_daily_results(read_weblog(spark, data_dir), limits))
+    return list_refusals(compute_daily_results(read_weblog(spark, data_dir, days), limits))
 
 
 @job
@@ -157,7 +159,7 @@ def stored_result_reconciliation(spark: SparkSession, data_dir: str, folder: str
 
 @job
 def stale_result_days(
-    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None, days: Days = None
 ) -> DataFrame:
     """Audit the stored channel figures against the log, to find days that late events have outdated.
 
@@ -165,28 +167,28 @@ def stale_result_days(
     "missing" if nothing is stored, or "unsupported" if the log gives no rows. ``event_change`` is what a
     refresh would add.
     """
-    fresh = summarise_channels(clean(read_weblog(spark, data_dir), limits))
-    return compare_with_fresh(open_results(spark, data_dir, folder).read(CHANNELS), fresh)
+    fresh = summarise_channels(clean(read_weblog(spark, data_dir, days), limits))
+    return compare_with_fresh(open_results(spark, data_dir, folder).read(CHANNELS, days), fresh)
 
 
 @job
-def log_gaps(spark: SparkSession, data_dir: str, min_minutes: int = 60) -> DataFrame:
+def log_gaps(spark: SparkSession, data_dir: str, min_minutes: int = 60, days: Days = None) -> DataFrame:
     """List the long silences in the log, which point to an outage of the site or of its logging.
 
     One row per pause of at least ``min_minutes`` between any two events, with the events' times and its
     length.
     """
-    return find_silences(read_weblog(spark, data_dir), min_minutes)
+    return find_silences(read_weblog(spark, data_dir, days), min_minutes)
 
 
 @job
-def channel_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_misspellings(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Find mistagged campaign links, which split one channel's figures over several rows.
 
     One row per spelling that differs from a busier one only in case, outer spaces or Unicode form, beside
     that one.
     """
-    return match_spellings(read_weblog(spark, data_dir))
+    return match_spellings(read_weblog(spark, data_dir, days))
 
 
 EVENT_QUALITY_REPORT_SQL = f"""

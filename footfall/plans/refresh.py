@@ -43,7 +43,7 @@ _REPORTED_COUNTS = ("source_events", "bot_ips", "clean_events", "channel_rows",
 def refresh_days(events: DataFrame, store: ResultStore, limits: BotLimits = DEFAULT_LIMITS) -> DailyResults:
     """Recompute all days in ``events`` in one plan and replace them in the store. Pass whole days."""
     results = compute_daily_results(events, limits)
-    store.replace_days(results.figures, results.days)
+    store.replace_days(results.figures, results.days, results.verdicts(limits))
     return results
 
 
@@ -126,7 +126,7 @@ def week_refresh(
     there is one.
     """
     store, results = _prepare_week(spark, data_dir, run_date, limits, folder)
-    store.replace_days(results.figures, results.days)
+    store.replace_days(results.figures, results.days, results.verdicts(limits))
     return report_days(results, days_before(run_date))
 
 

@@ -7,6 +7,7 @@ from footfall.catalog import job
 from footfall.functions.pages import product_of_page, search_term_of
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events
 from footfall.plans.navigation import PAGE_MOVES_SQL, follow_views
+from footfall.sources.tables import Days
 
 
 def follow_searches(clean: DataFrame) -> DataFrame:
@@ -29,12 +30,14 @@ def follow_searches(clean: DataFrame) -> DataFrame:
 
 
 @job
-def site_search_terms(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def site_search_terms(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Find the searches that fail, by whether people go on to a product, search again or leave.
 
     One row per term, decoded and in lower case, counted over clean sessions.
     """
-    return follow_searches(clean_events(spark, data_dir, limits))
+    return follow_searches(clean_events(spark, data_dir, limits, days))
 
 
 SITE_SEARCH_TERMS_SQL = rf"""

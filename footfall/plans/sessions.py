@@ -24,7 +24,7 @@ from footfall.operators.timeline import number_runs
 from footfall.plans.bots import SESSION_LIMITS
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, clean_sql, dated, in_sessions, limit_counts
 from footfall.schema import DIRECT_CHANNEL
-from footfall.sources.tables import read_weblog
+from footfall.sources.tables import Days, read_weblog
 from footfall.workspace import new_folder, snapshot, write_and_read
 
 IDLE_SECONDS = 1800
@@ -144,43 +144,46 @@ def find_concurrency_peaks(events: DataFrame) -> DataFrame:
 
 
 @job
-def session_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def session_summary(spark: SparkSession, data_dir: str, folder: str | None = None, days: Days = None) -> DataFrame:
     """Write the table of sessions that further analyses can start from, and read it back.
 
     One row per session, bots included: its first known user, the channel of its first event, its span,
     counts and revenue, and its entry and exit pages. Events without a time are ignored.
     """
-    return write_and_read(summarise_sessions(read_weblog(spark, data_dir)), folder or new_folder(spark, "sessions"))
+    sessions = summarise_sessions(read_weblog(spark, data_dir, days))
+    return write_and_read(sessions, folder or new_folder(spark, "sessions"))
 
 
 @job
-def session_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_archetypes(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Sort every session into one of seven familiar kinds, by the most telling thing that it did.
 
     In order of precedence: BOT (60 views and 3 purchases), PURCHASE, SIGN_UP, LOGIN, CART_ABANDON, BROWSE
     (two views or more) and BOUNCE.
     """
-    return label_archetypes(read_weblog(spark, data_dir))
+    return label_archetypes(read_weblog(spark, data_dir, days))
 
 
 @job
-def visits_by_inactivity(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def visits_by_inactivity(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Count visits by behaviour instead of by session id, which kiosks keep for weeks and tabs multiply.
 
     A user's visit ends after more than 30 minutes without a clean event. One row per visit, numbered from 1
     per user, with its span, events, distinct session ids and purchases.
     """
-    return split_visits(clean_events(spark, data_dir, limits))
+    return split_visits(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def concurrent_sessions_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+def concurrent_sessions_peak(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Support capacity planning with each hour's highest number of simultaneously open sessions.
 
     A session, a bot's too, is open from its first second to its last. ``peak_at`` is the hour's first
     second at the peak. Hours without events have no row.
     """
-    return find_concurrency_peaks(read_weblog(spark, data_dir))
+    return find_concurrency_peaks(read_weblog(spark, data_dir, days))
 
 
 # ``steps`` holds the clean events of sessions, each with its place ``n``; ``sessions`` has one row each.

@@ -10,7 +10,7 @@ from footfall.operators.ranking import number_rows
 from footfall.operators.skew import Lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events, dated
 from footfall.session import shuffle_partitions
-from footfall.sources.tables import read_weblog
+from footfall.sources.tables import Days, read_weblog
 from footfall.workspace import new_folder, write_and_read
 
 # Sketches of 2**15 entries; both kinds then have a standard error of about 0.6%.
@@ -107,42 +107,46 @@ def estimate_heavy_addresses(events: DataFrame) -> DataFrame:
 
 @job
 def approx_unique_visitors(
-    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, folder: str | None = None, days: Days = None
 ) -> DataFrame:
     """Count visitors per channel for any period from small stored sketches, without going back to the log.
 
     Stores one HyperLogLog sketch per day and channel, and merges those into rows for each "day", each
     "week" and "all". ``events`` is exact, and ``visitors`` is typically within 1%.
     """
-    sketches = sketch_visitors(clean_events(spark, data_dir, limits))
+    sketches = sketch_visitors(clean_events(spark, data_dir, limits, days))
     return estimate_visitors(write_and_read(sketches, folder or new_folder(spark, "visitor-sketches")))
 
 
 @job
-def approx_channel_overlap(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def approx_channel_overlap(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """See which channels reach the same people, so that nobody pays twice for one audience.
 
     One row per pair of channels, with estimates of the users in either and in both. Their errors are
     typically within 1% of the former.
     """
-    return estimate_overlaps(clean_events(spark, data_dir, limits))
+    return estimate_overlaps(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def approx_dwell_quantiles(spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS) -> DataFrame:
+def approx_dwell_quantiles(
+    spark: SparkSession, data_dir: str, limits: BotLimits = DEFAULT_LIMITS, days: Days = None
+) -> DataFrame:
     """Describe dwell time per day and channel by quantiles, since one forgotten tab can ruin a mean.
 
     ``p50``, ``p90`` and ``p99`` are reported durations whose rank is off by at most 0.05% of the
     ``leaves``.
     """
-    return estimate_dwell_quantiles(clean_events(spark, data_dir, limits))
+    return estimate_dwell_quantiles(clean_events(spark, data_dir, limits, days))
 
 
 @job
-def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_ips(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Screen each day for dominant addresses in one cheap scan, without counting every address.
 
     Lists every address with 1% of the day's events and none with under 0.5%. ``events`` is off by less than
     0.1% of the exact ``day_events``.
     """
-    return estimate_heavy_addresses(read_weblog(spark, data_dir))
+    return estimate_heavy_addresses(read_weblog(spark, data_dir, days))

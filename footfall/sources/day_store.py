@@ -45,8 +45,8 @@ class DayStore:
         self.spark = spark
         self._tables = {name: DayTable(spark, f"{folder}/{name}", schemas[name], day_column) for name in schemas}
         self._editions = Folder(spark, f"{folder}/editions")
-        published = self._editions.names()
-        self.edition = self._load(published[-1]) if published else Edition()
+        published = self._editions.last_number(_file_name)
+        self.edition = self._load(_file_name(published)) if published else Edition()
 
     def has(self, name: str) -> bool:
         """Whether a table has ever been published, even without rows."""

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from footfall.functions.addresses import is_malformed_address
 from footfall.functions.clock import SECOND, cut_to
 from footfall.functions.events import has_known_type
 from footfall.schema import EVENT_BATCHES, TEXT, WEBLOG, columns, combined
+from footfall.sources.deliveries import Deliveries, list_files, read_paths
 from footfall.sources.folder import Folder
 from footfall.sources.tables import event_table
 from footfall.workspace import snapshot
@@ -45,12 +47,19 @@ class AppendReport:
 
 
 class EventStore:
-    """The tables ``weblog`` and ``rejected_events`` in one folder, which any job can take as its data."""
+    """The tables ``weblog`` and ``rejected_events`` in one folder, which any job can take as its data.
+
+    New rows are first completed as a delivery below ``intake/<source>``, and their files are then moved into the
+    tables. Opening the store finishes a move that a crash interrupted, so a delivery is stored whole or not at all.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = WEBLOG):
+        self._spark, self._folder = spark, folder
         self.events = event_table(spark, folder, "weblog", schema)
         self.rejected = event_table(spark, folder, "rejected_events", REJECTED_EVENTS)
         self._reserved_ids = Folder(spark, f"{folder}/reserved_ids")
+        for source in Folder(spark, f"{folder}/intake").names():
+            self._move_in(self._intake(source))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All events, or those of some calendar days."""
@@ -62,10 +71,37 @@ class EventStore:
         A log is roughly in time order, so it is copied without a shuffle and still gives large files.
         """
         if not self.events.partitions():
-            self.events.append(with_event_date(events), rebalance=False)
+            self._deliver(self._intake("start"), with_event_date(events), rebalance=False)
+        return self
+
+    def follow(self, log_path: str) -> "EventStore":
+        """Copy the events of another log that the store doesn't have yet, under the ids that they have there."""
+        intake, files = self._intake("log"), list_files(self._spark, log_path)
+        if files == intake.seen_files():
+            return self
+        if intake.count or not self.events.partitions():
+            new = intake.unseen_rows(files, WEBLOG, taken=self.read)
+        elif files == list_files(self._spark, self.events.path):
+            return self
+        else:
+            new = read_paths(self._spark, WEBLOG, [log_path]).exceptAll(self.read())
+        self._deliver(intake, with_event_date(new), rebalance=False, files=sorted(files))
         return self
 
-    def append(self, batches: DataFrame) -> AppendReport:
+    def append_files(self, batches_path: str, only_unseen: bool) -> AppendReport:
+        """:meth:`append` a table of batches, or only those of its files that the last such call didn't have."""
+        files = list_files(self._spark, batches_path)
+        wanted = files - self._intake("batches").seen_files() if only_unseen else files
+        batches = read_paths(self._spark, EVENT_BATCHES, [file.path for file in wanted])
+        return self.append(batches, "batches", files=sorted(files))
+
+    def append_batch(self, events: DataFrame, stream: str, batch_id: int) -> None:
+        """:meth:`append` a batch of a stream once, however often the batch is run."""
+        if not self._intake(stream).has_batch(batch_id):
+            self.append(events.withColumn("batch_id", F.lit(batch_id)), stream, batch_id=batch_id)
+        self._move_in(self._intake(stream))
+
+    def append(self, batches: DataFrame, source: str = "appends", **note: Any) -> AppendReport:
         """Store each valid event under a fresh id with its time cut to seconds; set the others aside.
 
         Repeats are stored again, as they can't be told from a visitor doing the same thing twice.
@@ -89,14 +125,41 @@ class EventStore:
                 "occurred_at": cut_to("occurred_at", SECOND),
             }
         )
-        # The events go last, so that an append which fails earlier has stored none of them.
-        if rejected:
-            self.rejected.append(events.where(F.col("reason").isNotNull()))
-        self.events.append(documents)
+        refused = events.where(F.col("reason").isNotNull()) if rejected else None
+        self._deliver(self._intake(source), documents, refused, **note)
         report = AppendReport(checked.rows - rejected, rejected, first_id, first_id + id_count - 1)
         log.info("Saved %d events and rejected %d", report.saved, report.rejected)
         return report
 
+    def _intake(self, source: str) -> Deliveries:
+        return Deliveries(self._spark, f"{self._folder}/intake/{source}")
+
+    def _deliver(
+        self,
+        intake: Deliveries,
+        events: DataFrame,
+        rejected: DataFrame | None = None,
+        rebalance: bool = True,
+        **note: Any,
+    ) -> None:
+        def write(draft: str) -> None:
+            replace(self.events, path=f"{draft}/events").append(events, rebalance)
+            if rejected is not None:
+                replace(self.rejected, path=f"{draft}/rejected").append(rejected)
+
+        intake.add(write, **note)
+        self._move_in(intake)
+
+    def _move_in(self, intake: Deliveries) -> None:
+        """Move what is left of the last delivery into the tables: a new day as a whole, or else file by file."""
+        for name, table in (("events", self.events), ("rejected", self.rejected)):
+            waiting = f"{intake.path_of(intake.count)}/{name}"
+            source, target = Folder(self._spark, waiting), Folder(self._spark, table.path)
+            for day in source.names():
+                files = (f"{day}/{file}" for file in Folder(self._spark, f"{waiting}/{day}").names())
+                for entry in files if target.has(day) else [day]:
+                    source.move(entry, target, entry)
+
     def _reserve_ids(self, count: int) -> int:
         """The first of ``count`` unused ids.
 

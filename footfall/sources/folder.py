@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,21 @@ class Folder:
         """Whether there is an entry of this name."""
         return self._files.exists(self._entry(name))
 
+    def last_number(self, name_of: Callable[[int], str]) -> int:
+        """The greatest number among entries that are numbered from 1 without gaps; 0 if there is none.
+
+        It is found by bisection, so half a million entries cost forty look-ups. Only a folder whose first entry
+        has been cleared away, oldest first, is listed.
+        """
+        if not self.has(name_of(1)):
+            return int(names[-1].partition(".")[0]) if (names := self.names()) else 0
+        present, absent = 1, 2
+        while self.has(name_of(absent)):
+            present, absent = absent, 2 * absent
+        while (middle := (present + absent) // 2) > present:
+            present, absent = (middle, absent) if self.has(name_of(middle)) else (present, middle)
+        return present
+
     def size_of(self, name: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._files.getContentSummary(self._entry(name)).getLength()
@@ -37,14 +53,20 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear with its whole content, or raise ``FileExistsError`` if the name is taken."""
-        draft = self._entry(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._entry(name)):
-            raise FileExistsError(f"Another run has just written {self._path}/{name}")
+        self.move(draft, self, name)
+
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Rename an entry into ``target``, or raise ``FileExistsError`` if the new name is taken."""
+        if target is not self:
+            self._files.mkdirs(self._hadoop_path(target._path))
+        if target.has(new_name) or not self._files.rename(self._entry(name), target._entry(new_name)):
+            raise FileExistsError(f"Another run has just written {target._path}/{new_name}")
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self._path}/{name}")

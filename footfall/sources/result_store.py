@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, StructType
 
 from footfall.functions.clock import is_among_days
-from footfall.schema import CHANNEL_RESULT, CLICK_RESULT, HOUR_RESULT, TEXT, columns, combined
+from footfall.schema import BIGINT, CHANNEL_RESULT, CLICK_RESULT, DATE, HOUR_RESULT, TEXT, columns, combined
 from footfall.sources.day_store import DayStore, Runs
 from footfall.sources.tables import read_table
-from footfall.workspace import Snapshot, run_together, snapshot
+from footfall.workspace import Snapshot, run_together, snapshot, snapshot_with_days
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +81,8 @@ HOURS = ResultTable("hour", HOUR_RESULT, ("agg_date", "agg_hour"))
 CLICKS = ResultTable("click", CLICK_RESULT, ("agg_date", "utm_medium", "target_id"), ("target_id",))
 RESULT_TABLES = (CHANNELS, HOURS, CLICKS)
 
+_VERDICTS = columns(agg_date=DATE, ip=TEXT, page_view_count=BIGINT, purchase_count=BIGINT, rule=TEXT)
+
 
 class ResultStore:
     """The result tables below one folder, each split by date and each with a table of its refused rows.
@@ -92,7 +94,7 @@ class ResultStore:
         schemas = {table.name: table.schema for table in RESULT_TABLES} | {
             _set_aside(table): combined(table.figures, columns(reasons=ArrayType(TEXT))) for table in RESULT_TABLES
         }
-        self.tables = DayStore(spark, folder, schemas)
+        self.tables = DayStore(spark, folder, schemas | {"verdicts": _VERDICTS})
 
     def read(self, table: ResultTable, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows of a table, or only those of ``days``."""
@@ -102,6 +104,11 @@ class ResultStore:
         """The computed rows that a table refused, with their ``reasons``."""
         return self.tables.read(_set_aside(table), days)
 
+    def read_bots(self, rule: str, days: Collection[date] | None = None) -> tuple[DataFrame, list[date]]:
+        """The bots that refreshes found by ``rule``, and all days that they judged by it, with or without bots."""
+        verdicts, judged = snapshot_with_days(self.tables.read("verdicts", days).where(F.col("rule") == rule))
+        return verdicts.frame.where(F.col("ip").isNotNull()).drop("rule"), judged
+
     def start_from(self, history: Mapping[ResultTable, DataFrame]) -> "ResultStore":
         """Fill new tables with the rows of earlier runs. A table in use is left as it is."""
         if new := {table.name: rows for table, rows in history.items() if not self.tables.has(table.name)}:
@@ -127,13 +134,18 @@ class ResultStore:
             parts[_set_aside(table)] = checked.frame.where(~fits).withColumn("reasons", reasons)
         return {_set_aside(table): {}} | self.tables.write(parts)
 
-    def replace_days(self, figures: Mapping[ResultTable, DataFrame], days: Collection[date]) -> None:
+    def replace_days(
+        self, figures: Mapping[ResultTable, DataFrame], days: Collection[date], verdicts: DataFrame | None = None
+    ) -> None:
         """Make ``figures`` the whole content of ``days``, even for a day on which they have no rows.
 
+        ``verdicts`` has the days' bots and a row without an address for each day, all with the ``rule`` applied.
         All tables change in the same instant. If any write fails, none changes.
         """
-        written = run_together(self.tables.spark, (partial(self.write, *entry) for entry in figures.items()))
-        self.tables.publish(dict(ChainMap(*written)), days)
+        writes = [partial(self.write, *entry) for entry in figures.items()]
+        if verdicts is not None:
+            writes.append(partial(self.tables.write, {"verdicts": verdicts}))
+        self.tables.publish(dict(ChainMap(*run_together(self.tables.spark, writes))), days)
 
 
 def _set_aside(table: ResultTable) -> str:

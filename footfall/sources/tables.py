@@ -12,6 +12,9 @@ from footfall.functions.clock import is_among_days
 from footfall.sources.day_table import DayTable
 from footfall.sources.folder import Folder
 
+# The calendar days that a job looks at, as if there were no others; None means all.
+Days = Collection[date] | None
+
 SCHEMAS = {
     "weblog": schema.WEBLOG,
     "event_batches": schema.EVENT_BATCHES,
@@ -44,15 +47,19 @@ def event_table(spark: SparkSession, data_dir: str, name: str, events: StructTyp
     return DayTable(spark, table_path(data_dir, name), with_date, "event_date")
 
 
-def read_weblog(spark: SparkSession, data_dir: str, days: Collection[date] | None = None) -> DataFrame:
-    """The stored events, bots and rows without a time included; or only the events of ``days``.
+def read_weblog(spark: SparkSession, data_dir: str, days: Days = None, without: Collection[date] = ()) -> DataFrame:
+    """The stored events, bots and rows without a time included; or only those of ``days``, or ``without`` some.
 
-    Of a log that is split by event date, as an event store's is, only those days' folders are opened.
+    Of a log that is split by event date, as an event store's is, only the wanted days' folders are opened.
     Any other log is scanned in full, because Spark doesn't skip Parquet row groups by zoneless times.
     """
-    if days is None:
+    if days is None and not without:
         return read_table(spark, data_dir, "weblog")
     by_date = event_table(spark, data_dir, "weblog", schema.WEBLOG)
-    if by_date.partitions():
-        return by_date.read(days).drop("event_date")
-    return read_table(spark, data_dir, "weblog").where(is_among_days(F.to_date("occurred_at"), days))
+    if stored := set(by_date.partitions()):
+        wanted = stored if days is None else stored & by_date.partitions_of(days)
+        return by_date.read_folders(sorted(wanted - by_date.partitions_of(without))).drop("event_date")
+    events, day = read_table(spark, data_dir, "weblog"), F.to_date("occurred_at")
+    if days is None:
+        return events.where(~is_among_days(day, without) | day.isNull())
+    return events.where(is_among_days(day, sorted({*days} - {*without})))

@@ -42,4 +42,6 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

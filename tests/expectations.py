@@ -185,10 +185,8 @@ def channel_removal_effect(result: pa.Table, data_dir: str) -> None:
             journeys[user] += [channel, BOUGHT] if bought else [channel]
     moves = Counter(move for way in journeys.values() for move in pairwise([*way, LEFT]) if move[0] is not BOUGHT)
     touches = Counter(channel for channel, _ in moves.elements() if channel is not START)
-    assert_rows(
-        result,
-        [(name, n, chances_to_buy(moves)[START], chances_to_buy(moves, name)[START]) for name, n in touches.items()],
-    )
+    base = chances_to_buy(moves).get(START)
+    assert_rows(result, [(name, n, base, chances_to_buy(moves, name)[START]) for name, n in touches.items()])
 
 
 @check

@@ -148,3 +148,14 @@ def test_slow_chains_are_solved_and_cut_off_states_get_zero(spark, terms):
     values = [row[-1] for row in rows_of(solve_chain(states, table(spark, "state source weight", terms)))]
     np.testing.assert_allclose(values, np.linalg.solve(matrix, constants), atol=1e-9)
     assert values[-3:] == [0.0, 0.0, 0.0]
+
+
+def test_a_wide_corridor_of_several_blocks_is_solved_without_a_limit_on_steps(spark):
+    size = 700
+    terms = [(page, page + step, 0.25) for page in range(size) for step in (-2, -1, 1, 2) if 0 <= page + step < size]
+    matrix, constants = np.eye(size), np.eye(size)[0] / 2
+    for state, source, weight in terms:
+        matrix[state, source] -= weight
+    states = table(spark, "state constant", enumerate(constants))
+    solved = solve_chain(states, table(spark, "state source weight", terms))
+    np.testing.assert_allclose([row[-1] for row in rows_of(solved)], np.linalg.solve(matrix, constants), atol=1e-9)

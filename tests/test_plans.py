@@ -1,20 +1,22 @@
 """The shapes of plan that the jobs rely on at scale, and the paths that only large inputs would take."""
 
+import random
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import DataFrame
 
-from footfall.plans.attribution import estimate_removal_effects
+from footfall.plans.attribution import channel_removal_effect
 from footfall.plans.cleaning import clean_events
 from footfall.plans.daily import channel_summary, hourly_traffic
 from footfall.plans.dashboard import dashboard_top_clicks
-from footfall.plans.navigation import TOP_SESSION_PATHS_SQL, rank_paths
+from footfall.plans.navigation import TOP_SESSION_PATHS_SQL, page_purchase_probability, rank_paths
 from footfall.plans.sessions import visits_by_inactivity
 from footfall.plans.sketches import estimate_heavy_addresses, estimate_overlaps, estimate_visitors, sketch_visitors
 from tests import expectations
 from tests.comparison import assert_matches_sql, rows_of
-from tests.made_up import awkward_tables, write_tables
+from tests.made_up import awkward_tables, event, numbered, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -59,9 +61,24 @@ def test_routes_longer_than_the_spelt_opening_are_ranked_in_full(spark, data_dir
     assert_matches_sql(rank_paths(clean_events(spark, data_dir), opening_steps=1), data_dir, TOP_SESSION_PATHS_SQL)
 
 
-def test_removal_effects_with_too_many_channels_for_one_matrix(spark, data_dir):
-    effects = estimate_removal_effects(clean_events(spark, data_dir), max_dense_channels=0)
-    expectations.channel_removal_effect(effects.toArrow(), data_dir)
+def test_removal_effects_of_more_channels_than_one_tile_holds(spark, tmp_path):
+    rng = random.Random(1)
+    touches = [
+        event("PURCHASE" if rng.random() < 0.05 else "CLICK", at, user_id=f"u{at % 900}", session_id=f"s{at}")
+        | {"utm_medium": f"channel-{rng.randrange(600)}"}
+        for at in range(9000)
+    ]
+    data_dir = write_tables(tmp_path, weblog=numbered(touches))
+    expectations.channel_removal_effect(channel_removal_effect(spark, data_dir).toArrow(), data_dir)
+
+
+def test_a_kiosk_that_wanders_over_hundreds_of_pages_buys_from_all_of_them(spark, tmp_path):
+    rng = random.Random(1)
+    pages = accumulate(rng.choices([-2, -1, 1, 2], k=60_000), lambda page, step: min(max(page + step, 0), 399))
+    views = [event(at=at, uri=f"/shelf/mugs?page={page}") for at, page in enumerate(pages)]
+    data_dir = write_tables(tmp_path, weblog=numbered([*views, event("PURCHASE", len(views))]))
+    chances = [row[-1] for row in rows_of(page_purchase_probability(spark, data_dir))]
+    assert len(chances) > 250 and chances == pytest.approx([1] * len(chances), abs=1e-9)
 
 
 def test_sketches_keep_their_bounds_once_they_are_full(spark):
