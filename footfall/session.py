@@ -1,9 +1,6 @@
 """The Spark session and the settings that the jobs read from it."""
 
 import os
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +8,6 @@ BROADCAST_BYTES = "spark.footfall.broadcastBytes"
 HOT_GROUP_ROWS = "spark.footfall.hotGroupRows"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_partitions = threading.Lock()
 
 _COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -74,15 +70,3 @@ def hot_group_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
-
-
-@contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, most: float) -> Iterator[None]:
-    """Lower the session's shuffle partitions to ``most`` for a moment, if it has more."""
-    with _changing_partitions:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, most))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -9,7 +9,7 @@ from footfall.catalog import job
 from footfall.functions.clock import DAY, MINUTE, tick, tick_start
 from footfall.functions.events import is_purchase, is_view
 from footfall.plans.cleaning import ADDRESS_DAY, DEFAULT_LIMITS, BotLimits, dated, judge_addresses
-from footfall.streaming.job import StreamJob, expiring, newest_versions, upserting
+from footfall.streaming.job import Expiry, StreamJob, newest_versions, upserting
 from footfall.streaming.replay import replay
 
 _MINUTES_PER_DAY = DAY // MINUTE
@@ -51,10 +51,10 @@ def bot_alerts_job(
 
     Later batches update the counts, and late events can move ``crossed_minute`` earlier.
     """
-    counts = ["page_view_count", "purchase_count"]
-    bots = judge_addresses(expiring(dated(events), keep_days), limits, _minute_histogram().alias("minutes"))
+    counts, expiry = ["page_view_count", "purchase_count"], Expiry(dated(events), keep_days)
+    bots = judge_addresses(expiry.admitted(), limits, _minute_histogram().alias("minutes"))
     alerts = bots.select(*ADDRESS_DAY, *counts, _crossing_minute("minutes", limits).alias("crossed_minute"))
-    return upserting(alerts, folder, lambda versions: newest_versions(versions, ADDRESS_DAY, counts))
+    return upserting(alerts, folder, partial(newest_versions, key=ADDRESS_DAY, growing=counts), expiry)
 
 
 def rate_windows_job(
@@ -70,9 +70,11 @@ def rate_windows_job(
         events.where(is_view() & F.col("ip").isNotNull())
         .select(F.window("occurred_at", length, slide), "ip", "occurred_at")
         .withColumns({"window_start": F.col("window.start"), "agg_date": F.to_date("window.start")})
+        .drop("window")
     )
+    expiry = Expiry(views, keep_days)
     busy = (
-        expiring(views, keep_days)
+        expiry.admitted()
         .groupBy("agg_date", "window_start", "ip")
         .agg(
             F.count("*").alias("page_views"),
@@ -81,7 +83,7 @@ def rate_windows_job(
         )
         .where(F.col("page_views") >= min_views)
     )
-    return upserting(busy, folder, lambda versions: newest_versions(versions, ["window_start", "ip"], ["page_views"]))
+    return upserting(busy, folder, partial(newest_versions, key=["window_start", "ip"], growing=["page_views"]), expiry)
 
 
 @job

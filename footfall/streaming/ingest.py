@@ -1,6 +1,7 @@
 """Taking in live events exactly once, although the topic and the senders both repeat themselves."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,20 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.addresses import is_malformed_address
-from footfall.functions.clock import SECOND, cut_to
 from footfall.functions.events import has_known_type
+from footfall.operators.frames import stack
+from footfall.operators.skew import lookup
 from footfall.plans.feed import DECODED_FEED_SQL
 from footfall.plans.ingest import valid_address_sql
-from footfall.schema import EVENT, EVENT_TYPES
+from footfall.schema import BIGINT, EVENT, EVENT_FEED, EVENT_TYPES, TEXT, WEBLOG, columns, combined
+from footfall.sources.deliveries import AppendedTable, MergedTable
 from footfall.sources.documents import decode_payloads
-from footfall.streaming.job import StreamJob, appending, expiring
+from footfall.sources.event_store import EventStore
+from footfall.streaming.job import Expiry, StreamJob, each_batch
 from footfall.streaming.replay import replay
+from footfall.workspace import run_together, snapshot
+
+_MESSAGE_ID = columns(message_id=BIGINT)
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:
@@ -45,33 +52,54 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     return decode_payloads(messages).withColumn("outcome", outcome)
 
 
-def feed_ingest_job(messages: DataFrame, folder: str, keep_days: int | None = None) -> StreamJob:
-    """Append each message once: its event to ``area=events``, or else its payload to ``area=quarantine``.
+def feed_ingest_job(messages: DataFrame, folder: str) -> StreamJob:
+    """Take in each ``message_id`` once: its event into the event store in ``folder``, or its payload to ``quarantine``.
 
-    Both areas are partitions of one table, so that one commit covers them. Events are split further by
-    their date, and quarantined messages by the date of their receipt.
+    The folder then serves as the data of any batch job, and other appends may go to the same store. The ids seen
+    are kept in a sorted table, of which a batch reads only its own range, so no repeat is ever too late.
     """
-    is_good = F.col("outcome") == "stored"
-    received = thin_copies(messages).withColumn("agg_date", F.to_date("received_at"))
-    judged = judge_messages(expiring(received, keep_days).dropDuplicates(["agg_date", "message_id"]))
-    rows = judged.withColumn("occurred_at", cut_to("occurred_at", SECOND)).select(
-        "message_id",
-        "received_at",
-        "outcome",
-        *(F.when(is_good, F.col(name)).alias(name) for name in EVENT.names),
-        F.when(~is_good, F.col("payload")).alias("payload"),
-        F.when(is_good, "events").otherwise("quarantine").alias("area"),
-        F.to_date(F.when(is_good, F.col("occurred_at")).otherwise(F.col("received_at"))).alias("event_date"),
-    )
-    return appending(rows, folder, split_by=["area", "event_date"])
+    spark = messages.sparkSession
+    store = EventStore(spark, folder, combined(WEBLOG, _MESSAGE_ID))
+    quarantine = AppendedTable(spark, f"{folder}/quarantine", combined(EVENT_FEED, columns(outcome=TEXT)))
+    seen = MergedTable(spark, f"{folder}/seen_messages", _MESSAGE_ID, lambda ids: ids, ["message_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ids = snapshot(batch.select("message_id").distinct(), first=F.min("message_id"), last=F.max("message_id"))
+        if not ids.rows or seen.deliveries.has_batch(batch_id):
+            return
+        in_range = F.col("message_id").between(ids.metrics["first"], ids.metrics["last"]) | F.isnull("message_id")
+        new = batch.groupBy("message_id").agg(F.min(F.struct("received_at", "payload")).alias("first"))
+        new = lookup(new, seen.partial_results().where(in_range), ["message_id"], "left_anti", ["message_id"])
+        judged = snapshot(judge_messages(new.select("message_id", "first.*")))
+        good = judged.frame.where("outcome = 'stored'").select("message_id", *EVENT.names)
+        writes = [
+            partial(store.append_batch, good, "feed", batch_id),
+            partial(quarantine.add, judged.frame.where("outcome <> 'stored'"), batch_id),
+        ]
+        run_together(spark, writes)
+        seen.add(judged.frame, judged.rows, batch_id)
+
+    def read_messages() -> DataFrame:
+        stored = store.read().where(F.col("message_id").isNotNull())
+        return stack(stored.withColumn("outcome", F.lit("stored")), quarantine.read())
+
+    return each_batch(messages, folder, write, read_messages)
 
 
 def distinct_events_job(events: DataFrame, folder: str, keep_days: int | None = None) -> StreamJob:
     """Append each event once. The state holds a SHA-256 digest per event, not its ten columns."""
     as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in EVENT.names)))
     key = {"agg_date": F.to_date("occurred_at"), "digest": F.unhex(F.sha2(as_text, 256))}
-    keyed = thin_copies(events.select(*EVENT.names)).withColumns(key)
-    return appending(expiring(keyed, keep_days).dropDuplicates(list(key)).drop(*key), folder)
+    expiry = Expiry(thin_copies(events.select(*EVENT.names)).withColumns(key), keep_days)
+    table = AppendedTable(events.sparkSession, f"{folder}/result", EVENT)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if table.deliveries.has_batch(batch_id):
+            # A batch that is run again must still be read to its end, which is what saves its state.
+            batch.write.format("noop").mode("append").save()
+        table.add(batch, batch_id)
+
+    return each_batch(expiry.admitted().dropDuplicates(list(key)).drop(*key), folder, write, table.read, expiry)
 
 
 @job
@@ -79,7 +107,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     """Replay the JSON topic as a stream, storing each good message once and quarantining the bad ones.
 
     Returns one row per message. Its ``outcome`` is "stored", or the first that applies of "unreadable",
-    "bad_type", "bad_time", "bad_ip" and "bad_number". Only stored messages show their event.
+    "bad_type", "bad_time", "bad_ip" and "bad_number". Only stored messages show their event. ``folder`` is an
+    event store, which the daily refresh and every analysis can take as their data.
     """
     written = replay(spark, data_dir, "event_feed", feed_ingest_job, folder)
     return written.select("message_id", "outcome", "session_id", "event_type", "uri", "amount", "occurred_at")

@@ -1,17 +1,19 @@
 """A streaming job with its checkpoint and its stored result, and the ways to run one."""
 
-import math
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.operators.frames import empty_frame, stack
-from footfall.session import fewer_shuffle_partitions
+from footfall.schema import TEXT, columns, combined
 from footfall.sources.day_store import DayStore
-from footfall.workspace import snapshot_with_days
+from footfall.sources.deliveries import AppendedTable
+from footfall.sources.folder import Folder
+from footfall.workspace import snapshot, snapshot_with_days
 
 _POLL_SECONDS = 0.02
 
@@ -24,19 +26,13 @@ class StreamJob:
     writer: DataStreamWriter
     folder: str
     read_result: Callable[[], DataFrame]
-    max_state_partitions: float = math.inf
 
-    def with_small_state(self, partitions: int) -> "StreamJob":
-        """Use at most this many state partitions, each of which costs a file per batch.
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start with a trigger such as ``processingTime="1 minute"``, and return the running query.
 
-        Otherwise there is one per shuffle partition. The first run fixes the number for good.
+        The first run fixes the number of state partitions at the session's number of shuffle partitions.
         """
-        return replace(self, max_state_partitions=min(partitions, self.max_state_partitions))
-
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start with a trigger such as ``processingTime="1 minute"``, and return the running query."""
-        with fewer_shuffle_partitions(self.spark, self.max_state_partitions):
-            return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def drain(self) -> StreamingQuery:
         """Process everything that is waiting, in as many batches as the source asks for, and stop."""
@@ -55,37 +51,79 @@ class StreamJob:
             query.stop()
 
 
-def expiring(rows: DataFrame, keep_days: int | None) -> DataFrame:
-    """Let state whose key includes ``agg_date`` expire; None keeps it for ever.
+@dataclass(frozen=True)
+class Expiry:
+    """Lets state whose key includes the ``agg_date`` of ``rows`` expire; a ``keep_days`` of None keeps it for ever.
 
-    Once a row dated ``keep_days`` after a day has been seen, that day is forgotten and its late rows
-    are ignored. A single date far in the future closes every day, so filter such rows out beforehand.
-    Since a watermark needs a timestamp, ``agg_date`` becomes one.
+    Once a row dated ``keep_days`` after a day has been seen, that day is forgotten. A row dated after tomorrow
+    would close every day, so it never reaches the state. Such rows, and those that come after their day has expired,
+    are kept in the job's table ``set_aside`` with the ``reason`` "future" or "expired".
     """
-    if keep_days is None:
-        return rows
-    midnight = F.col("agg_date").cast("timestamp")
-    return rows.withColumn("agg_date", midnight).withWatermark("agg_date", f"{keep_days:d} days")
+
+    rows: DataFrame
+    keep_days: int | None
+
+    def admitted(self) -> DataFrame:
+        """The rows for the stateful step. Since a watermark needs a timestamp, ``agg_date`` becomes one."""
+        if self.keep_days is None:
+            return self.rows
+        plausible = self.rows.where(~_is_future(F.col("agg_date")))
+        midnight = F.col("agg_date").cast("timestamp")
+        return plausible.withColumn("agg_date", midnight).withWatermark("agg_date", f"{self.keep_days:d} days")
+
+    def set_aside(self, folder: str) -> AppendedTable:
+        """The table of the rows that the state of the job in ``folder`` didn't take."""
+        schema = combined(self.rows.schema, columns(reason=TEXT))
+        return AppendedTable(self.rows.sparkSession, f"{folder}/set_aside", schema)
 
 
-def appending(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> StreamJob:
-    """Append a stream to the table ``result``. Spark's file sink shows each batch exactly once."""
-    spark, path = rows.sparkSession, f"{folder}/result"
-    writer = rows.writeStream.format("parquet").partitionBy(*split_by).option("path", path)
-    return StreamJob(spark, writer, folder, lambda: spark.read.schema(rows.schema).parquet(path))
+def _is_future(day: Column) -> Column:
+    return F.coalesce(day > F.date_add(F.current_date(), 1), F.lit(False))
 
 
-def each_batch(changes: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A sink that calls ``write`` with each batch's changed rows and the batch's id.
+def _refusal(spark: SparkSession, folder: str, batch_id: int, day: Column) -> Column:
+    """Why a batch's row is not in the state. Spark drops late rows by the watermark logged for the batch before."""
+    logged = Folder(spark, f"{folder}/checkpoint/offsets").read_text(str(max(batch_id - 1, 0)))
+    watermark = json.loads(logged.splitlines()[1])["batchWatermarkMs"]
+    return F.when(_is_future(day), "future").when(F.unix_millis(day.cast("timestamp")) <= watermark, "expired")
+
+
+def each_batch(
+    changes: DataFrame,
+    folder: str,
+    write: Callable[[DataFrame, int], None],
+    read_result: Callable[[], DataFrame],
+    expiry: Expiry | None = None,
+) -> StreamJob:
+    """A job that calls ``write`` with each batch's changed rows and the batch's id.
 
     A stream runs in a copy of the session that has adaptive execution off. The union moves the batch
     back into the original one, where small shuffles are merged into few tasks and files.
     """
+    if expiry and expiry.keep_days is not None:
+        changes, write = _setting_aside(changes, folder, write, expiry)
     nothing = empty_frame(changes.sparkSession, changes.schema)
-    return changes.writeStream.outputMode("update").foreachBatch(lambda batch, n: write(stack(nothing, batch), n))
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, n: write(stack(nothing, batch), n))
+    return StreamJob(changes.sparkSession, writer, folder, read_result)
+
+
+def _setting_aside(
+    changes: DataFrame, folder: str, write: Callable[[DataFrame, int], None], expiry: Expiry
+) -> tuple[DataFrame, Callable[[DataFrame, int], None]]:
+    """Lead the input past the state to the sink too, where the rows that the state refused are picked out."""
+    spark, table = changes.sparkSession, expiry.set_aside(folder)
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        judged = batch.withColumn("_reason", _refusal(spark, folder, batch_id, F.col("_input.agg_date")))
+        kept = snapshot(judged.where("_input IS NULL OR _reason IS NOT NULL"), refused=F.count("_reason"))
+        if kept.metrics["refused"]:
+            table.add(kept.frame.where("_input IS NOT NULL").selectExpr("_input.*", "_reason AS reason"), batch_id)
+        write(kept.frame.where("_input IS NULL").select(*changes.columns), batch_id)
+
+    return stack(changes, expiry.rows.select(F.struct("*").alias("_input"))), write_both
 
 
-def upserting(changes: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame]) -> StreamJob:
+def upserting(changes: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame], expiry: Expiry) -> StreamJob:
     """Keep the table ``result``, split by ``agg_date``, current after every batch.
 
     Each day that a batch touches is replaced by ``merge`` of its stored and its changed rows. Merging
@@ -99,7 +137,7 @@ def upserting(changes: DataFrame, folder: str, merge: Callable[[DataFrame], Data
         if days:
             store.replace_days({"result": merge(stack(store.read("result", days), changed.frame))}, days)
 
-    return StreamJob(spark, each_batch(changes, write), folder, lambda: store.read("result"))
+    return each_batch(changes, folder, write, lambda: store.read("result"), expiry)
 
 
 def newest_versions(versions: DataFrame, key: Sequence[str], growing: Sequence[str]) -> DataFrame:

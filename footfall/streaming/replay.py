@@ -4,9 +4,11 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from footfall.sources.deliveries import Deliveries, list_files, read_paths
 from footfall.sources.folder import Folder
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.tables import SCHEMAS, table_path
 from footfall.streaming.job import StreamJob
 from footfall.workspace import new_folder
 
@@ -15,18 +17,13 @@ MAX_FILES_PER_BATCH = 2000
 MIN_ROWS_PER_FILE = 70_000
 
 
-def _in_enough_files(table: DataFrame, path: str, inbox: str) -> tuple[str, int]:
-    """A folder from which the table at ``path`` can be streamed in several batches, and its number of files.
-
-    A batch is made of whole files. A table with enough files is streamed where it lies, so a later run
-    picks up its new files. One with fewer is copied to ``inbox`` in smaller files, once and for all.
-    """
-    copy = Folder(table.sparkSession, inbox)
-    if not copy.has("_SUCCESS"):
-        if (files := len(table.inputFiles())) >= MIN_BATCHES:
-            return path, files
-        table.write.option("maxRecordsPerFile", _rows_per_file(table)).parquet(inbox)
-    return inbox, len(copy.names())
+def _take_in(inbox: Deliveries, path: str, schema: StructType) -> None:
+    """Copy the table's unseen rows into the inbox, in files small enough for several batches."""
+    files = list_files(inbox.spark, path)
+    if inbox.count and files == inbox.seen_files():
+        return
+    rows = inbox.unseen_rows(files, schema, taken=lambda: read_paths(inbox.spark, schema, [inbox.everything()]))
+    inbox.add(rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet, files=sorted(files))
 
 
 def _rows_per_file(table: DataFrame) -> int:
@@ -47,20 +44,22 @@ def replay(
     name: str,
     build_job: Callable[[DataFrame, str], StreamJob],
     folder: str | None = None,
-    columns: Sequence[str] = ("*",),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Feed some ``columns`` of the table ``name`` through a job and return the job's stored result.
+    """Feed some ``columns`` of the table ``name``, or all, through a job and return the job's stored result.
 
-    The job is stopped after its first batch and resumed from its checkpoint, so that a backfill
-    which couldn't be resumed fails in its first minutes. Given the ``folder`` of an interrupted
-    replay, it carries on from there.
+    A batch is made of whole files, so the rows that the job hasn't seen are first copied to its ``inbox``. The job
+    is stopped after its first batch and resumed from its checkpoint, so that a backfill which couldn't be resumed
+    fails in its first minutes. Given the ``folder`` of an earlier replay, finished or not, it carries on from there
+    with whatever the table has gained since.
     """
     folder = folder or new_folder(spark, "replay")
-    table = read_table(spark, data_dir, name).select(*columns)
-    path, files = _in_enough_files(table, table_path(data_dir, name), f"{folder}/inbox")
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", _files_per_batch(files)).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    job = build_job(stream.select(*table.columns), folder).with_small_state(max(files, cores))
+    schema = StructType([SCHEMAS[name][column] for column in columns or SCHEMAS[name].names])
+    inbox = Deliveries(spark, f"{folder}/inbox")
+    _take_in(inbox, table_path(data_dir, name), schema)
+    files = len(Folder(spark, inbox.path_of(inbox.count)).names())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", _files_per_batch(files))
+    job = build_job(reader.parquet(inbox.everything()), folder)
     job.run_one_batch()
     job.drain()
     return job.read_result()

@@ -1,78 +1,134 @@
 """Live sessions: the current state of each, and cart adds matched with their purchases."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import seconds, tick, tick_start
-from footfall.functions.events import is_cart_add, is_click, is_purchase, last_known, viewed_page
-from footfall.operators.frames import empty_frame
+from footfall.functions.clock import seconds, tick
+from footfall.functions.events import EVENT_ORDER, is_cart_add, is_click, is_purchase, viewed_page
+from footfall.operators.frames import stack
+from footfall.operators.ordered import ordered_groups, running_sum
+from footfall.operators.skew import Lookup
 from footfall.plans.cleaning import in_sessions
-from footfall.streaming.job import StreamJob, appending, each_batch, expiring, newest_versions
+from footfall.schema import BIGINT, TEXT, TIME, columns
+from footfall.session import shuffle_partitions
+from footfall.sources.deliveries import AppendedTable, MergedTable
+from footfall.streaming.job import StreamJob, each_batch
 from footfall.streaming.replay import replay
-
-_MATCH_KEY = ["agg_date", "slot", "session_id"]
+from footfall.workspace import snapshot
+
+_STAGES = ["arrived", "clicked", "cart", "purchased"]
+
+_PAIRS = columns(
+    cart_log_id=BIGINT,
+    purchase_log_id=BIGINT,
+    session_id=TEXT,
+    added_at=TIME,
+    purchased_at=TIME,
+    cart_uri=TEXT,
+    amount=BIGINT,
+)
+_PURCHASES_PER_TILE = 128
+# The order of the marks that share a moment on a session's timeline.
+_WAIT_BEGINS, _PURCHASE, _WAIT_ENDS = range(3)
+
+
+def _merge_sessions(parts: DataFrame) -> DataFrame:
+    greatest = (F.max(name).alias(name) for name in ("last_seen", "last_view", "stage"))
+    return parts.groupBy("session_id").agg(
+        F.min("started_at").alias("started_at"), F.sum("events").alias("events"), *greatest
+    )
 
 
 def session_state_job(events: DataFrame, folder: str) -> StreamJob:
     """Keep a table of each session's span, latest page and stage on the way to a purchase.
 
-    The table is too large to rewrite per batch, so a batch adds new versions of the sessions that it
-    changed, and reading takes each session's newest. A batch that is written twice therefore does no harm.
+    A session may resume at any time, so none could ever leave a state store. Each batch instead adds what it
+    knows of its sessions to a table that is compacted as it grows, and the stream itself has no state.
     """
-    stage = (
-        F.when(F.bool_or(is_purchase()), "purchased")
-        .when(F.bool_or(is_cart_add()), "cart")
-        .when(F.bool_or(is_click()), "clicked")
-        .otherwise("arrived")
-    )
-    changed = (
-        in_sessions(events)
-        .groupBy("session_id")
-        .agg(
-            F.min("occurred_at").alias("started_at"),
-            F.max("occurred_at").alias("last_seen"),
-            F.count("*").alias("events"),
-            last_known(viewed_page()).alias("last_uri"),
-            stage.alias("stage"),
-        )
+    stage = F.when(is_purchase(), 3).when(is_cart_add(), 2).when(is_click(), 1).otherwise(0)
+    parts = in_sessions(events).select(
+        "session_id",
+        F.col("occurred_at").alias("started_at"),
+        F.col("occurred_at").alias("last_seen"),
+        F.lit(1).cast("bigint").alias("events"),
+        F.when(viewed_page().isNotNull(), F.struct(*EVENT_ORDER, "uri")).alias("last_view"),
+        stage.alias("stage"),
     )
-    spark, versions = events.sparkSession, f"{folder}/result"
-    empty_frame(spark, changed.schema).write.mode("ignore").parquet(versions)
+    table = MergedTable(events.sparkSession, f"{folder}/result", parts.schema, _merge_sessions, ["session_id"])
 
-    def write(batch: DataFrame, _: int) -> None:
-        batch.write.mode("append").parquet(versions)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = snapshot(_merge_sessions(batch))
+        table.add(changed.frame, changed.rows, batch_id)
 
     def read_sessions() -> DataFrame:
-        return newest_versions(spark.read.schema(changed.schema).parquet(versions), ["session_id"], ["events"])
+        last_uri, named_stage = F.col("last_view.uri").alias("last_uri"), F.get(F.lit(_STAGES), "stage").alias("stage")
+        return table.read().select("session_id", "started_at", "last_seen", "events", last_uri, named_stage)
 
-    return StreamJob(spark, each_batch(changed, write), folder, read_sessions)
+    return each_batch(parts, folder, write, read_sessions)
 
 
-def cart_to_purchase_job(
-    events: DataFrame, folder: str, within_seconds: int = 1800, keep_days: int | None = None
-) -> StreamJob:
-    """Append each pair of a cart add and a purchase that follows it in its session soon enough.
+def pair_new_events(events: DataFrame, within_seconds: int) -> DataFrame:
+    """The pairs of a cart add and a purchase soon after it in its session, of which at least one ``is_new``.
 
-    The join key includes a time slot as long as the wait. A session that lasts for weeks is thereby
-    spread over many tasks, and a purchase is only compared with the cart adds near it.
+    Events are never compared. A session's purchases are numbered in time order, all of them and the new ones
+    apart, so the partners of a cart add are a range of numbers. It is sent to just the tiles of purchases in that
+    range. The work thus follows the number of pairs, and that of a flooded session is spread over all tasks.
     """
-
-    def side(is_wanted: Column, slots: Column, *columns: str) -> DataFrame:
-        slotted = in_sessions(events).where(is_wanted).withColumn("slot", slots)
-        with_day = slotted.withColumn("agg_date", F.to_date(tick_start(F.col("slot"), within_seconds)))
-        return expiring(with_day.selectExpr(*_MATCH_KEY, *columns), keep_days)
-
-    slot = tick("occurred_at", within_seconds)
-    own_and_next = F.explode(F.array(slot, slot + 1))
-    carts = side(is_cart_add(), own_and_next, "log_id AS cart_log_id", "occurred_at AS added_at", "uri AS cart_uri")
-    purchases = side(is_purchase(), slot, "log_id AS purchase_log_id", "occurred_at AS purchased_at", "amount")
-    pairs = (
-        carts.join(purchases, _MATCH_KEY)
-        .where(F.col("purchased_at").between(F.col("added_at"), F.col("added_at") + seconds(within_seconds)))
-        .select("cart_log_id", "purchase_log_id", "session_id", "added_at", "purchased_at", "cart_uri", "amount")
+    marks = F.when(F.col("bought"), F.lit([_PURCHASE])).otherwise(F.lit([_WAIT_BEGINS, _WAIT_ENDS]))
+    time = F.col("occurred_at")
+    moment = F.when(F.col("mark") == _WAIT_ENDS, time + seconds(within_seconds)).otherwise(time)
+    timeline = snapshot(events.withColumn("mark", F.explode(marks)).withColumn("moment", moment))
+    numbered = snapshot(
+        ordered_groups(timeline, ["session_id"], ["moment", "mark", "log_id"])
+        .add(of_all=running_sum(F.expr("int(bought)")), of_new=running_sum(F.expr("int(bought AND is_new)")))
+        .rows()
+    )
+    number = F.expr("if(is_new, of_all, of_new)")
+    carts = (
+        numbered.frame.where("NOT bought")
+        .groupBy("session_id", "log_id", "occurred_at", "uri", "is_new")
+        .agg((F.min(number) + 1).alias("first"), F.max(number).alias("last"))
+        .toDF("session_id", "cart_log_id", "added_at", "cart_uri", "among_all", "first", "last")
+        .where("first <= last")
+        .selectExpr("*", f"explode(sequence(first DIV {_PURCHASES_PER_TILE}, last DIV {_PURCHASES_PER_TILE})) AS tile")
+        .repartition(shuffle_partitions(events.sparkSession), "cart_log_id", "tile")
     )
-    return appending(pairs, folder)
+    purchases = (
+        numbered.frame.where("bought")
+        .selectExpr("*", "stack(2, true, of_all, false, of_new) AS (among_all, number)")
+        .where("among_all OR is_new")
+        .withColumnsRenamed({"log_id": "purchase_log_id", "occurred_at": "purchased_at"})
+        .withColumn("tile", F.expr(f"number DIV {_PURCHASES_PER_TILE}"))
+    )
+    met = Lookup(carts, ["session_id", "among_all", "tile"], 2 * numbered.bytes, ["cart_log_id"]).join(purchases)
+    return met.where("number BETWEEN first AND last").select(*_PAIRS.names)
+
+
+def cart_to_purchase_job(events: DataFrame, folder: str, within_seconds: int = 1800) -> StreamJob:
+    """Append each pair of a cart add and a purchase that follows it in its session soon enough.
+
+    Past events wait in a table sorted by time slots as long as the wait, of which a batch reads those beside its
+    own. So no event is ever too late, and the stream itself has no state.
+    """
+    spark = events.sparkSession
+    slot, bought = tick("occurred_at", within_seconds).alias("slot"), is_purchase().alias("bought")
+    watched = in_sessions(events).where(is_cart_add() | is_purchase())
+    watched = watched.select("session_id", *EVENT_ORDER, "uri", "amount", slot, bought)
+    past = MergedTable(spark, f"{folder}/past", watched.schema, lambda rows: rows, ["slot"])
+    pairs = AppendedTable(spark, f"{folder}/result", _PAIRS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = snapshot(batch, first=F.min("slot") - 1, last=F.max("slot") + 1)
+        if new.rows and not pairs.deliveries.has_batch(batch_id):
+            beside = new.frame.selectExpr("session_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+            earlier = past.partial_results().where(F.col("slot").between(new.metrics["first"], new.metrics["last"]))
+            nearby = Lookup(earlier, ["session_id", "slot"], 3 * new.bytes, ["log_id"]).join(beside, "left_semi")
+            both = stack(new.frame.withColumn("is_new", F.lit(True)), nearby.withColumn("is_new", F.lit(False)))
+            pairs.add(pair_new_events(both, within_seconds), batch_id)
+        past.add(new.frame, new.rows, batch_id)
+
+    return each_batch(watched, folder, write, pairs.read)
 
 
 @job

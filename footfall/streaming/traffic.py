@@ -1,13 +1,17 @@
 """Live versions of the dashboard's tables: hourly traffic, channel figures and top clicks."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from footfall.catalog import job
-from footfall.functions.events import is_bounce
+from footfall.functions.clock import is_among_days
+from footfall.functions.events import is_bounce, is_purchase, wide_revenue
+from footfall.functions.numbers import narrowed
 from footfall.operators.frames import stack
 from footfall.operators.ranking import top_per_group
 from footfall.operators.skew import lookup
@@ -21,72 +25,85 @@ from footfall.plans.cleaning import (
     judge_addresses,
     label_direct_visits,
 )
-from footfall.plans.daily import DAILY_RESULTS_SQL, channel_totals, count_clicks, count_hours
+from footfall.plans.daily import DAILY_RESULTS_SQL, count_clicks, count_hours
 from footfall.schema import BIGINT, DATE, DIRECT_CHANNEL, TEXT, columns, combined
 from footfall.sources.day_store import DayStore
-from footfall.sources.day_table import DayTable
+from footfall.sources.deliveries import MergedTable
 from footfall.sources.result_store import CHANNELS, CLICKS, HOURS
-from footfall.streaming.job import StreamJob, each_batch, expiring, newest_versions, upserting
+from footfall.streaming.job import Expiry, StreamJob, each_batch, newest_versions, upserting
 from footfall.streaming.replay import replay
-from footfall.workspace import Snapshot, run_together, snapshot_with_days
+from footfall.workspace import Snapshot, run_together, snapshot, snapshot_with_days
 
-_FIGURES = columns(total_count=BIGINT, purchase_count=BIGINT, total_amount=BIGINT, bounce_count=BIGINT)
+_FIGURES = columns(total_count=BIGINT, purchase_count=BIGINT, amount_sum=DecimalType(38, 0), bounce_count=BIGINT)
 _TOTALS = combined(columns(agg_date=DATE, utm_medium=TEXT), _FIGURES)
-_LEDGER = combined(_TOTALS, columns(ip=TEXT, batch_id=BIGINT))
+_LEDGER = combined(_TOTALS, columns(ip=TEXT, bucket=BIGINT))
 _DROPPED = columns(agg_date=DATE, ip=TEXT)
+_ADDRESS_BUCKETS = 1024
 
 
 def hourly_traffic_job(events: DataFrame, folder: str, keep_days: int | None = None) -> StreamJob:
     """Keep a table of events per day and hour, bots included. The state is 24 rows a day."""
-    counts = count_hours(expiring(dated(events), keep_days))
+    expiry = Expiry(dated(events), keep_days)
     merge = partial(newest_versions, key=HOURS.key, growing=["total_count"])
-    return upserting(counts, folder, merge).with_small_state(1)
+    return upserting(count_hours(expiry.admitted()), folder, merge, expiry)
+
+
+def _added_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _FIGURES.names))
 
 
 class _ChannelAccounts:
-    """The channel totals, the addresses that they leave out, and a ledger of what each address added."""
+    """The channel totals, the addresses that they leave out, and a ledger of what each address added.
+
+    The ledger is compacted as it grows and sorted by day and address bucket, so exposing a bot reads little of it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = DayStore(spark, folder, {"result": _TOTALS, "dropped": _DROPPED})
-        self._ledger = DayTable(spark, f"{folder}/ledger", _LEDGER)
+        self._store = DayStore(spark, folder, {"result": _TOTALS, "dropped": _DROPPED})
+        merge = partial(_added_up, key=[*CHANNELS.key, "ip", "bucket"])
+        self._ledger = MergedTable(spark, f"{folder}/ledger", _LEDGER, merge, order=["agg_date", "bucket"])
+
+    def totals(self) -> DataFrame:
+        """The figures per day and channel."""
+        narrow = self._store.read("result").withColumn("amount_sum", narrowed(F.col("amount_sum")))
+        return narrow.withColumnRenamed("amount_sum", "total_amount")
 
     def book(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch of events. Among them, as rows without a channel, are the bots that sent some."""
+        bucket = F.pmod(F.xxhash64("ip"), F.lit(_ADDRESS_BUCKETS))
+        sums = F.count("*"), F.count_if(is_purchase()), wide_revenue(), F.count_if(is_bounce())
         tallied, days = snapshot_with_days(
-            batch.groupBy(*CHANNELS.key, "ip").agg(*channel_totals(), F.count_if(is_bounce()).alias("bounce_count"))
+            batch.groupBy(*CHANNELS.key, "ip").agg(*(each.alias(name) for each, name in zip(sums, _FIGURES.names)))
         )
-        if not days or batch_id <= self.store.edition.batch_id:
+        if not days or batch_id <= self._store.edition.batch_id:
             return
-        dropped, exposed_days = snapshot_with_days(
+        dropped = snapshot(
             self._dropped_on(days, bots=tallied.frame.where("utm_medium IS NULL")),
-            F.when(F.col("is_new"), F.col("agg_date")),
+            days=F.collect_set(F.when(F.col("is_new"), F.col("agg_date").cast("string"))),
+            buckets=F.collect_set(F.when(F.col("is_new"), bucket)),
         )
-        earlier = self._ledger.read(exposed_days).where(F.col("batch_id") < batch_id)
+        # The batch's entries leave out whom it exposes, so a retry takes back the same, whether they are stored or not.
         gained = lookup(tallied, dropped, ADDRESS_DAY, "left_anti")
-        totals = (
-            stack(self.store.read("result", days), gained, _taken_back(earlier, dropped))
-            .groupBy(*CHANNELS.key)
-            .agg(*(F.sum(name).alias(name) for name in _FIGURES.names))
-            .where(F.col("total_count") > 0)
-        )
+        totals = _added_up(stack(self._store.read("result", days), gained, self._taken_back(dropped)), CHANNELS.key)
         writes = [
-            partial(self._ledger.append, gained.withColumn("batch_id", F.lit(batch_id))),
-            partial(self.store.write, {"result": totals, "dropped": dropped.frame}),
+            partial(self._ledger.add, gained.withColumn("bucket", bucket), tallied.rows, batch_id),
+            partial(self._store.write, {"result": totals.where("total_count > 0"), "dropped": dropped.frame}),
         ]
-        _, written = run_together(self.store.spark, writes)
-        self.store.publish(written, days, batch_id)
+        _, written = run_together(self._store.spark, writes)
+        self._store.publish(written, days, batch_id)
 
     def _dropped_on(self, days: list[date], bots: DataFrame) -> DataFrame:
         """All dropped addresses of ``days``; ``is_new`` marks those that this batch exposes."""
-        known = self.store.read("dropped", days).withColumn("is_new", F.lit(False))
+        known = self._store.read("dropped", days).withColumn("is_new", F.lit(False))
         addresses = stack(known, dropped_addresses(bots).withColumn("is_new", F.lit(True)))
         return addresses.groupBy(*ADDRESS_DAY).agg(F.bool_and("is_new").alias("is_new"))
 
-
-def _taken_back(ledger: DataFrame, dropped: Snapshot) -> DataFrame:
-    """What the newly dropped addresses had added, negated. A batch that was tried twice is in the ledger twice."""
-    entries = lookup(ledger, dropped, ADDRESS_DAY).where("is_new").distinct()
-    return entries.select(*CHANNELS.key, *((-F.col(name)).alias(name) for name in _FIGURES.names))
+    def _taken_back(self, dropped: Snapshot) -> DataFrame:
+        """What the newly dropped addresses had added, negated."""
+        on_their_days = is_among_days(F.col("agg_date"), list(map(date.fromisoformat, dropped.metrics["days"])))
+        nearby = self._ledger.partial_results().where(on_their_days & F.col("bucket").isin(*dropped.metrics["buckets"]))
+        entries = lookup(nearby, dropped, ADDRESS_DAY).where("is_new")
+        return entries.select(*CHANNELS.key, *((-F.col(name)).alias(name) for name in _FIGURES.names))
 
 
 def channel_totals_job(
@@ -95,13 +112,12 @@ def channel_totals_job(
     """Keep a table of bot-free figures per day and channel.
 
     The stream's state detects the bots, and each batch adds its clean events to the stored totals.
-    The batch that exposes a bot also takes back what the bot had added before. Events of a day that
-    has expired still count, but can't expose another bot.
+    The batch that exposes a bot also takes back what the bot had added before. Events that are set
+    aside still count, but can't expose another bot.
     """
-    accounts = _ChannelAccounts(events.sparkSession, folder)
-    bots = judge_addresses(expiring(dated(events), keep_days), limits).selectExpr("date(agg_date) AS agg_date", "ip")
-    writer = each_batch(stack(label_direct_visits(dated(events)), bots), accounts.book)
-    return StreamJob(events.sparkSession, writer, folder, lambda: accounts.store.read("result"))
+    accounts, expiry = _ChannelAccounts(events.sparkSession, folder), Expiry(dated(events), keep_days)
+    bots = judge_addresses(expiry.admitted(), limits).selectExpr("date(agg_date) AS agg_date", "ip")
+    return each_batch(stack(label_direct_visits(dated(events)), bots), folder, accounts.book, accounts.totals, expiry)
 
 
 def top_clicks_job(events: DataFrame, folder: str, count: int = 10, keep_days: int | None = None) -> StreamJob:
@@ -116,7 +132,8 @@ def top_clicks_job(events: DataFrame, folder: str, count: int = 10, keep_days: i
         top = top_per_group(counts, ["agg_date"], [F.desc("click_count"), "utm_medium", "target_id"], count)
         return top.select("agg_date", "position", "utm_medium", "target_id", "click_count")
 
-    return upserting(count_clicks(expiring(label_direct_visits(dated(events)), keep_days)), folder, leaders)
+    expiry = Expiry(label_direct_visits(dated(events)), keep_days)
+    return upserting(count_clicks(expiry.admitted()), folder, leaders, expiry)
 
 
 @job

@@ -1,27 +1,34 @@
 """The streaming jobs between batches: what is stored when, and what a crash or a repeat does to it."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.catalog import all_jobs
 from footfall.plans.cleaning import BotLimits
+from footfall.plans.refresh import week_refresh
 from footfall.schema import ADD_TO_CART_BUTTON, EVENT_FEED, WEBLOG
 from footfall.session import shuffle_partitions
 from footfall.sources.day_store import DayStore
+from footfall.sources.deliveries import Deliveries
 from footfall.sources.event_store import EventStore
+from footfall.sources.tables import SCHEMAS
 from footfall.streaming.alerts import bot_alerts_job, rate_windows_job
 from footfall.streaming.ingest import distinct_events_job, feed_ingest_job, thin_copies
 from footfall.streaming.sessions import cart_to_purchase_job, session_state_job
 from footfall.streaming.traffic import channel_totals_job, hourly_traffic_job, stream_hourly_traffic, top_clicks_job
-from tests.comparison import rows_of
-from tests.made_up import NOON, arrow_table, event, numbered, weblog, write_tables
+from tests.comparison import assert_matches_sql, rows_of
+from tests.made_up import NOON, arrow_table, awkward_tables, event, numbered, weblog, write_tables
 
 DAY = NOON.date()
 LOW_LIMITS = BotLimits(page_views=2, purchases=1)
@@ -32,7 +39,7 @@ class Topic:
 
     def __init__(self, spark: SparkSession, folder: Path, build_job, schema: StructType = WEBLOG):
         self._inbox, self._schema, self._numbers = folder / "inbox", schema, count(1)
-        self._inbox.mkdir()
+        self._inbox.mkdir(parents=True)
         self.last_run = None
         self._build = lambda: build_job(spark.readStream.schema(schema).parquet(str(self._inbox)), str(folder))
 
@@ -89,11 +96,20 @@ def test_hours_are_not_counted_twice_after_a_crash(spark, tmp_path, monkeypatch)
     assert rows_of(topic.deliver(event())) == [(DAY, 12, 2), (DAY, 13, 1)]
 
 
-def test_a_small_state_has_few_partitions_and_the_session_keeps_its_own(spark, tmp_path):
-    topic, usual = Topic(spark, tmp_path, hourly_traffic_job), shuffle_partitions(spark)
+def test_the_state_has_the_configured_number_of_partitions(spark, tmp_path):
+    topic = Topic(spark, tmp_path, hourly_traffic_job)
     topic.deliver(event())
-    assert topic.last_run.lastProgress.stateOperators[0].numShufflePartitions == 1
-    assert shuffle_partitions(spark) == usual > 1
+    assert topic.last_run.lastProgress.stateOperators[0].numShufflePartitions == shuffle_partitions(spark) > 1
+
+
+def test_rows_from_the_future_or_of_expired_days_are_set_aside_and_cost_no_other(spark, tmp_path):
+    topic, days = Topic(spark, tmp_path, partial(hourly_traffic_job, keep_days=7)), 86_400
+    topic.deliver(event(), event(at=NOON.replace(year=2099)))
+    assert rows_of(topic.deliver(event(), event(), event())) == [(DAY, 12, 4)]
+    topic.deliver(event(at=7 * days))
+    assert [row[-1] for row in rows_of(topic.deliver(event(), event(at=days)))] == [4, 1, 1]
+    set_aside = spark.read.parquet(f"{tmp_path}/set_aside/[0-9]*").select("agg_date", "reason")
+    assert rows_of(set_aside) == [(DAY, "expired"), (DAY.replace(year=2099), "future")]
 
 
 def test_a_pair_enters_the_top_list_with_its_full_count(spark, tmp_path):
@@ -118,6 +134,31 @@ def test_a_purchase_waits_for_its_cart_add(spark, tmp_path):
     assert rows_of(pairs.select("cart_log_id", "purchase_log_id")) == [(5, 2), (5, 3)]
 
 
+def test_a_flooded_session_costs_only_its_pairs_which_are_spread_over_tasks(spark, tmp_path):
+    topic = Topic(spark, tmp_path, cart_to_purchase_job)
+    cart_add = partial(event, "CLICK", target_id=ADD_TO_CART_BUTTON)
+    purchases = [event("PURCHASE", number / 10) for number in range(8000)]
+    assert not rows_of(topic.deliver(*purchases, *(cart_add(800 + number / 10) for number in range(8000))))
+    pairs = topic.deliver(*[cart_add(0)] * 50, *[event("PURCHASE", 1700)] * 10)
+    assert pairs.count() == pairs.distinct().count() == 50 * 8010 + 8000 * 10
+    assert len(pairs.select(F.input_file_name()).distinct().collect()) == shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize("build_job", [session_state_job, cart_to_purchase_job, distinct_events_job])
+def test_a_batch_that_dies_after_its_first_delivery_counts_once(spark, tmp_path, monkeypatch, build_job):
+    rows, add = [event("CLICK", target_id=ADD_TO_CART_BUTTON), event("PURCHASE", 5)], Deliveries.add
+
+    def add_and_die(*arguments, **note):
+        add(*arguments, **note)
+        raise OSError("made-up crash")
+
+    crashing, steady = (Topic(spark, tmp_path / name, build_job) for name in ("crashing", "steady"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Deliveries, "add", add_and_die)
+        crashing.deliver(*rows)
+    assert rows_of(crashing.deliver(*rows)) == rows_of(steady.deliver(*rows, *rows))
+
+
 def test_a_repeated_batch_adds_nothing_but_near_copies_count(spark, tmp_path):
     topic = Topic(spark, tmp_path, distinct_events_job)
     events = [event(), event(at=0.000001), event(at=None), *(event(target_id=text) for text in ("", "null"))]
@@ -128,18 +169,16 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     assert thin_copies(spark.range(0, 100_000, numPartitions=2).selectExpr("'same' AS text")).count() <= 10
 
 
-def test_a_message_is_stored_or_quarantined_once(spark, tmp_path):
-    topic = Topic(spark, tmp_path, partial(feed_ingest_job, keep_days=2), EVENT_FEED)
+def test_a_message_is_stored_or_quarantined_once_and_reaches_the_daily_results(spark, tmp_path):
+    topic, yesterday = Topic(spark, tmp_path, feed_ingest_job, EVENT_FEED), NOON - timedelta(days=1)
     # The second payload is made up to be cut off.
     payloads = ['{"eventType":"LOGIN","userId":"ann","occurredAt":"2025-06-26T12:00:00.9"}', '{"eventType":"LOG']
-    messages = numbered(({"received_at": NOON, "payload": payload} for payload in payloads), "message_id")
-    topic.deliver(*messages)
-    written = topic.deliver(*messages).select("area", "event_date", "outcome", "user_id", "occurred_at", "payload")
-    yesterday = NOON - timedelta(days=1)
-    assert rows_of(written) == [
-        ("events", yesterday.date(), "stored", "ann", yesterday, None),
-        ("quarantine", DAY, "unreadable", None, None, payloads[1]),
-    ]
+    for received_at in (NOON, NOON, NOON + timedelta(days=1)):
+        messages = numbered(({"received_at": received_at, "payload": payload} for payload in payloads), "message_id")
+        written = topic.deliver(*messages, *messages).select("outcome", "user_id", "occurred_at", "payload")
+    assert rows_of(written) == [("stored", "ann", yesterday, None), ("unreadable", None, None, payloads[1])]
+    refreshed = week_refresh(spark, str(tmp_path), DAY).where("status = 'replaced'")
+    assert rows_of(refreshed.select("agg_date", "clean_events")) == [(yesterday.date(), 1)]
 
 
 @pytest.mark.parametrize(
@@ -150,10 +189,9 @@ def test_a_message_is_stored_or_quarantined_once(spark, tmp_path):
         (channel_totals_job, 1, 1),
         (partial(bot_alerts_job, limits=BotLimits(1, 1)), 1, 1),
         (partial(rate_windows_job, min_views=1), 2, 2),
-        (cart_to_purchase_job, 3, 1),
         (distinct_events_job, 3, 3),
     ],
-    ids=["hours", "clicks", "channels", "alerts", "rates", "carts", "distinct"],
+    ids=["hours", "clicks", "channels", "alerts", "rates", "distinct"],
 )
 def test_expired_days_leave_the_state_but_not_the_result(spark, tmp_path, build_job, state_per_day, results_per_day):
     topic, kinds = Topic(spark, tmp_path, partial(build_job, keep_days=2)), ("PAGE_VIEW", "CLICK", "PURCHASE")
@@ -175,4 +213,26 @@ def test_a_replay_of_an_event_store_picks_up_its_new_events(spark, tmp_path):
     stream_hourly_traffic(spark, str(tmp_path), str(folder))
     store.append(events.withColumnRenamed("log_id", "batch_id"))
     assert [row[-1] for row in rows_of(stream_hourly_traffic(spark, str(tmp_path), str(folder)))] == [2, 2, 2]
-    assert not (folder / "inbox").exists()
+
+
+def test_a_replay_of_a_rewritten_file_takes_in_only_its_new_rows(spark, tmp_path):
+    for events in (4, 7):
+        data_dir = write_tables(tmp_path / "data", weblog=numbered([event()] * events))
+        assert rows_of(stream_hourly_traffic(spark, data_dir, str(tmp_path / "job"))) == [(DAY, 12, events)]
+
+
+def test_every_replay_gives_the_batch_answer_after_its_table_has_grown(spark, tmp_path):
+    tables = awkward_tables()
+
+    def grow_and_compare(number: int, name: str) -> None:
+        job, data_dir, first_files = all_jobs()[name], tmp_path / name, 1 + number % 3
+        for parts in (range(first_files), range(first_files, 5)):
+            for table, part in product(("weblog", "event_batches", "event_feed"), parts):
+                path = data_dir / f"{table}.parquet" / f"{part}.parquet"
+                path.parent.mkdir(parents=True, exist_ok=True)
+                pq.write_table(arrow_table(tables[table][part::5], SCHEMAS[table]), path)
+            result = job(spark, str(data_dir), folder=str(data_dir / "job"))
+        assert_matches_sql(result, str(data_dir), getattr(inspect.getmodule(job), f"{name.upper()}_SQL"))
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(grow_and_compare, count(), [name for name in all_jobs() if name.startswith("stream_")]))
