@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
-from footfall.llm.corpus import least_connected, read_corpus_table
+from footfall.llm.classes import least_connected
+from footfall.llm.corpus import read_corpus_table
 from footfall.llm.proximity_graph import build_graph, cluster_centres, range_search, unit_vectors
 from footfall.operators.frames import stack
 from footfall.operators.skew import lookup
