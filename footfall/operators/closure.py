@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.session import shuffle_partitions
-from footfall.workspace import table_snapshot
+from footfall.workspace import ship_library, table_snapshot
 
 TILE = 256
 
@@ -36,6 +36,7 @@ def expected_arrivals(moves: DataFrame, states: int) -> DataFrame:
     ``moves`` has one ``chance`` per origin and target, which are numbered from 0 to ``states`` - 1. Every walk must
     end with probability 1.
     """
+    ship_library(moves.sparkSession)
     blocks, partitions = math.ceil(states / TILE), shuffle_partitions(moves.sparkSession)
     cell = F.expr(f"struct(bigint(origin % {TILE} * {TILE} + target % {TILE}) AS cell, chance AS weight)")
     tiles = moves.groupBy(F.expr(f"origin DIV {TILE} AS row"), F.expr(f"target DIV {TILE} AS column"))

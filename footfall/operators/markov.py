@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from footfall.operators.closure import visits_matrix
 from footfall.operators.frames import stack
 from footfall.operators.skew import Lookup, lookup
-from footfall.workspace import Snapshot, snapshot, table_snapshot
+from footfall.workspace import Snapshot, ship_library, snapshot, table_snapshot
 
 _STEPS_PER_CYCLE = 9
 _SLOW_PROGRESS = 0.2
@@ -135,6 +135,7 @@ def _eliminate(
     States are dealt into blocks. Of two neighbours in different blocks, only the one that costs fewer new terms
     may go. So the states that go touch each other only within a block, and each block is solved by itself.
     """
+    ship_library(vector.frame.sparkSession)
     blocks = math.ceil(vector.rows / _BLOCK_STATES)
 
     def block_of(state: str) -> str:

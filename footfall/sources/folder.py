@@ -52,11 +52,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """:meth:`create` a file of UTF-8 text."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear with its whole content, or raise ``FileExistsError`` if the name is taken."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self, name)

@@ -1,21 +1,29 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from io import BytesIO
+from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
+from zipfile import ZipFile, ZipInfo
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from footfall.sources.folder import Folder
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_LIBRARY_ZIP = "footfall-modules.zip"
+_shipping = threading.Lock()
 _VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -41,6 +49,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package, once per application. One that runs from a zip file has been shipped already."""
+    package = Path(__file__).parent
+    with _shipping:
+        folder = Folder(spark, shared_folder(spark))
+        if not package.is_dir() or folder.has(_LIBRARY_ZIP):
+            return
+        with ZipFile(content := BytesIO(), "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(ZipInfo(module.relative_to(package.parent).as_posix()), module.read_bytes())
+        folder.create(_LIBRARY_ZIP, content.getvalue())
+        spark.sparkContext.addPyFile(f"{shared_folder(spark)}/{_LIBRARY_ZIP}")
+
+
 def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     """Write ``frame`` as Parquet to a folder that must not exist yet, and read it back."""
     frame.write.parquet(folder, compression="zstd")
