@@ -9,7 +9,7 @@ from footfall.operators.components import label_components
 from footfall.operators.skew import lookup
 from footfall.sources.folder import Folder
 from footfall.sources.tables import table_path
-from footfall.workspace import Snapshot, frame_of, release_shuffles, table_snapshot
+from footfall.workspace import Snapshot, frame_of, release_shuffles, ship_library, table_snapshot
 
 # Together these tell documents apart even where ids are missing or repeated.
 DOCUMENT_KEY = ["doc_id", "version"]
@@ -18,7 +18,8 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a table. One small file, which a single task would read, is dealt over the cores."""
+    """All rows of a table, ready for a job. One small file, which a single task would read, is dealt over the cores."""
+    ship_library(spark)
     table = spark.read.parquet(table_path(data_dir, name))
     if len(table.inputFiles()) == 1 and Folder(spark, data_dir).size_of(f"{name}.parquet") <= _ROW_GROUP_BYTES:
         return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
