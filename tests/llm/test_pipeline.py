@@ -5,6 +5,8 @@ from footfall.llm.sentence_pieces import PieceModel, decode_tokens
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, assert_extra_columns_intact, assert_same, documents, read_rows, tuples
 
+pytestmark = pytest.mark.usefixtures("vocabulary")
+
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")

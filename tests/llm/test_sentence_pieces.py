@@ -8,6 +8,8 @@ from footfall.llm.sentence_pieces import PieceModel, decode_tokens, encode_texts
 from footfall.llm.vocabulary import read_piece_model, vocabulary_path
 from tests.llm.made_up import ODD_ROWS, assert_same, documents, read_rows, tuples
 
+pytestmark = pytest.mark.usefixtures("vocabulary")
+
 
 @pytest.fixture(scope="module")
 def model() -> PieceModel:

@@ -1,6 +1,7 @@
 import re
 import string
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
@@ -8,6 +9,8 @@ from tokenizers.models import WordPiece
 from footfall.llm.token_counts import WordPieceCounter, count_tokens, read_word_pieces, word_piece_counts
 from tests.llm.made_up import ODD_ROWS, assert_same, documents, read_rows, tuples
 
+pytestmark = pytest.mark.usefixtures("vocabulary")
+
 WORD = re.compile(rf"[^\s{re.escape(string.punctuation)}]+|\S", re.ASCII)
 
 
