@@ -1,12 +1,13 @@
 """Reading a corpus, storing intermediate tables, and bringing findings back to their documents."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.components import label_components
-from footfall.operators.skew import lookup
+from footfall.operators.skew import Lookup, lookup
 from footfall.sources.folder import Folder
 from footfall.sources.tables import table_path
 from footfall.workspace import Snapshot, frame_of, release_shuffles, ship_library, table_snapshot
@@ -33,6 +34,13 @@ def stored(frame: DataFrame, **metrics: Column) -> Snapshot:
     return table
 
 
+def salted_join(
+    rows: DataFrame | Snapshot, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Join two tables that both grow with the corpus: shuffled at any size, with the hot keys of ``rows`` split."""
+    return Lookup(rows, keys, sys.maxsize, spread_by).join(table)
+
+
 def utf8(column: str = "text") -> Column:
     """A text's bytes; none for null."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")

@@ -6,14 +6,14 @@ must have enough tokens left behind the shared one. Pairs that pass are verified
 
 Two steps keep the join small without losing a match. Lines with the same words are reduced to the first, and
 lines that provably share too little with any other are set aside. Two more keep a large family of near copies
-from being paired off: each line first tries one likely partner per token, and only the lines that find no match
-that way go through their tokens' full lists.
+from being paired off: each line first tries one likely partner per common token, and only the lines that find no
+match that way go through their tokens' full lists.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import document_id, join_findings, read_corpus_table, stored, unwrap
+from footfall.llm.corpus import document_id, join_findings, read_corpus_table, salted_join, stored, unwrap
 from footfall.llm.similarity import Similarity
 from footfall.operators.frames import stack
 from footfall.operators.skew import find_hot_keys, lookup
@@ -23,6 +23,10 @@ _PLACE = ["doc_id", "line_no"]
 _OTHER_PLACE = ["other_doc_id", "other_line_no"]
 _POSTING = [*_PLACE, "size", "position", "previous"]
 
+# A token's rank holds the number of lines that have it above this many bits of its hash.
+_HASH_BITS = 44
+_COMMON_HOLDERS = 8
+
 
 def remove_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents with ``text`` rid of repeated lines, and with ``removed_lines``, their numbers from 0.
@@ -47,32 +51,39 @@ def _marked(docs: DataFrame, similarity: Similarity) -> DataFrame:
     numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
     removed = table_snapshot(_repeated_places(docs, similarity).groupBy("doc_id").agg(numbers))
     lines = join_findings(docs, removed, "left").selectExpr(
-        "doc", "coalesce(removed, array()) AS removed", r"split(doc.text, '\n') AS lines"
+        "doc", "coalesce(removed, array()) AS removed", r"if(removed IS NULL, NULL, split(doc.text, '\n')) AS lines"
     )
-    staying = "array_except(sequence(0, greatest(array_size(lines), 1) - 1), removed)"
-    kept = rf"if(lines IS NULL, NULL, array_join(transform({staying}, number -> lines[number]), '\n'))"
+    staying = "array_except(sequence(0, size(lines) - 1), removed)"
+    kept = rf"if(lines IS NULL, doc.text, array_join(transform({staying}, number -> lines[number]), '\n'))"
     # A generator's column is computed once, whereas a filter on a plain one would repeat the work.
     rewritten = lines.selectExpr("doc", "removed", f"explode_outer(array({kept})) AS kept")
-    return rewritten.withColumn("emptied", F.expr(r"size(removed) > 0 AND (kept RLIKE '[^ \t\r\n]') IS FALSE"))
+    return rewritten.withColumn("emptied", F.expr(f"size(removed) > 0 AND ({_has_words('kept')}) IS FALSE"))
+
+
+def _has_words(text: str) -> str:
+    return rf"trim(LEADING ' \t\r\n' FROM {text}) <> ''"
 
 
 def _repeated_places(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id`` and ``line_no`` of the lines to remove."""
     sketches = table_snapshot(_sketches(docs, similarity))
-    first, count = F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")
-    wordings = sketches.frame.groupBy("wording", "least").agg(first, count)
+    order = F.col("doc_id").cast("decimal(20,0)") * (1 << 32) + F.col("line_no")
+    wordings = sketches.frame.groupBy("wording", "least").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
     firsts = table_snapshot(wordings.where("copies > 1").drop("copies"))
     lines = lookup(sketches, firsts, ["wording", "least"], "left", spread_by=["line_id"])
-    is_copy = F.coalesce(F.struct(*_PLACE) > F.col("first"), F.lit(False))
-    sets = stored(_token_sets(docs, _not_alone(lines.where(~is_copy), similarity), similarity))
-    return stack(lines.where(is_copy).select(*_PLACE), _later_matches(sets, similarity))
+    is_copy = F.col("first").isNotNull() & (order > F.col("first"))
+    sets = table_snapshot(_token_sets(docs, _suspects(lines.where(~is_copy), similarity), similarity)).frame
+    matches = _later_matches(stored(_prefixes(sets, similarity)), sets, similarity)
+    return stack(lines.where(is_copy).select(*_PLACE), matches)
 
 
 def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
-    """Replace ``line`` by ``wording``, a hash of its words, and ``tokens``, the hashes of its distinct shingles."""
-    words = r"array_remove(split(lower(replace(replace(line, '\t', ' '), '\r', ' ')), ' '), '')"
-    lines = lines.selectExpr(*_PLACE, f"transform({words}, word -> xxhash64(word)) AS words")
-    padded = f"concat(words, array_repeat(0L, {width} - size(words)))"
+    """The lines that have words, with ``wording``, a hash of those, and ``tokens``, those of the distinct shingles."""
+    spaced = r"if(contains(line, '\t') OR contains(line, '\r'), regexp_replace(line, '[\t\r]', ' '), line)"
+    hashed = f"transform(split(lower({spaced}), ' '), word -> xxhash64(word)) AS words"
+    lines = lines.where(_has_words("line")).selectExpr(*_PLACE, hashed)
+    lines = lines.selectExpr(*_PLACE, "array_remove(words, xxhash64('')) AS words")
+    padded = f"if(size(words) < {width}, concat(words, array_repeat(0L, {width} - size(words))), words)"
     lines = lines.selectExpr(*_PLACE, "xxhash64(words) AS wording", f"{padded} AS run1")
     # The hashes of short runs of words combine into those of longer ones, which takes few passes over the array.
     length = 1
@@ -82,8 +93,8 @@ def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
         joined = f"zip_with(run{length}, {later}, (head, tail) -> coalesce(head ^ (tail >>> {length}), 0L))"
         length += added
         lines = lines.withColumn(f"run{length}", F.expr(joined))
-    tokens = f"array_distinct(slice(run{width}, 1, size(run{width}) - {width - 1}))"
-    return lines.selectExpr(*_PLACE, "wording", f"{tokens} AS tokens")
+    tokens = f"array_distinct(slice(run{width}, 1, size(run{width}) - {width - 1})) AS tokens"
+    return lines.selectExpr(*_PLACE, "wording", tokens, "monotonically_increasing_id() AS line_id")
 
 
 def _spare(size: str) -> str:
@@ -94,11 +105,10 @@ def _spare(size: str) -> str:
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every line that has words, with the tokens that have the least hashes as its ``sketch``."""
     lines = docs.select(document_id(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(r"doc_id IS NOT NULL AND line RLIKE '[^ \t\r]'")
     length = f"size(tokens) - {similarity.least_common_sql('size(tokens)')} + 1 + {_spare('size(tokens)')}"
-    return _with_tokens(worded, similarity.shingle_words).selectExpr(
+    return _with_tokens(lines.where("doc_id IS NOT NULL"), similarity.shingle_words).selectExpr(
         *_PLACE,
-        "monotonically_increasing_id() AS line_id",
+        "line_id",
         "wording",
         "array_min(tokens) AS least",
         "size(tokens) AS size",
@@ -106,57 +116,65 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _not_alone(lines: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings whose ``token`` has several ``holders``, with that number. Hot tokens are counted in parts."""
+    parts = []
+    if hot := find_hot_keys(postings, ["token"]):
+        postings, crowd = postings.where(~hot.contains_row()), table_snapshot(postings.where(hot.contains_row()))
+        parts.append(lookup(crowd, crowd.frame.groupBy("token").agg(F.count("*").alias("holders")), ["token"]))
+    counted = postings.withColumn("holders", F.count("*").over(Window.partitionBy("token")))
+    return stack(counted, *parts).where("holders > 1")
+
+
+def _suspects(lines: DataFrame, similarity: Similarity) -> DataFrame:
     """The places of the lines that may have a match.
 
     Prefixes meet in any fixed order of tokens, and with k spare tokens they meet in k + 1. This only counts
-    and makes no pairs, so the order of the hashes will do. Hot tokens are taken as shared without being shuffled.
+    and makes no pairs, so the order of the hashes will do.
     """
-    postings = lines.select(F.explode("sketch").alias("token"), "line_id")
-    hot = find_hot_keys(postings, ["token"])
-    is_hot = hot.contains_row() if hot else F.lit(False)
-    counted = postings.where(~is_hot).withColumn("holders", F.count("*").over(Window.partitionBy("token")))
-    shared = stack(counted.where("holders > 1"), postings.where(is_hot)).groupBy("line_id").count()
+    shared = _shared(lines.select(F.explode("sketch").alias("token"), "line_id")).groupBy("line_id").count()
     smallest_match = similarity.least_common_sql("size")
     enough = f"count >= least({smallest_match}, 1 + {_spare(smallest_match)})"
-    return lines.select("line_id", *_PLACE, "size").join(shared, "line_id").where(enough).select(*_PLACE)
+    return lines.join(shared.hint("shuffle_hash"), "line_id").where(enough).select(*_PLACE)
 
 
 def _token_sets(docs: DataFrame, places: DataFrame, similarity: Similarity) -> DataFrame:
+    """The lines at these places, with the hashes of their distinct shingles as ``tokens``."""
     wanted = stored(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
     texts = join_findings(docs.select("doc_id", "text"), wanted, "inner")
     lines = texts.selectExpr("doc_id", "numbers", r"split(doc.text, '\n') AS lines")
-    lines = lines.selectExpr("doc_id", "lines", "explode(numbers) AS line_no")
-    worded = lines.selectExpr(*_PLACE, "get(lines, line_no) AS line").where(r"line RLIKE '[^ \t\r]'")
-    return _with_tokens(worded, similarity.shingle_words).distinct()
+    lines = lines.selectExpr("doc_id", "inline(transform(numbers, n -> (n AS line_no, get(lines, n) AS line)))")
+    return _with_tokens(lines, similarity.shingle_words).drop("wording")
 
 
-def _prefixes(sets: Snapshot, similarity: Similarity) -> DataFrame:
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A posting for every shared token in a line's prefix, with its ``position`` in the order of rarity."""
-    tokens = sets.frame.selectExpr(*_PLACE, "wording", "bigint(size(tokens)) AS size", "explode(tokens) AS token")
-    rarity = stored(tokens.groupBy("token").count().where("count > 1"))
-    # Tokens that no other line holds come first, so a position can be counted from the end without them.
-    backwards = Window.partitionBy(*_PLACE, "wording").orderBy(F.desc("count"), F.desc("token"))
-    postings = lookup(tokens, rarity, ["token"], spread_by=_PLACE).withColumns(
-        {"position": F.col("size") - F.row_number().over(backwards), "previous": F.lead("token").over(backwards)}
+    most = (1 << 63 - _HASH_BITS) - 1
+    rank = f"shiftleft(least(holders, {most}), {_HASH_BITS}) | coalesce(token >>> {64 - _HASH_BITS}, 0) AS rank"
+    shared = _shared(sets.selectExpr("explode(tokens) AS token", "line_id")).selectExpr("line_id", rank)
+    ranked = shared.repartition("line_id").groupBy("line_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    lines = sets.selectExpr("line_id", *_PLACE, "bigint(size(tokens)) AS size").join(ranked, "line_id")
+    # Tokens that no other line holds come first, so only their number matters.
+    prefix = f"slice(ranks, 1, greatest(size(ranks) - {similarity.least_common_sql('size')} + 1, 0))"
+    return lines.selectExpr("*", f"posexplode({prefix}) AS (i, token)").selectExpr(
+        "token", *_PLACE, "size", "size - size(ranks) + i AS position", "get(ranks, i - 1) AS previous"
     )
-    return postings.where(f"size - position >= {similarity.least_common_sql('size')}").select("token", *_POSTING)
 
 
-def _later_matches(sets: Snapshot, similarity: Similarity) -> DataFrame:
+def _later_matches(postings: Snapshot, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The places of the sets that match an earlier one."""
-    postings = stored(_prefixes(sets, similarity))
     others = postings.frame.select("token", *(F.col(name).alias(f"other_{name}") for name in _POSTING))
+    is_common = F.col("token") >= _COMMON_HOLDERS << _HASH_BITS
     # The line with the fewest rarer tokens is the likeliest original of the others.
     likeliest = F.min(F.struct("other_position", *_OTHER_PLACE, "other_size")).alias("other")
-    partners = table_snapshot(others.groupBy("token").agg(likeliest).select("token", "other.*"))
-    tried = lookup(postings, partners, ["token"], spread_by=_PLACE).where(_may_match(similarity))
-    settled = stored(_verified(tried, sets, similarity))
+    partners = others.where(is_common).groupBy("token").agg(likeliest).select("token", "other.*")
+    tried = salted_join(postings.frame.where(is_common), partners, ["token"], spread_by=_PLACE)
+    settled = table_snapshot(_verified(tried.where(_may_match(similarity)), sets, similarity))
 
-    waiting = table_snapshot(lookup(postings, settled, _PLACE, "left_anti"))
+    waiting = lookup(postings, settled, _PLACE, "left_anti")
     # Lines that also share the token before this one have already met there.
     first_meeting = F.col("previous").isNull() | ~F.col("previous").eqNullSafe(F.col("other_previous"))
-    met = lookup(others, waiting, ["token"], spread_by=_OTHER_PLACE).where(_may_match(similarity) & first_meeting)
+    met = salted_join(others, waiting, ["token"], spread_by=_OTHER_PLACE).where(_may_match(similarity) & first_meeting)
     return stack(settled.frame, _verified(met, sets, similarity))
 
 
@@ -171,13 +189,13 @@ def _may_match(similarity: Similarity) -> Column:
     )
 
 
-def _verified(candidates: DataFrame, sets: Snapshot, similarity: Similarity) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = table_snapshot(candidates.select(*_PLACE, *_OTHER_PLACE).distinct())
-    others = sets.frame.select(*_PLACE, "tokens").toDF(*_OTHER_PLACE, "other_tokens")
-    with_other = lookup(pairs, Snapshot(others, sets.rows, sets.bytes, {}), _OTHER_PLACE)
+    ours = lookup(sets.select(*_PLACE, "tokens"), pairs, _PLACE)
+    others = lookup(sets.select(*_PLACE, "tokens").toDF(*_OTHER_PLACE, "other_tokens"), pairs, _OTHER_PLACE)
     common = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
     match = similarity.matches(common, F.size("tokens").cast("long"), F.size("other_tokens"))
-    return with_other.join(sets.frame, _PLACE).where(match).select(*_PLACE).distinct()
+    return ours.join(others, [*_PLACE, *_OTHER_PLACE]).where(match).select(*_PLACE).distinct()
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
