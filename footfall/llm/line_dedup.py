@@ -6,7 +6,7 @@ must have enough tokens left behind the shared one. Pairs that pass are verified
 
 Two steps keep the join small without losing a match. Lines with the same words are reduced to the first, and
 lines that provably share too little with any other are set aside. Two more keep a large family of near copies
-from being paired off: each line first tries one likely partner per common token, and only the lines that find no
+from being paired off: each line first tries two likely partners per common token, and only the lines that find no
 match that way go through their tokens' full lists.
 """
 
@@ -165,9 +165,7 @@ def _later_matches(postings: Snapshot, sets: DataFrame, similarity: Similarity)
     """The places of the sets that match an earlier one."""
     others = postings.frame.select("token", *(F.col(name).alias(f"other_{name}") for name in _POSTING))
     is_common = F.col("token") >= _COMMON_HOLDERS << _HASH_BITS
-    # The line with the fewest rarer tokens is the likeliest original of the others.
-    likeliest = F.min(F.struct("other_position", *_OTHER_PLACE, "other_size")).alias("other")
-    partners = others.where(is_common).groupBy("token").agg(likeliest).select("token", "other.*")
+    partners = _likely_partners(others.where(is_common), similarity)
     tried = salted_join(postings.frame.where(is_common), partners, ["token"], spread_by=_PLACE)
     settled = table_snapshot(_verified(tried.where(_may_match(similarity)), sets, similarity))
 
@@ -178,6 +176,16 @@ def _later_matches(postings: Snapshot, sets: DataFrame, similarity: Similarity)
     return stack(settled.frame, _verified(met, sets, similarity))
 
 
+def _likely_partners(others: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per token, the line with the fewest rarer ones, which is probably the original, and the first one like it."""
+    size = F.col("other_size")
+    is_typical = similarity.matches(size - F.col("other_position"), size, size)
+    line = F.struct(*_OTHER_PLACE, "other_position", "other_size")
+    original, first = F.min_by(line, F.struct("other_position", *_OTHER_PLACE)), F.min(F.when(is_typical, line))
+    chosen = others.groupBy("token").agg(F.array_distinct(F.array(original, F.coalesce(first, original))).alias("both"))
+    return chosen.select("token", F.inline("both"))
+
+
 def _may_match(similarity: Similarity) -> Column:
     """Whether the other line is earlier and passes the length filter and the positional filter."""
     size, other_size = F.col("size"), F.col("other_size")
