@@ -34,18 +34,17 @@ def _signals() -> dict[str, Column]:
 
 
 def measure_address_days(events: DataFrame) -> DataFrame:
-    """Per day and address, the counts behind the signals. Each session stands for one of its users."""
+    """Per day and address, the counts behind the signals. A session that changes its user counts once for each."""
     sessions = (
         dated(events)
         .where(F.col("ip").isNotNull())
-        .groupBy(*ADDRESS_DAY, "session_id")
+        .groupBy(*ADDRESS_DAY, "session_id", F.xxhash64("user_id").alias("user"))
         .agg(
             F.count("*").alias("events"),
             *limit_counts(),
             F.count_if(is_click()).alias("clicks"),
             F.count_if(is_leave()).alias("leaves"),
             session_seconds().alias("seconds"),
-            F.min(F.xxhash64("user_id")).alias("user"),
         )
     )
     sums = ("events", "page_view_count", "purchase_count", "clicks", "leaves", "seconds")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.events import is_click, is_leave, is_purchase, is_view
 from footfall.models.training import DEFAULT_CUTOFF, before, fit_logistic
-from footfall.operators.skew import lookup
+from footfall.operators.skew import Lookup, lookup
 from footfall.plans.bots import latest_verdicts
 from footfall.plans.sessions import session_seconds
 from footfall.sources.tables import Days, read_table, read_weblog
@@ -16,36 +16,41 @@ from footfall.workspace import snapshot
 
 
 def describe_sessions(events: DataFrame) -> DataFrame:
-    """Per session, its ``events`` and numeric features of itself, of its address and of its account.
+    """Per session, its ``events`` and numeric features of itself, of all its addresses and of all its accounts.
 
     One session of a bot that imitates people looks ordinary. What gives it away is that its account
     and its address have many sessions, all of them hasty.
     """
     count = F.count("*")
     kinds = {"views": is_view(), "clicks": is_click(), "leaves": is_leave(), "purchases": is_purchase()}
+    in_session = events.where(F.col("session_id").isNotNull())
     sessions = snapshot(
-        events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(
+        in_session.groupBy("session_id").agg(
             count.alias("events"),
-            *(F.min(F.when(F.col(key).isNotNull(), F.xxhash64(key))).alias(key) for key in ("ip", "user_id")),
             *(F.log1p(F.count_if(matches)).alias(kind) for kind, matches in kinds.items()),
             (F.count_if(is_view()) / count).alias("view_share"),
             F.log1p(60 * (count - 1) / (F.coalesce(session_seconds(), F.lit(0)) + count)).alias("haste"),
         )
-    ).frame
-    described = sessions
+    )
+    hashed = (F.when(F.col(key).isNotNull(), F.xxhash64(key)).alias(key) for key in ("ip", "user_id"))
+    identities = snapshot(in_session.select("session_id", *hashed).distinct())
+    own_habits = sessions.frame.select("session_id", "haste", "purchases")
+    seen = snapshot(Lookup(identities, ["session_id"], sessions.bytes).join(own_habits)).frame
+    described = sessions.frame
     for key, other in (("ip", "user_id"), ("user_id", "ip")):
-        habits = sessions.where(F.col(key).isNotNull()).groupBy(key).agg(
+        habits = seen.where(F.col(key).isNotNull()).groupBy(key).agg(
             F.log(count).alias(f"{key}_sessions"),
             F.log1p(F.count_distinct(other)).alias(f"{key}_partners"),
             F.avg("haste").alias(f"{key}_haste"),
             F.avg("purchases").alias(f"{key}_purchases"),
         )
-        described = lookup(described, habits, [key], "left", spread_by=["session_id"]).withColumns(
+        # A session that changes its address or user is as suspect as the worst of them.
+        worst = (F.max(name).alias(name) for name in habits.columns[1:])
+        per_session = lookup(seen, habits, [key], spread_by=["session_id"]).groupBy("session_id").agg(*worst)
+        described = described.join(per_session, "session_id", "left").withColumns(
             {f"{key}_{habit}": F.coalesce(f"{key}_{habit}", habit) for habit in ("haste", "purchases")}
         )
-    return described.drop("ip", "user_id")
+    return described
 
 
 def score_bot_sessions(events: DataFrame, labels: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

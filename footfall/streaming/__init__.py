@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Senders deliver sessions days late, so by default no row is too late and no state is dropped. A job
-that runs for good should be given ``keep_days``, which :func:`footfall.streaming.job.expiring` explains.
+Senders deliver sessions days late, so by default no row is too late and no state is dropped. A job with
+state that runs for good should be given ``keep_days``, which :class:`footfall.streaming.job.Expiry` explains.
 """
