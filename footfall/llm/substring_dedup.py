@@ -144,10 +144,11 @@ def _anchors(block: pa.Table, window: int, anchor: int) -> _Anchors:
     limits = offsets[1:] - window + 1
     cut, keys = np.zeros(limits[-1] + 1, bool), []
     cut[offsets[:-1]] = cut[limits] = True
+    # Slices overlap by a window, so that runs don't depend on the order in which a retried task gets its rows.
     for start in range(0, limits[-1], _HASHED_AT_ONCE):
-        least = _least_hashes(data[start : start + _HASHED_AT_ONCE + window - 1], window, anchor)
-        cut[start : start + len(least)] |= arrays.changes(least)
-        keys.append(least[np.flatnonzero(cut[start : start + len(least)])])
+        least = _least_hashes(data[start : start + _HASHED_AT_ONCE + window], window, anchor)
+        cut[start + 1 : start + len(least)] |= least[1:] != least[:-1]
+        keys.append(least[np.flatnonzero(cut[start : start + min(len(least), _HASHED_AT_ONCE)])])
     cuts = np.flatnonzero(cut)
     pieces = arrays.owners_of(np.searchsorted(cuts, offsets).clip(max=len(cuts) - 1))
     inside = np.flatnonzero(cuts[:-1] < limits[pieces])
