@@ -44,6 +44,8 @@ from footfall.workspace import shared_folder
 _SPANS = "doc_id long, version long, start long, data binary, route long, digest binary"
 _COVERS = "digest binary, first_doc long, starts array<long>, ends array<long>"
 
+# Shorter anchors are fewer, but more of them repeat by chance, and the more so the larger the corpus is.
+_ANCHOR_SHARE = 0.55
 _CROWDED_ANCHOR = 1024
 _CROWDED_ROUTE = 1 << 32
 _ROUTE_BYTES = 1024
@@ -100,7 +102,7 @@ def _routed_spans(docs: DataFrame, window: int) -> tuple[DataFrame, int]:
     size = pieces.agg(F.sum(F.length("data"))).first()[0] or 0
     crowded = F.col("route") == _CROWDED_ROUTE
     crowded_bytes = F.sum(F.when(crowded, F.length("data")))
-    spans = stored(_route(pieces, size, window, anchor=math.ceil(0.4 * window)), crowded=crowded_bytes)
+    spans = stored(_route(pieces, size, window, anchor=math.ceil(_ANCHOR_SHARE * window)), crowded=crowded_bytes)
     if not spans.metrics["crowded"]:
         return spans.frame, spans.bytes
     again = stored(_route(spans.frame.where(crowded).select(*pieces.columns), spans.metrics["crowded"], window, window))
