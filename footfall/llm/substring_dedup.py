@@ -48,7 +48,8 @@ _COVERS = "digest binary, first_doc long, starts array<long>, ends array<long>"
 _ANCHOR_SHARE = 0.55
 _CROWDED_ANCHOR = 1024
 _CROWDED_ROUTE = 1 << 32
-_ROUTE_BYTES = 1024
+# A stretch of this many anchors or so shares one route, which bounds the spans that meet there.
+_ROUTE_ANCHORS = 96
 _SPAN_WINDOWS = 2048
 _HASHED_AT_ONCE = 1 << 15
 
@@ -109,11 +110,15 @@ def _routed_spans(docs: DataFrame, window: int) -> tuple[DataFrame, int]:
     return stack(spans.frame.where(~crowded), again.frame), spans.bytes
 
 
+def _anchors_in(size, window: int, anchor: int):
+    """About how often the anchor changes in this many bytes."""
+    return 2 * size // (window - anchor + 2)
+
+
 def _route(pieces: DataFrame, size: int, window: int, anchor: int) -> DataFrame:
-    anchors = 2 * size // (window - anchor + 2)
     extract = partial(_anchors, window=window, anchor=anchor)
     finish = partial(_spans, window=window, crowded=_CROWDED_ANCHOR if anchor < window else math.inf)
-    return map_with_tally(pieces, 2 * anchors, extract, finish, _SPANS)
+    return map_with_tally(pieces, _anchors_in(size, window, anchor), extract, finish, _SPANS)
 
 
 class _Anchors(NamedTuple):
@@ -155,7 +160,8 @@ def _anchors(block: pa.Table, window: int, anchor: int) -> _Anchors:
     pieces = arrays.owners_of(np.searchsorted(cuts, offsets).clip(max=len(cuts) - 1))
     inside = np.flatnonzero(cuts[:-1] < limits[pieces])
     pieces, starts = pieces[inside], cuts[inside]
-    regions = (block["start"].to_numpy()[pieces] + starts - offsets[pieces]) // _ROUTE_BYTES
+    places = block["start"].to_numpy()[pieces] + starts - offsets[pieces]
+    regions = _anchors_in(places, window, anchor) // _ROUTE_ANCHORS
     labels = (arrays.mix(block["doc_id"].to_numpy()).view(np.int64)[pieces] + regions).astype(np.int32)
     return _Anchors(arrays.mix(np.concatenate(keys)[inside]), labels, pieces, starts, cuts[inside + 1])
 
