@@ -20,7 +20,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
@@ -75,6 +75,10 @@ def remove_repeated_passages(
     spans, span_bytes = _routed_spans(docs, window)
     distinct = spans.groupBy("digest", "route", "data").agg(F.min("doc_id").alias("first_doc"))
     shards = distinct.repartition(max(shuffle_partitions(spark), math.ceil(span_bytes / shard_bytes)), "route")
+    # Spans on a route that no second document's distinct span shares have nothing to be compared with.
+    on_route = Window.partitionBy("route")
+    contested = F.min("first_doc").over(on_route) < F.max("first_doc").over(on_route)
+    shards = shards.withColumn("data", F.when(contested, F.col("data")).otherwise(F.lit(b"")))
     sort_shard = partial(_cover_shard, window=window, scratch=scratch or _shared_scratch(spark))
     covers = stored(shards.sortWithinPartitions("first_doc").mapInArrow(sort_shard, _COVERS))
 
