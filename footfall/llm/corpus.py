@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.components import label_components
 from footfall.operators.skew import Lookup, lookup
 from footfall.sources.folder import Folder
 from footfall.sources.tables import table_path
@@ -85,10 +84,3 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         filter(ends, (edge, i) -> i = size(ends) - 1 OR edge < starts[i + 1]),
         (opening, closing) -> named_struct('start', opening, 'end', closing)) AS spans"""
     return spans.groupBy(*keys).agg(*ordered).selectExpr(*keys, runs)
-
-
-def least_connected(links: DataFrame) -> DataFrame:
-    """``node`` and ``component_id``, the least node that it reaches, for all nodes of the links ``a`` to ``b``."""
-    labels = table_snapshot(label_components(links).frame)
-    least = table_snapshot(labels.frame.groupBy("component").agg(F.min("node").alias("component_id")))
-    return lookup(labels, least, ["component"]).select("node", "component_id")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
-from footfall.llm.corpus import document_id, join_findings, least_connected, read_corpus_table, stored, unwrap, utf8
+from footfall.llm.classes import least_connected
+from footfall.llm.corpus import document_id, join_findings, read_corpus_table, stored, unwrap, utf8
 from footfall.llm.similarity import Similarity
 from footfall.llm.tally import Tally, map_with_tally
 from footfall.llm.token_groups import GROUPS, LINKS, build_groups, open_groups
