@@ -45,8 +45,8 @@ class GraphSettings:
     """The shape of the graph and the terms of its audit.
 
     A shard holds at most ``shard_size`` vectors; the centres that split a larger set are fitted on about 32 of
-    its vectors each. ``degree``, ``beam`` and ``alpha`` are Vamana's. The audit searches ``audit_size`` vectors
-    by brute force, and wants them to have found ``min_recall`` of their links on average.
+    its vectors each. ``degree``, ``beam`` and ``alpha`` are Vamana's. The audit searches about ``audit_size``
+    vectors by brute force, and wants them to have found ``min_recall`` of their links on average.
     """
 
     shard_size: int = 1024
@@ -276,8 +276,9 @@ def _onward(shard: pa.Table, linked: np.ndarray, query_homes: np.ndarray) -> np.
 
 
 def _audit_sample(points: DataFrame, threshold: float, size: int) -> Snapshot:
-    """The ``true_links`` of those among ``size`` nodes that have any, from comparing them with all vectors."""
-    sample = points.select("shard", "node", "vector").orderBy(F.xxhash64("node"), "node").limit(size).toArrow()
+    """The ``true_links`` of those among about ``size`` nodes that have any, from comparing them with all vectors."""
+    is_drawn = F.pmod(F.xxhash64("node"), F.lit(max(points.count(), 1))) < size
+    sample = points.where(is_drawn).select("shard", "node", "vector").toArrow()
     compare = partial(_count_links, sample=points.sparkSession.sparkContext.broadcast(sample), threshold=threshold)
     counted = points.mapInArrow(compare, "node long, links long").groupBy("node")
     return table_snapshot(counted.agg(F.sum("links").alias("true_links")))
