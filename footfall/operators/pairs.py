@@ -61,7 +61,8 @@ def _tiled_pairs(members: DataFrame, tile_items: int) -> DataFrame:
         .repartition(shuffle_partitions(members.sparkSession), "group", "low", "high")
         .groupBy("group", "low", "high")
         .agg(F.collect_list("items").alias("sides"))
-        .selectExpr("explode(sides[0]) AS one", "sides[1] AS others")
+        # A tile has no row if all its items were held back. Its partner then has no second side, and no pairs.
+        .selectExpr("explode(sides[0]) AS one", "get(sides, 1) AS others")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "1L AS shared")
     )

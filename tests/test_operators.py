@@ -132,6 +132,11 @@ def test_pairs_are_counted_exactly_despite_huge_groups(spark, min_groups):
     assert rows_of(count_frequent_pairs(members, min_groups, tile_items=8)) == expected
 
 
+def test_huge_groups_that_share_few_items_leave_tiles_empty(either_spark):
+    items = ((group, item) for group in range(3) for item in [-2, -1, *range(100 * group, 100 * group + 80)])
+    assert rows_of(count_frequent_pairs(table(either_spark, "group item", items), 3, tile_items=8)) == [(-2, -1, 3)]
+
+
 @pytest.mark.parametrize(
     "terms",
     [
