@@ -18,11 +18,12 @@ _HOT_FACTOR = 8
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets of a key that hold too many rows, with the pieces that each needs."""
+    """The hash buckets of a key that hold too many rows, with the pieces that each needs, among ``rows`` in all."""
 
     keys: Sequence[str]
     buckets: int
     pieces: dict[int, int]
+    rows: int
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -56,11 +57,11 @@ def find_hot_keys(rows: DataFrame | Snapshot, keys: Sequence[str]) -> HotKeys:
     harmless = hot_group_rows(spark)
     buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), _MAX_BUCKETS)
     if isinstance(rows, Snapshot) and rows.rows <= harmless:
-        return HotKeys(keys, buckets, {})
+        return HotKeys(keys, buckets, {}, rows.rows)
     sizes = dict(frame_of(rows).groupBy(_bucket(keys, buckets)).count().collect())
     limit = max(harmless, _HOT_FACTOR * sum(sizes.values()) // buckets, 1)
     pieces = {bucket: math.ceil(2 * size / limit) for bucket, size in sizes.items() if size > limit}
-    return HotKeys(keys, buckets, pieces)
+    return HotKeys(keys, buckets, pieces, sum(sizes.values()))
 
 
 class Lookup:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.clock import days_before
+from footfall.operators.frames import stack
+from footfall.operators.skew import find_hot_keys
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_sql
 from footfall.plans.daily import DAILY_RESULTS_SQL
 from footfall.plans.dashboard import compute_kpis, kpis_sql
 from footfall.plans.refresh import DEFAULT_DAY, DEFAULT_RUN_DATE, refresh_days
 from footfall.schema import BIGINT, EVENT, EVENT_TYPES, WEBLOG, columns, combined
+from footfall.session import tasks_for
 from footfall.sources.documents import read_documents, write_documents
 from footfall.sources.event_store import EventStore, with_event_date
 from footfall.sources.result_store import CHANNELS, ResultStore
@@ -29,9 +32,22 @@ def open_event_store(spark: SparkSession, data_dir: str, folder: str | None) ->
 
 
 def merge_replays(events: DataFrame) -> DataFrame:
-    """One row per event that agrees in all but its id, with the smallest id and the number of copies."""
-    merged = events.groupBy(*EVENT.names).agg(F.min("log_id").alias("log_id"), F.count("*").alias("copies"))
-    return merged.select(*DISTINCT_EVENTS.names)
+    """One row per event that agrees in all but its id, with the smallest id and the number of copies.
+
+    The log is shuffled once, into ranges of days and visitors. A visitor's events stay together and so compress
+    well, and the result can be written by day as it lies. Only an event with enough copies to overload a task is
+    merged ahead of that shuffle.
+    """
+    keys = ["event_date", *EVENT.names]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min("log_id").alias("log_id"), F.sum("copies").alias("copies"))
+
+    counted = with_event_date(events).select(*keys, "log_id", F.lit(1).alias("copies"))
+    if hot := find_hot_keys(events, EVENT.names):
+        counted = stack(counted.where(~hot.contains_row()), merged(counted.where(hot.contains_row())))
+    ranges = counted.repartitionByRange(tasks_for(events.sparkSession, hot.rows), *keys)
+    return merged(ranges).select(*DISTINCT_EVENTS.names)
 
 
 @job
@@ -82,7 +98,7 @@ def log_replay_dedup(spark: SparkSession, data_dir: str, folder: str | None = No
     store = EventStore(spark, folder or new_folder(spark, "distinct-events"), DISTINCT_EVENTS)
     if store.events.partitions():
         raise FileExistsError(f"{folder} already holds an event store")
-    store.events.append(with_event_date(merge_replays(read_weblog(spark, data_dir))))
+    store.events.append(with_event_date(merge_replays(read_weblog(spark, data_dir))), rebalance=False)
     return store.read()
 
 

@@ -1,11 +1,13 @@
 """The Spark session and the settings that the jobs read from it."""
 
+import math
 import os
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.footfall.broadcastBytes"
 HOT_GROUP_ROWS = "spark.footfall.hotGroupRows"
+TASK_ROWS = "spark.footfall.taskRows"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -70,3 +72,12 @@ def hot_group_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for sorting or grouping so many rows: more rows get more tasks, not larger ones.
+
+    Spark sizes tasks by their compressed bytes, and events take many times that in memory.
+    """
+    fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(fewest, math.ceil(rows / int(spark.conf.get(TASK_ROWS, "500000"))))
