@@ -2,11 +2,12 @@
 
 import pytest
 
+from footfall.plans.bots import bot_rule_evaluation
 from footfall.plans.ingest import log_replay_dedup
-from footfall.session import TASK_ROWS
+from footfall.session import BROADCAST_BYTES, TASK_ROWS
 from tests.comparison import rows_of
 from tests.conftest import STRAINED
-from tests.made_up import event, numbered, write_tables
+from tests.made_up import NOON, event, numbered, write_tables
 from tests.task_metrics import recorded_tasks
 
 ROWS, ROWS_PER_TASK = 3000, 200
@@ -32,3 +33,14 @@ def test_replays_are_merged_in_one_shuffle_of_small_tasks(small_tasks, tmp_path)
     assert rows_of(distinct.select("log_id", "copies")) == [*((n + 1, 1) for n in range(ROWS)), (ROWS + 1, ROWS)]
     assert sum(task.rows_shuffled for task in tasks) < 1.2 * ROWS
     assert max(task.rows_received for task in tasks) < 2 * ROWS_PER_TASK
+
+
+def test_rules_are_scored_without_shuffling_the_events(small_tasks, tmp_path):
+    verdicts = {"s0": True, "s1": False, "s2": None, "never logged": True}
+    labels = [{"session_id": name, "is_bot": is_bot, "labelled_at": NOON} for name, is_bot in verdicts.items()]
+    data_dir = write_tables(tmp_path / "data", weblog=numbered(mixed_days()), session_labels=labels)
+    small_tasks.conf.set(BROADCAST_BYTES, "0")
+    with recorded_tasks(small_tasks, tmp_path) as tasks:
+        scores = rows_of(bot_rule_evaluation(small_tasks, data_dir))
+    assert scores == [(rule, 0, 0, 1, 1, None, 0.0) for rule in ("ip_day", "session")]
+    assert sum(task.rows_shuffled for task in tasks) < ROWS / 10
