@@ -23,6 +23,7 @@ _MOMENTS = {date: parse_date, date | str: parse_date, datetime: datetime.fromiso
 _HELP = {
     "folder": "where the job's stored tables lie",
     "export_to": "a new folder for the exported files",
+    "compression": "the codec of the exported files, or none; default: %(default)s",
     "day": "the day to read, as yyyy-MM-dd",
     "run_date": "the day of the run, as yyyy-MM-dd; the seven days before it are refreshed",
     "run_time": "the time of the run, as yyyy-MM-ddTHH:mm; the seven days before it are merged",

@@ -15,7 +15,7 @@ from footfall.plans.dashboard import compute_kpis, kpis_sql
 from footfall.plans.refresh import DEFAULT_DAY, DEFAULT_RUN_DATE, refresh_days
 from footfall.schema import BIGINT, EVENT, EVENT_TYPES, WEBLOG, columns, combined
 from footfall.session import tasks_for
-from footfall.sources.documents import read_documents, write_documents
+from footfall.sources.documents import DEFAULT_COMPRESSION, read_documents, write_documents
 from footfall.sources.event_store import EventStore, with_event_date
 from footfall.sources.result_store import CHANNELS, ResultStore
 from footfall.sources.tables import Days, has_table, read_weblog, table_path
@@ -77,14 +77,19 @@ def day_event_scan(
 
 @job
 def event_document_export(
-    spark: SparkSession, data_dir: str, export_to: str | None = None, days: Days = None
+    spark: SparkSession,
+    data_dir: str,
+    export_to: str | None = None,
+    days: Days = None,
+    compression: str = DEFAULT_COMPRESSION,
 ) -> DataFrame:
     """Export the log as JSON documents in the senders' format, say for a search index.
 
     Returns the events as decoded from the written files, so that the export can be checked against the log.
+    The files are gzipped, unless ``compression`` names another codec or "none".
     """
     export_to = export_to or new_folder(spark, "documents")
-    write_documents(read_weblog(spark, data_dir, days), export_to)
+    write_documents(read_weblog(spark, data_dir, days), export_to, compression)
     return read_documents(spark, export_to).select(*EVENT.names)
 
 

@@ -19,6 +19,9 @@ DOCUMENT_FIELDS = {
     "occurred_at": "occurredAt",
 }
 
+# Every document repeats the field names, so plain JSON takes many times the space of the log.
+DEFAULT_COMPRESSION = "gzip"
+
 # Numbers are declared as variants, so that a text or a list in their place spoils only that field.
 # Old senders write pageUrl for uri.
 _DOCUMENT_SCHEMA = """struct<
@@ -89,7 +92,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return decode_payloads(spark.read.text(path).select(F.col("value").alias("payload")))
 
 
-def write_documents(events: DataFrame, path: str) -> None:
-    """Write events to a new folder as one document per line, leaving out null fields."""
+def write_documents(events: DataFrame, path: str, compression: str = DEFAULT_COMPRESSION) -> None:
+    """Write events to a new folder as one document per line, leaving out null fields.
+
+    ``compression`` is a codec of Spark's JSON writer, or "none".
+    """
     documents = events.select(*(F.col(column).alias(DOCUMENT_FIELDS[column]) for column in EVENT.names))
-    documents.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+    documents.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path, compression=compression)

@@ -1,9 +1,11 @@
 """What the jobs on a whole log shuffle, write and hold in one task. All events are made up for these tests."""
 
+import gzip
+
 import pytest
 
 from footfall.plans.bots import bot_rule_evaluation
-from footfall.plans.ingest import log_replay_dedup
+from footfall.plans.ingest import event_document_export, log_replay_dedup
 from footfall.session import BROADCAST_BYTES, TASK_ROWS
 from tests.comparison import rows_of
 from tests.conftest import STRAINED
@@ -44,3 +46,14 @@ def test_rules_are_scored_without_shuffling_the_events(small_tasks, tmp_path):
         scores = rows_of(bot_rule_evaluation(small_tasks, data_dir))
     assert scores == [(rule, 0, 0, 1, 1, None, 0.0) for rule in ("ip_day", "session")]
     assert sum(task.rows_shuffled for task in tasks) < ROWS / 10
+
+
+def test_an_export_is_compressed_unless_plain_text_is_wanted(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", weblog=numbered(mixed_days()))
+    packed = rows_of(event_document_export(spark, data_dir, str(tmp_path / "packed")))
+    [archive] = (tmp_path / "packed").glob("*.json.gz")
+    plain = rows_of(event_document_export(spark, data_dir, str(tmp_path / "plain"), compression="none"))
+    [text] = (tmp_path / "plain").glob("*.json")
+    assert packed == plain and len(packed) == ROWS
+    assert gzip.decompress(archive.read_bytes()) == text.read_bytes()
+    assert archive.stat().st_size < text.stat().st_size / 5
