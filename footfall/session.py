@@ -59,6 +59,14 @@ def local_session(cores: int | None = None, settings: dict[str, str] | None = No
     return SparkSession.builder.appName("footfall").master(f"local[{cores}]").config(map=chosen).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session that is set up like ``spark`` but for ``settings``, which jobs on ``spark`` don't see."""
+    other = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - other.conf.getAll.items():
+        other.conf.set(name, value)
+    return other
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size at which a table is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))

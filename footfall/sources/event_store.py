@@ -14,6 +14,7 @@ from footfall.functions.addresses import is_malformed_address
 from footfall.functions.clock import SECOND, cut_to
 from footfall.functions.events import has_known_type
 from footfall.schema import EVENT_BATCHES, TEXT, WEBLOG, columns, combined
+from footfall.session import session_with
 from footfall.sources.deliveries import Deliveries, list_files, read_paths
 from footfall.sources.folder import Folder
 from footfall.sources.tables import event_table
@@ -25,6 +26,10 @@ REJECTED_EVENTS = combined(EVENT_BATCHES, columns(reason=TEXT))
 
 _GREATEST_ID = 2**63 - 1
 
+# With one open file, a task must first sort all its rows by day. With a file per day it passes them straight
+# through, and sorts only what is left once it has met this many days.
+_FILE_PER_DAY = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def rejection_reason() -> Column:
     """Why the store refuses an event; null if it accepts it."""
@@ -76,7 +81,8 @@ class EventStore:
 
     def follow(self, log_path: str) -> "EventStore":
         """Copy the events of another log that the store doesn't have yet, under the ids that they have there."""
-        intake, files = self._intake("log"), list_files(self._spark, log_path)
+        copier = session_with(self._spark, _FILE_PER_DAY)
+        intake, files = self._intake("log", copier), list_files(self._spark, log_path)
         if files == intake.seen_files():
             return self
         if intake.count or not self.events.partitions():
@@ -84,7 +90,7 @@ class EventStore:
         elif files == list_files(self._spark, self.events.path):
             return self
         else:
-            new = read_paths(self._spark, WEBLOG, [log_path]).exceptAll(self.read())
+            new = read_paths(copier, WEBLOG, [log_path]).exceptAll(self.read())
         self._deliver(intake, with_event_date(new), rebalance=False, files=sorted(files))
         return self
 
@@ -131,8 +137,8 @@ class EventStore:
         log.info("Saved %d events and rejected %d", report.saved, report.rejected)
         return report
 
-    def _intake(self, source: str) -> Deliveries:
-        return Deliveries(self._spark, f"{self._folder}/intake/{source}")
+    def _intake(self, source: str, spark: SparkSession | None = None) -> Deliveries:
+        return Deliveries(spark or self._spark, f"{self._folder}/intake/{source}")
 
     def _deliver(
         self,

@@ -5,8 +5,8 @@ import gzip
 import pytest
 
 from footfall.plans.bots import bot_rule_evaluation
-from footfall.plans.ingest import event_document_export, log_replay_dedup
-from footfall.session import BROADCAST_BYTES, TASK_ROWS
+from footfall.plans.ingest import day_event_scan, event_document_export, log_replay_dedup
+from footfall.session import BROADCAST_BYTES, TASK_ROWS, session_with
 from tests.comparison import rows_of
 from tests.conftest import STRAINED
 from tests.made_up import NOON, event, numbered, write_tables
@@ -57,3 +57,18 @@ def test_an_export_is_compressed_unless_plain_text_is_wanted(spark, tmp_path):
     assert packed == plain and len(packed) == ROWS
     assert gzip.decompress(archive.read_bytes()) == text.read_bytes()
     assert archive.stat().st_size < text.stat().st_size / 5
+
+
+@pytest.mark.parametrize("job", [day_event_scan])
+def test_the_log_enters_the_store_without_being_sorted(spark, tmp_path, job):
+    batches = numbered([event()], "batch_id")
+    data_dir = write_tables(tmp_path / "data", weblog=numbered(mixed_days()), event_batches=batches)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        job(spark, data_dir)
+    assert [(task.rows_received, task.peak_memory) for task in tasks if task.rows_written == ROWS] == [(0, 0)]
+
+
+def test_a_derived_session_keeps_the_settings_and_changes_none(small_tasks):
+    before = small_tasks.conf.getAll
+    assert session_with(small_tasks, {TASK_ROWS: "7"}).conf.getAll == before | {TASK_ROWS: "7"}
+    assert small_tasks.conf.getAll == before
