@@ -17,9 +17,10 @@ from footfall.models.training import DEFAULT_CUTOFF, before
 from footfall.operators.frames import stack
 from footfall.operators.ordered import ordered_groups, row_number
 from footfall.operators.ranking import top_per_group
-from footfall.operators.skew import lookup
+from footfall.operators.skew import find_hot_keys, lookup
 from footfall.plans.cleaning import DEFAULT_LIMITS, BotLimits, clean_events
 from footfall.plans.products import product_views
+from footfall.session import tasks_for
 from footfall.sources.tables import Days
 from footfall.workspace import Snapshot, snapshot
 
@@ -48,6 +49,22 @@ def _numbered(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return ordered_groups(snapshot(rows), [key], order).add(rank=row_number()).rows()
 
 
+def _unseen(offers: DataFrame, most_offers: int, seen: Snapshot) -> DataFrame:
+    """The best ``rank`` of each product that a user is offered and hasn't seen.
+
+    A user's rows meet in one task, so that their list can be cut there. Only hot users are split, by product.
+    """
+    rows, keys = stack(offers, seen.frame.selectExpr("user_id", "product", "0 AS rank")), ["user_id"]
+    if hot := find_hot_keys(seen, keys):
+        rows, keys = rows.withColumn("piece", F.pmod(F.hash("product"), hot.pieces_of_row())), [*keys, "piece"]
+    return (
+        rows.repartition(tasks_for(rows.sparkSession, most_offers + seen.rows), *keys)
+        .groupBy(*keys, "product")
+        .agg(F.min("rank").alias("rank"))
+        .where(F.col("rank") > 0)
+    )
+
+
 def recommend_products(views: DataFrame, count: int = 5) -> DataFrame:
     """``count`` unseen products per user: the group's favourites first, then everyone's."""
     seen = snapshot(views.groupBy("user_id", "product").agg(F.count("*").alias("views")))
@@ -67,12 +84,7 @@ def recommend_products(views: DataFrame, count: int = 5) -> DataFrame:
     offers = lookup(places, charts.select("taste", "rank", "product"), ["taste", "rank"]).select(
         "user_id", "product", (F.col("rank") + F.when(F.isnull("taste"), popularity.rows).otherwise(0)).alias("rank")
     )
-    unseen = (
-        stack(offers, seen.frame.selectExpr("user_id", "product", "0 AS rank"))
-        .groupBy("user_id", "product")
-        .agg(F.min("rank").alias("rank"))
-        .where(F.col("rank") > 0)
-    )
+    unseen = _unseen(offers, 2 * (seen.rows + count * tastes.rows), seen)
     return top_per_group(unseen, ["user_id"], ["rank"], count).select("user_id", "position", "product")
 
 

@@ -4,6 +4,8 @@ import gzip
 
 import pytest
 
+from footfall.models.recommendations import recommend_products
+from footfall.operators.skew import lookup
 from footfall.plans.bots import bot_rule_evaluation
 from footfall.plans.ingest import day_event_scan, event_document_export, ingest_to_dashboard, log_replay_dedup
 from footfall.session import BROADCAST_BYTES, TASK_ROWS, session_with
@@ -72,3 +74,22 @@ def test_a_derived_session_keeps_the_settings_and_changes_none(small_tasks):
     before = small_tasks.conf.getAll
     assert session_with(small_tasks, {TASK_ROWS: "7"}).conf.getAll == before | {TASK_ROWS: "7"}
     assert small_tasks.conf.getAll == before
+
+
+def test_a_shuffled_lookup_gets_more_tasks_for_more_rows(small_tasks, tmp_path):
+    rows = small_tasks.range(ROWS, numPartitions=1).selectExpr("id", "nullif(id % 500, 0) AS key")
+    names = small_tasks.range(500).selectExpr("nullif(id, 0) AS key", "id AS name")
+    with recorded_tasks(small_tasks, tmp_path) as tasks:
+        named = rows_of(lookup(rows, names, ["key"]).select("id", "name"))
+    assert named == [(n, n % 500) for n in range(ROWS)]
+    assert max(task.rows_received for task in tasks) < 2 * ROWS_PER_TASK
+
+
+def test_no_task_gathers_the_offers_of_all_users(spark, small_tasks, tmp_path):
+    def views(session):
+        return session.range(ROWS).selectExpr("string(if(id < 300, 0, id % 97)) user_id", "string(id % 499) product")
+
+    with recorded_tasks(small_tasks, tmp_path) as tasks:
+        offered = rows_of(recommend_products(views(small_tasks)))
+    assert offered == rows_of(recommend_products(views(spark))) and len(offered) == 5 * 97
+    assert max(task.rows_received for task in tasks) < 1.5 * ROWS
