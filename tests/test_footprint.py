@@ -7,7 +7,13 @@ import pytest
 from footfall.models.recommendations import recommend_products
 from footfall.operators.skew import lookup
 from footfall.plans.bots import bot_rule_evaluation
-from footfall.plans.ingest import day_event_scan, event_document_export, ingest_to_dashboard, log_replay_dedup
+from footfall.plans.ingest import (
+    bulk_event_append,
+    day_event_scan,
+    event_document_export,
+    ingest_to_dashboard,
+    log_replay_dedup,
+)
 from footfall.session import BROADCAST_BYTES, TASK_ROWS, session_with
 from tests.comparison import rows_of
 from tests.conftest import STRAINED
@@ -61,7 +67,7 @@ def test_an_export_is_compressed_unless_plain_text_is_wanted(spark, tmp_path):
     assert archive.stat().st_size < text.stat().st_size / 5
 
 
-@pytest.mark.parametrize("job", [day_event_scan, ingest_to_dashboard])
+@pytest.mark.parametrize("job", [day_event_scan, ingest_to_dashboard, bulk_event_append])
 def test_the_log_enters_the_store_without_being_sorted(spark, tmp_path, job):
     batches = numbered([event()], "batch_id")
     data_dir = write_tables(tmp_path / "data", weblog=numbered(mixed_days()), event_batches=batches)
