@@ -7,6 +7,7 @@ import pytest
 from footfall.models.recommendations import recommend_products
 from footfall.operators.skew import lookup
 from footfall.plans.bots import bot_rule_evaluation
+from footfall.plans.incremental import late_event_refresh
 from footfall.plans.ingest import (
     bulk_event_append,
     day_event_scan,
@@ -67,7 +68,7 @@ def test_an_export_is_compressed_unless_plain_text_is_wanted(spark, tmp_path):
     assert archive.stat().st_size < text.stat().st_size / 5
 
 
-@pytest.mark.parametrize("job", [day_event_scan, ingest_to_dashboard, bulk_event_append])
+@pytest.mark.parametrize("job", [day_event_scan, ingest_to_dashboard, bulk_event_append, late_event_refresh])
 def test_the_log_enters_the_store_without_being_sorted(spark, tmp_path, job):
     batches = numbered([event()], "batch_id")
     data_dir = write_tables(tmp_path / "data", weblog=numbered(mixed_days()), event_batches=batches)
