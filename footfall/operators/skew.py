@@ -14,8 +14,6 @@ _BUCKETS_PER_PARTITION = 16
 _MAX_BUCKETS = 1 << 18
 # A bucket is hot at this many times the average size, which is half a shuffle partition.
 _HOT_FACTOR = 8
-# The measured size of a row with one number, which bounds the rows in a table of a known size.
-_LEAST_ROW_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -72,8 +70,8 @@ class Lookup:
     A table within the broadcast limit is broadcast, so that ``rows`` is not shuffled. Beyond it
     both sides are shuffled: rows of hot keys are salted by ``spread_by``, all columns unless given,
     and only the table rows of those keys are copied to every salt. The salt is a hash of the data,
-    so a retried task sends each row where the lost one did. The number of tasks follows the rows, so
-    that what one task sorts doesn't grow with them.
+    so a retried task sends each row where the lost one did. Given ``table_rows``, the number of tasks
+    follows the rows, so that what one task sorts doesn't grow with them.
     """
 
     def __init__(
@@ -82,8 +80,9 @@ class Lookup:
         keys: Sequence[str],
         table_bytes: int,
         spread_by: Sequence[str] | None = None,
+        table_rows: int | None = None,
     ):
-        self._rows, self._table_bytes = frame_of(rows), table_bytes
+        self._rows, self._table_rows = frame_of(rows), table_rows
         self._key_types = {key: self._rows.schema[key].dataType for key in keys}
         self._fits = table_bytes <= broadcast_bytes(self._rows.sparkSession)
         self._hot = None if self._fits else find_hot_keys(rows, keys)
@@ -101,12 +100,15 @@ class Lookup:
             keys.append("_salt")
         others = [f"_table_{key}" for key in keys]
         matches = " AND ".join(f"`{key}` <=> `{other}`" for key, other in zip(keys, others))
-        # Rows are probed and sorted faster by one number than by text. The keys themselves are still
-        # compared on a hit; abs() only keeps Spark from making them part of the join key.
-        matches = f"{_hash_sql(keys)} = {_hash_sql(others)} AND abs(int({matches})) = 1"
+        sized = not self._fits and self._table_rows is not None
+        if self._fits or sized:
+            # Rows are probed and sorted faster by one number than by text. The keys themselves are still
+            # compared on a hit; abs() only keeps Spark from making them part of the join key.
+            matches = f"{_hash_sql(keys)} = {_hash_sql(others)} AND abs(int({matches})) = 1"
         rows, table = self._rows, table.withColumnsRenamed(dict(zip(keys, others)))
-        if not self._fits:
-            tasks = tasks_for(rows.sparkSession, self._hot.rows + self._table_bytes // _LEAST_ROW_BYTES)
+        if sized:
+            spark = rows.sparkSession
+            tasks = max(shuffle_partitions(spark), tasks_for(spark, self._hot.rows + self._table_rows))
             rows = rows.repartition(tasks, F.expr(_hash_sql(keys)))
             table = table.repartition(tasks, F.expr(_hash_sql(others)))
         table = table.hint("broadcast" if self._fits else "merge")
@@ -122,4 +124,4 @@ def lookup(
 ) -> DataFrame:
     """Measure ``table`` and join it to ``rows`` as :class:`Lookup` describes."""
     measured = snapshot_of(table)
-    return Lookup(rows, keys, measured.bytes, spread_by).join(measured.frame, how)
+    return Lookup(rows, keys, measured.bytes, spread_by, measured.rows).join(measured.frame, how)
