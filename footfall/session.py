@@ -77,6 +77,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
@@ -88,4 +93,4 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     Spark sizes tasks by their compressed bytes, and events take many times that in memory.
     """
     fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return max(fewest, math.ceil(rows / int(spark.conf.get(TASK_ROWS, "500000"))))
+    return max(fewest, math.ceil(rows / task_rows(spark)))

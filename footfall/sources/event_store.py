@@ -14,7 +14,7 @@ from footfall.functions.addresses import is_malformed_address
 from footfall.functions.clock import SECOND, cut_to
 from footfall.functions.events import has_known_type
 from footfall.schema import EVENT_BATCHES, TEXT, WEBLOG, columns, combined
-from footfall.session import session_with
+from footfall.session import session_with, task_rows, tasks_for
 from footfall.sources.deliveries import Deliveries, list_files, read_paths
 from footfall.sources.folder import Folder
 from footfall.sources.tables import event_table
@@ -41,6 +41,18 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.to_date("occurred_at"))
 
 
+def _gathered_by_day(events: DataFrame, rows: int, *position: str) -> DataFrame:
+    """Bring each day's events together, in tasks that don't grow with the number of ``rows``.
+
+    A task sorts what it writes, and rebalancing would size it by compressed bytes. So a large delivery is cut into
+    equal ranges of day and ``position``. A small one is rebalanced, which gives the fewest files.
+    """
+    spark = events.sparkSession
+    if rows <= task_rows(spark):
+        return events.hint("rebalance", "event_date")
+    return events.repartitionByRange(tasks_for(spark, rows), "event_date", *position)
+
+
 @dataclass(frozen=True)
 class AppendReport:
     """What an append did. No earlier event has an id from ``first_id`` to ``last_id``."""
@@ -76,7 +88,7 @@ class EventStore:
         A log is roughly in time order, so it is copied without a shuffle and still gives large files.
         """
         if not self.events.partitions():
-            self._deliver(self._intake("start"), with_event_date(events), rebalance=False)
+            self._deliver(self._intake("start"), with_event_date(events))
         return self
 
     def follow(self, log_path: str) -> "EventStore":
@@ -91,7 +103,7 @@ class EventStore:
             return self
         else:
             new = read_paths(copier, WEBLOG, [log_path]).exceptAll(self.read())
-        self._deliver(intake, with_event_date(new), rebalance=False, files=sorted(files))
+        self._deliver(intake, with_event_date(new), files=sorted(files))
         return self
 
     def append_files(self, batches_path: str, only_unseen: bool) -> AppendReport:
@@ -131,27 +143,21 @@ class EventStore:
                 "occurred_at": cut_to("occurred_at", SECOND),
             }
         )
-        refused = events.where(F.col("reason").isNotNull()) if rejected else None
-        self._deliver(self._intake(source), documents, refused, **note)
         report = AppendReport(checked.rows - rejected, rejected, first_id, first_id + id_count - 1)
+        accepted = _gathered_by_day(documents, report.saved, "log_id")
+        refused = _gathered_by_day(events.where(F.col("reason").isNotNull()), rejected, "_task", "_place")
+        self._deliver(self._intake(source), accepted, refused if rejected else None, **note)
         log.info("Saved %d events and rejected %d", report.saved, report.rejected)
         return report
 
     def _intake(self, source: str, spark: SparkSession | None = None) -> Deliveries:
         return Deliveries(spark or self._spark, f"{self._folder}/intake/{source}")
 
-    def _deliver(
-        self,
-        intake: Deliveries,
-        events: DataFrame,
-        rejected: DataFrame | None = None,
-        rebalance: bool = True,
-        **note: Any,
-    ) -> None:
+    def _deliver(self, intake: Deliveries, events: DataFrame, rejected: DataFrame | None = None, **note: Any) -> None:
         def write(draft: str) -> None:
-            replace(self.events, path=f"{draft}/events").append(events, rebalance)
+            replace(self.events, path=f"{draft}/events").append(events, rebalance=False)
             if rejected is not None:
-                replace(self.rejected, path=f"{draft}/rejected").append(rejected)
+                replace(self.rejected, path=f"{draft}/rejected").append(rejected, rebalance=False)
 
         intake.add(write, **note)
         self._move_in(intake)

@@ -15,10 +15,12 @@ from footfall.plans.ingest import (
     ingest_to_dashboard,
     log_replay_dedup,
 )
+from footfall.schema import EVENT_BATCHES
 from footfall.session import BROADCAST_BYTES, TASK_ROWS, session_with
+from footfall.sources.event_store import EventStore
 from tests.comparison import rows_of
 from tests.conftest import STRAINED
-from tests.made_up import NOON, event, numbered, write_tables
+from tests.made_up import NOON, event, frame, numbered, write_tables
 from tests.task_metrics import recorded_tasks
 
 ROWS, ROWS_PER_TASK = 3000, 200
@@ -77,6 +79,24 @@ def test_the_log_enters_the_store_without_being_sorted(spark, tmp_path, job):
     assert [(task.rows_received, task.peak_memory) for task in tasks if task.rows_written == ROWS] == [(0, 0)]
 
 
+@pytest.mark.parametrize("job", [ingest_to_dashboard, bulk_event_append, late_event_refresh])
+def test_a_large_append_is_written_by_small_tasks(small_tasks, tmp_path, job):
+    batches = numbered([event(), event("click")] * ROWS, "batch_id")
+    data_dir = write_tables(tmp_path / "data", weblog=numbered([event()]), event_batches=batches)
+    with recorded_tasks(small_tasks, tmp_path) as tasks:
+        job(small_tasks, data_dir, folder=str(tmp_path / "store"))
+    store = EventStore(small_tasks, str(tmp_path / "store"))
+    ids = rows_of(store.read().select("log_id"))
+    assert (len(ids), len(set(ids)), store.rejected.read().count()) == (ROWS + 1, ROWS + 1, ROWS)
+    assert max(task.rows_written for task in tasks) < 2 * ROWS_PER_TASK
+
+
+def test_a_small_append_leaves_one_file_per_day(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path))
+    store.append(frame(spark, mixed_days(), EVENT_BATCHES).repartition(4))
+    assert len(store.read().inputFiles()) == 3
+
+
 def test_a_derived_session_keeps_the_settings_and_changes_none(small_tasks):
     before = small_tasks.conf.getAll
     assert session_with(small_tasks, {TASK_ROWS: "7"}).conf.getAll == before | {TASK_ROWS: "7"}
