@@ -28,7 +28,8 @@ _GREATEST_ID = 2**63 - 1
 
 # With one open file, a task must first sort all its rows by day. With a file per day it passes them straight
 # through, and sorts only what is left once it has met this many days.
-_FILE_PER_DAY = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+_OPEN_DAYS = 64
+_FILE_PER_DAY = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_DAYS)}
 
 
 def rejection_reason() -> Column:
@@ -53,6 +54,14 @@ def _gathered_by_day(events: DataFrame, rows: int, *position: str) -> DataFrame:
     return events.repartitionByRange(tasks_for(spark, rows), "event_date", *position)
 
 
+def _measure_spread(events: DataFrame) -> tuple[int, int]:
+    """The number of events, and the most days that one task meets in reading them."""
+    by_day = with_event_date(events).withColumn("task", F.spark_partition_id()).groupBy("task", "event_date").count()
+    by_task = by_day.groupBy("task").agg(F.sum("count").alias("rows"), F.count("*").alias("days"))
+    rows, days = by_task.agg(F.sum("rows"), F.max("days")).first()
+    return rows or 0, days or 0
+
+
 @dataclass(frozen=True)
 class AppendReport:
     """What an append did. No earlier event has an id from ``first_id`` to ``last_id``."""
@@ -92,7 +101,11 @@ class EventStore:
         return self
 
     def follow(self, log_path: str) -> "EventStore":
-        """Copy the events of another log that the store doesn't have yet, under the ids that they have there."""
+        """Copy the events of another log that the store doesn't have yet, under the ids that they have there.
+
+        They pass straight through, unless the log is so far out of time order that a task would meet more days than
+        it keeps files open for. Such a log is first gathered by day.
+        """
         copier = session_with(self._spark, _FILE_PER_DAY)
         intake, files = self._intake("log", copier), list_files(self._spark, log_path)
         if files == intake.seen_files():
@@ -103,7 +116,11 @@ class EventStore:
             return self
         else:
             new = read_paths(copier, WEBLOG, [log_path]).exceptAll(self.read())
-        self._deliver(intake, with_event_date(new), files=sorted(files))
+        unseen = read_paths(copier, WEBLOG, [file.path for file in files - intake.seen_files()])
+        rows, days = _measure_spread(unseen)
+        dated = with_event_date(new)
+        placed = dated if days < _OPEN_DAYS else _gathered_by_day(dated, rows, "log_id")
+        self._deliver(intake, placed, files=sorted(files))
         return self
 
     def append_files(self, batches_path: str, only_unseen: bool) -> AppendReport:

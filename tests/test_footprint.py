@@ -18,6 +18,7 @@ from footfall.plans.ingest import (
 from footfall.schema import EVENT_BATCHES
 from footfall.session import BROADCAST_BYTES, TASK_ROWS, session_with
 from footfall.sources.event_store import EventStore
+from footfall.sources.tables import read_weblog
 from tests.comparison import rows_of
 from tests.conftest import STRAINED
 from tests.made_up import NOON, event, frame, numbered, write_tables
@@ -79,6 +80,16 @@ def test_the_log_enters_the_store_without_being_sorted(spark, tmp_path, job):
     assert [(task.rows_received, task.peak_memory) for task in tasks if task.rows_written == ROWS] == [(0, 0)]
 
 
+def test_a_log_of_many_mixed_days_enters_the_store_in_small_tasks(small_tasks, tmp_path):
+    events = numbered([*(event(at=-86_400 * (n % 70)) for n in range(ROWS)), *[event(at=None)] * ROWS])
+    data_dir = write_tables(tmp_path / "data", weblog=events, event_batches=numbered([event()], "batch_id"))
+    with recorded_tasks(small_tasks, tmp_path) as tasks:
+        appended = bulk_event_append(small_tasks, data_dir, str(tmp_path / "store"))
+    stored = read_weblog(small_tasks, str(tmp_path / "store"))
+    assert rows_of(stored) == rows_of(read_weblog(small_tasks, data_dir).unionByName(appended))
+    assert max(task.rows_written for task in tasks) < 2 * ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("job", [ingest_to_dashboard, bulk_event_append, late_event_refresh])
 def test_a_large_append_is_written_by_small_tasks(small_tasks, tmp_path, job):
     batches = numbered([event(), event("click")] * ROWS, "batch_id")
