@@ -13,12 +13,13 @@ from footfall.sources.folder import Folder
 
 @dataclass(frozen=True)
 class DayTable:
-    """A folder with one ``<day_column>=<date>`` partition per day."""
+    """A folder with one ``<day_column>=<date>`` partition per day. ``compression`` defaults to the session's."""
 
     spark: SparkSession
     path: str
     schema: StructType
     day_column: str = "agg_date"
+    compression: str | None = None
 
     def partitions(self) -> list[str]:
         """The names of the day folders that exist."""
@@ -44,4 +45,4 @@ class DayTable:
         """Add rows. Rebalancing merges small days into few files and splits a huge day over many tasks."""
         rows = rows.to(self.schema)
         placed = rows.hint("rebalance", self.day_column) if rebalance else rows
-        placed.write.mode("append").partitionBy(self.day_column).parquet(self.path)
+        placed.write.mode("append").partitionBy(self.day_column).parquet(self.path, compression=self.compression)

@@ -42,9 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def event_table(spark: SparkSession, data_dir: str, name: str, events: StructType) -> DayTable:
-    """A table of ``events`` split by event date."""
+    """A table of ``events`` split by event date. These are the largest tables, so their files are packed with zstd."""
     with_date = schema.combined(events, schema.columns(event_date=schema.DATE))
-    return DayTable(spark, table_path(data_dir, name), with_date, "event_date")
+    return DayTable(spark, table_path(data_dir, name), with_date, "event_date", compression="zstd")
 
 
 def read_weblog(spark: SparkSession, data_dir: str, days: Days = None, without: Collection[date] = ()) -> DataFrame:

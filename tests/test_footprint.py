@@ -108,6 +108,17 @@ def test_a_small_append_leaves_one_file_per_day(spark, tmp_path):
     assert len(store.read().inputFiles()) == 3
 
 
+def test_stored_events_take_less_space_than_default_parquet(spark, tmp_path):
+    batches = numbered([event()], "batch_id")
+    data_dir = write_tables(tmp_path / "data", weblog=numbered(mixed_days()), event_batches=batches)
+    counts = late_event_refresh(spark, data_dir, folder=str(tmp_path / "store"))
+    assert rows_of(counts.select("events_before", "events_after")) == [(ROWS // 3, ROWS // 3 + 1)]
+    stored, plain = tmp_path / "store" / "weblog.parquet", tmp_path / "plain"
+    spark.read.parquet(str(stored)).write.partitionBy("event_date").parquet(str(plain))
+    packed, default = (sum(file.stat().st_size for file in table.glob("*/*.parquet")) for table in (stored, plain))
+    assert packed < 0.75 * default
+
+
 def test_a_derived_session_keeps_the_settings_and_changes_none(small_tasks):
     before = small_tasks.conf.getAll
     assert session_with(small_tasks, {TASK_ROWS: "7"}).conf.getAll == before | {TASK_ROWS: "7"}
